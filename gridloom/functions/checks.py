@@ -1,0 +1,14 @@
+"""Validation rules as columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_failure(**requirements: Column) -> Column:
+    """The name of the first requirement that is false or null, or null if all hold.
+
+    Name each one for its failure: ``first_failure(undated=ts.isNotNull())``.
+    """
+    return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in requirements.items()))

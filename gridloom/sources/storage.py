@@ -1,0 +1,85 @@
+"""Direct access to single files at a path or URI, from the application or from inside a task."""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import re
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+
+_REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_stores: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location and the path within it. As in Hadoop, nothing is percent-decoded."""
+    match = _REMOTE.fullmatch(uri)
+    if not match or match[1] == "file":
+        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", uri))
+    root = f"{_ARROW_SCHEMES.get(match[1], match[1])}://{match[2]}/"
+    if root not in _stores:
+        _stores[root] = fs.FileSystem.from_uri(root)
+    store, base = _stores[root]
+    return store, base.rstrip("/") + match[3]
+
+
+def absolute(location: str | os.PathLike) -> str:
+    """A location that means the same to Spark and to every task: a URI, with ``file:`` for a plain path."""
+    location = os.fspath(location)
+    if _REMOTE.match(location) or location.startswith("file:"):
+        return location.rstrip("/")
+    return f"file:{os.path.abspath(location)}"
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    store, path = _resolve(uri)
+    return store.open_input_file(path)
+
+
+def read_file(uri: str) -> bytes:
+    with open_file(uri) as source:
+        return source.read()
+
+
+def write_file(uri: str, chunks: Iterable[bytes]) -> int:
+    """Write a file that appears whole or not at all, creating its folders, and return its length.
+
+    The hidden draft is named after the task attempt. Attempts that run side by side never share one, and a
+    new run takes over the draft that a stopped run left behind.
+    """
+    store, path = _resolve(uri)
+    folder, name = posixpath.split(path)
+    task = TaskContext.get()
+    draft = f"{folder}/.{name}.{task.attemptNumber() if task else 0}.draft"
+    store.create_dir(folder)
+    with store.open_output_stream(draft, compression=None) as sink:
+        length = sum(sink.write(chunk) for chunk in chunks)
+    store.move(draft, path)
+    return length
+
+
+def move_file(source: str, destination: str) -> None:
+    store, path = _resolve(source)
+    store.move(path, _resolve(destination)[1])
+
+
+def list_names(folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if the folder does not exist."""
+    store, path = _resolve(folder)
+    return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+
+
+def total_bytes(uri: str) -> int:
+    """Size of a file, or of everything under a folder."""
+    store, path = _resolve(uri)
+    entry = store.get_file_info(path)
+    if entry.is_file:
+        return entry.size
+    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+    return sum(entry.size for entry in entries if entry.is_file)
