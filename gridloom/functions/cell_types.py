@@ -21,14 +21,17 @@ SPARK_TYPES = {
 CELL_TYPES = tuple(SPARK_TYPES)
 INTEGER_TYPES = tuple(name for name in CELL_TYPES if "int" in name)
 
+_RANGES = {
+    **{name: (float(np.iinfo(name).min), float(np.iinfo(name).max)) for name in INTEGER_TYPES},
+    "float32": (float(np.finfo("float32").min), float(np.finfo("float32").max)),
+    "float64": (-math.inf, math.inf),
+}
+
 
 def value_range(cell_type: str) -> tuple[float, float]:
-    if cell_type not in CELL_TYPES:
+    if cell_type not in _RANGES:
         raise ValueError(f"unknown cell type {cell_type!r}; choose from {', '.join(CELL_TYPES)}")
-    if cell_type == "float64":
-        return -math.inf, math.inf
-    limits = np.iinfo(cell_type) if cell_type in INTEGER_TYPES else np.finfo(cell_type)
-    return float(limits.min), float(limits.max)
+    return _RANGES[cell_type]
 
 
 def without_nodata(value: Column, nodata: Column) -> Column:
@@ -65,6 +68,45 @@ def nearest_storable(cells: np.ndarray, cell_type: str) -> np.ndarray:
     return np.clip(np.trunc(cells + np.copysign(0.5, cells)), *value_range(cell_type))
 
 
+def marker_in(cell_type: str, nodata: float | None) -> np.generic | None:
+    """A declared NoData value as the cell type holds it; ``None`` if there is none or the type cannot hold it."""
+    if nodata is None:
+        return None
+    if cell_type in INTEGER_TYPES:
+        low, high = value_range(cell_type)
+        return np.dtype(cell_type).type(int(nodata)) if low - 1 < nodata < high + 1 else None
+    with np.errstate(over="ignore"):
+        return np.dtype(cell_type).type(nodata)
+
+
+def fill_value(cell_type: str, nodata: float | None) -> float:
+    """What a file stores for NoData. Without a marker that is NaN, or 0 in a type that has no NaN."""
+    marker = marker_in(cell_type, nodata)
+    if marker is not None:
+        return marker
+    return 0 if cell_type in INTEGER_TYPES else math.nan
+
+
+def is_data(stored: np.ndarray, nodata: float | None) -> np.ndarray:
+    """Which of a file's cells are neither NaN nor the marker."""
+    marker = marker_in(stored.dtype.name, nodata)
+    data = ~np.isnan(stored)
+    return data if marker is None else data & (stored != marker)
+
+
+def from_stored(stored: np.ndarray, nodata: float | None) -> np.ndarray:
+    """A file's cells as doubles, with NaN for NoData."""
+    return np.where(is_data(stored, nodata), stored, np.float64("nan"))
+
+
+def to_stored(cells: np.ndarray, cell_type: str, nodata: float | None) -> np.ndarray:
+    """The reverse of :func:`from_stored`. A value that rounds onto an integer marker steps aside to stay data."""
+    cells, marker = nearest_storable(cells, cell_type), marker_in(cell_type, nodata)
+    if marker is not None and cell_type in INTEGER_TYPES:
+        cells[cells == marker] += -1 if marker == value_range(cell_type)[1] else 1
+    return np.where(np.isnan(cells), fill_value(cell_type, nodata), cells).astype(cell_type)
+
+
 def widest_cell_type(cell_type: Column) -> Column:
     """Aggregate: the widest of a group's cell types."""
     order = F.lit(list(CELL_TYPES))

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value that later filters will read. Spark would otherwise rewrite them to compute it again."""
+    return F.explode_outer(F.array(value))
+
+
 def first_failure(**requirements: Column) -> Column:
     """The name of the first requirement that is false or null, or null if all hold.
 

@@ -22,6 +22,7 @@ from gridloom.functions.projections import (
 LON_LAT = 4326
 WEB_MERCATOR = 3857
 US_ALBERS = 5070
+STANDARD_CODES = (LON_LAT, WEB_MERCATOR, US_ALBERS)
 
 # Longitude and latitude on WGS84, NAD83, ETRS89, GDA94, GDA2020, NZGD2000, SIRGAS 2000 and JGD2011.
 _GEOGRAPHIC = (4326, 4269, 4258, 4283, 7844, 4167, 4674, 6668)
@@ -91,6 +92,11 @@ def projection(epsg: int):
     return _built[epsg]
 
 
+def is_geographic(epsg: int) -> bool:
+    """Whether a code, supported or not, stands for longitude and latitude, as those from 4000 to 4999 mostly do."""
+    return epsg in _GEOGRAPHIC or 4000 <= epsg < 5000
+
+
 def parse_epsg(text: str | int) -> int:
     """The supported code in ``EPSG:3857`` or ``3857``."""
     match = re.fullmatch(r"(?:EPSG:)?([0-9]+)", str(text), re.IGNORECASE)

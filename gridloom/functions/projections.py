@@ -32,6 +32,11 @@ def clamp(value, low: float, high: float):
     return np.clip(value, low, high)
 
 
+def nearest_turn(lon, centre: float):
+    """The same meridian, named by the longitude that lies within 180 degrees of ``centre``."""
+    return lon - 360 * math_for(lon).rint((lon - centre) / 360)
+
+
 def _parallel_radius(phi: float) -> float:
     return math.cos(phi) / math.sqrt(1 - _E2 * math.sin(phi) ** 2)
 
@@ -86,9 +91,13 @@ def _latitude_of_area(share):
     return _convert(math_for(share).asin(share), _FROM_AUTHALIC)
 
 
-class LonLat:
-    periodic = False
+class Projection:
+    """It is ``periodic`` if longitudes a full turn apart give one position, and ``has_poles`` if each pole is a point."""
+
+    periodic = has_poles = False
 
+
+class LonLat(Projection):
     def forward(self, lon, lat):
         return lon, lat
 
@@ -96,9 +105,7 @@ class LonLat:
         return x, y
 
 
-class WebMercator:
-    periodic = False
-
+class WebMercator(Projection):
     def forward(self, lon, lat):
         m = math_for(lon)
         phi = m.radians(clamp(lat, -MERCATOR_MAX_LAT, MERCATOR_MAX_LAT))
@@ -109,13 +116,8 @@ class WebMercator:
         return m.degrees(x / RADIUS), m.degrees(2 * m.atan(m.exp(y / RADIUS)) - math.pi / 2)
 
 
-class _Ellipsoidal:
-    """Scales and shifts a subclass's unit projection so that ``lon0, lat0`` lands on ``east, north``.
-
-    A projection is ``periodic`` if longitudes a full turn apart give the same position.
-    """
-
-    periodic = False
+class _Ellipsoidal(Projection):
+    """Scales and shifts a subclass's unit projection so that ``lon0, lat0`` lands on ``east, north``."""
 
     def __init__(self, lon0: float, lat0: float, east: float = 0.0, north: float = 0.0, scale: float = 1.0):
         self.lon0, self.radius, self.east = lon0, RADIUS * scale, east
@@ -123,6 +125,7 @@ class _Ellipsoidal:
 
     def forward(self, lon, lat):
         m = math_for(lon)
+        lon = nearest_turn(lon, self.lon0) if self.periodic else lon
         x, y = self._project(m.radians(lon - self.lon0), m.radians(lat), m)
         return self.east + self.radius * x, self.north + self.radius * y
 
@@ -154,7 +157,7 @@ class CylindricalEqualArea(_Ellipsoidal):
 
 
 class TransverseMercator(_Ellipsoidal):
-    periodic = True
+    periodic = has_poles = True
 
     @staticmethod
     def _bend(along, across, series, m):
@@ -178,6 +181,7 @@ class TransverseMercator(_Ellipsoidal):
 class _Conic(_Ellipsoidal):
     """Parallels are arcs around the apex of a cone; ``n`` is the share of a full turn that they span."""
 
+    periodic = True
     n: float
 
     def _project(self, lam, phi, m):
@@ -222,7 +226,7 @@ class LambertConformal(_Conic):
 class PolarStereographic(LambertConformal):
     """A conformal cone pressed flat onto a pole, true to scale at one parallel."""
 
-    periodic = True
+    has_poles = True
 
     def __init__(self, parallel: float, lon0: float):
         phi = math.radians(parallel)
@@ -232,7 +236,7 @@ class PolarStereographic(LambertConformal):
 
 
 class LambertAzimuthal(_Ellipsoidal):
-    periodic = True
+    periodic = has_poles = True
 
     def __init__(self, lon0: float, lat0: float, *offset: float):
         phi = math.radians(lat0)

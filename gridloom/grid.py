@@ -7,12 +7,14 @@ are plain arithmetic, so they take numbers, NumPy arrays and Spark columns alike
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridloom.functions.crs import is_geographic
+
 GRID_FIELDS = {
     "epsg": "int",
     "xmin": "double",
@@ -53,10 +55,18 @@ class Box(NamedTuple):
     def shape(self) -> tuple[int, int]:
         return self.y1 - self.y0, self.x1 - self.x0
 
+    @property
+    def n_cells(self) -> int:
+        return (self.y1 - self.y0) * (self.x1 - self.x0)
+
     @property
     def is_empty(self) -> bool:
         return self.x1 <= self.x0 or self.y1 <= self.y0
 
+    def relative_to(self, outer: Box) -> Box:
+        """The same cells, counted from the corner of ``outer``."""
+        return Box.at(self.x0 - outer.x0, self.y0 - outer.y0, self.shape)
+
     def grow(self, margin: int) -> Box:
         return Box(self.x0 - margin, self.y0 - margin, self.x1 + margin, self.y1 + margin)
 
@@ -92,6 +102,15 @@ class Grid:
     def box(self) -> Box:
         return Box(0, 0, self.width, self.height)
 
+    @property
+    def is_geographic(self) -> bool:
+        return is_geographic(self.epsg)
+
+    def part(self, box: Box) -> Grid:
+        """The grid of just these cells."""
+        height, width = box.shape
+        return Grid(self.epsg, self.edge_x(box.x0), self.edge_y(box.y0), self.cell_w, self.cell_h, width, height)
+
     def clip(self, box: Box) -> Box:
         return box if self.width is None else box.clip(self.box)
 
@@ -141,6 +160,11 @@ class Layout(Grid):
     def tile_cells(self) -> int:
         return self.tile_size * self.tile_size
 
+    def coarsened(self, factor: int) -> Layout:
+        """The layout with the same corner and tile size whose cells each span ``factor`` by ``factor`` of these."""
+        width, height = (None if side is None else -(-side // factor) for side in (self.width, self.height))
+        return replace(self, cell_w=self.cell_w * factor, cell_h=self.cell_h * factor, width=width, height=height)
+
     def tile_of(self, cell: Column) -> Column:
         """Tile column or row of a whole or fractional cell position."""
         return F.floor(cell / self.tile_size).cast("int")

@@ -21,6 +21,11 @@ def fits_broadcast(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> boo
     return n_rows * _ROW_BYTES + payload_bytes <= limit
 
 
+def sized(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
+    """One side of a join, broadcast if its counted size allows and never otherwise, whatever Spark estimates."""
+    return F.broadcast(frame) if fits_broadcast(frame, n_rows, payload_bytes) else frame.hint("merge")
+
+
 def fan_out(rows: DataFrame, places: DataFrame, on: Sequence[str], n_places: int, payload_bytes: int = 0) -> DataFrame:
     """Inner join of ``rows`` with at most ``n_places`` places.
 

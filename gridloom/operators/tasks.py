@@ -7,6 +7,7 @@ in which NaN stands for null.
 
 from __future__ import annotations
 
+import struct
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
@@ -21,6 +22,28 @@ from gridloom.session import task_count
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 512
+_ARRAY_HEADER = "<2c2x3I"
+
+
+def pack_array(cells: np.ndarray) -> bytes:
+    """Bands by rows by columns as one binary value, which Spark moves without touching each cell.
+
+    Doubles travel as single precision wherever that loses nothing.
+    """
+    sent = cells
+    if cells.dtype == np.float64:
+        with np.errstate(over="ignore"):
+            narrow = cells.astype(np.float32)
+        if ((narrow == cells) | np.isnan(narrow)).all():
+            sent = narrow
+    types = sent.dtype.char.encode(), cells.dtype.char.encode()
+    return struct.pack(_ARRAY_HEADER, *types, *cells.shape) + sent.tobytes()
+
+
+def unpack_array(packed: bytes) -> np.ndarray:
+    sent, original, *shape = struct.unpack_from(_ARRAY_HEADER, packed)
+    cells = np.frombuffer(packed, sent.decode(), offset=struct.calcsize(_ARRAY_HEADER))
+    return cells.astype(original.decode(), copy=False).reshape(shape)
 
 
 def _is_numeric_list(kind: pa.DataType) -> bool:

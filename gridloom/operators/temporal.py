@@ -25,6 +25,20 @@ def monthly_composite(tiles: DataFrame) -> DataFrame:
     return average_tiles(tiles.withColumn("month", month_of("ts")), ["month"])
 
 
+def monthly_totals(tiles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One tile per position and month that starts at ``ts``, with each cell's ``n`` days of data and their ``total``.
+
+    ``earlier`` is a former result to add the tiles to.
+    """
+    columns = "n array<int>, total array<double>"
+    months = tiles.withColumn("ts", month_of("ts").cast("timestamp_ntz"))
+    totals = fold_tiles(months, ["ts"], [count_of("n"), sum_of("total")], columns=columns)
+    if earlier is None:
+        return totals
+    sums = [sum_of("n", band="n"), sum_of("total", band="total")]
+    return fold_tiles(totals.unionByName(earlier), ["ts"], sums, inputs=["n", "total"], columns=columns)
+
+
 def yearly_summary(tiles: DataFrame, wet_from: float) -> DataFrame:
     """One tile per ``year`` and position, with each cell's ``n_days``, ``total_v``, ``wet_days`` and ``stddev_v``.
 
@@ -45,9 +59,12 @@ def yearly_summary(tiles: DataFrame, wet_from: float) -> DataFrame:
     )
 
 
+def _by_day(tiles: DataFrame) -> DataFrame:
+    return tiles.select(*TILE_KEY, F.unix_date(F.col("ts").cast("date")).alias("day"), "v")
+
+
 def _scan_histories(tiles: DataFrame, work: Callable, added: str) -> DataFrame:
-    days = tiles.select(*TILE_KEY, F.unix_date(F.col("ts").cast("date")).alias("day"), "v")
-    return map_groups(days, TILE_KEY, work, added, order=["day"])
+    return map_groups(_by_day(tiles), TILE_KEY, work, added, order=["day"])
 
 
 def max_running_total(tiles: DataFrame, layout: Layout, length: int) -> DataFrame:
@@ -101,6 +118,29 @@ def longest_spell(tiles: DataFrame, layout: Layout, test: Callable[[np.ndarray],
     return cells.select("x", "y", "n_days", F.date_from_unix_date("first_day").alias("first_day"), "n_spells")
 
 
+def trailing_means(tiles: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Per wanted position and ``day``, each cell's mean ``v`` over the ``length`` days that end on that day.
+
+    Requests are sorted into the histories, so a tile is read once however many periods it belongs to.
+    """
+
+    def scan(history):
+        recent = deque()
+        for row in history:
+            while recent and recent[0].day <= row.day - length:
+                recent.popleft()
+            if row.v is not None:
+                recent.append(row)
+            elif recent:
+                days = np.array([tile.v for tile in recent], np.float64)
+                yield row.day, mean_of(np.nansum(days, axis=0), (~np.isnan(days)).sum(axis=0))
+
+    requests = wanted.select(*TILE_KEY, F.unix_date("day").alias("day"), F.lit(True).alias("request")).distinct()
+    rows = _by_day(tiles).withColumn("request", F.lit(False)).unionByName(requests, allowMissingColumns=True)
+    means = map_groups(rows, TILE_KEY, scan, "day int, v array<double>", order=["day", "request"])
+    return means.withColumn("day", F.date_from_unix_date("day"))
+
+
 def coverage_gaps(tiles: DataFrame) -> DataFrame:
     """Per position, the unbroken runs of days between its first and last on which its tile is missing or empty.
 

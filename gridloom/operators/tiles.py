@@ -72,6 +72,10 @@ def count_data(band: Column | str) -> Column:
     return F.size(F.array_compact(band))
 
 
+def sum_data(band: Column | str) -> Column:
+    return F.aggregate(band, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
+
+
 def with_extent(tiles: DataFrame, layout: Layout) -> DataFrame:
     """Add each tile's ``xmin``, ``ymin``, ``xmax`` and ``ymax``."""
     col, row = map(F.col, TILE_KEY)
@@ -83,6 +87,11 @@ def with_value_range(tiles: DataFrame, band: str = "v") -> DataFrame:
     return tiles.withColumns({"n_data": count_data(band), "min_v": F.array_min(band), "max_v": F.array_max(band)})
 
 
+def with_mean(tiles: DataFrame, band: str = "v") -> DataFrame:
+    """Add the plain mean ``mean_v`` of each tile's data cells."""
+    return tiles.withColumn("mean_v", F.try_divide(sum_data(band), count_data(band)))
+
+
 def convert_tiles(tiles: DataFrame, cell_type: str, band: str = "v") -> DataFrame:
     """Change a band's cell type. Converting to ``int32`` first makes any statistic read whole numbers."""
     return tiles.withColumn(band, F.transform(band, lambda value: convert_value(value, cell_type)))

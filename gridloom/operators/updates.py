@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.cell_types import value_range
 from gridloom.functions.checks import first_failure
 from gridloom.grid import SPACE_TIME_KEY, Layout
+from gridloom.operators.joins import sized
 
 VERSION = ("received_at", "update_id")
 
@@ -42,7 +43,8 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that beat the stored version of their tile, which is read without its cells.
 
     A tile that no update has written loses to any update. ``action`` is ``replaced`` if the tile was there
-    before the first update for it and ``inserted`` if not, in whatever order the updates are merged.
+    before the first update for it and ``inserted`` if not, in whatever order the updates are merged. ``is_new``
+    tells whether the tile is not stored yet.
     """
     blanks = {"received_at": "timestamp_ntz", "update_id": "bigint", "action": "string"}
     lacking = {name: F.lit(None).cast(kind) for name, kind in blanks.items() if name not in stored.columns}
@@ -52,12 +54,12 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         winners.join(versions, list(SPACE_TIME_KEY), "left")
         .where(F.col("stored.update_id").isNull() | (F.struct(*VERSION) > F.col("stored")))
-        .withColumn("action", F.coalesce("action", F.lit("inserted")))
+        .withColumns({"action": F.coalesce("action", F.lit("inserted")), "is_new": F.col("stored").isNull()})
         .drop("stored")
     )
 
 
-def overlay_tiles(tiles: DataFrame, replacements: DataFrame) -> DataFrame:
+def overlay_tiles(tiles: DataFrame, replacements: DataFrame, n_replacements: int) -> DataFrame:
     """A layer with some tiles replaced or added, whole."""
-    kept = tiles.join(replacements.select(*SPACE_TIME_KEY), list(SPACE_TIME_KEY), "left_anti")
+    kept = tiles.join(sized(replacements.select(*SPACE_TIME_KEY), n_replacements), list(SPACE_TIME_KEY), "left_anti")
     return kept.unionByName(replacements.select(*tiles.columns))

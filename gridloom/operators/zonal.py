@@ -141,9 +141,9 @@ def zonal_yearly_mean(tiles: DataFrame, zones: ZoneSet, year: int | None = None)
     return zones.per_zone(years.select("shape", "year", "n_data", *named(means)))
 
 
-def composite_measures() -> Measures:
-    """What is taken from a map of monthly means; :func:`composite_statistics` finishes it."""
-    return {"n_cells": counted("v"), "sum_v": summed("v"), "max_v": highest("v")}
+def composite_measures(mean: Column | str = "v") -> Measures:
+    """What is taken from the cells' monthly means; :func:`composite_statistics` finishes it."""
+    return {"n_cells": counted(mean), "sum_v": summed(mean), "max_v": highest(mean)}
 
 
 def composite_statistics(merged: DataFrame) -> DataFrame:
@@ -165,6 +165,11 @@ def zonal_monthly(tiles: DataFrame, zones: ZoneSet, positions: DataFrame | None
     return zones.per_zone(_monthly_per_shape(cover.touched(tiles), cover))
 
 
+def in_time_order(series: DataFrame, time: str = "month") -> DataFrame:
+    """Each zone's rows together and in order. Unlike a total sort, this does not compute the series twice."""
+    return series.repartition("zone_id").sortWithinPartitions("zone_id", time)
+
+
 def zonal_monthly_anomaly(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Each monthly mean beside the zone's ``normal_v`` for that month of the year, taken over ``n_years``."""
     same_month = Window.partitionBy("shape", F.month("month"))

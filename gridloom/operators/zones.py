@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.checks import computed_once
 from gridloom.functions.geojson import parse_geometry, polygon_problem, project_rings
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.joins import fan_out, fits_broadcast
@@ -31,8 +32,7 @@ def _shape_key() -> Column:
 
 
 def _with_geometry(zones: DataFrame, layout: Layout) -> DataFrame:
-    # The generator keeps later filters from being rewritten into further copies of the parser.
-    parsed = zones.withColumn("geometry", F.explode(F.array(parse_geometry(F.col("geojson")))))
+    parsed = zones.withColumn("geometry", computed_once(parse_geometry(F.col("geojson"))))
     checked = parsed.withColumn("reason", polygon_problem(F.col("geometry")))
     rings = F.when(F.col("reason").isNull(), project_rings(F.col("geometry.coordinates"), layout.epsg))
     xs, ys = F.flatten("rings")["x"], F.flatten("rings")["y"]

@@ -65,6 +65,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columns(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for frames with bulky columns that some readers skip."""
+    location = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def observed(frame: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame also compute these aggregates."""
     observation = Observation()

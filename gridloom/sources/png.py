@@ -1,0 +1,50 @@
+"""Palette PNG images, built from strips of rows that tasks compress independently."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# Fixed bytes of the PNG and zlib formats.
+_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_ZLIB_HEADER = b"\x78\x01"
+_LAST_BLOCK = b"\x03\x00"
+_ADLER_MODULUS = 65521
+
+
+class Strip(NamedTuple):
+    """Compressed rows, with the length and the checksum of their plain bytes."""
+
+    deflated: bytes
+    length: int
+    checksum: int
+
+
+def compress_strip(classes: np.ndarray) -> Strip:
+    """Compress whole rows of palette places so that the result ends on a byte and another strip can follow."""
+    rows = np.zeros((classes.shape[0], classes.shape[1] + 1), np.uint8)
+    rows[:, 1:] = classes
+    compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS)
+    return Strip(compressor.compress(rows) + compressor.flush(zlib.Z_SYNC_FLUSH), rows.size, zlib.adler32(rows))
+
+
+def _chunk(kind: bytes, data: bytes) -> bytes:
+    return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(data, zlib.crc32(kind)))
+
+
+def image_chunks(width: int, height: int, palette: Sequence[str], strips: Iterable[Strip]) -> Iterator[bytes]:
+    """Stream an image from its strips, top to bottom. The palette lists ``RRGGBBAA`` colours."""
+    yield _SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 3, 0, 0, 0))
+    yield _chunk(b"PLTE", bytes.fromhex("".join(color[:6] for color in palette)))
+    yield _chunk(b"tRNS", bytes.fromhex("".join(color[6:] for color in palette)))
+    lead, low, high = _ZLIB_HEADER, 1, 0
+    for strip in strips:
+        yield _chunk(b"IDAT", lead + strip.deflated)
+        high = (high + (strip.checksum >> 16) + strip.length * (low - 1)) % _ADLER_MODULUS
+        low = (low + (strip.checksum & 0xFFFF) - 1) % _ADLER_MODULUS
+        lead = b""
+    yield _chunk(b"IDAT", _LAST_BLOCK + struct.pack(">HH", high, low)) + _chunk(b"IEND", b"")

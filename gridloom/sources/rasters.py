@@ -1,0 +1,188 @@
+"""Collections of rasters: one row each, with a profile and either a file or an array of cells.
+
+The profile columns are ``grid``, ``bands``, ``cell_type``, ``nodata`` and ``metadata``. A file is ``path`` and
+``content``, as in :mod:`gridloom.sources.files`; a raster that is already decoded has its cells in ``v``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from gridloom.functions.checks import computed_once
+from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
+from gridloom.operators.layouts import extent_measures
+from gridloom.operators.tiles import named
+from gridloom.session import materialize_measured
+from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, UnreadableError
+from gridloom.sources.storage import open_file
+from gridloom.sources.tables import quarantine
+
+PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
+TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
+_CELLS_PER_TASK = 1 << 22
+
+
+def cells_per_task(spark: SparkSession) -> int:
+    """The size above which a raster is shared among tasks."""
+    return int(spark.conf.get(TASK_CELLS_SETTING, str(_CELLS_PER_TASK)))
+
+
+@contextmanager
+def open_geotiff(path: str, content: bytes | None) -> Iterator[GeoTiffReader]:
+    with open_file(path) if content is None else pa.BufferReader(content) as source:
+        yield GeoTiffReader(source)
+
+
+def _tag_texts(metadata: str | None) -> list[str]:
+    try:
+        items = ElementTree.fromstring(metadata).iter("Item") if metadata else ()
+    except ElementTree.ParseError:
+        return []
+    return sorted(f"{item.get('name')}={item.text or ''}" for item in items if "name" in item.attrib)
+
+
+def _inspect(path: str, content: bytes | None, verify: bool) -> dict:
+    try:
+        with open_geotiff(path, content) as reader:
+            if verify:
+                reader.verify()
+    except UnreadableError as error:
+        return {"defect": str(error)}
+    profile = reader.profile
+    return dict(zip(profile._fields, profile.as_values()), tags=_tag_texts(profile.metadata))
+
+
+def with_profiles(files: DataFrame, verify: bool = True) -> DataFrame:
+    """Add each file's profile and its ``name=value`` ``tags``, or the ``defect`` that makes it unreadable.
+
+    Without ``verify`` only headers are read, which shows all but damage inside the compressed cells.
+    """
+    schema = StructType.fromDDL(f"{PROFILE_COLUMNS}, tags array<string>, defect string")
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def read_headers(paths: pa.Array, contents: pa.Array) -> pa.Array:
+        headers = [_inspect(path, content.as_py(), verify) for path, content in zip(paths.to_pylist(), contents)]
+        return pa.array(headers, arrow_type)
+
+    return files.withColumn("header", computed_once(read_headers("path", "content"))).select(*files.columns, "header.*")
+
+
+def _size_measures(grid: Column) -> dict[str, Column]:
+    n_cells = grid["width"] * grid["height"]
+    sizes = {"most_cells": F.max(n_cells), "most_area": F.max(n_cells * grid["cell_w"] * grid["cell_h"])}
+    return {**extent_measures(grid), **sizes}
+
+
+@dataclass(frozen=True)
+class RasterSet:
+    """Rasters whose sizes and common extent have been measured.
+
+    If they are to be resampled, ``cell_area`` is that of a new cell, since a coarse raster then grows.
+    """
+
+    rows: DataFrame
+    measured: Mapping
+    cell_area: float = float("inf")
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> RasterSet:
+        """For rasters whose profiles are stored columns."""
+        return cls(rows, rows.agg(*named(_size_measures(F.col("grid")))).first().asDict())
+
+    @classmethod
+    def materialize(cls, rows: DataFrame) -> RasterSet:
+        """For rows that must be computed only once, such as those that list files as they are written."""
+        return cls(*materialize_measured(rows, **_size_measures(F.col("grid"))))
+
+    def with_columns(self, **columns: Column) -> RasterSet:
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def aimed_at(self, target: Grid) -> RasterSet:
+        """Give all the rasters one ``target`` to be resampled onto."""
+        return replace(self.with_columns(target=target.as_column()), cell_area=target.cell_w * target.cell_h)
+
+    def by_size(self, job: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Run ``job(rows, large)`` on the rasters that one task can take, and on any that it cannot.
+
+        Only the large ones need be shuffled in pieces, so a few huge files do not slow down a million small ones.
+        """
+        limit = cells_per_task(self.rows.sparkSession)
+        if max(self.measured["most_cells"] or 0, (self.measured.get("most_area") or 0) / self.cell_area) <= limit:
+            return job(self.rows, False)
+        grid = Grid.of_columns("grid.")
+        large = grid.width * grid.height * F.greatest(F.lit(1.0), grid.cell_w * grid.cell_h / self.cell_area) > limit
+        return job(self.rows.where(~large), False).unionByName(job(self.rows.where(large), True))
+
+
+def decoded_rasters(table: DataFrame) -> DataFrame:
+    """Give a profile to single-band rasters that have the grid's fields, ``cell_type``, ``nodata`` and ``v``."""
+    profile = {"grid": Grid.of_columns().as_column(), "bands": F.lit(1), "metadata": F.lit(None).cast("string")}
+    return table.withColumns(profile).drop(*GRID_FIELDS)
+
+
+def is_readable() -> Column:
+    return F.col("grid").isNotNull()
+
+
+def _measure_checked(checked: DataFrame) -> tuple[DataFrame, dict]:
+    return materialize_measured(
+        checked,
+        n_rejected=F.count("reason"),
+        n_corrupt=F.count_if(F.col("defect") == CORRUPT),
+        **_size_measures(F.when(F.col("reason").isNull(), F.col("grid"))),
+    )
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The outcome of checking rasters. ``report`` has a row for each, without its cells, and any ``reason``."""
+
+    accepted: RasterSet
+    report: DataFrame
+
+    @classmethod
+    def of_listed(cls, rasters: DataFrame, reason: Column) -> Scan:
+        """Check rasters whose profiles are already known and that carry no cells."""
+        defect = F.col("defect") if "defect" in rasters.columns else F.lit(None).cast("string")
+        report, measured = _measure_checked(rasters.withColumns({"reason": reason, "defect": defect}))
+        return cls(RasterSet(report.where("reason IS NULL").drop("reason", "defect"), measured), report)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.report.where("reason IS NOT NULL").select("source", "reason", "defect")
+
+    def quarantine(self, output: str, stage: str) -> None:
+        """List the rejected sources beside a job's output, in place of an earlier run's list."""
+        quarantine(self.report.sparkSession, output, stage).replace(self.rejected)
+
+    def with_rejected(self, results: DataFrame) -> DataFrame:
+        """Give a job's results the ``status`` 'ok', and add a row for each rejected source with its reason."""
+        rejected = self.rejected.select("source", F.col("reason").alias("status"))
+        return results.drop("content").withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
+
+
+def scan_rasters(files: DataFrame, check: Column | Callable[[DataFrame], DataFrame]) -> Scan:
+    """Verify and measure files in one pass that keeps no cells. Each is identified by ``source``, its path.
+
+    ``check`` is the reason to reject a file with a given profile, or a function that adds such a ``reason`` among
+    other columns. Accepted rows are read from the files again, since joining them back would shuffle the content.
+    """
+    files = files.select("path", "content", F.col("path").alias("source"))
+
+    def checked(verify: bool) -> DataFrame:
+        rasters = with_profiles(files, verify)
+        return rasters.withColumn("reason", check) if isinstance(check, Column) else check(rasters)
+
+    report, measured = _measure_checked(checked(verify=True).drop("content"))
+    accepted = checked(verify=bool(measured["n_corrupt"])).where("reason IS NULL")
+    return Scan(RasterSet(accepted.drop("reason", "defect", "tags"), measured), report)

@@ -37,6 +37,11 @@ def absolute(location: str | os.PathLike) -> str:
     return f"file:{os.path.abspath(location)}"
 
 
+def exists(uri: str) -> bool:
+    store, path = _resolve(uri)
+    return store.get_file_info(path).type != fs.FileType.NotFound
+
+
 def open_file(uri: str) -> pa.NativeFile:
     store, path = _resolve(uri)
     return store.open_input_file(path)
@@ -65,14 +70,17 @@ def write_file(uri: str, chunks: Iterable[bytes]) -> int:
 
 
 def move_file(source: str, destination: str) -> None:
-    store, path = _resolve(source)
-    store.move(path, _resolve(destination)[1])
+    store, path = _resolve(destination)
+    store.create_dir(posixpath.dirname(path))
+    store.move(_resolve(source)[1], path)
 
 
 def list_names(folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
+    """Sorted names of a folder's entries; none if there is no such folder."""
     store, path = _resolve(folder)
-    return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+    if store.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path)))
 
 
 def total_bytes(uri: str) -> int:
