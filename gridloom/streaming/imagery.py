@@ -16,7 +16,7 @@ from gridloom.grid import SPACE_TIME_KEY
 from gridloom.sources.storage import absolute
 from gridloom.streaming.runner import start
 
-_REPORT_COLUMNS = "tile_col int, tile_row int, n_cloudy int, n_ndvi int, mean_ndvi double"
+_REPORT_COLUMNS = "ts timestamp_ntz, tile_col int, tile_row int, n_cloudy int, n_ndvi int, mean_ndvi double"
 _STATE_COLUMNS = "reported boolean, red binary, nir binary, qa binary"
 
 
@@ -37,7 +37,8 @@ def _report_when_complete(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
     cloudy = cloudy_array(qa)
     ndvi = ndvi_array(red, nir)[~cloudy]
     ndvi = ndvi[~np.isnan(ndvi)]
-    yield pd.DataFrame([(*key, cloudy.sum(), len(ndvi), ndvi.mean() if len(ndvi) else np.nan)])
+    report = *key, cloudy.sum(), len(ndvi), ndvi.mean() if len(ndvi) else np.nan
+    yield pd.DataFrame([report], columns=[*SPACE_TIME_KEY, "n_cloudy", "n_ndvi", "mean_ndvi"])
 
 
 def vegetation_reports(tiles: DataFrame) -> DataFrame:
@@ -46,12 +47,10 @@ def vegetation_reports(tiles: DataFrame) -> DataFrame:
     Bands wait without a time limit. Once a tile is reported its cells are let go, and only a flag stays behind
     to ignore repeats.
     """
-    # State keys do not carry times without a zone faithfully, so the time goes through as text.
-    bands = tiles.where(F.col("band").isin(*SCENE_BANDS.values())).withColumn("ts", F.col("ts").cast("string"))
-    reports = bands.groupBy(*SPACE_TIME_KEY).applyInPandasWithState(
-        _report_when_complete, f"ts string, {_REPORT_COLUMNS}", _STATE_COLUMNS, "append", GroupStateTimeout.NoTimeout
+    bands = tiles.where(F.col("band").isin(*SCENE_BANDS.values())).groupBy(*SPACE_TIME_KEY)
+    return bands.applyInPandasWithState(
+        _report_when_complete, _REPORT_COLUMNS, _STATE_COLUMNS, "append", GroupStateTimeout.NoTimeout
     )
-    return reports.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
 
 
 def stream_vegetation_reports(tiles: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -61,4 +60,4 @@ def stream_vegetation_reports(tiles: DataFrame, output: str, every: str | None =
 
 
 def read_vegetation_reports(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(f"ts timestamp_ntz, {_REPORT_COLUMNS}").parquet(f"{absolute(output)}/reports")
+    return spark.read.schema(_REPORT_COLUMNS).parquet(f"{absolute(output)}/reports")
