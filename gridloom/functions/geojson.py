@@ -5,49 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridloom.functions.checks import first_failure
+from gridloom.functions.columns import first_failure
 from gridloom.functions.crs import LON_LAT, transform
 
 _DOCUMENTS = "array<struct<type: string, coordinates: array<array<array<double>>>>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_lon_lat(lon: Column, lat: Column) -> Column:
-    """Whether two numbers name a place on Earth; false for null and NaN."""
-    return ((F.abs(lon) <= 180) & (F.abs(lat) <= 90)).eqNullSafe(True)
+def is_lon_lat(lon: str, lat: str) -> str:
+    """The SQL condition that two numbers name a place on Earth; it is false for null and NaN."""
+    return f"(abs({lon}) <= 180 AND abs({lat}) <= 90) IS TRUE"
 
 
-def parse_geometry(text: Column) -> Column:
-    """``type`` and polygon ``coordinates`` of a text that is exactly one JSON object, else null.
+def parse_geometry(text: str) -> Column:
+    """``type`` and polygon ``coordinates`` of a column whose text is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and would accept anything behind it. So the text is read as
     the first item of a list, and counts only if the parser then arrives at the closing item, a digest that the
     text itself cannot contain.
     """
     seal = F.md5(text)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"type":"'), seal, F.lit('"}]')), _DOCUMENTS, _STRICT)
+    items = F.from_json(F.format_string('[%s,{"type":"%s"}]', text, seal), _DOCUMENTS, _STRICT)
     return F.transform(F.array(items), lambda pair: F.when(F.get(pair, 1)["type"] == seal, F.get(pair, 0)))[0]
 
 
-def polygon_problem(geometry: Column) -> Column:
-    """Why a parsed geometry is not a valid polygon in longitude and latitude; null if it is one."""
-    rings = geometry["coordinates"]
-
-    def is_position(numbers: Column) -> Column:
-        all_numbers = F.forall(numbers, lambda number: F.abs(number) < float("inf"))
-        return all_numbers & is_lon_lat(F.get(numbers, 0), F.get(numbers, 1))
-
-    def is_closed(ring: Column) -> Column:
-        first, last = F.get(ring, 0), F.get(ring, F.size(ring) - 1)
-        return (F.get(first, 0) == F.get(last, 0)) & (F.get(first, 1) == F.get(last, 1))
-
+def polygon_problem(geometry: str) -> Column:
+    """Why the parsed geometry in a column is not a valid polygon in longitude and latitude; null if it is one."""
+    rings = f"{geometry}.coordinates"
+    is_position = f"forall(at, number -> abs(number) < double('inf')) AND {is_lon_lat('get(at, 0)', 'get(at, 1)')}"
     return first_failure(
-        malformed=geometry.isNotNull(),
-        not_polygon=geometry["type"] == "Polygon",
-        no_ring=F.size(rings) > 0,
-        short_ring=F.forall(rings, lambda ring: F.size(ring) >= 4),
-        bad_position=F.forall(F.flatten(rings), is_position),
-        open_ring=F.forall(rings, is_closed),
+        malformed=f"{geometry} IS NOT NULL",
+        not_polygon=f"{geometry}.type = 'Polygon'",
+        no_ring=f"size({rings}) > 0",
+        short_ring=f"forall({rings}, ring -> size(ring) >= 4)",
+        bad_position=f"forall(flatten({rings}), at -> {is_position})",
+        open_ring=f"forall({rings}, ring -> slice(get(ring, 0), 1, 2) = slice(get(ring, size(ring) - 1), 1, 2))",
     )
 
 
@@ -55,7 +47,7 @@ def project_rings(rings: Column, epsg: int) -> Column:
     """Rings of ``x, y`` vertices in another system. Only the vertices move; edges stay straight."""
 
     def vertex(position: Column) -> Column:
-        x, y = transform(F.get(position, 0), F.get(position, 1), LON_LAT, epsg)
+        x, y = transform(position[0], position[1], LON_LAT, epsg)
         return F.struct(x.alias("x"), y.alias("y"))
 
     return F.transform(rings, lambda ring: F.transform(ring, vertex))

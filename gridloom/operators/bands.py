@@ -20,7 +20,7 @@ from gridloom.functions.vegetation import (
 )
 from gridloom.grid import SPACE_TIME_KEY, Layout
 from gridloom.operators.fold import Planes, Summary, best_of, count_of, fold_tiles
-from gridloom.operators.tiles import to_cells
+from gridloom.operators.tiles import sum_data, to_cells
 
 
 def stack_bands(
@@ -72,23 +72,24 @@ def clear_observations(stacks: DataFrame, layout: Layout) -> DataFrame:
     return cells.where(~is_cloudy(F.col("qa")).eqNullSafe(True))
 
 
-def ndvi_tiles(stacks: DataFrame) -> DataFrame:
-    """The cloud-masked NDVI as a single-band layer."""
-    values = F.transform("red", lambda red, place: clear_ndvi(red, F.get("nir", place), F.get("qa", place)))
-    return stacks.withColumn("v", values).drop(*SCENE_BANDS)
+def _clear_ndvi_band() -> Column:
+    return F.transform("red", lambda red, place: clear_ndvi(red, F.get("nir", place), F.get("qa", place)))
 
 
-def vegetation_report(stacks: DataFrame, layout: Layout) -> DataFrame:
-    """Per tile and pass: ``n_cloudy`` flagged cells, ``n_ndvi`` cells with an NDVI, and its mean."""
-    return (
-        observations(stacks, layout)
-        .groupBy(*SPACE_TIME_KEY)
-        .agg(
-            F.count_if(is_cloudy(F.col("qa"))).cast("int").alias("n_cloudy"),
-            F.count("ndvi").cast("int").alias("n_ndvi"),
-            F.avg("ndvi").alias("mean_ndvi"),
-        )
-    )
+def ndvi_tiles(stacks: DataFrame) -> DataFrame:
+    """The cloud-masked NDVI as a single-band layer."""
+    return stacks.withColumn("v", _clear_ndvi_band()).drop(*SCENE_BANDS)
+
+
+def with_vegetation_report(stacks: DataFrame) -> DataFrame:
+    """Add ``n_cloudy`` flagged cells, ``n_ndvi`` cells with an NDVI, and its mean; all null if a band is missing."""
+    complete = F.expr(" AND ".join(f"{band} IS NOT NULL" for band in SCENE_BANDS))
+    report = {
+        "n_cloudy": F.when(complete, F.size(F.filter("qa", lambda qa: is_cloudy(qa)))),
+        "n_ndvi": F.array_size("ndvi"),
+        "mean_ndvi": F.try_divide(sum_data("ndvi"), F.array_size("ndvi")),
+    }
+    return stacks.withColumn("ndvi", F.when(complete, F.array_compact(_clear_ndvi_band()))).withColumns(report).drop("ndvi")
 
 
 def _with_clear_ndvi(passes: Planes) -> Planes:

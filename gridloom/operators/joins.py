@@ -1,4 +1,4 @@
-"""Joining a large table to the places that ask for its rows, when many places can share one key."""
+"""Joins whose strategy rests on counted sizes, and that stay balanced when many places share one key."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.tasks import shuffle_by
+from gridloom.session import materialize_measured
+
 BROADCAST_SETTING = "spark.gridloom.broadcastBytes"
 LANE_SETTING = "spark.gridloom.placesPerLane"
 _BROADCAST_BYTES = 64 << 20
-_PLACES_PER_LANE = 512
+_PLACES_PER_LANE = 8192
 _ROW_BYTES = 96
-_MAX_CROWDED_KEYS = 100_000
 
 
 def fits_broadcast(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> bool:
@@ -27,20 +29,32 @@ def sized(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, places: DataFrame, on: Sequence[str], n_places: int, payload_bytes: int = 0) -> DataFrame:
-    """Inner join of ``rows`` with at most ``n_places`` places.
+    """Inner join of ``rows`` with at most ``n_places`` places, which are broadcast if they are few.
 
-    Few places are broadcast, and the rows are not shuffled at all. Otherwise the places of a crowded
-    key are dealt into lanes, and only that key's rows are repeated, once per lane, so its output spreads
-    over many tasks. Lanes are sized so that the list of crowded keys stays small however many places
-    there are.
+    A key with very many places would leave all its output to the few tasks that hold its rows. Its places are
+    therefore dealt into lanes, and its rows, but no others, are repeated per lane and shuffled.
     """
     on = list(on)
-    if fits_broadcast(places, n_places, payload_bytes):
-        return rows.join(F.broadcast(places), on)
-
-    per_lane = max(int(rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_LANE))), n_places // _MAX_CROWDED_KEYS)
-    crowded = F.broadcast(places.groupBy(*on).agg(F.ceil(F.count("*") / per_lane).alias("lanes")).where("lanes > 1"))
-    lanes = F.coalesce("lanes", F.lit(1))
-    dealt = places.join(crowded, on, "left").withColumn("lane", F.pmod(F.xxhash64(*places.columns), lanes))
-    repeated = rows.join(crowded, on, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return repeated.drop("lanes").join(dealt.drop("lanes").hint("merge"), [*on, "lane"]).drop("lane")
+    per_lane = int(rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_LANE)))
+
+    def joined(some: DataFrame) -> DataFrame:
+        return rows.join(sized(some, n_places, payload_bytes), on)
+
+    if n_places <= per_lane:
+        return joined(places)
+    crowded, measured = materialize_measured(
+        places.groupBy(*on).agg(F.ceil(F.count("*") / per_lane).alias("lanes")).where("lanes > 1"),
+        count=F.count("*"),
+        **{f"{key}_{end}": pick(key) for key in on for end, pick in (("min", F.min), ("max", F.max))},
+    )
+    if not measured["count"]:
+        return joined(places)
+
+    crowded, busy = sized(crowded, measured["count"]), rows
+    for key in on:
+        busy = busy.where(F.col(key).between(measured[f"{key}_min"], measured[f"{key}_max"]))
+    repeated = busy.join(crowded, on).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    dealt = places.join(crowded, on).withColumn("lane", F.pmod(F.xxhash64(*places.columns), "lanes"))
+    repeated, dealt = (shuffle_by(side.drop("lanes"), [*on, "lane"]) for side in (repeated, dealt))
+    in_lanes = repeated.join(dealt.hint("merge"), [*on, "lane"]).drop("lane")
+    return joined(places.join(crowded, on, "left_anti")).unionByName(in_lanes)

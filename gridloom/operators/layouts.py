@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import widest_cell_type
+from gridloom.functions.columns import named
 from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, WEB_MERCATOR, projection, transform
 from gridloom.functions.projections import RADIUS, clamp, math_for
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid, Layout
-from gridloom.operators.tiles import named
 
 WEB_TILE_SIZE = 256
 WORLD_EDGE = math.pi * RADIUS

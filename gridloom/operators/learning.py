@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.vegetation import SCENE_BANDS, is_cloudy
@@ -62,18 +63,22 @@ def with_land_cover(cells: DataFrame, centres: Centres) -> DataFrame:
     return nearest.withColumn("cluster_id", F.expr("int(array_position(distances, distance)) - 1")).drop("distances")
 
 
-def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 5.0, max_steps: int = 100) -> DataFrame:
+def _as_frame(spark: SparkSession, clusters: list[tuple]) -> DataFrame:
+    schema = pa.schema({"cluster_id": "int32", "red": "double", "nir": "double", "n_cells": "int64", "sse": "double"})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in clusters], schema))
+
+
+def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps: int = 100) -> DataFrame:
     """K-means on ``red`` and ``nir``: one row per centre, numbered by ``nir``, with ``n_cells`` and ``sse``.
 
     A histogram of at most 64 by 64 bins gives a start so close that Lloyd's steps over all the cells usually end
     after one or two passes. They end when no centre is further than ``tolerance`` from its members' mean.
     """
-    columns = "cluster_id int, red double, nir double, n_cells bigint, sse double"
     spans = {f"{band}_{end}": pick(band) for band in ("red", "nir") for end, pick in (("min", F.min), ("max", F.max))}
     pairs, measured = materialize_measured(_value_counts(cells, ["red", "nir"]), n_pairs=F.count("*"), **spans)
     k = min(k, measured["n_pairs"])
     if not k:
-        return cells.sparkSession.createDataFrame([], columns)
+        return _as_frame(cells.sparkSession, [])
 
     def bin_of(band: str) -> Column:
         low, high = measured[f"{band}_min"], measured[f"{band}_max"]
@@ -93,7 +98,7 @@ def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 5.0, max_steps:
         elif all(np.hypot(*np.subtract(mean, tried[row.cluster_id])) <= tolerance for mean, row in zip(centres, clusters)):
             break
     rows = sorted((cluster.cluster_id, *tried[cluster.cluster_id], cluster.n, cluster.sse) for cluster in clusters)
-    return cells.sparkSession.createDataFrame(rows, columns)
+    return _as_frame(cells.sparkSession, rows)
 
 
 class CloudModel(NamedTuple):

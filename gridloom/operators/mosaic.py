@@ -18,7 +18,7 @@ from gridloom.functions.cell_types import SPARK_TYPES, convert_array, from_store
 from gridloom.grid import TILE_KEY, Box, Grid
 from gridloom.operators.joins import sized
 from gridloom.operators.layouts import layer_extents
-from gridloom.operators.packed import PACKED, packed_columns, places_of, runs_of
+from gridloom.operators.packed import PACKED, indexes_of, packed_columns, runs_of
 from gridloom.operators.pieces import stream_pieces
 from gridloom.operators.tasks import map_groups, map_rows, pack_array, unpack_array, values_of
 from gridloom.operators.warp import Regridding, cut_covered_tiles
@@ -195,8 +195,8 @@ def mosaic_tiles(
     def finish(mosaic: Mosaic) -> tuple:
         data = ~np.isnan(mosaic.cells[0])
         y, x = np.nonzero(data)
-        places = (y + mosaic.box.y0 % tile_size) * tile_size + x + mosaic.box.x0 % tile_size
-        tile = *runs_of(places, tile_size**2), nearest_storable(mosaic.cells[0][data], cell_type)
+        indexes = (y + mosaic.box.y0 % tile_size) * tile_size + x + mosaic.box.x0 % tile_size
+        tile = *runs_of(indexes), nearest_storable(mosaic.cells[0][data], cell_type)
         return (*tile, mosaic.sources, np.broadcast_to(mosaic.owners[0], data.shape)[data]) if keep_sources else tile
 
     added = packed_columns(SPARK_TYPES[cell_type])
@@ -209,7 +209,7 @@ def tiles_as_partials(tiles: DataFrame, keys: Sequence[str], tile_size: int) ->
     """Turn tiles that kept their sources back into partial mosaics."""
 
     def reopen(tile):
-        y, x = np.divmod(places_of(tile), tile_size)
+        y, x = np.divmod(indexes_of(tile.places, tile.starts), tile_size)
         west, north = int(x.min()), int(y.min())
         shape = 1, int(y.max()) - north + 1, int(x.max()) - west + 1
         cells, owners = np.full(shape, np.nan), np.zeros(shape, np.int32)

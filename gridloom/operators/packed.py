@@ -1,66 +1,83 @@
 """Packed tiles, which store only their data cells.
 
 Sources seldom fill a large tile, and a null costs Spark as much as a value. A packed tile has the columns
-``data`` (its data cells in order), ``starts`` (where in ``data`` each unbroken run begins, and last its length)
-and ``gaps`` (the NoData cells before each run; the last run is empty). Summaries need only ``data``.
+``data`` (its data cells in order), ``places`` (where in the tile each unbroken run of them begins) and ``starts``
+(where in ``data`` each run begins, and last its length). Summaries need only ``data``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.tasks import map_rows
+from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
+from gridloom.operators.tasks import from_arrow, map_rows, to_arrow
 
-PACKED = ("gaps", "starts", "data")
+PACKED = ("places", "starts", "data")
+_BATCH_CELLS = 1 << 20
 
 
 def packed_columns(value_type: str) -> str:
-    return f"gaps array<int>, starts array<int>, data array<{value_type}>"
+    return f"places array<int>, starts array<int>, data array<{value_type}>"
 
 
-def is_packed(tiles: DataFrame) -> bool:
-    return set(PACKED) <= set(tiles.columns)
+def is_packed(columns: Sequence[str]) -> bool:
+    return set(PACKED) <= set(columns)
 
 
-def runs_of(places: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """``gaps`` and ``starts`` of a tile whose data cells lie at these ascending places."""
-    skipped = np.diff(places, prepend=-1, append=n_cells) - 1
-    starts = np.append(np.flatnonzero(skipped[1:-1]) + 1, len(places))
-    starts = np.insert(starts, 0, 0) if len(places) else starts
-    return skipped[starts], np.append(starts, len(places))
+def runs_of(indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` and ``starts`` of a tile whose data cells lie at these ascending indexes."""
+    starts = np.flatnonzero(np.diff(indexes, prepend=-2) > 1)
+    return indexes[starts], np.append(starts, len(indexes))
 
 
-def places_of(tile: tuple) -> np.ndarray:
-    """The reverse of :func:`runs_of`, for a row inside a task."""
-    return np.arange(len(tile.data)) + np.repeat(np.cumsum(tile.gaps), np.diff(tile.starts))
+def indexes_of(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The reverse of :func:`runs_of`."""
+    return np.arange(starts[-1]) + np.repeat(places - starts[:-1], np.diff(starts))
+
+
+def value_at(tiles: DataFrame, index: str) -> Column:
+    """The cell whose place in the tile is in column ``index``, whether the tiles are packed or not."""
+    if not is_packed(tiles.columns):
+        return F.get("v", index)
+    offset = f"starts[run] + {index} - place"
+    found = f"transform(places, (place, run) -> if(place <= {index} AND {offset} < starts[run + 1], {offset}, NULL))"
+    return F.expr(f"get(data, array_max({found}))")
 
 
 def pack_tiles(tiles: DataFrame) -> DataFrame:
     """Replace ``v`` by its packed form."""
 
     def pack(tile):
-        places = np.flatnonzero(~np.isnan(tile.v))
-        yield *runs_of(places, len(tile.v)), tile.v[places]
+        indexes = np.flatnonzero(~np.isnan(tile.v))
+        yield *runs_of(indexes), tile.v[indexes]
 
     value_type = tiles.schema["v"].dataType.elementType.simpleString()
     return map_rows(tiles, tiles.drop("v").columns, pack, packed_columns(value_type))
 
 
-def unpack_tiles(tiles: DataFrame) -> DataFrame:
-    """Replace the packed columns by ``v``. This is a plain projection, so filters still reach the scan."""
-    nodata = F.lit(None).cast(tiles.schema["data"].dataType.elementType)
+def unpack_tiles(tiles: DataFrame, layout: Layout) -> DataFrame:
+    """Replace the packed columns by ``v``. This is a projection, so filters still reach the scan."""
+    tiles_per_batch = max(1, _BATCH_CELLS // layout.tile_cells)
+
+    def unpacked(places: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np.ndarray:
+        cells = np.full(layout.tile_cells, np.nan)
+        cells[indexes_of(places, starts)] = data
+        return cells
 
-    def gap_and_run(gap: Column, run: Column) -> Column:
-        start, end = F.get("starts", run), F.get("starts", run + 1)
-        return F.concat(F.array_repeat(nodata, gap), F.slice("data", start + 1, end - start))
+    @F.arrow_udf(tiles.schema["data"].dataType)
+    def unpack(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for start in range(0, len(columns[0]), tiles_per_batch):
+                some = (from_arrow(column[start : start + tiles_per_batch]) for column in columns)
+                yield to_arrow(list(map(unpacked, *some)), columns[-1].type)
 
-    return tiles.withColumn("v", F.flatten(F.transform("gaps", gap_and_run))).drop(*PACKED)
+    return tiles.withColumn("v", unpack(*PACKED)).drop(*PACKED)
 
 
 def split_tiles(tiles: DataFrame, layout: Layout, size: int, keys: Sequence[str] = ("ts",)) -> tuple[DataFrame, Layout]:
@@ -70,7 +87,7 @@ def split_tiles(tiles: DataFrame, layout: Layout, size: int, keys: Sequence[str]
     across = layout.tile_size // size
 
     def split(tile):
-        y, x = np.divmod(places_of(tile), layout.tile_size)
+        y, x = np.divmod(indexes_of(tile.places, tile.starts), layout.tile_size)
         numbers, owner = np.unique(y // size * across + x // size, return_inverse=True)
         cells = np.full((len(numbers), size, size), np.nan)
         cells[owner, y % size, x % size] = tile.data
@@ -83,12 +100,10 @@ def split_tiles(tiles: DataFrame, layout: Layout, size: int, keys: Sequence[str]
 
 def summarise_packed(tiles: DataFrame) -> DataFrame:
     """Per tile, ``n_data``, and ``sum_v``, ``min_v`` and ``max_v``, which are null without data."""
-    total = F.aggregate("data", F.lit(0.0), lambda so_far, value: so_far + value)
-    return tiles.select(
-        "ts",
-        *TILE_KEY,
-        F.size("data").cast("bigint").alias("n_data"),
-        F.when(F.size("data") > 0, total).alias("sum_v"),
-        F.array_min("data").alias("min_v"),
-        F.array_max("data").alias("max_v"),
+    return tiles.selectExpr(
+        *SPACE_TIME_KEY,
+        "bigint(size(data)) AS n_data",
+        "if(size(data) > 0, aggregate(data, 0D, (total, value) -> total + value), NULL) AS sum_v",
+        "array_min(data) AS min_v",
+        "array_max(data) AS max_v",
     )

@@ -12,6 +12,7 @@ from gridloom.functions.geojson import is_lon_lat
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.joins import fan_out, fits_broadcast
+from gridloom.operators.packed import value_at
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
 
@@ -22,7 +23,7 @@ def locate_points(points: DataFrame, layout: Layout) -> DataFrame:
     A point on an edge belongs to the cell east or south of it.
     """
     lon, lat = F.col("lon"), F.col("lat")
-    valid = is_lon_lat(lon, lat)
+    valid = F.expr(is_lon_lat("lon", "lat"))
     map_x, map_y = (F.when(valid, axis) for axis in transform(lon, lat, LON_LAT, layout.epsg))
     distinct = points.select("point_id", "lon", "lat").dropDuplicates(["point_id"])
     projected = distinct.select("point_id", valid.alias("valid"), map_x.alias("map_x"), map_y.alias("map_y"))
@@ -38,6 +39,7 @@ def locate_points(points: DataFrame, layout: Layout) -> DataFrame:
 class PointSet:
     """Points placed on one layout, counted and stored so that any number of layers or batches can be read at them."""
 
+    layout: Layout
     places: DataFrame
     count: int
     bounds: TileBounds
@@ -47,7 +49,7 @@ class PointSet:
         index = layout.index_of(F.col("x"), F.col("y"))
         places = locate_points(points, layout).select("point_id", *TILE_KEY, index.alias("index"))
         places, measured = materialize_measured(places, count=F.count("index"), **TileBounds.measures())
-        return cls(places.where(F.col("index").isNotNull()), measured["count"], TileBounds.of(measured))
+        return cls(layout, places.where("index IS NOT NULL"), measured["count"], TileBounds.of(measured))
 
 
 def tiles_at_points(tiles: DataFrame, points: PointSet) -> DataFrame:
@@ -60,7 +62,7 @@ def tiles_at_points(tiles: DataFrame, points: PointSet) -> DataFrame:
 def point_series(tiles: DataFrame, points: PointSet) -> DataFrame:
     """The value ``v`` under each point at every ``ts`` for which its tile is stored, NoData included."""
     pairs = fan_out(within_bounds(tiles, points.bounds), points.places, TILE_KEY, points.count)
-    return pairs.select("point_id", "ts", F.get("v", "index").alias("v"))
+    return pairs.select("point_id", "ts", value_at(tiles, "index").alias("v"))
 
 
 def point_monthly_stats(tiles: DataFrame, points: PointSet) -> DataFrame:

@@ -14,8 +14,10 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], percents: Sequen
     Column ``p50`` is the lowest value with at least half of all ``n`` values at or below it. A group of 16-bit
     cells has at most 65,536 rows here, however many cells it counts.
     """
-    group = Window.partitionBy(*keys)
-    running = counts.withColumns({"upto": F.sum("n").over(group.orderBy("v")), "total": F.sum("n").over(group)})
+    ascending = Window.partitionBy(*keys).orderBy("v")
+    ends = {"upto": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = {name: F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    running = counts.withColumns(sums)
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("v"))).alias(f"p{percent}")

@@ -50,7 +50,8 @@ def _is_numeric_list(kind: pa.DataType) -> bool:
     return pa.types.is_list(kind) and (pa.types.is_integer(kind.value_type) or pa.types.is_floating(kind.value_type))
 
 
-def _from_arrow(column: pa.Array) -> list:
+def from_arrow(column: pa.Array) -> list:
+    """A column's values, numeric arrays as NumPy arrays."""
     if not _is_numeric_list(column.type):
         return column.to_pylist()
     flat = column.values.to_numpy(zero_copy_only=False)
@@ -69,7 +70,8 @@ def list_array(flat: np.ndarray, offsets: np.ndarray, kind: pa.ListType, absent:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=kind, mask=mask)
 
 
-def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
+def to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """The reverse of :func:`from_arrow`."""
     if not _is_numeric_list(kind):
         return pa.array(values, kind)
     arrays = [np.empty(0, np.int8) if value is None else np.ravel(value) for value in values]
@@ -80,12 +82,12 @@ def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
 def _read_rows(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[tuple]:
     row = namedtuple("Row", names)
     for batch in batches:
-        yield from map(row, *map(_from_arrow, batch.columns))
+        yield from map(row, *map(from_arrow, batch.columns))
 
 
 def _write_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     def batch_of(pending):
-        return pa.record_batch([_to_arrow(*column) for column in zip(zip(*pending), schema.types)], schema=schema)
+        return pa.record_batch([to_arrow(*column) for column in zip(zip(*pending), schema.types)], schema=schema)
 
     binaries = [place for place, kind in enumerate(schema.types) if pa.types.is_binary(kind)]
     arrays = [place for place, kind in enumerate(schema.types) if _is_numeric_list(kind)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import convert_value
+from gridloom.functions.columns import named
 from gridloom.functions.times import day_index, time_literal
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
 
@@ -23,32 +24,25 @@ class TileBounds(NamedTuple):
     row_max: int | None
 
     @staticmethod
-    def measures() -> dict[str, Column]:
+    def measures() -> dict[str, str]:
         """The aggregates that find the bounds of a frame of tiles."""
-        return {
-            "col_min": F.min("tile_col"),
-            "row_min": F.min("tile_row"),
-            "col_max": F.max("tile_col"),
-            "row_max": F.max("tile_row"),
-        }
+        return {f"{axis}_{end}": f"{end}(tile_{axis})" for end in ("min", "max") for axis in ("col", "row")}
 
     @classmethod
     def of(cls, measured: Mapping) -> TileBounds:
         return cls(*(measured[name] for name in cls._fields))
 
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    @property
+    def n_tiles(self) -> int:
+        return 0 if self.col_min is None else (self.col_max - self.col_min + 1) * (self.row_max - self.row_min + 1)
 
 
 def within_bounds(tiles: DataFrame, bounds: TileBounds) -> DataFrame:
     """The tiles in a rectangle, whole. The filter reaches the Parquet scan."""
-    if bounds.col_min is None:
-        return tiles.where(F.lit(False))
-    return tiles.where(
-        F.col("tile_col").between(bounds.col_min, bounds.col_max)
-        & F.col("tile_row").between(bounds.row_min, bounds.row_max)
-    )
+    if not bounds.n_tiles:
+        return tiles.limit(0)
+    west, north, east, south = map(int, bounds)
+    return tiles.where(f"tile_col >= {west} AND tile_col <= {east} AND tile_row >= {north} AND tile_row <= {south}")
 
 
 def between_times(tiles: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import value_range
-from gridloom.functions.checks import first_failure
+from gridloom.functions.columns import first_failure
 from gridloom.grid import SPACE_TIME_KEY, Layout
 from gridloom.operators.joins import sized
 
@@ -59,7 +59,8 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def overlay_tiles(tiles: DataFrame, replacements: DataFrame, n_replacements: int) -> DataFrame:
-    """A layer with some tiles replaced or added, whole."""
-    kept = tiles.join(sized(replacements.select(*SPACE_TIME_KEY), n_replacements), list(SPACE_TIME_KEY), "left_anti")
+def overlay_tiles(tiles: DataFrame, replacements: DataFrame) -> DataFrame:
+    """A layer with some tiles replaced or added, whole. It is not shuffled as long as those are few."""
+    keys = replacements.select(*SPACE_TIME_KEY)
+    kept = tiles.join(sized(keys, keys.count()), list(SPACE_TIME_KEY), "left_anti")
     return kept.unionByName(replacements.select(*tiles.columns))

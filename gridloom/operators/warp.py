@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import from_stored, to_stored
-from gridloom.functions.checks import computed_once
+from gridloom.functions.columns import computed_once
 from gridloom.functions.crs import projection, transform
 from gridloom.functions.kernels import POOLING_METHODS, pool, reach_of, sample
 from gridloom.functions.projections import nearest_turn

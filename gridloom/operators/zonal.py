@@ -13,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.functions.columns import named
 from gridloom.functions.crs import LON_LAT, WEB_MERCATOR, transform
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY
 from gridloom.operators.fold import average_tiles, count_of, fold_tiles, max_of, sum_of
 from gridloom.operators.quantiles import quantiles_of_counts
-from gridloom.operators.tiles import in_year, named
+from gridloom.operators.tiles import in_year
 from gridloom.operators.zones import Cover, ZoneSet
 
 
@@ -56,9 +57,9 @@ def _cell_values(tiles: DataFrame, cover: Cover, bands: Sequence[str]) -> DataFr
 def partial_summaries(
     tiles: DataFrame, cover: Cover, keys: Sequence[str], measures: Measures, bands: Sequence[str] = ("v",)
 ) -> DataFrame:
-    """The measures per shape, tile position and key."""
+    """The measures per shape, footprint and key."""
     partials = (measure.partial.alias(name) for name, measure in measures.items())
-    return cover.per_shape(_cell_values(tiles, cover, bands).groupBy("footprint", *keys).agg(*partials))
+    return cover.per_shape(_cell_values(tiles, cover, bands).groupBy(*Cover.FOOTPRINT, *keys).agg(*partials))
 
 
 def merge_summaries(partials: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:

@@ -15,35 +15,35 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.checks import computed_once
+from gridloom.functions.columns import computed_once, named
 from gridloom.functions.geojson import parse_geometry, polygon_problem, project_rings
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.joins import fan_out, fits_broadcast
+from gridloom.operators.joins import fan_out, fits_broadcast, sized
 from gridloom.operators.tasks import map_rows, shuffle_by
-from gridloom.operators.tiles import TileBounds, named, within_bounds
+from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
 
 # Large polygons are rasterised in square districts of about this many cells a side, each in its own row.
-_DISTRICT_CELLS = 512
+_DISTRICT_CELLS = 1024
+_BYTES_PER_RUN = 8
 
 
-def _shape_key() -> Column:
-    return F.unhex(F.sha2("geojson", 256)).alias("shape")
+def _digest() -> Column:
+    return F.expr("unhex(sha2(geojson, 256)) AS digest")
 
 
 def _with_geometry(zones: DataFrame, layout: Layout) -> DataFrame:
-    parsed = zones.withColumn("geometry", computed_once(parse_geometry(F.col("geojson"))))
-    checked = parsed.withColumn("reason", polygon_problem(F.col("geometry")))
-    rings = F.when(F.col("reason").isNull(), project_rings(F.col("geometry.coordinates"), layout.epsg))
-    xs, ys = F.flatten("rings")["x"], F.flatten("rings")["y"]
-    envelope = {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
+    parsed = zones.withColumn("geometry", computed_once(parse_geometry("geojson")))
+    checked = parsed.withColumn("reason", polygon_problem("geometry"))
+    rings = F.when(F.isnull("reason"), project_rings(F.col("geometry.coordinates"), layout.epsg))
+    envelope = [f"array_{end}(flatten(rings).{axis}) AS {axis}{end}" for end in ("min", "max") for axis in "xy"]
     rectangle = {
         "col_min": layout.tile_of(layout.x_at(F.col("xmin"))),
         "row_min": layout.tile_of(layout.y_at(F.col("ymax"))),
         "col_max": layout.tile_of(layout.x_at(F.col("xmax"))),
         "row_max": layout.tile_of(layout.y_at(F.col("ymin"))),
     }
-    return checked.withColumn("rings", rings).withColumns(envelope).withColumns(rectangle).drop("geometry")
+    return checked.withColumn("rings", rings).selectExpr("* EXCEPT (geometry)", *envelope).withColumns(rectangle)
 
 
 def parse_zones(zones: DataFrame, layout: Layout) -> DataFrame:
@@ -56,70 +56,65 @@ def parse_zones(zones: DataFrame, layout: Layout) -> DataFrame:
 
 @dataclass(frozen=True)
 class ZoneSet:
-    """The valid zones, projected for one layout. Zones with the same text share one shape."""
+    """The valid zones, projected for one layout. Zones with the same text share a ``shape``, the lowest of their ids."""
 
     layout: Layout
     shapes: DataFrame
+    n_shapes: int
     members: DataFrame
     n_members: int
     bounds: TileBounds
 
     @classmethod
     def on(cls, zones: DataFrame, layout: Layout) -> ZoneSet:
-        distinct = zones.groupBy("geojson").agg(F.count("*").alias("copies"))
+        distinct = zones.groupBy("geojson").agg(F.expr("min(zone_id) AS shape"), F.expr("count(*) AS copies"))
         shapes, measured = materialize_measured(
-            _with_geometry(distinct, layout).select(_shape_key(), "copies", "rings", *TileBounds._fields),
-            n_members=F.sum("copies"),
-            col_min=F.min("col_min"),
-            row_min=F.min("row_min"),
-            col_max=F.max("col_max"),
-            row_max=F.max("row_max"),
+            _with_geometry(distinct, layout).select("shape", _digest(), "copies", "rings", *TileBounds._fields),
+            n_shapes="count(rings)",
+            n_members="coalesce(sum(if(rings IS NULL, 0, copies)), 0)",
+            **{name: f"{name[-3:]}({name})" for name in TileBounds._fields},
         )
-        valid = shapes.where(F.col("rings").isNotNull()).drop("copies")
-        members = zones.select("zone_id", _shape_key()).distinct()
-        return cls(layout, valid, members, measured["n_members"] or 0, TileBounds.of(measured))
+        shapes, n_shapes = shapes.where("rings IS NOT NULL"), measured["n_shapes"]
+        members = zones.select("zone_id", _digest()).distinct()
+        members = members.join(sized(shapes.select("digest", "shape"), n_shapes), "digest").drop("digest")
+        return cls(layout, shapes, n_shapes, members, measured["n_members"], TileBounds.of(measured))
 
     def per_zone(self, per_shape: DataFrame) -> DataFrame:
         """Hand each shape's rows to every zone that has that shape."""
         rest = [name for name in per_shape.columns if name != "shape"]
+        if self.n_members == self.n_shapes:
+            return per_shape.select(F.col("shape").alias("zone_id"), *rest)
         return fan_out(per_shape, self.members, ["shape"], self.n_members).select("zone_id", *rest)
 
 
 def _shapes_by_district(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """One row per shape and district, its rectangle of tiles narrowed to the part of the district that is stored."""
-    side = max(1, _DISTRICT_CELLS // zones.layout.tile_size)
-
-    def district(tile: str) -> Column:
-        return F.floor(F.col(tile) / side)
-
-    key = ["district_col", "district_row"]
-    stored = (
-        within_bounds(tiles, zones.bounds)
-        .groupBy(district("tile_col").alias(key[0]), district("tile_row").alias(key[1]))
-        .agg(F.struct(*named(TileBounds.measures())).alias("stored"))
-    )
-    west, north, east, south = ((end or 0) // side for end in zones.bounds)
-    few = fits_broadcast(stored, (east - west + 1) * (south - north + 1))
-    pairs = (
-        zones.shapes.withColumn(key[0], F.explode(F.sequence(district("col_min"), district("col_max"))))
-        .withColumn(key[1], F.explode(F.sequence(district("row_min"), district("row_max"))))
-        .join(F.broadcast(stored) if few else stored.hint("shuffle_hash"), key)
+    shift = max(0, (_DISTRICT_CELLS // zones.layout.tile_size).bit_length() - 1)
+    districts = (F.expr(f"tile_{axis} >> {shift} AS district_{axis}") for axis in ("col", "row"))
+    stored = within_bounds(tiles, zones.bounds).groupBy(*districts)
+    stored = stored.agg(F.struct(*named(TileBounds.measures())).alias("stored"))
+
+    pairs = zones.shapes
+    for axis in ("col", "row"):
+        pairs = pairs.selectExpr("*", f"explode(sequence({axis}_min >> {shift}, {axis}_max >> {shift})) district_{axis}")
+    n_districts = TileBounds(*((end or 0) >> shift for end in zones.bounds)).n_tiles
+    pairs = pairs.join(sized(stored, n_districts), ["district_col", "district_row"]).selectExpr(
+        "shape",
+        "rings",
+        *(f"greatest({name}, stored.{name}) AS {name}" for name in ("col_min", "row_min")),
+        *(f"least({name}, stored.{name}) AS {name}" for name in ("col_max", "row_max")),
     )
-    narrowed = {
-        name: (F.greatest if name.endswith("min") else F.least)(name, f"stored.{name}") for name in TileBounds._fields
-    }
-    pairs = pairs.select("shape", "rings", *named(narrowed)).where("col_min <= col_max AND row_min <= row_max")
-    return shuffle_by(pairs, ["shape", "col_min", "row_min"])
+    return shuffle_by(pairs.where("col_min <= col_max AND row_min <= row_max"), ["shape", "col_min", "row_min"])
 
 
 def tiles_near_zones(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Pair each zone with the tiles in its bounding rectangle, whole, even those that the polygon misses."""
     positions = (
         _shapes_by_district(tiles, zones)
-        .withColumn("tile_col", F.explode(F.sequence("col_min", "col_max")))
-        .select("shape", "tile_col", F.explode(F.sequence("row_min", "row_max")).alias("tile_row"))
+        .selectExpr("*", "explode(sequence(col_min, col_max)) AS tile_col")
+        .selectExpr("shape", "tile_col", "explode(sequence(row_min, row_max)) AS tile_row")
     )
-    positions, measured = materialize_measured(positions, count=F.count("*"))
+    positions, measured = materialize_measured(positions, count="count(*)")
     return zones.per_zone(fan_out(within_bounds(tiles, zones.bounds), positions, TILE_KEY, measured["count"]))
 
 
@@ -134,84 +129,105 @@ def _inside(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray, across: np.n
     rows = np.arange(counts.sum()) + np.repeat(last - np.cumsum(counts), counts)
     south, north = np.repeat(south, counts), np.repeat(north, counts)
     crossings = xs[south] + (down[rows] - ys[south]) * (xs[north] - xs[south]) / (ys[north] - ys[south])
-    flips = np.zeros((len(down), len(across) + 1), np.uint8)
-    np.bitwise_xor.at(flips, (rows, np.searchsorted(across, crossings)), 1)
-    return np.bitwise_xor.accumulate(flips, axis=1)[:, :-1]
+    # Each row is crossed an even number of times, so read row by row the cells alternate between out and in.
+    flips = np.sort(rows * len(across) + np.searchsorted(across, crossings))
+    lengths = np.diff(np.concatenate([[0], flips, [len(down) * len(across)]]))
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths).reshape(len(down), len(across))
+
+
+def _rasterise(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
+    layout, size = zones.layout, zones.layout.tile_size
+    everything = np.array([0, size * size])
+
+    def rasterise(pair):
+        across = layout.centre_x(np.arange(pair.col_min * size, (pair.col_max + 1) * size))
+        down = layout.centre_y(np.arange(pair.row_min * size, (pair.row_max + 1) * size))
+        masks = _inside(pair.xs, pair.ys, pair.ring_sizes, across, down)
+        masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2).reshape(len(down) // size, -1, size**2)
+        whole = masks.all(axis=2)
+        for row, col in np.argwhere(masks.any(axis=2)).tolist():
+            edges = everything if whole[row, col] else np.flatnonzero(np.diff(masks[row, col], prepend=0, append=0))
+            yield pair.col_min + col, pair.row_min + row, edges is everything, edges
+
+    pairs = _shapes_by_district(tiles, zones).selectExpr(
+        "* EXCEPT (rings)",
+        "flatten(rings).x AS xs",
+        "flatten(rings).y AS ys",
+        "transform(rings, ring -> size(ring)) AS ring_sizes",
+    )
+    return map_rows(pairs, ["shape"], rasterise, "tile_col int, tile_row int, whole boolean, runs array<int>")
+
+
+def _explode_runs(parts: DataFrame) -> DataFrame:
+    """One row per place ``index`` in the ``runs``."""
+    runs = parts.selectExpr("*", "explode(sequence(0, size(runs) - 2, 2)) AS run")
+    return runs.selectExpr("* EXCEPT (runs, run)", "explode(sequence(runs[run], runs[run + 1] - 1)) AS index")
 
 
 @dataclass(frozen=True)
 class Cover:
     """Which cells of which tiles lie inside each shape.
 
-    ``parts`` has one row per shape and tile. ``inside`` lists the places in the tile's array, or is null if the
-    whole tile is inside. Equal ``footprint`` numbers mean the same cells: all the shapes that contain a whole
-    tile share one, so its values are read once for all of them.
+    ``parts`` has one row per shape and tile; ``runs`` lists where in the tile's array the inside starts and stops,
+    in turn. Cells are read per *footprint*: a whole tile, which all the shapes that contain it share, or the rim
+    of one shape.
     """
 
+    FOOTPRINT = ("whole", "footprint")
+
     zones: ZoneSet
     parts: DataFrame
-    n_parts: int
-    listed_bytes: int
+    n_whole: int
+    n_rim: int
+    run_bytes: int
     bounds: TileBounds
 
     @classmethod
     def of(cls, tiles: DataFrame, zones: ZoneSet) -> Cover:
         """Rasterise the zones around the positions in ``tiles``, of which only the keys are read."""
-        layout, size = zones.layout, zones.layout.tile_size
-
-        def rasterise(pair):
-            across = layout.centre_x(np.arange(pair.col_min * size, (pair.col_max + 1) * size))
-            down = layout.centre_y(np.arange(pair.row_min * size, (pair.row_max + 1) * size))
-            masks = _inside(pair.xs, pair.ys, pair.ring_sizes, across, down)
-            masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2)
-            counts = masks.sum(axis=(2, 3))
-            for row, col in np.argwhere(counts).tolist():
-                listed = None if counts[row, col] == size * size else np.flatnonzero(masks[row, col])
-                yield pair.col_min + col, pair.row_min + row, listed
-
-        vertices = F.flatten("rings")
-        pairs = _shapes_by_district(tiles, zones).select(
-            "shape",
-            *TileBounds._fields,
-            vertices["x"].alias("xs"),
-            vertices["y"].alias("ys"),
-            F.transform("rings", F.size).alias("ring_sizes"),
-        )
-        whole_tile = F.expr("~(shiftleft(bigint(tile_col) & 2147483647, 32) | (bigint(tile_row) & 4294967295))")
-        parts = map_rows(pairs, ["shape"], rasterise, "tile_col int, tile_row int, inside array<int>").withColumn(
-            "footprint", F.when(F.col("inside").isNull(), whole_tile).otherwise(F.monotonically_increasing_id())
-        )
         parts, measured = materialize_measured(
-            parts, n_parts=F.count("*"), n_listed=F.sum(F.array_size("inside")), **TileBounds.measures()
+            _rasterise(tiles, zones),
+            n_whole="count_if(whole)",
+            n_rim="count_if(NOT whole)",
+            n_runs="coalesce(sum(if(whole, 0, size(runs) div 2)), 0)",
+            **TileBounds.measures(),
         )
-        return cls(zones, parts, measured["n_parts"], 4 * (measured["n_listed"] or 0), TileBounds.of(measured))
+        position = "shiftleft(bigint(tile_col), 32) + tile_row"
+        parts = parts.selectExpr("*", f"if(whole, {position}, shape) AS footprint")
+        sizes = measured["n_whole"], measured["n_rim"], _BYTES_PER_RUN * measured["n_runs"]
+        return cls(zones, parts, *sizes, TileBounds.of(measured))
 
-    def indexes(self) -> Column:
-        """The places in its tile's array that a part covers."""
-        return F.coalesce("inside", F.sequence(F.lit(0), F.lit(self.zones.layout.tile_cells - 1)))
+    def _footprints(self) -> tuple[DataFrame, int]:
+        """One row per footprint and tile, and a bound on their number."""
+        rows = self.parts.drop("shape")
+        whole = rows.where("whole").drop("runs").distinct().withColumn("runs", F.lit([0, self.zones.layout.tile_cells]))
+        return rows.where("NOT whole").unionByName(whole), self.n_rim + min(self.n_whole, self.bounds.n_tiles)
 
     def touched(self, tiles: DataFrame) -> DataFrame:
         """Drop the tiles that no shape touches, as far as that is possible without a shuffle."""
         tiles = within_bounds(tiles, self.bounds)
-        if fits_broadcast(self.parts, self.n_parts):
-            return tiles.join(F.broadcast(self.parts.select(*TILE_KEY)), list(TILE_KEY), "left_semi")
-        return tiles
+        positions = self.parts.select(*TILE_KEY)
+        if not fits_broadcast(positions, self.n_whole + self.n_rim):
+            if not fits_broadcast(positions, self.bounds.n_tiles):
+                return tiles
+            positions = positions.distinct()
+        return tiles.join(F.broadcast(positions), list(TILE_KEY), "left_semi")
 
     def cells(self, tiles: DataFrame) -> DataFrame:
         """One row per tile row, footprint on it and cell in that footprint, whose place in the array is ``index``."""
-        footprints = self.parts.select("footprint", *TILE_KEY, "inside").distinct()
-        pairs = fan_out(within_bounds(tiles, self.bounds), footprints, TILE_KEY, self.n_parts, self.listed_bytes)
-        return pairs.withColumn("index", F.explode(self.indexes())).drop("inside")
+        footprints, count = self._footprints()
+        return _explode_runs(fan_out(within_bounds(tiles, self.bounds), footprints, TILE_KEY, count, self.run_bytes))
 
     def per_shape(self, per_footprint: DataFrame) -> DataFrame:
-        """Hand each footprint's rows to the shapes that share it, adding the ``shape`` and the tile's position."""
-        return fan_out(per_footprint, self.parts.drop("inside"), ["footprint"], self.n_parts).drop("footprint")
+        """Hand each footprint's rows to the shapes that share it."""
+        rims = self.zones.shapes.selectExpr("false AS whole", "shape AS footprint", "shape")
+        owners = self.parts.where("whole").select(*rims.columns).unionByName(rims)
+        return fan_out(per_footprint, owners, self.FOOTPRINT, self.n_whole + self.zones.n_shapes).drop(*self.FOOTPRINT)
 
 
 def zone_cells(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """``zone_id``, ``x`` and ``y`` of the cells inside each zone, over the tile positions stored at any time."""
     cover = Cover.of(tiles, zones)
-    positions = within_bounds(tiles, cover.bounds).select(*TILE_KEY).distinct()
-    parts = zones.per_zone(fan_out(positions, cover.parts, TILE_KEY, cover.n_parts, cover.listed_bytes))
-    cells = shuffle_by(parts, ["zone_id", *TILE_KEY]).withColumn("index", F.explode(cover.indexes()))
-    return cells.select("zone_id", *zones.layout.cell_of("index"))
+    stored = sized(within_bounds(tiles, cover.bounds).select(*TILE_KEY).distinct(), cover.bounds.n_tiles)
+    parts = zones.per_zone(cover.parts.join(stored, list(TILE_KEY), "left_semi"))
+    return _explode_runs(shuffle_by(parts, ["zone_id", *TILE_KEY])).select("zone_id", *zones.layout.cell_of("index"))

@@ -15,8 +15,8 @@ from gridloom.operators.changes import Touched
 from gridloom.operators.pyramid import overviews
 from gridloom.operators.tasks import map_groups
 from gridloom.operators.temporal import monthly_composite
-from gridloom.operators.updates import malformed_updates, newer_than_stored, overlay_tiles, winning_updates
-from gridloom.session import materialize_measured
+from gridloom.operators.updates import malformed_updates, newer_than_stored, winning_updates
+from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
 from gridloom.sources.geotiff import Profile
 from gridloom.sources.images import ENCODED, encode_piece, write_geotiffs
@@ -26,6 +26,14 @@ from gridloom.sources.tables import quarantine
 _MEAN_TYPE = "float64"
 
 
+def monthly_name(layer: str) -> str:
+    return f"{layer}_monthly"
+
+
+def overview_name(layer: str) -> str:
+    return f"{layer}_overview"
+
+
 def quarantine_updates(updates: DataFrame, layout: Layout, cell_type: str, output: str) -> None:
     """List the malformed updates, once each however often they are seen."""
     malformed = malformed_updates(updates, layout, cell_type).dropDuplicates(["update_id"])
@@ -40,7 +48,9 @@ def merge_updates(catalog: Catalog, name: str, updates: DataFrame, zoom: int = 0
     layer = catalog.attributes(name, zoom)
     quarantine_updates(updates, layer.layout, layer.cell_type, catalog.location)
     winners = winning_updates(updates, layer.layout, layer.cell_type)
-    return catalog.upsert(name, newer_than_stored(winners, catalog.read_stored(name, zoom)), zoom)
+    stored = catalog.read_stored(name, zoom)
+    rivals = Touched.by(updates.dropna(subset=SPACE_TIME_KEY)).among(stored) if layer.n_tiles else stored
+    return catalog.upsert(name, newer_than_stored(winners, rivals), zoom)
 
 
 def _monthly_layer(tiles: DataFrame) -> DataFrame:
@@ -49,19 +59,17 @@ def _monthly_layer(tiles: DataFrame) -> DataFrame:
 
 def write_monthly_maps(catalog: Catalog, name: str, tiles: DataFrame, layout: Layout) -> LayerAttributes:
     """Store a daily layer's monthly means ``v``, and their days ``n``, at midnight of each month's first day."""
-    return catalog.write(name, _monthly_layer(tiles), layout, _MEAN_TYPE)
+    with cached(_monthly_layer(tiles)) as months:
+        return catalog.write(name, months, layout, _MEAN_TYPE)
 
 
-def refresh_monthly_maps(catalog: Catalog, name: str, tiles: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Recompute just the months and positions that have a correction, from the daily ``tiles`` with those laid over.
+def refresh_monthly_maps(catalog: Catalog, name: str, tiles: DataFrame, changed: DataFrame) -> DataFrame:
+    """Recompute, from the current daily ``tiles``, just the months and positions that have a ``changed`` key.
 
-    The tiles must hold all earlier corrections and may hold these. Returns the refreshed monthly tiles as stored,
-    with the means that they replaced in ``old_v``.
+    Returns those monthly tiles as stored, with the means that they replaced in ``old_v``.
     """
-    corrections, measured = materialize_measured(corrections.select(*SPACE_TIME_KEY, "v"), count=F.count("*"))
-    touched, before = Touched.by(corrections, monthly=True), catalog.read(name)
-    days = overlay_tiles(touched.among(tiles).select(*corrections.columns), corrections, measured["count"])
-    catalog.upsert(name, touched.mark_new(_monthly_layer(days), before))
+    touched, before = Touched.by(changed, monthly=True), catalog.read(name)
+    catalog.upsert(name, touched.mark_new(_monthly_layer(touched.among(tiles)), before))
     old_means = touched.among(before).select(*SPACE_TIME_KEY, F.col("v").alias("old_v"))
     after = touched.among(catalog.read(name)).select(*SPACE_TIME_KEY, "n", "v")
     return after.join(old_means.hint("merge"), list(SPACE_TIME_KEY), "left")
@@ -73,8 +81,9 @@ def write_overviews(catalog: Catalog, name: str, tiles: DataFrame, layout: Layou
         raise ValueError("overviews need a grid with a width and a height")
     n_levels = max(1, ((max(layout.width, layout.height) - 1) // layout.tile_size).bit_length())
     layouts = {n_levels - level: layout.coarsened(2**level) for level in range(1, n_levels + 1)}
-    zooms = overviews(tiles, layout, n_levels).withColumn("zoom", n_levels - F.col("level")).drop("level")
-    return catalog.write_zooms(name, zooms, layouts, _MEAN_TYPE).withColumn("level", n_levels - F.col("zoom"))
+    with overviews(tiles, layout, n_levels) as levels:
+        zooms = levels.withColumn("zoom", n_levels - F.col("level")).drop("level")
+        return catalog.write_zooms(name, zooms, layouts, _MEAN_TYPE).withColumn("level", n_levels - F.col("zoom"))
 
 
 def _export_type(cell_type: str) -> tuple[str, float]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import value_range
-from gridloom.functions.checks import first_failure
+from gridloom.functions.columns import first_failure
 from gridloom.functions.crs import WEB_MERCATOR
 from gridloom.functions.paths import has_tiff_name, output_stem, time_from_path
 from gridloom.grid import Layout
@@ -16,6 +16,7 @@ from gridloom.operators.packed import split_tiles
 from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.reprojection import reproject_rainfall
+from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
 from gridloom.sources.rasters import RasterSet, Scan, is_readable, scan_rasters
 
@@ -52,8 +53,8 @@ def daily_mosaics(rasters: RasterSet, layout: Layout, cell_type: str = EXACT_TYP
 def _ingest(scan: Scan, catalog: Catalog, name: str, tile_size: int, cell_type: str) -> LayerAttributes:
     scan.quarantine(catalog.location, "ingest")
     layout = floating_layout(WEB_MERCATOR, scan.accepted.measured, tile_size)
-    tiles = mosaic_tiles(daily_mosaics(scan.accepted, layout, cell_type), ["ts"], tile_size, cell_type)
-    return catalog.write(name, tiles, layout, cell_type)
+    with cached(mosaic_tiles(daily_mosaics(scan.accepted, layout, cell_type), ["ts"], tile_size, cell_type)) as tiles:
+        return catalog.write(name, tiles, layout, cell_type)
 
 
 def ingest(

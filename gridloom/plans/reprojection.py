@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.checks import computed_once, first_failure
+from gridloom.functions.columns import computed_once, first_failure
 from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, US_ALBERS, WEB_MERCATOR
 from gridloom.functions.kernels import reach_of
 from gridloom.functions.paths import base_name, fingerprint, output_stem, unique_name
@@ -33,7 +33,7 @@ class Conversion:
 
     @property
     def n_written(self) -> int:
-        return self.wrote.measured["n_rasters"]
+        return self.wrote.count
 
     def report(self) -> DataFrame:
         return self.scan.with_rejected(self.wrote.rows)

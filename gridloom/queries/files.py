@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.checks import first_failure
+from gridloom.functions.columns import first_failure
 from gridloom.functions.crs import STANDARD_CODES
 from gridloom.functions.paths import base_name, output_stem
 from gridloom.functions.times import day_index

@@ -11,10 +11,10 @@ from gridloom.operators import temporal, tiles
 from gridloom.operators.fill import fill_gaps
 from gridloom.operators.quantiles import integer_quantiles
 from gridloom.operators.regions import connected_regions
-from gridloom.operators.updates import winning_updates
+from gridloom.operators.updates import overlay_tiles, winning_updates
 from gridloom.plans import layers
 from gridloom.plans.rainfall import LAYER
-from gridloom.session import work_folder
+from gridloom.session import materialize, work_folder
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import (
     IMAGERY_LAYOUT,
@@ -160,9 +160,10 @@ def upsert_rain_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly maps, refresh them for the corrections, and show the touched cells before and after."""
-    catalog, name, daily = _new_catalog(spark), f"{LAYER}_monthly", _rain(spark, data_dir)
+    catalog, name, daily = _new_catalog(spark), layers.monthly_name(LAYER), _rain(spark, data_dir)
     layers.write_monthly_maps(catalog, name, daily, RAIN_LAYOUT)
-    refreshed = layers.refresh_monthly_maps(catalog, name, daily, _corrections(spark, data_dir))
+    corrections = materialize(_corrections(spark, data_dir))
+    refreshed = layers.refresh_monthly_maps(catalog, name, overlay_tiles(daily, corrections), corrections)
     return tiles.to_cells(refreshed, RAIN_LAYOUT, ["n", "v", "old_v"]).selectExpr(
         "date(ts) AS month", "x", "y", "bigint(n) AS n_days", "v AS mean_v", "old_v AS old_mean_v"
     )
@@ -170,5 +171,6 @@ def refresh_monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rainfall_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ever coarser overviews of each day as layers, and summarise their tiles."""
-    levels = layers.write_overviews(_new_catalog(spark), f"{LAYER}_overview", _rain(spark, data_dir), RAIN_LAYOUT)
+    catalog, name = _new_catalog(spark), layers.overview_name(LAYER)
+    levels = layers.write_overviews(catalog, name, _rain(spark, data_dir), RAIN_LAYOUT)
     return tiles.with_mean(tiles.with_value_range(levels)).select("level", *SPACE_TIME_KEY, "n_data", "mean_v", "max_v")

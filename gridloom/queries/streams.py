@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.crs import WEB_MERCATOR
-from gridloom.grid import SPACE_TIME_KEY, Layout
+from gridloom.grid import SPACE_TIME_KEY
 from gridloom.operators.packed import summarise_packed
 from gridloom.operators.points import PointSet
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.rainfall import LAYER
 from gridloom.session import work_folder
 from gridloom.sources.catalog import Catalog
-from gridloom.sources.datasets import RAIN_LAYOUT, TILE_CELL_TYPE, read_table, stream_table
+from gridloom.sources.datasets import INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE, read_table, stream_table
 from gridloom.streaming import imagery, layers, statistics
 
-_INGEST_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 2000.0, 2000.0, tile_size=512)
-
 
 def stream_ingest_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rainfall files as they arrive onto a fixed 2 km grid, and summarise each stored tile."""
     catalog = Catalog(spark, work_folder(spark, "catalog"))
-    layers.stream_ingest(stream_table(spark, data_dir, "rain_files"), catalog, _INGEST_LAYOUT).awaitTermination()
+    layers.stream_ingest(stream_table(spark, data_dir, "rain_files"), catalog, INGEST_LAYOUT).awaitTermination()
     return summarise_packed(catalog.read_stored(LAYER)).drop("min_v")
 
 
@@ -43,7 +40,7 @@ def stream_point_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched point's monthly rain, kept current from the feed of corrections."""
     output, feed = work_folder(spark, "point-series"), stream_table(spark, data_dir, "rain_updates")
     points = PointSet.on(read_table(spark, data_dir, "query_points"), RAIN_LAYOUT)
-    statistics.stream_point_monthly(feed, points, RAIN_LAYOUT, TILE_CELL_TYPE, output).awaitTermination()
+    statistics.stream_point_monthly(feed, points, TILE_CELL_TYPE, output).awaitTermination()
     return statistics.point_series(spark, output).read().drop("strict_max")
 
 
@@ -51,4 +48,4 @@ def stream_scene_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud cover and vegetation of each imagery tile, reported once its three bands have arrived."""
     output = work_folder(spark, "vegetation")
     imagery.stream_vegetation_reports(stream_table(spark, data_dir, "band_tiles"), output).awaitTermination()
-    return imagery.read_vegetation_reports(spark, output)
+    return imagery.vegetation_reports(spark, output)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from gridloom.functions.columns import Expression, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,13 +75,22 @@ def materialize_columns(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
-def observed(frame: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while it is read more than once. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def observed(frame: DataFrame, measures: Mapping[str, Expression]) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame also compute these aggregates."""
     observation = Observation()
-    return frame.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
+    return frame.observe(observation, *named(measures)), observation
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(frame: DataFrame, **measures: Expression) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and return aggregates of the frame from the same pass."""
     frame, observation = observed(frame, measures)
     return materialize(frame), observation.get

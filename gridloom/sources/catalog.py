@@ -11,15 +11,17 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.functions.columns import named
 from gridloom.functions.times import day_index, z_index
 from gridloom.grid import GRID_TYPE, SPACE_TIME_KEY, Grid, Layout
-from gridloom.operators.packed import PACKED, is_packed, pack_tiles, unpack_tiles
+from gridloom.operators.packed import is_packed, pack_tiles, unpack_tiles
 from gridloom.operators.tasks import map_rows
-from gridloom.operators.tiles import TileBounds, named
+from gridloom.operators.tiles import TileBounds
+from gridloom.session import cached
 from gridloom.sources.storage import absolute, list_names
 from gridloom.sources.tables import StoredTable, describe_part, publish
 
@@ -48,14 +50,9 @@ class LayerAttributes:
     ts_max: str | None = None
 
     @staticmethod
-    def measures(n_tiles: Column | None = None) -> dict[str, Column]:
+    def measures(n_tiles: str = "count(*)") -> dict[str, str]:
         """The aggregates over tiles that :meth:`including` takes."""
-        return {
-            "n_tiles": F.count("*") if n_tiles is None else n_tiles,
-            **TileBounds.measures(),
-            "ts_min": F.min("ts").cast("string"),
-            "ts_max": F.max("ts").cast("string"),
-        }
+        return {"n_tiles": n_tiles, **TileBounds.measures(), "ts_min": "string(min(ts))", "ts_max": "string(max(ts))"}
 
     @classmethod
     def from_properties(cls, stored: Mapping) -> LayerAttributes:
@@ -133,7 +130,7 @@ class Catalog:
     def read(self, name: str, zoom: int = 0) -> DataFrame:
         """A layer's tiles, each with all its cells in ``v``."""
         tiles = self.read_stored(name, zoom)
-        return unpack_tiles(tiles) if is_packed(tiles) else tiles
+        return unpack_tiles(tiles, self.attributes(name, zoom).layout) if is_packed(tiles.columns) else tiles
 
     def create(self, name: str, columns: StructType, layout: Layout, cell_type: str, zoom: int = 0) -> None:
         """Start a layer without any tiles."""
@@ -141,7 +138,10 @@ class Catalog:
         self._table(name, zoom).commit(describe_part("", columns, 0), layer.as_properties())
 
     def write(self, name: str, tiles: DataFrame, layout: Layout, cell_type: str, zoom: int = 0) -> LayerAttributes:
-        """Store a layer in place of any earlier one of that name and zoom."""
+        """Store a layer in place of any earlier one of that name and zoom.
+
+        Spark samples the tiles before it sorts them, so cache any that are costly to compute.
+        """
         layer = LayerAttributes(name, zoom, layout, cell_type)
         table = self._writer(layer)
         part, measured = table.stage(tiles, LayerAttributes.measures())
@@ -167,9 +167,10 @@ class Catalog:
         """Replace or add whole tiles, writing only those. Their ``is_new`` column tells which are additions."""
         layer = self.attributes(name, zoom)
         table = self._writer(layer)
-        if PACKED[0] in table.columns() and not is_packed(tiles):
+        if is_packed(table.columns()) and not is_packed(tiles.columns):
             tiles = pack_tiles(tiles)
-        part, measured = table.stage(tiles, LayerAttributes.measures(F.count_if("is_new")), drop=["is_new"])
+        with cached(tiles):
+            part, measured = table.stage(tiles, LayerAttributes.measures("count_if(is_new)"), drop=["is_new"])
         layer = layer.including(measured)
         table.commit(part, layer.as_properties(), keep_earlier=True)
         return layer

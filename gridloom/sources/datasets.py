@@ -11,6 +11,7 @@ from gridloom.sources.storage import total_bytes
 
 RAIN_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 1000.0, 1000.0, 40_000, 40_000, tile_size=16)
 IMAGERY_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 250.0, 250.0, 160_000, 160_000, tile_size=16)
+INGEST_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 2000.0, 2000.0, tile_size=512)
 TILE_CELL_TYPE = "uint16"
 RAIN_UNITS_PER_MM = 10
 

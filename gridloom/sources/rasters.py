@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gridloom.functions.checks import computed_once
+from gridloom.functions.columns import computed_once, named
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
 from gridloom.operators.layouts import extent_measures
-from gridloom.operators.tiles import named
 from gridloom.session import materialize_measured
 from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, UnreadableError
 from gridloom.sources.storage import open_file
@@ -104,6 +103,10 @@ class RasterSet:
         """For rows that must be computed only once, such as those that list files as they are written."""
         return cls(*materialize_measured(rows, **_size_measures(F.col("grid"))))
 
+    @property
+    def count(self) -> int:
+        return self.measured["n_rasters"]
+
     def with_columns(self, **columns: Column) -> RasterSet:
         return replace(self, rows=self.rows.withColumns(columns))
 

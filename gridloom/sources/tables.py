@@ -66,6 +66,9 @@ class StoredTable:
         """What the last writer recorded along with its rows."""
         return self._state()["properties"] if self.exists() else {}
 
+    def has_rows(self) -> bool:
+        return self.exists() and any(part["n_rows"] for part in self._state()["parts"])
+
     def columns(self) -> list[str]:
         return StructType.fromJson(self._state()["parts"][0]["schema"]).names
 

@@ -1,63 +1,48 @@
-"""A stream that reports on each imagery tile as soon as all its bands have arrived."""
+"""A stream that reports on each imagery tile as soon as all its bands have arrived.
 
-from __future__ import annotations
+Bands may wait for ever, so they wait in a Parquet table rather than in the executors' memory. A tile's row holds
+either its waiting bands or its report, so one commit both publishes the report and lets go of the cells.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridloom.functions.vegetation import SCENE_BANDS, cloudy_array, ndvi_array
+from gridloom.functions.vegetation import SCENE_BANDS
 from gridloom.grid import SPACE_TIME_KEY
-from gridloom.sources.storage import absolute
+from gridloom.operators.bands import stack_bands, with_vegetation_report
+from gridloom.operators.changes import Touched
+from gridloom.sources.tables import StoredTable
 from gridloom.streaming.runner import start
 
-_REPORT_COLUMNS = "ts timestamp_ntz, tile_col int, tile_row int, n_cloudy int, n_ndvi int, mean_ndvi double"
-_STATE_COLUMNS = "reported boolean, red binary, nir binary, qa binary"
-
-
-def _report_when_complete(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    reported, *waiting = state.get if state.exists else (False, None, None, None)
-    if reported:
-        return
-    bands = dict(zip(SCENE_BANDS.values(), waiting))
-    for batch in batches:
-        for band, cells in zip(batch["band"].values, batch["v"].values):
-            bands[band] = np.asarray(cells, np.float64).tobytes()
-    if None in bands.values():
-        state.update((False, *bands.values()))
-        return
-
-    state.update((True, None, None, None))
-    red, nir, qa = map(np.frombuffer, bands.values())
-    cloudy = cloudy_array(qa)
-    ndvi = ndvi_array(red, nir)[~cloudy]
-    ndvi = ndvi[~np.isnan(ndvi)]
-    report = *key, cloudy.sum(), len(ndvi), ndvi.mean() if len(ndvi) else np.nan
-    yield pd.DataFrame([report], columns=[*SPACE_TIME_KEY, "n_cloudy", "n_ndvi", "mean_ndvi"])
 
+def _tiles(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, output, "tiles", SPACE_TIME_KEY)
 
-def vegetation_reports(tiles: DataFrame) -> DataFrame:
-    """Per tile and pass, once: ``n_cloudy`` flagged cells, ``n_ndvi`` cells with an NDVI, and its mean.
 
-    Bands wait without a time limit. Once a tile is reported its cells are let go, and only a flag stays behind
-    to ignore repeats.
-    """
-    bands = tiles.where(F.col("band").isin(*SCENE_BANDS.values())).groupBy(*SPACE_TIME_KEY)
-    return bands.applyInPandasWithState(
-        _report_when_complete, _REPORT_COLUMNS, _STATE_COLUMNS, "append", GroupStateTimeout.NoTimeout
-    )
+def vegetation_batch(tiles: DataFrame, output: str) -> None:
+    """Add bands to those that wait. Tiles that have their report are never written again."""
+    table, stacks = _tiles(tiles.sparkSession, output), stack_bands(tiles)
+    if table.has_rows():
+        stored = Touched.by(tiles).among(table.read())
+        stored = stored.select(*SPACE_TIME_KEY, F.struct("n_cloudy", *SCENE_BANDS).alias("stored"))
+        stacks = (
+            stacks.join(stored.hint("merge"), list(SPACE_TIME_KEY), "left")
+            .where("stored.n_cloudy IS NULL")
+            .select(*SPACE_TIME_KEY, *(F.coalesce(band, f"stored.{band}").alias(band) for band in SCENE_BANDS))
+        )
+    still_waiting = {band: F.when(F.isnull("n_cloudy"), F.col(band)) for band in SCENE_BANDS}
+    table.upsert(with_vegetation_report(stacks).withColumns(still_waiting))
 
 
 def stream_vegetation_reports(tiles: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the reports to the Parquet folder ``reports``, each exactly once."""
-    writer = vegetation_reports(tiles).writeStream.format("parquet").option("path", f"{absolute(output)}/reports")
+    """Report each tile and pass exactly once, however far apart its bands arrive."""
+    writer = tiles.writeStream.foreachBatch(lambda batch, _: vegetation_batch(batch, output))
     return start(writer, output, "vegetation", every)
 
 
-def read_vegetation_reports(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_REPORT_COLUMNS).parquet(f"{absolute(output)}/reports")
+def vegetation_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The reports so far: per tile and pass, ``n_cloudy``, ``n_ndvi`` and ``mean_ndvi``."""
+    return _tiles(spark, output).read().where("n_cloudy IS NOT NULL").drop(*SCENE_BANDS)

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from gridloom.grid import SPACE_TIME_KEY, Layout
+from gridloom.grid import Layout
 from gridloom.operators.changes import Touched
 from gridloom.operators.mosaic import mosaic_tiles, tiles_as_partials
+from gridloom.operators.packed import packed_columns
 from gridloom.plans.layers import merge_updates
 from gridloom.plans.rainfall import EXACT_TYPE, LAYER, daily_mosaics, scan_rainfall
 from gridloom.session import materialize
@@ -20,6 +22,10 @@ from gridloom.sources.catalog import Catalog
 from gridloom.sources.tables import quarantine
 from gridloom.streaming.runner import start
 
+_MERGEABLE_TILE = (
+    f"ts timestamp_ntz, tile_col int, tile_row int, {packed_columns('double')}, sources array<string>, owners array<int>"
+)
+
 
 def ingest_batch(files: DataFrame, catalog: Catalog, name: str, layout: Layout) -> None:
     """Merge files into a layer whose cells remember their sources, reading only the stored tiles that they touch."""
@@ -31,14 +37,11 @@ def ingest_batch(files: DataFrame, catalog: Catalog, name: str, layout: Layout)
         return mosaic_tiles(partials, ["ts"], layout.tile_size, EXACT_TYPE, keep_sources=True)
 
     partials = daily_mosaics(scan.accepted, layout)
-    if not catalog.has(name):
-        catalog.write(name, merged(partials), layout, EXACT_TYPE)
+    if not catalog.attributes(name).n_tiles:
+        catalog.upsert(name, merged(partials).withColumn("is_new", F.lit(True)))
         return
-    stored = catalog.read_stored(name)
-    if catalog.attributes(name).layout != layout or "sources" not in stored.columns:
-        raise ValueError(f"layer {name!r} was not built by a stream on this grid")
-    partials = materialize(partials)
-    touched = Touched.by(partials.select(*SPACE_TIME_KEY))
+    partials, stored = materialize(partials), catalog.read_stored(name)
+    touched = Touched.by(partials)
     tiles = merged(partials.unionByName(tiles_as_partials(touched.among(stored), ["ts"], layout.tile_size)))
     catalog.upsert(name, touched.mark_new(tiles, stored))
 
@@ -47,6 +50,10 @@ def stream_ingest(
     files: DataFrame, catalog: Catalog, layout: Layout, name: str = LAYER, every: str | None = None
 ) -> StreamingQuery:
     """Ingest dated files onto a fixed grid as they arrive. In each cell the lowest path with data wins."""
+    if not catalog.has(name):
+        catalog.create(name, StructType.fromDDL(_MERGEABLE_TILE), layout, EXACT_TYPE)
+    elif catalog.attributes(name).layout != layout or "sources" not in catalog.read_stored(name).columns:
+        raise ValueError(f"layer {name!r} was not built by a stream on this grid")
 
     def merge(batch: DataFrame, _: int) -> None:
         ingest_batch(batch, Catalog(batch.sparkSession, catalog.location), name, layout)

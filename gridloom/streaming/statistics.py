@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
+from gridloom.grid import SPACE_TIME_KEY, TILE_KEY
 from gridloom.operators.changes import Touched
 from gridloom.operators.points import PointSet, point_monthly_stats, tiles_at_points
 from gridloom.operators.temporal import monthly_totals
@@ -42,13 +42,16 @@ def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) ->
     if totals.properties().get("batch_id", -1) >= batch_id:
         return
 
-    earlier = Touched.by(tiles, monthly=True).among(totals.read()) if totals.exists() else None
+    earlier = Touched.by(tiles, monthly=True).among(totals.read()) if totals.has_rows() else None
     staged, _ = totals.stage(monthly_totals(tiles, earlier))
     months = totals.read_part(staged).withColumn("month", F.col("ts").cast("date"))
     measures = composite_measures(F.try_divide("total", "n"))
-    revised = partials.upsert(partial_summaries(months, Cover.of(months, zones), ["month"], measures, ["n", "total"]))
-    affected = partials.read().join(revised.select("shape", "month").distinct(), ["shape", "month"], "left_semi")
-    series = composite_statistics(merge_summaries(affected, ["month"], measures))
+    cover = Cover.of(months, zones)
+    revised = partials.upsert(partial_summaries(months, cover, ["month", *TILE_KEY], measures, ["n", "total"]))
+    if earlier is not None:
+        affected = revised.select("shape", "month").distinct()
+        revised = partials.read().join(affected, affected.columns, "left_semi")
+    series = composite_statistics(merge_summaries(revised, ["month"], measures))
     zone_series(spark, output).upsert(zones.per_zone(series))
     totals.commit(staged, {"batch_id": batch_id}, keep_earlier=True)
 
@@ -59,23 +62,24 @@ def stream_zonal_monthly(tiles: DataFrame, zones: ZoneSet, output: str, every: s
     return start(writer, output, "zonal-monthly", every)
 
 
-def point_batch(updates: DataFrame, points: PointSet, layout: Layout, cell_type: str, output: str) -> None:
+def point_batch(updates: DataFrame, points: PointSet, cell_type: str, output: str) -> None:
     """Keep the current version of each watched tile, and recompute the months that the updates touch."""
-    spark = updates.sparkSession
+    spark, layout = updates.sparkSession, points.layout
     current = StoredTable(spark, output, "tiles", SPACE_TIME_KEY)
     quarantine_updates(updates, layout, cell_type, output)
     winners = winning_updates(tiles_at_points(updates, points), layout, cell_type)
-    if current.exists():
-        current.upsert(newer_than_stored(winners, current.read()).drop("action", "is_new"))
-        months = Touched.by(winners, monthly=True).among(current.read())
+    if current.has_rows():
+        touched = Touched.by(winners, monthly=True)
+        current.upsert(newer_than_stored(winners, touched.among(current.read())).drop("action", "is_new"))
+        months = touched.among(current.read())
     else:
         months = current.upsert(winners)
     point_series(spark, output).upsert(point_monthly_stats(months, points))
 
 
 def stream_point_monthly(
-    updates: DataFrame, points: PointSet, layout: Layout, cell_type: str, output: str, every: str | None = None
+    updates: DataFrame, points: PointSet, cell_type: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each point's monthly figures current from a feed in which corrections replace earlier values."""
-    writer = updates.writeStream.foreachBatch(lambda batch, _: point_batch(batch, points, layout, cell_type, output))
+    writer = updates.writeStream.foreachBatch(lambda batch, _: point_batch(batch, points, cell_type, output))
     return start(writer, output, "point-monthly", every)
