@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,12 @@ from gridloom.sources.storage import read_file, write_file
 
 Centres = list[tuple[float, float]]
 
-_SEED_BINS = 64
+_BANDS = ["red", "nir"]
+_CENTROID = {"red": "sum(double(n) * red) / sum(n)", "nir": "sum(double(n) * nir) / sum(n)", "n": "sum(n)"}
+_NEGLIGIBLE_GAIN = 0.001
+_SEED_BINS = 128
 _SEED_ATTEMPTS = 8
-_SEED_STEPS = 30
+_SEED_STEPS = 100
 
 
 def _value_counts(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,7 +52,9 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Centres:
         for _ in range(_SEED_STEPS):
             members = (distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
             members = members[members.any(axis=1)]
-            centres = members @ points / members.sum(axis=1, keepdims=True)
+            previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+            if np.array_equal(previous, centres):
+                break
         return centres
 
     attempts = (attempt() for _ in range(_SEED_ATTEMPTS))
@@ -68,36 +74,44 @@ def _as_frame(spark: SparkSession, clusters: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in clusters], schema))
 
 
+def _histogram(pairs: DataFrame, ranges: Mapping[str, int]) -> np.ndarray:
+    """``red``, ``nir`` and ``n`` of each occupied bin. The number of bins is fixed, however many cells there are."""
+
+    def bin_of(band: str) -> Column:
+        low, high = ranges[f"{band}_min"], ranges[f"{band}_max"]
+        return F.floor((F.col(band) - low) / ((high - low + 1) / _SEED_BINS))
+
+    bins = pairs.groupBy(*map(bin_of, _BANDS)).agg(*named(_CENTROID)).select(*_CENTROID)
+    return np.array(sorted(bins.collect()))
+
+
 def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps: int = 100) -> DataFrame:
     """K-means on ``red`` and ``nir``: one row per centre, numbered by ``nir``, with ``n_cells`` and ``sse``.
 
-    A histogram of at most 64 by 64 bins gives a start so close that Lloyd's steps over all the cells usually end
-    after one or two passes. They end when no centre is further than ``tolerance`` from its members' mean.
+    A histogram gives a start so close that Lloyd's steps over all the cells usually end after a pass or two. They
+    end when every centre is within ``tolerance`` of its members' mean and moving it there would gain next to nothing.
     """
-    spans = {f"{band}_{end}": pick(band) for band in ("red", "nir") for end, pick in (("min", F.min), ("max", F.max))}
-    pairs, measured = materialize_measured(_value_counts(cells, ["red", "nir"]), n_pairs=F.count("*"), **spans)
+    ranges = {f"{band}_{end}": f"{end}({band})" for band in _BANDS for end in ("min", "max")}
+    pairs, measured = materialize_measured(_value_counts(cells, _BANDS), n_pairs="count(*)", **ranges)
     k = min(k, measured["n_pairs"])
     if not k:
         return _as_frame(cells.sparkSession, [])
 
-    def bin_of(band: str) -> Column:
-        low, high = measured[f"{band}_min"], measured[f"{band}_max"]
-        return F.floor((F.col(band) - low) / ((high - low + 1) / _SEED_BINS))
-
-    totals = [F.sum("n").alias("n"), *(F.expr(f"sum(double(n) * {band}) / sum(n) AS {band}") for band in ("red", "nir"))]
-    bins = np.array(sorted(pairs.groupBy(bin_of("red"), bin_of("nir")).agg(*totals).select("red", "nir", "n").collect()))
+    bins = _histogram(pairs, measured)
     centres = _seed_centres(bins[:, :2], bins[:, 2], k)
-    farthest = F.max(F.struct("distance", "red", "nir")).alias("farthest")
+    summaries = named({**_CENTROID, "sse": "sum(n * distance)", "farthest": "max(struct(distance, red, nir))"})
     for _ in range(max_steps):
         tried = sorted(centres, key=lambda centre: centre[::-1])
-        members = with_land_cover(pairs, tried).groupBy("cluster_id")
-        clusters = members.agg(*totals, F.sum(F.col("n") * F.col("distance")).alias("sse"), farthest).collect()
+        clusters = sorted(with_land_cover(pairs, tried).groupBy("cluster_id").agg(*summaries).collect())
         centres = [(cluster.red, cluster.nir) for cluster in clusters]
         if len(clusters) < k:
-            centres.append(tuple(map(float, max(cluster.farthest for cluster in clusters)[1:])))
-        elif all(np.hypot(*np.subtract(mean, tried[row.cluster_id])) <= tolerance for mean, row in zip(centres, clusters)):
+            centres.append(max(cluster.farthest for cluster in clusters)[1:])
+            continue
+        shifts = list(map(math.dist, centres, tried))
+        gain = sum(cluster.n * shift**2 for cluster, shift in zip(clusters, shifts))
+        if max(shifts) <= tolerance and gain <= _NEGLIGIBLE_GAIN * sum(cluster.sse for cluster in clusters):
             break
-    rows = sorted((cluster.cluster_id, *tried[cluster.cluster_id], cluster.n, cluster.sse) for cluster in clusters)
+    rows = [(cluster.cluster_id, *tried[cluster.cluster_id], cluster.n, cluster.sse) for cluster in clusters]
     return _as_frame(cells.sparkSession, rows)
 
 
@@ -122,18 +136,18 @@ class CloudModel(NamedTuple):
 
 def cloud_examples(tiles: DataFrame, layout: Layout) -> DataFrame:
     """The cells in which both bands are data. ``cloudy`` is null where the quality is not known."""
-    stacks = stack_bands(tiles).dropna(subset=["red", "nir"])
-    cells = to_cells(stacks, layout, list(SCENE_BANDS)).dropna(subset=["red", "nir"])
+    stacks = stack_bands(tiles).dropna(subset=_BANDS)
+    cells = to_cells(stacks, layout, list(SCENE_BANDS)).dropna(subset=_BANDS)
     return cells.select("ts", "x", "y", "red", "nir", is_cloudy(F.col("qa")).alias("cloudy"))
 
 
 def fit_cloud_model(examples: DataFrame) -> CloudModel:
     """Logistic regression on the labelled examples, which needs some of each label."""
-    counts = _value_counts(examples.where(F.col("cloudy").isNotNull()), ["red", "nir", "cloudy"])
+    counts = _value_counts(examples.where(F.col("cloudy").isNotNull()), [*_BANDS, "cloudy"])
     counts, labels = materialize_measured(counts, cloudy=F.count_if("cloudy"), clear=F.count_if(~F.col("cloudy")))
     if not all(labels.values()):
         return CloudModel()
-    training = VectorAssembler(inputCols=["red", "nir"], outputCol="features").transform(counts)
+    training = VectorAssembler(inputCols=_BANDS, outputCol="features").transform(counts)
     fitted = LogisticRegression(weightCol="n", tol=1e-5).fit(training.withColumn("label", F.col("cloudy").cast("double")))
     return CloudModel(fitted.intercept, *fitted.coefficients.toArray().tolist())
 

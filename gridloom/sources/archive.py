@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.sources.storage import absolute, list_names, move_file
+from gridloom.sources.storage import absolute, list_names, move_file, write_file
 
 _DONE = "_SUCCESS"
 
@@ -24,14 +24,16 @@ def write_archive(files: DataFrame, destination: str, partitions: int) -> None:
     """
     destination, run = absolute(destination), uuid.uuid4().hex[:12]
     draft, earlier = f"{destination}/_draft-{run}", f"{destination}/_earlier-{run}"
-    records = files.select("name", "content").coalesce(partitions).rdd.map(lambda row: (row[0], bytearray(row[1])))
-    records.saveAsSequenceFile(draft)
+    if not files.isEmpty():
+        records = files.select("name", "content").coalesce(partitions).rdd
+        records.map(lambda file: (file.name, bytearray(file.content))).saveAsSequenceFile(draft)
 
     present = list_names(destination)
     for name in [*{_DONE}.intersection(present), *filter(_is_part, present)]:
         move_file(f"{destination}/{name}", f"{earlier}/{name}")
-    for name in [*filter(_is_part, list_names(draft)), _DONE]:
+    for name in filter(_is_part, list_names(draft)):
         move_file(f"{draft}/{name}", f"{destination}/{name}")
+    write_file(f"{destination}/{_DONE}", [])
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:

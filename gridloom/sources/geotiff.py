@@ -267,8 +267,9 @@ def _directory(profile: Profile, offsets: list[int], lengths: list[int], start:
     for tag, (field, values) in fields.items():
         data = values if field == _TEXT else struct.pack(f"<{len(values)}{_FIELDS[field]}", *values)
         if len(data) > 4:
+            overflow += bytes(len(overflow) % 2)
             place = start + 6 + 12 * len(fields) + len(overflow)
-            overflow += data + bytes(len(data) % 2)
+            overflow += data
             data = struct.pack("<I", place)
         entries.append(struct.pack("<HHI4s", tag, field, len(values), data))
     return b"".join([struct.pack("<H", len(entries)), *entries, bytes(4), overflow])

@@ -6,6 +6,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +14,8 @@ from pyspark import TaskContext
 
 _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_STORES_WITHOUT_FOLDERS = ("s3", "gcs")
+_BUFFER_BYTES = 1 << 16
 
 _stores: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -55,15 +58,19 @@ def read_file(uri: str) -> bytes:
 def write_file(uri: str, chunks: Iterable[bytes]) -> int:
     """Write a file that appears whole or not at all, creating its folders, and return its length.
 
-    The hidden draft is named after the task attempt. Attempts that run side by side never share one, and a
-    new run takes over the draft that a stopped run left behind.
+    The hidden draft is named after the task attempt. Attempts that run side by side never share one, a retry
+    clears away those of its own task's failed attempts, and a new run takes over that of a stopped run.
     """
     store, path = _resolve(uri)
     folder, name = posixpath.split(path)
     task = TaskContext.get()
-    draft = f"{folder}/.{name}.{task.attemptNumber() if task else 0}.draft"
-    store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as sink:
+    *failed, draft = (f"{folder}/.{name}.{attempt}.draft" for attempt in range(task.attemptNumber() + 1 if task else 1))
+    for leftover in failed:
+        with suppress(FileNotFoundError):
+            store.delete_file(leftover)
+    if store.type_name not in _STORES_WITHOUT_FOLDERS:
+        store.create_dir(folder)
+    with store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         length = sum(sink.write(chunk) for chunk in chunks)
     store.move(draft, path)
     return length

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("gridloom-tests", "local[*]", settings)
+    session = build_session("gridloom-tests", "local[*, 2]", settings)
     yield session
     session.stop()
 
