@@ -1,9 +1,6 @@
-from itertools import permutations
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from gridloom.grid import Layout
 from gridloom.operators.packed import pack_tiles
