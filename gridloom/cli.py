@@ -89,7 +89,7 @@ def _read_zones(spark: SparkSession, zones: str) -> DataFrame:
 
 
 def _read_layer(store: Catalog, layer: str, zoom: int, year: int | None, truncate: bool) -> DataFrame:
-    tiles = store.read(layer, zoom)
+    tiles = store.read_stored(layer, zoom)
     tiles = tiles if year is None else in_year(tiles, year)
     return convert_tiles(tiles, "int32") if truncate else tiles
 

@@ -17,10 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.grid import TILE_KEY
+from gridloom.operators.packed import PACKED, cells_per_tile, is_packed, unpacked_matrix
 from gridloom.operators.tasks import extended_schema, list_array, shuffle_by
 
 Planes = Mapping[str, np.ndarray]
 
+# A task sorts this many bytes of tiles at a time, and merges them in slices that fit the processor's cache or, if
+# the tiles are large, hold a few of them.
+_COMBINE_BYTES = 32 << 20
+_SLICE_CELLS = 1 << 17
+_SLICE_ROWS = 8
+
 
 class Summary(NamedTuple):
     """A mergeable per-cell summary.
@@ -91,6 +98,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(column), -1)
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least this size."""
+    pending, size = [], 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _sorted_slices(batch: pa.RecordBatch, keys: Sequence[str], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    order = pc.sort_indices(batch, [(key, "ascending") for key in keys])
+    step = max(_SLICE_ROWS, _SLICE_CELLS // cells_per_row)
+    return (batch.take(order[first : first + step]) for first in range(0, len(batch), step))
+
+
 def _group_starts(keys: pa.RecordBatch) -> np.ndarray:
     codes = np.stack([pc.dictionary_encode(key, null_encoding="encode").indices.to_numpy() for key in keys.columns])
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
@@ -106,9 +132,8 @@ def _pack_states(planes: Sequence[np.ndarray]) -> pa.Array:
     return pa.array([bytes([state.itemsize]) + state.tobytes() for state in chosen], pa.binary())
 
 
-def _unpack_states(column: pa.Array, n_planes: int) -> list[np.ndarray]:
-    states = np.stack([np.frombuffer(state, f"<f{state[0]}", offset=1) for state in column.to_pylist()])
-    return list(states.reshape(len(states), n_planes, -1).swapaxes(0, 1))
+def _unpack_states(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(state, f"<f{state[0]}", offset=1) for state in column.to_pylist()]
 
 
 def fold_tiles(
@@ -122,7 +147,7 @@ def fold_tiles(
 ) -> DataFrame:
     """Merge the tiles at each position that share the keys, giving one array column per summary.
 
-    ``inputs`` are the columns that the summaries read: bands, or numbers that hold for a whole tile.
+    ``inputs`` are the columns that the summaries read: bands, then any numbers that hold for a whole tile.
     ``prepare`` can derive further inputs from them. To return something other than the summaries as doubles,
     declare array ``columns`` and let ``finish`` derive them.
     """
@@ -130,23 +155,30 @@ def fold_tiles(
     names = [name for summary in summaries for name in summary.names]
     schema = extended_schema(tiles, keys, columns or ", ".join(f"`{name}` array<double>" for name in names))
     results = list(to_arrow_schema(schema))[len(keys) :]
+    packed = is_packed(tiles.columns)
+    inputs = [*PACKED, *(name for name in inputs if name != "v")] if packed else list(inputs)
+
+    def matrices_of(batch: pa.RecordBatch) -> Planes:
+        plain = {name: _matrix(batch.column(name)) for name in inputs if not packed or name not in PACKED}
+        return {**plain, "v": unpacked_matrix(*map(batch.column, PACKED))} if packed else plain
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            batch = batch.sort_by([(key, "ascending") for key in keys])
-            starts = _group_starts(batch.select(keys))
-            matrices = prepare({name: _matrix(batch.column(name)) for name in inputs})
-            planes = [plane for each in summaries for plane in each.merge(each.lift(matrices), starts)]
-            yield batch.select(keys).take(starts).append_column("state", _pack_states(planes))
-
-    def merged(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-        starts = _group_starts(batch.select(keys))
-        parts = dict(zip(names, _unpack_states(batch.column("state"), len(names))))
+        for batch in _regrouped(batches, _COMBINE_BYTES):
+            first = batch.column(inputs[0])
+            n_cells = cells_per_tile(first) if packed else len(first[0])
+            for some in _sorted_slices(batch, keys, n_cells):
+                starts = _group_starts(some.select(keys))
+                matrices = prepare(matrices_of(some))
+                planes = [plane for each in summaries for plane in each.merge(each.lift(matrices), starts)]
+                yield some.select(keys).take(starts).append_column("state", _pack_states(planes))
+
+    def merged(states: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        parts = dict(zip(names, states.swapaxes(0, 1)))
         planes = [plane for each in summaries for plane in each.merge([parts[name] for name in each.names], starts)]
-        return batch.select(keys).take(starts), planes
+        return np.stack(planes, axis=1)
 
-    def finished(groups: pa.RecordBatch, planes: Sequence[np.ndarray]) -> pa.RecordBatch:
-        derived = finish(dict(zip(names, planes)))
+    def finished(groups: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
+        derived = finish(dict(zip(names, states.swapaxes(0, 1))))
         for field in results:
             matrix = derived[field.name]
             offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
@@ -156,14 +188,17 @@ def fold_tiles(
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last group of a batch may go on in the next one, so it is held back and merged again.
         held = []
+        groups, states = None, None
         for batch in filter(len, batches):
-            groups, planes = merged(pa.concat_batches([*held, batch]))
-            last = len(groups) - 1
-            held = [groups[last:].append_column("state", _pack_states([plane[last:] for plane in planes]))]
-            if last:
-                yield finished(groups[:last], [plane[:last] for plane in planes])
-        if held:
-            yield finished(*merged(held[0]))
+            rows, parts = batch.select(keys), _unpack_states(batch.column("state"))
+            if groups is not None:
+                rows, parts = pa.concat_batches([groups[-1:], rows]), [states[-1].ravel(), *parts]
+            starts = _group_starts(rows)
+            groups, states = rows.take(starts), merged(np.stack(parts).reshape(len(parts), len(names), -1), starts)
+            if len(groups) > 1:
+                yield finished(groups[:-1], states[:-1])
+        if groups is not None:
+            yield finished(groups[-1:], states[-1:])
 
     partials = tiles.select(*keys, *inputs).mapInArrow(start, extended_schema(tiles, keys, "state binary"))
     return shuffle_by(partials, keys).sortWithinPartitions(*keys).mapInArrow(complete, schema)

@@ -196,7 +196,7 @@ def mosaic_tiles(
         data = ~np.isnan(mosaic.cells[0])
         y, x = np.nonzero(data)
         indexes = (y + mosaic.box.y0 % tile_size) * tile_size + x + mosaic.box.x0 % tile_size
-        tile = *runs_of(indexes), nearest_storable(mosaic.cells[0][data], cell_type)
+        tile = *runs_of(indexes, tile_size**2), nearest_storable(mosaic.cells[0][data], cell_type)
         return (*tile, mosaic.sources, np.broadcast_to(mosaic.owners[0], data.shape)[data]) if keep_sources else tile
 
     added = packed_columns(SPARK_TYPES[cell_type])

@@ -1,8 +1,8 @@
 """Packed tiles, which store only their data cells.
 
 Sources seldom fill a large tile, and a null costs Spark as much as a value. A packed tile has the columns
-``data`` (its data cells in order), ``places`` (where in the tile each unbroken run of them begins) and ``starts``
-(where in ``data`` each run begins, and last its length). Summaries need only ``data``.
+``data`` (its data cells in order), and ``places`` and ``starts`` (where each unbroken run of them begins, in the
+tile and in ``data``). Both end with the length of what they index. Summaries need only ``data``.
 """
 
 from __future__ import annotations
@@ -30,15 +30,20 @@ def is_packed(columns: Sequence[str]) -> bool:
     return set(PACKED) <= set(columns)
 
 
-def runs_of(indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cells_column(tiles: DataFrame) -> str:
+    """The array column that holds all the data cells, whether the tiles are packed or not."""
+    return "data" if is_packed(tiles.columns) else "v"
+
+
+def runs_of(indexes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """``places`` and ``starts`` of a tile whose data cells lie at these ascending indexes."""
     starts = np.flatnonzero(np.diff(indexes, prepend=-2) > 1)
-    return indexes[starts], np.append(starts, len(indexes))
+    return np.append(indexes[starts], n_cells), np.append(starts, len(indexes))
 
 
 def indexes_of(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The reverse of :func:`runs_of`."""
-    return np.arange(starts[-1]) + np.repeat(places - starts[:-1], np.diff(starts))
+    return np.arange(starts[-1]) + np.repeat((places - starts)[:-1], np.diff(starts))
 
 
 def value_at(tiles: DataFrame, index: str) -> Column:
@@ -46,7 +51,7 @@ def value_at(tiles: DataFrame, index: str) -> Column:
     if not is_packed(tiles.columns):
         return F.get("v", index)
     offset = f"starts[run] + {index} - place"
-    found = f"transform(places, (place, run) -> if(place <= {index} AND {offset} < starts[run + 1], {offset}, NULL))"
+    found = f"transform(places, (place, run) -> if(place <= {index} AND {offset} < get(starts, run + 1), {offset}, NULL))"
     return F.expr(f"get(data, array_max({found}))")
 
 
@@ -55,27 +60,35 @@ def pack_tiles(tiles: DataFrame) -> DataFrame:
 
     def pack(tile):
         indexes = np.flatnonzero(~np.isnan(tile.v))
-        yield *runs_of(indexes), tile.v[indexes]
+        yield *runs_of(indexes, len(tile.v)), tile.v[indexes]
 
     value_type = tiles.schema["v"].dataType.elementType.simpleString()
     return map_rows(tiles, tiles.drop("v").columns, pack, packed_columns(value_type))
 
 
-def unpack_tiles(tiles: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the packed columns by ``v``. This is a projection, so filters still reach the scan."""
-    tiles_per_batch = max(1, _BATCH_CELLS // layout.tile_cells)
+def cells_per_tile(places: pa.Array) -> int:
+    return places[0][-1].as_py()
+
 
-    def unpacked(places: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np.ndarray:
-        cells = np.full(layout.tile_cells, np.nan)
-        cells[indexes_of(places, starts)] = data
-        return cells
+def unpacked_matrix(places: pa.Array, starts: pa.Array, data: pa.Array) -> np.ndarray:
+    """Tiles by cells, with NaN for NoData, from a batch of packed columns."""
+    matrix = np.full((len(data), cells_per_tile(places)), np.nan)
+    for cells, *runs, values in zip(matrix, *map(from_arrow, (places, starts, data))):
+        cells[indexes_of(*runs)] = values
+    return matrix
+
+
+def unpack_tiles(tiles: DataFrame) -> DataFrame:
+    """Replace any packed columns by ``v``. This is a projection, so filters still reach the scan."""
+    if not is_packed(tiles.columns):
+        return tiles
 
     @F.arrow_udf(tiles.schema["data"].dataType)
     def unpack(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for start in range(0, len(columns[0]), tiles_per_batch):
-                some = (from_arrow(column[start : start + tiles_per_batch]) for column in columns)
-                yield to_arrow(list(map(unpacked, *some)), columns[-1].type)
+        for places, starts, data in batches:
+            step = max(1, _BATCH_CELLS // cells_per_tile(places))
+            for some in (slice(first, first + step) for first in range(0, len(data), step)):
+                yield to_arrow(unpacked_matrix(places[some], starts[some], data[some]), data.type)
 
     return tiles.withColumn("v", unpack(*PACKED)).drop(*PACKED)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gridloom.session import task_count
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _ROW_BYTES = 512
 _ARRAY_HEADER = "<2c2x3I"
 

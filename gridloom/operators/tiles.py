@@ -13,6 +13,7 @@ from gridloom.functions.cell_types import convert_value
 from gridloom.functions.columns import named
 from gridloom.functions.times import day_index, time_literal
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
+from gridloom.operators.packed import cells_column, unpack_tiles
 
 
 class TileBounds(NamedTuple):
@@ -88,7 +89,7 @@ def with_mean(tiles: DataFrame, band: str = "v") -> DataFrame:
 
 def convert_tiles(tiles: DataFrame, cell_type: str, band: str = "v") -> DataFrame:
     """Change a band's cell type. Converting to ``int32`` first makes any statistic read whole numbers."""
-    return tiles.withColumn(band, F.transform(band, lambda value: convert_value(value, cell_type)))
+    return unpack_tiles(tiles).withColumn(band, F.transform(band, lambda value: convert_value(value, cell_type)))
 
 
 def to_cells(tiles: DataFrame, layout: Layout, bands: Sequence[str] = ("v",)) -> DataFrame:
@@ -132,12 +133,12 @@ def aggregate_cells(
 
 
 def layer_max(tiles: DataFrame) -> DataFrame:
-    return tiles.agg(F.max(F.array_max("v")).alias("max_v"))
+    return tiles.agg(F.max(F.array_max(cells_column(tiles))).alias("max_v"))
 
 
 def layer_mean(tiles: DataFrame) -> DataFrame:
     """Count, sum and mean of all data cells; every cell weighs the same, whatever its tile."""
-    totals = tiles.select(F.explode("v").alias("v")).agg(F.count("v").alias("n_data"), F.sum("v").alias("sum_v"))
+    totals = tiles.select(F.explode(cells_column(tiles)).alias("v")).selectExpr("count(v) n_data", "sum(v) sum_v")
     return totals.withColumn("mean_v", F.try_divide("sum_v", "n_data"))
 
 

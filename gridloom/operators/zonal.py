@@ -18,6 +18,7 @@ from gridloom.functions.crs import LON_LAT, WEB_MERCATOR, transform
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY
 from gridloom.operators.fold import average_tiles, count_of, fold_tiles, max_of, sum_of
+from gridloom.operators.packed import cells_column, unpack_tiles
 from gridloom.operators.quantiles import quantiles_of_counts
 from gridloom.operators.tiles import in_year
 from gridloom.operators.zones import Cover, ZoneSet
@@ -51,7 +52,8 @@ def highest(value: Column | str) -> Measure:
 
 def _cell_values(tiles: DataFrame, cover: Cover, bands: Sequence[str]) -> DataFrame:
     x, y = cover.zones.layout.cell_of("index")
-    return cover.cells(tiles).withColumns({"x": x, "y": y, **{band: F.get(band, "index") for band in bands}})
+    values = {band: F.get(band, "index") for band in bands}
+    return cover.cells(unpack_tiles(tiles)).withColumns({"x": x, "y": y, **values})
 
 
 def partial_summaries(
@@ -102,7 +104,8 @@ def zonal_values(tiles: DataFrame, zones: ZoneSet, bands: Sequence[str] = ("v",)
 def zonal_max(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Per zone, the largest value ``max_v`` over all times."""
     tiles, cover = _covered(tiles, zones)
-    peaks = fold_tiles(tiles, [], [max_of("v")], columns=f"v {tiles.schema['v'].dataType.simpleString()}")
+    band_type = tiles.schema[cells_column(tiles)].dataType.simpleString()
+    peaks = fold_tiles(tiles, [], [max_of("v")], columns=f"v {band_type}")
     return zones.per_zone(_per_shape(peaks, cover, [], {"max_v": highest("v")}))
 
 

@@ -12,6 +12,7 @@ from gridloom.functions.cell_types import INTEGER_TYPES, to_stored
 from gridloom.functions.paths import PRODUCT
 from gridloom.grid import SPACE_TIME_KEY, Box, Layout
 from gridloom.operators.changes import Touched
+from gridloom.operators.packed import unpack_tiles
 from gridloom.operators.pyramid import overviews
 from gridloom.operators.tasks import map_groups
 from gridloom.operators.temporal import monthly_composite
@@ -110,7 +111,8 @@ def export_geotiffs(
         yield encode_piece(Profile(layout.part(whole), 1, file_type, nodata), whole.relative_to(whole), stored)
 
     block = {f"block_{axis}": F.floor(F.col(f"tile_{axis}") / side).cast("int") for axis in ("col", "row")}
-    encoded = map_groups(tiles.select(*SPACE_TIME_KEY, "v").withColumns(block), ["ts", *block], encode, ENCODED)
+    blocks = unpack_tiles(tiles).select(*SPACE_TIME_KEY, "v").withColumns(block)
+    encoded = map_groups(blocks, ["ts", *block], encode, ENCODED)
     moment = F.translate(F.col("ts").cast("string"), " -:", "-")
     name = F.format_string(f"{PRODUCT}.%s-c%d-r%d.tif", moment, *block)
     return RasterSet.materialize(write_geotiffs(encoded.withColumn("name", name), False, destination))

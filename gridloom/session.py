@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,22 +14,28 @@ from gridloom.functions.columns import Expression, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A stored byte of raster unpacks into far more work than a byte of an ordinary table, so small inputs
-# are worth splitting further than Spark would.
-_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": "131072"}
+_SQL_DEFAULTS = {
+    # A stored byte of raster unpacks into far more work than a byte of an ordinary table, so small inputs are
+    # worth splitting further than Spark would.
+    "spark.sql.files.openCostInBytes": str(128 << 10),
+    # Rows can be megabytes each. Small batches keep both the Python workers and their socket buffers lean.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+}
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Faster than loopback TCP, which can also stall for good when both its directions fill up. The default folder
+    # for these sockets has too long a name on many clusters.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
 
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for raster jobs. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})})
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 

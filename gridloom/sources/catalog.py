@@ -29,7 +29,7 @@ _ATTRIBUTES = (
     f"name string, zoom int, grid {GRID_TYPE}, tile_size int, cell_type string, n_tiles bigint, "
     "col_min int, row_min int, col_max int, row_max int, ts_min string, ts_max string"
 )
-_CELLS_PER_ROW_GROUP = 1 << 24
+_CELLS_PER_ROW_GROUP = 1 << 22
 
 
 class UnknownLayerError(LookupError):
@@ -123,14 +123,16 @@ class Catalog:
         return stored.withColumns({**times, **layout.tile_extent(*map(F.col, TileBounds._fields))})
 
     def read_stored(self, name: str, zoom: int = 0) -> DataFrame:
-        """A layer's rows as they were written, packed or not, with ``year``, ``day_index`` and ``z_index``."""
+        """A layer's rows as they were written, with ``year``, ``day_index`` and ``z_index``.
+
+        They may be packed. Whole-layer, point and zonal statistics and all folds take them like that, and faster.
+        """
         self.attributes(name, zoom)
         return self._table(name, zoom).read()
 
     def read(self, name: str, zoom: int = 0) -> DataFrame:
         """A layer's tiles, each with all its cells in ``v``."""
-        tiles = self.read_stored(name, zoom)
-        return unpack_tiles(tiles, self.attributes(name, zoom).layout) if is_packed(tiles.columns) else tiles
+        return unpack_tiles(self.read_stored(name, zoom))
 
     def create(self, name: str, columns: StructType, layout: Layout, cell_type: str, zoom: int = 0) -> None:
         """Start a layer without any tiles."""

@@ -208,10 +208,11 @@ class GeoTiffReader:
         for corner in product(bands, range(top, window.y1, self._rows), range(left, window.x1, self._cols)):
             if corner not in self._inflated:
                 self._inflated[corner] = self._inflate(corner)
-            (band, y0, x0), segment = corner, self._inflated[corner]
-            held = Box.at(x0, y0, segment.shape)
-            shared = held.clip(window)
-            cells[band : band + self._depth][shared.within(window)] = segment[shared.within(held)]
+            band, y0, x0 = corner
+            north, west = max(y0, window.y0), max(x0, window.x0)
+            part = self._inflated[corner][:, north - y0 : window.y1 - y0, west - x0 : window.x1 - x0]
+            (depth, rows, cols), row, col = part.shape, north - window.y0, west - window.x0
+            cells[band : band + depth, row : row + rows, col : col + cols] = part
         return cells
 
 
@@ -228,13 +229,15 @@ def _blank_segment(profile: Profile, side: int) -> np.ndarray:
 
 
 def compress_segments(profile: Profile, box: Box, stored: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The numbered segments that a box of a file's cells overlaps. What the box leaves of them is NoData."""
+    """The numbered segments under a box of cells, padded with NoData. Those with nothing else are left out."""
     side, across, down = _tiling(profile.grid)
+    blank = _blank_segment(profile, side)
     for col, row, part in box.split(side):
-        segment = _blank_segment(profile, side)
+        segment, place = blank.copy(), part.within(Box.of_tile(col, row, side))
         for band, cells in enumerate(stored[part.within(box)]):
-            segment[part.within(Box.of_tile(col, row, side))] = cells
-            yield (band * down + row) * across + col, zlib.compress(segment, zlib.Z_BEST_SPEED)
+            segment[place] = cells
+            if segment.tobytes() != blank.tobytes():
+                yield (band * down + row) * across + col, zlib.compress(segment, zlib.Z_BEST_SPEED)
 
 
 def _directory(profile: Profile, offsets: list[int], lengths: list[int], start: int) -> bytes:

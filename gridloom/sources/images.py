@@ -8,6 +8,7 @@ The returned frames list the files and write them when they are computed, so mat
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +35,10 @@ _PER_PIECE = ("numbers", "ends", "segments", "n_data", "sum_v")
 def encode_piece(profile: Profile, box: Box, stored: np.ndarray, data: np.ndarray | None = None) -> tuple:
     """The values of the ``ENCODED`` columns for a box of a file's cells. ``data`` marks the cells to count."""
     data = is_data(stored, profile.nodata) if data is None else data
-    numbers, segments = zip(*compress_segments(profile, box, stored))
-    totals = np.count_nonzero(data, axis=(1, 2)), np.where(data, stored, 0).sum(axis=(1, 2), dtype=np.float64)
-    return *profile.as_values(), numbers, np.cumsum(list(map(len, segments))), b"".join(segments), *totals
+    segments = dict(compress_segments(profile, box, stored))
+    ends, values = list(accumulate(map(len, segments.values()))), [band[here] for band, here in zip(stored, data)]
+    totals = list(map(len, values)), [band.sum(dtype=np.float64) for band in values]
+    return *profile.as_values(), list(segments), ends, b"".join(segments.values()), *totals
 
 
 def _assemble(pieces: DataFrame, large: bool, key: str, counters: Sequence[str], save: Callable, added: str) -> DataFrame:

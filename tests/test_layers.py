@@ -32,7 +32,7 @@ def test_cells_tiles_and_packed_tiles_convert_without_loss(spark):
     layer = frame(spark, "rain_tiles", rows)
     assert_rows(tiles.to_tiles(tiles.to_cells(layer, SMALL), SMALL, ["ts"]), rows)
     assert_rows(tiles.to_tiles(tiles.data_cells(layer, SMALL), SMALL, ["ts"]), rows[1:])
-    assert_rows(unpack_tiles(pack_tiles(layer), SMALL), rows)
+    assert_rows(unpack_tiles(pack_tiles(layer)), rows)
     halves = tiles.data_cells(*split_tiles(pack_tiles(layer), SMALL, 2))
     assert_same_frame(halves.select("x", "y", "v"), tiles.data_cells(layer, SMALL).select("x", "y", "v"))
 
