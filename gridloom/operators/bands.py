@@ -19,7 +19,8 @@ from gridloom.functions.vegetation import (
     unless_cloudy,
 )
 from gridloom.grid import SPACE_TIME_KEY, Layout
-from gridloom.operators.fold import Planes, Summary, best_of, count_of, fold_tiles
+from gridloom.operators.fold import fold_tiles
+from gridloom.operators.summaries import Best, Measure, Planes, count_of
 from gridloom.operators.tiles import sum_data, to_cells
 
 
@@ -96,7 +97,7 @@ def _with_clear_ndvi(passes: Planes) -> Planes:
     return {**passes, "ndvi": np.where(cloudy_array(passes["qa"]), np.nan, ndvi_array(passes["red"], passes["nir"]))}
 
 
-def _fold_passes(stacks: DataFrame, layout: Layout, keys: Sequence[str], summaries: Sequence[Summary]) -> DataFrame:
+def _fold_passes(stacks: DataFrame, layout: Layout, keys: Sequence[str], summaries: list[Measure | Best]) -> DataFrame:
     timed = stacks.withColumn("time", micros_of(F.col("ts")))
     folded = fold_tiles(timed, keys, summaries, inputs=[*SCENE_BANDS, "time"], prepare=_with_clear_ndvi)
     return to_cells(folded, layout, [name for summary in summaries for name in summary.names])
@@ -104,7 +105,7 @@ def _fold_passes(stacks: DataFrame, layout: Layout, keys: Sequence[str], summari
 
 def greenest_composite(stacks: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
     """Per cell and key, the clear pass with the highest NDVI, the earliest on a tie, out of ``n_passes``."""
-    greenest = best_of(["ndvi", "age", "red", "nir"], lambda p: (p["ndvi"], -p["time"], p["red"], p["nir"]))
+    greenest = Best(["ndvi", "age", "red", "nir"], lambda p: (p["ndvi"], -p["time"], p["red"], p["nir"]))
     cells = _fold_passes(stacks, layout, keys, [count_of("n_passes", band="ndvi"), greenest]).where("n_passes > 0")
     return cells.select(
         *keys,
@@ -123,8 +124,8 @@ def ndvi_change(stacks: DataFrame, layout: Layout) -> DataFrame:
     def seen(passes: Planes) -> np.ndarray:
         return np.where(np.isnan(passes["ndvi"]), np.nan, passes["time"])
 
-    first = best_of(["age", "first_ndvi"], lambda passes: (-seen(passes), passes["ndvi"]))
-    last = best_of(["latest", "last_ndvi"], lambda passes: (seen(passes), passes["ndvi"]))
+    first = Best(["age", "first_ndvi"], lambda passes: (-seen(passes), passes["ndvi"]))
+    last = Best(["latest", "last_ndvi"], lambda passes: (seen(passes), passes["ndvi"]))
     return (
         _fold_passes(stacks, layout, [], [first, last])
         .where("-age < latest")

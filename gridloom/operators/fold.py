@@ -2,13 +2,12 @@
 
 Spark has no element-wise aggregate over arrays, and exploding first would shuffle a keyed row per cell.
 Here every task first merges the tiles that it holds, the partial tiles are shuffled, and the same merge
-finishes them. A key with very many tiles therefore sends one row per input batch.
+finishes them. A key with very many tiles is therefore reduced before the shuffle and streamed after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,107 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.grid import TILE_KEY
-from gridloom.operators.packed import PACKED, cells_per_tile, is_packed, unpacked_matrix
+from gridloom.operators.summaries import Best, Measure, Planes, count_of, mean_of, plane_columns, slices_of, sum_of
 from gridloom.operators.tasks import extended_schema, list_array, shuffle_by
 
-Planes = Mapping[str, np.ndarray]
 
-# A task sorts this many bytes of tiles at a time, and merges them in slices that fit the processor's cache or, if
-# the tiles are large, hold a few of them.
-_COMBINE_BYTES = 32 << 20
-_SLICE_CELLS = 1 << 17
-_SLICE_ROWS = 8
-
-
-class Summary(NamedTuple):
-    """A mergeable per-cell summary.
-
-    ``lift`` takes the input columns as matrices of tiles by cells, with NaN for NoData, and returns one such
-    matrix per name. ``merge`` takes those and the first row of each group, and returns one row per group. It
-    must give the same answer when it is applied to its own results in any order.
-    """
-
-    names: tuple[str, ...]
-    lift: Callable[[Planes], Sequence[np.ndarray]]
-    merge: Callable[[Sequence[np.ndarray], np.ndarray], Sequence[np.ndarray]]
-
-
-def _reduce_rows(operation: np.ufunc, matrix: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``operation.reduceat`` down the rows, which is faster taken one group at a time."""
-    result = matrix[starts].astype(np.float64, copy=False)
-    ends = np.append(starts[1:], len(matrix))
-    for group in np.flatnonzero(ends - starts > 1).tolist():
-        operation.reduce(matrix[starts[group] : ends[group]], axis=0, dtype=np.float64, out=result[group])
-    return result
-
-
-def reduced(name: str, operation: np.ufunc, lift: Callable[[Planes], np.ndarray]) -> Summary:
-    """A summary that merges with an associative, commutative NumPy function."""
-    return Summary(
-        (name,), lambda inputs: [lift(inputs)], lambda planes, starts: [_reduce_rows(operation, planes[0], starts)]
-    )
-
-
-def count_of(name: str, test: Callable[[np.ndarray], np.ndarray] = lambda v: v == v, band: str = "v") -> Summary:
-    """How many values pass a test; by default, how many are data."""
-    return reduced(name, np.add, lambda inputs: test(inputs[band]))
-
-
-def sum_of(name: str, term: Callable[[np.ndarray], np.ndarray] = lambda v: v, band: str = "v") -> Summary:
-    """The sum of the data values or of a function of them; 0 if there are none."""
-    return reduced(name, np.add, lambda inputs: np.where(np.isnan(inputs[band]), 0.0, term(inputs[band])))
-
-
-def max_of(name: str, band: str = "v") -> Summary:
-    return reduced(name, np.fmax, lambda inputs: inputs[band])
-
-
-def min_of(name: str, band: str = "v") -> Summary:
-    return reduced(name, np.fmin, lambda inputs: inputs[band])
-
-
-def best_of(names: Sequence[str], lift: Callable[[Planes], Sequence[np.ndarray]]) -> Summary:
-    """The values of the one tile that ranks highest in each cell: by the first value, on a tie by the next.
-
-    A tile whose first value is NoData in a cell does not compete there.
-    """
-
-    def merge(planes, starts):
-        sizes = np.diff(starts, append=len(planes[0]))
-        leading, winners = True, []
-        for plane in planes:
-            winners.append(_reduce_rows(np.fmax, np.where(leading, plane, np.nan), starts))
-            leading = leading & (plane == np.repeat(winners[-1], sizes, axis=0))
-        return winners
-
-    return Summary(tuple(names), lift, merge)
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    values = column.flatten() if pa.types.is_list(column.type) else column
-    return values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(column), -1)
-
-
-def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least this size."""
-    pending, size = [], 0
-    for batch in filter(len, batches):
-        pending.append(batch)
-        size += batch.nbytes
-        if size >= n_bytes:
-            yield pa.concat_batches(pending)
-            pending, size = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _sorted_slices(batch: pa.RecordBatch, keys: Sequence[str], cells_per_row: int) -> Iterator[pa.RecordBatch]:
-    order = pc.sort_indices(batch, [(key, "ascending") for key in keys])
-    step = max(_SLICE_ROWS, _SLICE_CELLS // cells_per_row)
-    return (batch.take(order[first : first + step]) for first in range(0, len(batch), step))
-
-
-def _group_starts(keys: pa.RecordBatch) -> np.ndarray:
+def group_starts(keys: pa.RecordBatch) -> np.ndarray:
+    """The first row of each run of equal keys."""
     codes = np.stack([pc.dictionary_encode(key, null_encoding="encode").indices.to_numpy() for key in keys.columns])
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
@@ -139,7 +43,7 @@ def _unpack_states(column: pa.Array) -> list[np.ndarray]:
 def fold_tiles(
     tiles: DataFrame,
     keys: Sequence[str],
-    summaries: Sequence[Summary],
+    summaries: Sequence[Measure | Best],
     inputs: Sequence[str] = ("v",),
     prepare: Callable[[Planes], Planes] = dict,
     finish: Callable[[Planes], Planes] = dict,
@@ -147,30 +51,19 @@ def fold_tiles(
 ) -> DataFrame:
     """Merge the tiles at each position that share the keys, giving one array column per summary.
 
-    ``inputs`` are the columns that the summaries read: bands, then any numbers that hold for a whole tile.
-    ``prepare`` can derive further inputs from them. To return something other than the summaries as doubles,
-    declare array ``columns`` and let ``finish`` derive them.
+    ``inputs`` are the columns that the summaries read, and ``prepare`` can derive further planes from them. To
+    return something other than the summaries as doubles, declare array ``columns`` and let ``finish`` derive them.
     """
-    keys = [*keys, *TILE_KEY]
+    keys, inputs = [*keys, *TILE_KEY], plane_columns(tiles, inputs)
     names = [name for summary in summaries for name in summary.names]
     schema = extended_schema(tiles, keys, columns or ", ".join(f"`{name}` array<double>" for name in names))
     results = list(to_arrow_schema(schema))[len(keys) :]
-    packed = is_packed(tiles.columns)
-    inputs = [*PACKED, *(name for name in inputs if name != "v")] if packed else list(inputs)
-
-    def matrices_of(batch: pa.RecordBatch) -> Planes:
-        plain = {name: _matrix(batch.column(name)) for name in inputs if not packed or name not in PACKED}
-        return {**plain, "v": unpacked_matrix(*map(batch.column, PACKED))} if packed else plain
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _regrouped(batches, _COMBINE_BYTES):
-            first = batch.column(inputs[0])
-            n_cells = cells_per_tile(first) if packed else len(first[0])
-            for some in _sorted_slices(batch, keys, n_cells):
-                starts = _group_starts(some.select(keys))
-                matrices = prepare(matrices_of(some))
-                planes = [plane for each in summaries for plane in each.merge(each.lift(matrices), starts)]
-                yield some.select(keys).take(starts).append_column("state", _pack_states(planes))
+        for rows, planes in slices_of(batches, inputs, order=keys):
+            starts, planes = group_starts(rows.select(keys)), prepare(planes)
+            partials = [plane for each in summaries for plane in each.merge(each.lift(planes), starts)]
+            yield rows.select(keys).take(starts).append_column("state", _pack_states(partials))
 
     def merged(states: np.ndarray, starts: np.ndarray) -> np.ndarray:
         parts = dict(zip(names, states.swapaxes(0, 1)))
@@ -187,13 +80,12 @@ def fold_tiles(
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last group of a batch may go on in the next one, so it is held back and merged again.
-        held = []
         groups, states = None, None
         for batch in filter(len, batches):
-            rows, parts = batch.select(keys), _unpack_states(batch.column("state"))
+            rows, parts = batch.select(keys), _unpack_states(batch["state"])
             if groups is not None:
                 rows, parts = pa.concat_batches([groups[-1:], rows]), [states[-1].ravel(), *parts]
-            starts = _group_starts(rows)
+            starts = group_starts(rows)
             groups, states = rows.take(starts), merged(np.stack(parts).reshape(len(parts), len(names), -1), starts)
             if len(groups) > 1:
                 yield finished(groups[:-1], states[:-1])
@@ -204,10 +96,6 @@ def fold_tiles(
     return shuffle_by(partials, keys).sortWithinPartitions(*keys).mapInArrow(complete, schema)
 
 
-def mean_of(total: np.ndarray, count: np.ndarray) -> np.ndarray:
-    return np.divide(total, count, out=np.full(total.shape, np.nan), where=count > 0)
-
-
 def average_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per cell, the mean ``v`` of the data values that share the keys and their number ``n``."""
     return fold_tiles(

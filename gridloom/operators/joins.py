@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,19 +29,28 @@ def sized(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, n_rows, payload_bytes) else frame.hint("merge")
 
 
-def fan_out(rows: DataFrame, places: DataFrame, on: Sequence[str], n_places: int, payload_bytes: int = 0) -> DataFrame:
+def fan_out(
+    rows: DataFrame,
+    places: DataFrame,
+    on: Sequence[str],
+    n_places: int,
+    payload_bytes: int = 0,
+    most_per_key: float = math.inf,
+    weight: int = 1,
+) -> DataFrame:
     """Inner join of ``rows`` with at most ``n_places`` places, which are broadcast if they are few.
 
     A key with very many places would leave all its output to the few tasks that hold its rows. Its places are
-    therefore dealt into lanes, and its rows, but no others, are repeated per lane and shuffled.
+    therefore dealt into lanes, and its rows, but no others, are repeated per lane and shuffled. A known bound
+    ``most_per_key`` can spare the search for such keys, and ``weight`` is how many places one of them stands for.
     """
     on = list(on)
-    per_lane = int(rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_LANE)))
+    per_lane = max(1, int(rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_LANE))) // weight)
 
     def joined(some: DataFrame) -> DataFrame:
         return rows.join(sized(some, n_places, payload_bytes), on)
 
-    if n_places <= per_lane:
+    if min(n_places, most_per_key) <= per_lane:
         return joined(places)
     crowded, measured = materialize_measured(
         places.groupBy(*on).agg(F.ceil(F.count("*") / per_lane).alias("lanes")).where("lanes > 1"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.fold import Planes, average_tiles, count_of, fold_tiles, mean_of, sum_of
+from gridloom.operators.fold import average_tiles, fold_tiles
+from gridloom.operators.summaries import Planes, count_of, mean_of, sum_of
 from gridloom.operators.tasks import map_groups, shuffle_by
 from gridloom.operators.tiles import to_cells
 
@@ -39,6 +40,11 @@ def monthly_totals(tiles: DataFrame, earlier: DataFrame | None = None) -> DataFr
     return fold_tiles(totals.unionByName(earlier), ["ts"], sums, inputs=["n", "total"], columns=columns)
 
 
+def in_time_order(series: DataFrame, key: str, time: str) -> DataFrame:
+    """Each key's rows together and in order. Unlike a total sort, this does not compute the series twice."""
+    return series.repartition(key).sortWithinPartitions(key, time)
+
+
 def yearly_summary(tiles: DataFrame, wet_from: float) -> DataFrame:
     """One tile per ``year`` and position, with each cell's ``n_days``, ``total_v``, ``wet_days`` and ``stddev_v``.
 

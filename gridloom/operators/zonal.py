@@ -1,126 +1,74 @@
 """Statistics of a layer inside polygons.
 
-A summary is built in three steps, each smaller than the one before: cells are aggregated per footprint,
-footprints per shape, and the result is handed to the zones with that shape. Where the answer spans many
-days, the days of each cell are folded first, so overlapping zones do not each read the whole history.
+Each tile is reduced where it is read, to one small row per shape on it. Spark merges those per shape and key, and
+hands the result to the zones that have that shape.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.columns import named
 from gridloom.functions.crs import LON_LAT, WEB_MERCATOR, transform
 from gridloom.functions.times import month_of
-from gridloom.grid import TILE_KEY
-from gridloom.operators.fold import average_tiles, count_of, fold_tiles, max_of, sum_of
+from gridloom.operators.cover import Cover, explode_runs
 from gridloom.operators.packed import cells_column, unpack_tiles
 from gridloom.operators.quantiles import quantiles_of_counts
+from gridloom.operators.summaries import Measure, Planes, count_of, max_of, min_of, sum_of
+from gridloom.operators.temporal import monthly_composite
 from gridloom.operators.tiles import in_year
-from gridloom.operators.zones import Cover, ZoneSet
+from gridloom.operators.zones import ZoneSet
 
+_MERGES = {np.add: F.sum, np.fmax: F.max, np.fmin: F.min}
+_COUNT_AND_SUM = (count_of("n_data"), sum_of("sum_v"))
+_COUNT_AND_MEAN = ("bigint(n_data) AS n_data", "try_divide(sum_v, n_data) AS mean_v")
 
-class Measure(NamedTuple):
-    """An aggregate over cells, and the aggregate function that merges its partial results."""
+# What is taken from the cells' monthly means; composite_statistics finishes it.
+COMPOSITE_MEASURES = (*_COUNT_AND_SUM, max_of("max_v"))
 
-    partial: Column
-    merge: Callable[[str], Column]
 
+def _merged(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    return partials.groupBy("shape", *keys).agg(*(_MERGES[m.operation](m.name).alias(m.name) for m in measures))
 
-Measures = Mapping[str, Measure]
 
+def _per_shape(tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes) -> DataFrame:
+    return _merged(Cover.of(tiles, zones).measure(tiles, keys, measures, **planes), keys, measures)
 
-def counted(value: Column | str) -> Measure:
-    return Measure(F.count(value), F.sum)
 
+def _as_cell(tiles: DataFrame, name: str) -> str:
+    """A measure that is one of the cells, in the cells' own type."""
+    return f"CAST({name} AS {tiles.schema[cells_column(tiles)].dataType.elementType.simpleString()}) AS {name}"
 
-def summed(value: Column | str) -> Measure:
-    return Measure(F.sum(value), F.sum)
 
+def zonal_summary(tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes) -> DataFrame:
+    """Any measures of the cells inside each zone, as doubles, grouped by any columns of the tiles.
 
-def lowest(value: Column | str) -> Measure:
-    return Measure(F.min(value), F.min)
-
-
-def highest(value: Column | str) -> Measure:
-    return Measure(F.max(value), F.max)
-
-
-def _cell_values(tiles: DataFrame, cover: Cover, bands: Sequence[str]) -> DataFrame:
-    x, y = cover.zones.layout.cell_of("index")
-    values = {band: F.get(band, "index") for band in bands}
-    return cover.cells(unpack_tiles(tiles)).withColumns({"x": x, "y": y, **values})
-
-
-def partial_summaries(
-    tiles: DataFrame, cover: Cover, keys: Sequence[str], measures: Measures, bands: Sequence[str] = ("v",)
-) -> DataFrame:
-    """The measures per shape, footprint and key."""
-    partials = (measure.partial.alias(name) for name, measure in measures.items())
-    return cover.per_shape(_cell_values(tiles, cover, bands).groupBy(*Cover.FOOTPRINT, *keys).agg(*partials))
-
-
-def merge_summaries(partials: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """The measures per shape and key."""
-    return partials.groupBy("shape", *keys).agg(*(each.merge(name).alias(name) for name, each in measures.items()))
-
-
-def _per_shape(
-    tiles: DataFrame, cover: Cover, keys: Sequence[str], measures: Measures, bands: Sequence[str] = ("v",)
-) -> DataFrame:
-    return merge_summaries(partial_summaries(tiles, cover, keys, measures, bands), keys, measures)
-
-
-def _covered(tiles: DataFrame, zones: ZoneSet) -> tuple[DataFrame, Cover]:
-    cover = Cover.of(tiles, zones)
-    return cover.touched(tiles), cover
-
-
-def _by_month(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumn("month", month_of("ts"))
-
-
-def zonal_summary(
-    tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Measures, bands: Sequence[str] = ("v",)
-) -> DataFrame:
-    """Any mergeable measures of the cells inside each zone, grouped by any keys.
-
-    Keys and measures see the tile's columns, each band as one value, and the cell's ``x`` and ``y``. A zone
-    gets a row for every key at which a stored tile has a cell inside, even a NoData one.
+    A zone gets a row for every key at which a stored tile has a cell inside, even a NoData one. To read more than
+    the band ``v``, pass ``inputs`` and ``prepare`` as for :func:`gridloom.operators.fold.fold_tiles`.
     """
-    return zones.per_zone(_per_shape(tiles, Cover.of(tiles, zones), keys, measures, bands))
+    return zones.per_zone(_per_shape(tiles, zones, keys, measures, **planes))
 
 
-def zonal_values(tiles: DataFrame, zones: ZoneSet, bands: Sequence[str] = ("v",)) -> DataFrame:
-    """One row per zone and cell inside it, for aggregates that cannot be merged from parts."""
-    cover = Cover.of(tiles, zones)
-    return zones.per_zone(cover.per_shape(_cell_values(tiles, cover, bands).drop(*TILE_KEY, "index")))
+def zonal_values(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
+    """One row per zone and cell inside it, with ``x``, ``y`` and ``v``, for any aggregate that Spark has."""
+    tiles = unpack_tiles(tiles)
+    parts = Cover.of(tiles, zones).join(tiles).select(*tiles.columns, F.inline("parts"))
+    cells = explode_runs(parts, zones.layout.tile_cells).withColumn("v", F.get("v", "index"))
+    return zones.per_zone(cells.select("*", *zones.layout.cell_of("index")).drop("index"))
 
 
 def zonal_max(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Per zone, the largest value ``max_v`` over all times."""
-    tiles, cover = _covered(tiles, zones)
-    band_type = tiles.schema[cells_column(tiles)].dataType.simpleString()
-    peaks = fold_tiles(tiles, [], [max_of("v")], columns=f"v {band_type}")
-    return zones.per_zone(_per_shape(peaks, cover, [], {"max_v": highest("v")}))
+    return zonal_summary(tiles, zones, [], [max_of("max_v")]).selectExpr("zone_id", _as_cell(tiles, "max_v"))
 
 
 def zonal_totals(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Per zone, ``n_data``, ``mean_v`` and ``max_v`` over all times; every value weighs the same."""
-    tiles, cover = _covered(tiles, zones)
-    folded = fold_tiles(
-        tiles,
-        [],
-        [count_of("n"), sum_of("total"), max_of("peak")],
-        columns="n array<bigint>, total array<double>, peak array<double>",
-    )
-    measures = {"n_data": summed("n"), "sum_v": summed("total"), "max_v": highest("peak")}
-    totals = _per_shape(folded, cover, [], measures, ["n", "total", "peak"])
-    return zones.per_zone(totals.select("shape", "n_data", F.try_divide("sum_v", "n_data").alias("mean_v"), "max_v"))
+    totals = zonal_summary(tiles, zones, [], [*_COUNT_AND_SUM, max_of("max_v")])
+    return totals.selectExpr("zone_id", *_COUNT_AND_MEAN, "max_v")
 
 
 def zonal_yearly_mean(tiles: DataFrame, zones: ZoneSet, year: int | None = None) -> DataFrame:
@@ -128,35 +76,26 @@ def zonal_yearly_mean(tiles: DataFrame, zones: ZoneSet, year: int | None = None)
 
     ``mean_to_dec30`` ends the year at 31 December 00:00 instead, for comparison with reports that do.
     """
-    tiles, cover = _covered(tiles if year is None else in_year(tiles, year), zones)
-    cutoff = F.make_date(F.year("ts"), F.lit(12), F.lit(31)).cast("timestamp_ntz")
-    dated = tiles.withColumns({"year": F.year("ts"), "early": F.col("ts") <= cutoff})
-    folded = fold_tiles(
-        dated, ["year", "early"], [count_of("n"), sum_of("total")], columns="n array<int>, total array<double>"
+    tiles = tiles if year is None else in_year(tiles, year)
+    dated = tiles.withColumns({"year": F.year("ts"), "early": F.expr("ts <= make_timestamp_ntz(year(ts), 12, 31, 0, 0, 0)")})
+    years = Cover.of(tiles, zones).measure(dated, ["year", "early"], _COUNT_AND_SUM).groupBy("shape", "year")
+    return zones.per_zone(
+        years.agg(
+            F.expr("bigint(sum(n_data)) AS n_data"),
+            F.expr("try_divide(sum(sum_v), sum(n_data)) AS mean_v"),
+            F.expr("try_divide(sum(if(early, sum_v, 0)), sum(if(early, n_data, 0))) AS mean_to_dec30"),
+        )
     )
-    measures = {
-        "n_data": summed("n"),
-        "sum_v": summed("total"),
-        "n_early": summed(F.when(F.col("early"), F.col("n"))),
-        "sum_early": summed(F.when(F.col("early"), F.col("total"))),
-    }
-    means = {"mean_v": F.try_divide("sum_v", "n_data"), "mean_to_dec30": F.try_divide("sum_early", "n_early")}
-    years = _per_shape(folded, cover, ["year"], measures, ["n", "total"])
-    return zones.per_zone(years.select("shape", "year", "n_data", *named(means)))
 
 
-def composite_measures(mean: Column | str = "v") -> Measures:
-    """What is taken from the cells' monthly means; :func:`composite_statistics` finishes it."""
-    return {"n_cells": counted(mean), "sum_v": summed(mean), "max_v": highest(mean)}
-
-
-def composite_statistics(merged: DataFrame) -> DataFrame:
-    return merged.select("shape", "month", "n_cells", F.try_divide("sum_v", "n_cells").alias("mean_v"), "max_v")
+def composite_statistics(partials: DataFrame) -> DataFrame:
+    """Per shape and month, ``n_cells``, ``mean_v`` and ``max_v`` from its tiles' ``COMPOSITE_MEASURES``."""
+    months = _merged(partials, ["month"], COMPOSITE_MEASURES).selectExpr("shape", "month", *_COUNT_AND_MEAN, "max_v")
+    return months.withColumnRenamed("n_data", "n_cells")
 
 
 def _monthly_per_shape(tiles: DataFrame, cover: Cover) -> DataFrame:
-    composite = average_tiles(_by_month(tiles), ["month"])
-    return composite_statistics(_per_shape(composite, cover, ["month"], composite_measures()))
+    return composite_statistics(cover.measure(monthly_composite(cover.touched(tiles)), ["month"], COMPOSITE_MEASURES))
 
 
 def zonal_monthly(tiles: DataFrame, zones: ZoneSet, positions: DataFrame | None = None) -> DataFrame:
@@ -165,19 +104,13 @@ def zonal_monthly(tiles: DataFrame, zones: ZoneSet, positions: DataFrame | None
     Every cell weighs the same however many days it has, and ``max_v`` is not the wettest single day. If the
     tiles are costly to derive, give their ``positions`` from a cheaper source.
     """
-    cover = Cover.of(tiles if positions is None else positions, zones)
-    return zones.per_zone(_monthly_per_shape(cover.touched(tiles), cover))
-
-
-def in_time_order(series: DataFrame, time: str = "month") -> DataFrame:
-    """Each zone's rows together and in order. Unlike a total sort, this does not compute the series twice."""
-    return series.repartition("zone_id").sortWithinPartitions("zone_id", time)
+    return zones.per_zone(_monthly_per_shape(tiles, Cover.of(tiles if positions is None else positions, zones)))
 
 
 def zonal_monthly_anomaly(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Each monthly mean beside the zone's ``normal_v`` for that month of the year, taken over ``n_years``."""
     same_month = Window.partitionBy("shape", F.month("month"))
-    months = _monthly_per_shape(*_covered(tiles, zones)).where("n_cells > 0")
+    months = _monthly_per_shape(tiles, Cover.of(tiles, zones)).where("n_cells > 0")
     compared = months.select(
         "shape",
         "month",
@@ -190,23 +123,18 @@ def zonal_monthly_anomaly(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
 
 def zonal_daily(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Per zone and ``ts``: the cells inside, those with data, and their extremes and mean."""
-    measures = {
-        "n_cells": counted("*"),
-        "n_data": counted("v"),
-        "min_v": lowest("v"),
-        "max_v": highest("v"),
-        "sum_v": summed("v"),
-    }
+    measures = [*_COUNT_AND_SUM, count_of("n_nodata", np.isnan), min_of("min_v"), max_of("max_v")]
+    n_data, mean_v = _COUNT_AND_MEAN
+    extremes = _as_cell(tiles, "min_v"), _as_cell(tiles, "max_v")
     days = zonal_summary(tiles, zones, ["ts"], measures)
-    return days.withColumn("mean_v", F.try_divide("sum_v", "n_data")).drop("sum_v")
+    return days.selectExpr("zone_id", "ts", "bigint(n_data + n_nodata) AS n_cells", n_data, *extremes, mean_v)
 
 
 def zonal_top_days(tiles: DataFrame, zones: ZoneSet, count: int) -> DataFrame:
     """Each zone's days with the highest mean, ranked by ``place``; on a tie the earlier day comes first."""
-    days = _per_shape(tiles, Cover.of(tiles, zones), ["ts"], {"n_data": counted("v"), "sum_v": summed("v")})
-    days = days.where("n_data > 0").withColumn("mean_v", F.try_divide("sum_v", "n_data"))
+    days = _per_shape(tiles, zones, ["ts"], _COUNT_AND_SUM).selectExpr("shape", "ts", *_COUNT_AND_MEAN)
     place = F.row_number().over(Window.partitionBy("shape").orderBy(F.desc("mean_v"), "ts"))
-    ranked = days.select("shape", place.alias("place"), "ts", "n_data", "mean_v")
+    ranked = days.where("n_data > 0").select("shape", place.alias("place"), "ts", "n_data", "mean_v")
     return zones.per_zone(ranked.where(F.col("place") <= count))
 
 
@@ -215,17 +143,20 @@ def zonal_monthly_volume(tiles: DataFrame, zones: ZoneSet, units_per_mm: float)
 
     Web Mercator stretches both axes by the secant of the latitude, which each cell's ground area undoes.
     """
-    layout = zones.layout
+    layout, size = zones.layout, zones.layout.tile_size
     if layout.epsg != WEB_MERCATOR:
         raise ValueError("ground areas are defined for Web Mercator layers only")
-    tiles, cover = _covered(tiles, zones)
-    folded = fold_tiles(_by_month(tiles), ["month"], [count_of("n"), sum_of("total")])
-    _, lat = transform(layout.centre_x(F.col("x")), layout.centre_y(F.col("y")), WEB_MERCATOR, LON_LAT)
-    area = layout.cell_w * layout.cell_h * F.cos(F.radians(lat)) ** 2
-    measures = {"litres": summed(F.col("total") / units_per_mm * area), "area_days": summed(F.col("n") * area)}
-    months = _per_shape(folded, cover, ["month"], measures, ["n", "total"]).where("area_days > 0")
-    results = {"volume_m3": F.col("litres") / 1000, "mean_mm": F.try_divide("litres", "area_days")}
-    return zones.per_zone(months.select("shape", "month", *named(results)))
+
+    def on_the_ground(planes: Planes) -> Planes:
+        _, lat = transform(0.0, layout.centre_y(planes["tile_row"] * size + np.arange(size)), WEB_MERCATOR, LON_LAT)
+        area = np.repeat(layout.cell_w * layout.cell_h * np.cos(np.radians(lat)) ** 2, size, axis=1)
+        return {"litres": planes["v"] / units_per_mm * area, "area": np.where(np.isnan(planes["v"]), 0, area)}
+
+    measures = [sum_of("litres", band="litres"), Measure("area_days", np.add, lambda planes: planes["area"])]
+    dated = tiles.withColumn("month", month_of("ts"))
+    months = zonal_summary(dated, zones, ["month"], measures, inputs=["v", "tile_row"], prepare=on_the_ground)
+    results = "litres / 1000 AS volume_m3", "litres / area_days AS mean_mm"
+    return months.where("area_days > 0").selectExpr("zone_id", "month", *results)
 
 
 def zonal_quantiles(tiles: DataFrame, zones: ZoneSet, percents: Sequence[int]) -> DataFrame:
@@ -234,5 +165,5 @@ def zonal_quantiles(tiles: DataFrame, zones: ZoneSet, percents: Sequence[int]) -
     They are exact, from a count per distinct value, which suits the integer layers that measurements are
     stored in. For continuous values, apply ``percentile_approx`` to :func:`zonal_values`.
     """
-    counts = _per_shape(tiles, Cover.of(tiles, zones), ["v"], {"n": counted("*")}).where("v IS NOT NULL")
+    counts = Cover.of(tiles, zones).count_values(tiles)
     return zones.per_zone(quantiles_of_counts(counts, ["shape"], percents).withColumnRenamed("n", "n_data"))

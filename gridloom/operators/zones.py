@@ -1,31 +1,22 @@
-"""Polygons given as ``zone_id`` and ``geojson``, and the cells of a layer that lie inside them.
-
-A cell is inside if its centre is, by the even-odd rule over all rings. West and south edges are in and east
-and north edges out, so zones that share an edge share no cell.
-
-Geometry is worked out once per distinct polygon (a *shape*) and tile position, never per day, and only
-where the layer stores something.
-"""
+"""Polygons given as ``zone_id`` and ``geojson``. Each distinct polygon, a *shape*, is parsed and projected once."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import computed_once, named
 from gridloom.functions.geojson import parse_geometry, polygon_problem, project_rings
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.joins import fan_out, fits_broadcast, sized
-from gridloom.operators.tasks import map_rows, shuffle_by
+from gridloom.operators.joins import fan_out, sized
+from gridloom.operators.tasks import shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
 
-# Large polygons are rasterised in square districts of about this many cells a side, each in its own row.
-_DISTRICT_CELLS = 1024
-_BYTES_PER_RUN = 8
+# A district is a square of tiles with about this many cells a side.
+_DISTRICT_CELLS = 512
 
 
 def _digest() -> Column:
@@ -56,14 +47,12 @@ def parse_zones(zones: DataFrame, layout: Layout) -> DataFrame:
 
 @dataclass(frozen=True)
 class ZoneSet:
-    """The valid zones, projected for one layout. Zones with the same text share a ``shape``, the lowest of their ids."""
+    """The valid zones, projected for one layout. Zones with the same text share a ``shape``: their lowest id."""
 
     layout: Layout
+    zones: DataFrame
     shapes: DataFrame
-    n_shapes: int
-    members: DataFrame
-    n_members: int
-    bounds: TileBounds
+    measured: dict
 
     @classmethod
     def on(cls, zones: DataFrame, layout: Layout) -> ZoneSet:
@@ -71,163 +60,61 @@ class ZoneSet:
         shapes, measured = materialize_measured(
             _with_geometry(distinct, layout).select("shape", _digest(), "copies", "rings", *TileBounds._fields),
             n_shapes="count(rings)",
-            n_members="coalesce(sum(if(rings IS NULL, 0, copies)), 0)",
+            n_zones="coalesce(sum(copies), 0)",
+            most_copies="coalesce(max(if(rings IS NULL, 0, copies)), 0)",
             **{name: f"{name[-3:]}({name})" for name in TileBounds._fields},
         )
-        shapes, n_shapes = shapes.where("rings IS NOT NULL"), measured["n_shapes"]
-        members = zones.select("zone_id", _digest()).distinct()
-        members = members.join(sized(shapes.select("digest", "shape"), n_shapes), "digest").drop("digest")
-        return cls(layout, shapes, n_shapes, members, measured["n_members"], TileBounds.of(measured))
+        return cls(layout, zones, shapes.where("rings IS NOT NULL"), measured)
+
+    @property
+    def n_shapes(self) -> int:
+        return self.measured["n_shapes"]
+
+    @property
+    def bounds(self) -> TileBounds:
+        return TileBounds.of(self.measured)
 
     def per_zone(self, per_shape: DataFrame) -> DataFrame:
         """Hand each shape's rows to every zone that has that shape."""
-        rest = [name for name in per_shape.columns if name != "shape"]
-        if self.n_members == self.n_shapes:
+        rest, most_copies = [name for name in per_shape.columns if name != "shape"], self.measured["most_copies"]
+        if most_copies <= 1:
             return per_shape.select(F.col("shape").alias("zone_id"), *rest)
-        return fan_out(per_shape, self.members, ["shape"], self.n_members).select("zone_id", *rest)
-
-
-def _shapes_by_district(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    """One row per shape and district, its rectangle of tiles narrowed to the part of the district that is stored."""
-    shift = max(0, (_DISTRICT_CELLS // zones.layout.tile_size).bit_length() - 1)
-    districts = (F.expr(f"tile_{axis} >> {shift} AS district_{axis}") for axis in ("col", "row"))
-    stored = within_bounds(tiles, zones.bounds).groupBy(*districts)
-    stored = stored.agg(F.struct(*named(TileBounds.measures())).alias("stored"))
-
-    pairs = zones.shapes
-    for axis in ("col", "row"):
-        pairs = pairs.selectExpr("*", f"explode(sequence({axis}_min >> {shift}, {axis}_max >> {shift})) district_{axis}")
-    n_districts = TileBounds(*((end or 0) >> shift for end in zones.bounds)).n_tiles
-    pairs = pairs.join(sized(stored, n_districts), ["district_col", "district_row"]).selectExpr(
-        "shape",
-        "rings",
-        *(f"greatest({name}, stored.{name}) AS {name}" for name in ("col_min", "row_min")),
-        *(f"least({name}, stored.{name}) AS {name}" for name in ("col_max", "row_max")),
-    )
-    return shuffle_by(pairs.where("col_min <= col_max AND row_min <= row_max"), ["shape", "col_min", "row_min"])
+        size = {"n_places": self.measured["n_zones"], "most_per_key": most_copies}
+        ids = self.zones.select("zone_id", _digest()).distinct()
+        members = ids.join(sized(self.shapes.select("digest", "shape"), self.n_shapes), "digest").drop("digest")
+        return fan_out(per_shape, members, ["shape"], **size).select("zone_id", *rest)
+
+    def by_district(self, tiles: DataFrame) -> DataFrame:
+        """One row per shape and district with stored tiles, its rectangle narrowed to the part that is stored.
+
+        This shares a continent among many tasks, and spends nothing on ground that the layer does not cover.
+        """
+        shift = max(0, (_DISTRICT_CELLS // self.layout.tile_size).bit_length() - 1)
+        districts = {f"district_{axis}": f"tile_{axis} >> {shift}" for axis in ("col", "row")}
+        stored = within_bounds(tiles, self.bounds).groupBy(*named(districts))
+        stored = stored.agg(F.struct(*named(TileBounds.measures())).alias("stored"))
+        n_districts = TileBounds(*((end or 0) >> shift for end in self.bounds)).n_tiles
+        pairs = (
+            self.shapes.selectExpr("*", f"explode(sequence(col_min >> {shift}, col_max >> {shift})) AS district_col")
+            .selectExpr("*", f"explode(sequence(row_min >> {shift}, row_max >> {shift})) AS district_row")
+            .join(sized(stored, n_districts), list(districts))
+            .selectExpr(
+                "shape",
+                "rings",
+                *(f"greatest({name}, stored.{name}) AS {name}" for name in ("col_min", "row_min")),
+                *(f"least({name}, stored.{name}) AS {name}" for name in ("col_max", "row_max")),
+            )
+        )
+        return shuffle_by(pairs.where("col_min <= col_max AND row_min <= row_max"), ["shape", "col_min", "row_min"])
 
 
 def tiles_near_zones(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Pair each zone with the tiles in its bounding rectangle, whole, even those that the polygon misses."""
     positions = (
-        _shapes_by_district(tiles, zones)
+        zones.by_district(tiles)
         .selectExpr("*", "explode(sequence(col_min, col_max)) AS tile_col")
         .selectExpr("shape", "tile_col", "explode(sequence(row_min, row_max)) AS tile_row")
     )
     positions, measured = materialize_measured(positions, count="count(*)")
-    return zones.per_zone(fan_out(within_bounds(tiles, zones.bounds), positions, TILE_KEY, measured["count"]))
-
-
-def _inside(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray, across: np.ndarray, down: np.ndarray) -> np.ndarray:
-    """Which centres, at map positions ``across`` and ``down``, have an odd number of edges at or west of them."""
-    starts = np.delete(np.arange(len(xs)), np.cumsum(ring_sizes) - 1)
-    # Every edge is taken from south to north, so neighbours that share it compute the very same crossings.
-    rising = ys[starts] < ys[starts + 1]
-    south, north = starts + ~rising, starts + rising
-    first, last = np.searchsorted(-down, -ys[north], "right"), np.searchsorted(-down, -ys[south], "right")
-    counts = last - first
-    rows = np.arange(counts.sum()) + np.repeat(last - np.cumsum(counts), counts)
-    south, north = np.repeat(south, counts), np.repeat(north, counts)
-    crossings = xs[south] + (down[rows] - ys[south]) * (xs[north] - xs[south]) / (ys[north] - ys[south])
-    # Each row is crossed an even number of times, so read row by row the cells alternate between out and in.
-    flips = np.sort(rows * len(across) + np.searchsorted(across, crossings))
-    lengths = np.diff(np.concatenate([[0], flips, [len(down) * len(across)]]))
-    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths).reshape(len(down), len(across))
-
-
-def _rasterise(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    layout, size = zones.layout, zones.layout.tile_size
-    everything = np.array([0, size * size])
-
-    def rasterise(pair):
-        across = layout.centre_x(np.arange(pair.col_min * size, (pair.col_max + 1) * size))
-        down = layout.centre_y(np.arange(pair.row_min * size, (pair.row_max + 1) * size))
-        masks = _inside(pair.xs, pair.ys, pair.ring_sizes, across, down)
-        masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2).reshape(len(down) // size, -1, size**2)
-        whole = masks.all(axis=2)
-        for row, col in np.argwhere(masks.any(axis=2)).tolist():
-            edges = everything if whole[row, col] else np.flatnonzero(np.diff(masks[row, col], prepend=0, append=0))
-            yield pair.col_min + col, pair.row_min + row, edges is everything, edges
-
-    pairs = _shapes_by_district(tiles, zones).selectExpr(
-        "* EXCEPT (rings)",
-        "flatten(rings).x AS xs",
-        "flatten(rings).y AS ys",
-        "transform(rings, ring -> size(ring)) AS ring_sizes",
-    )
-    return map_rows(pairs, ["shape"], rasterise, "tile_col int, tile_row int, whole boolean, runs array<int>")
-
-
-def _explode_runs(parts: DataFrame) -> DataFrame:
-    """One row per place ``index`` in the ``runs``."""
-    runs = parts.selectExpr("*", "explode(sequence(0, size(runs) - 2, 2)) AS run")
-    return runs.selectExpr("* EXCEPT (runs, run)", "explode(sequence(runs[run], runs[run + 1] - 1)) AS index")
-
-
-@dataclass(frozen=True)
-class Cover:
-    """Which cells of which tiles lie inside each shape.
-
-    ``parts`` has one row per shape and tile; ``runs`` lists where in the tile's array the inside starts and stops,
-    in turn. Cells are read per *footprint*: a whole tile, which all the shapes that contain it share, or the rim
-    of one shape.
-    """
-
-    FOOTPRINT = ("whole", "footprint")
-
-    zones: ZoneSet
-    parts: DataFrame
-    n_whole: int
-    n_rim: int
-    run_bytes: int
-    bounds: TileBounds
-
-    @classmethod
-    def of(cls, tiles: DataFrame, zones: ZoneSet) -> Cover:
-        """Rasterise the zones around the positions in ``tiles``, of which only the keys are read."""
-        parts, measured = materialize_measured(
-            _rasterise(tiles, zones),
-            n_whole="count_if(whole)",
-            n_rim="count_if(NOT whole)",
-            n_runs="coalesce(sum(if(whole, 0, size(runs) div 2)), 0)",
-            **TileBounds.measures(),
-        )
-        position = "shiftleft(bigint(tile_col), 32) + tile_row"
-        parts = parts.selectExpr("*", f"if(whole, {position}, shape) AS footprint")
-        sizes = measured["n_whole"], measured["n_rim"], _BYTES_PER_RUN * measured["n_runs"]
-        return cls(zones, parts, *sizes, TileBounds.of(measured))
-
-    def _footprints(self) -> tuple[DataFrame, int]:
-        """One row per footprint and tile, and a bound on their number."""
-        rows = self.parts.drop("shape")
-        whole = rows.where("whole").drop("runs").distinct().withColumn("runs", F.lit([0, self.zones.layout.tile_cells]))
-        return rows.where("NOT whole").unionByName(whole), self.n_rim + min(self.n_whole, self.bounds.n_tiles)
-
-    def touched(self, tiles: DataFrame) -> DataFrame:
-        """Drop the tiles that no shape touches, as far as that is possible without a shuffle."""
-        tiles = within_bounds(tiles, self.bounds)
-        positions = self.parts.select(*TILE_KEY)
-        if not fits_broadcast(positions, self.n_whole + self.n_rim):
-            if not fits_broadcast(positions, self.bounds.n_tiles):
-                return tiles
-            positions = positions.distinct()
-        return tiles.join(F.broadcast(positions), list(TILE_KEY), "left_semi")
-
-    def cells(self, tiles: DataFrame) -> DataFrame:
-        """One row per tile row, footprint on it and cell in that footprint, whose place in the array is ``index``."""
-        footprints, count = self._footprints()
-        return _explode_runs(fan_out(within_bounds(tiles, self.bounds), footprints, TILE_KEY, count, self.run_bytes))
-
-    def per_shape(self, per_footprint: DataFrame) -> DataFrame:
-        """Hand each footprint's rows to the shapes that share it."""
-        rims = self.zones.shapes.selectExpr("false AS whole", "shape AS footprint", "shape")
-        owners = self.parts.where("whole").select(*rims.columns).unionByName(rims)
-        return fan_out(per_footprint, owners, self.FOOTPRINT, self.n_whole + self.zones.n_shapes).drop(*self.FOOTPRINT)
-
-
-def zone_cells(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    """``zone_id``, ``x`` and ``y`` of the cells inside each zone, over the tile positions stored at any time."""
-    cover = Cover.of(tiles, zones)
-    stored = sized(within_bounds(tiles, cover.bounds).select(*TILE_KEY).distinct(), cover.bounds.n_tiles)
-    parts = zones.per_zone(cover.parts.join(stored, list(TILE_KEY), "left_semi"))
-    return _explode_runs(shuffle_by(parts, ["zone_id", *TILE_KEY])).select("zone_id", *zones.layout.cell_of("index"))
+    near = within_bounds(tiles, zones.bounds)
+    return zones.per_zone(fan_out(near, positions, TILE_KEY, measured["count"], most_per_key=zones.n_shapes))

@@ -11,6 +11,7 @@ from gridloom.grid import Layout
 from gridloom.operators import zonal
 from gridloom.operators.documents import series_documents, summary_documents
 from gridloom.operators.points import PointSet, point_monthly_stats, point_series
+from gridloom.operators.temporal import in_time_order
 from gridloom.operators.tiles import layer_max, layer_mean
 from gridloom.operators.zones import ZoneSet
 
@@ -45,7 +46,7 @@ def _present(rows: DataFrame, keys: list[str], statistic: Statistic, model: str
         return summary_documents(rows, keys, model, {label: column}) if model else rows.select(*keys, column)
     if model:
         return series_documents(rows, *keys, time, model, {label: column})
-    return rows.select(*keys, time, column).repartition(*keys).sortWithinPartitions(*keys, time)
+    return in_time_order(rows.select(*keys, time, column), *keys, time)
 
 
 def total(tiles: DataFrame, name: str, model: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.grid import SPACE_TIME_KEY
-from gridloom.operators import points, zonal, zones
+from gridloom.operators import cover, points, zonal, zones
 from gridloom.operators.documents import series_documents, summary_documents
+from gridloom.operators.temporal import in_time_order
 from gridloom.operators.tiles import TileBounds, between_times, count_data
 from gridloom.plans.rainfall import LAYER
 from gridloom.plans.zones import store_zones
@@ -68,7 +69,7 @@ def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer's cells inside each polygon."""
-    return zones.zone_cells(*_rain_and_zones(spark, data_dir))
+    return cover.zone_cells(*_rain_and_zones(spark, data_dir))
 
 
 def filter_bounds_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +97,14 @@ def zonal_mean_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zonal_monthly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's series, in time order, of the highest of its cells' monthly means."""
-    return zonal.in_time_order(zonal.zonal_monthly(*_rain_and_zones(spark, data_dir)).drop("n_cells", "mean_v"))
+    series = zonal.zonal_monthly(*_rain_and_zones(spark, data_dir)).drop("n_cells", "mean_v")
+    return in_time_order(series, "zone_id", "month")
 
 
 def zonal_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's series, in time order, of the mean of its cells' monthly means."""
-    return zonal.in_time_order(zonal.zonal_monthly(*_rain_and_zones(spark, data_dir)).drop("max_v"))
+    series = zonal.zonal_monthly(*_rain_and_zones(spark, data_dir)).drop("max_v")
+    return in_time_order(series, "zone_id", "month")
 
 
 def zonal_monthly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:

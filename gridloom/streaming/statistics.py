@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY
 from gridloom.operators.changes import Touched
+from gridloom.operators.cover import Cover
 from gridloom.operators.points import PointSet, point_monthly_stats, tiles_at_points
+from gridloom.operators.summaries import Planes, mean_of
 from gridloom.operators.temporal import monthly_totals
 from gridloom.operators.updates import newer_than_stored, winning_updates
-from gridloom.operators.zonal import composite_measures, composite_statistics, merge_summaries, partial_summaries
-from gridloom.operators.zones import Cover, ZoneSet
+from gridloom.operators.zonal import COMPOSITE_MEASURES, composite_statistics
+from gridloom.operators.zones import ZoneSet
 from gridloom.plans.layers import quarantine_updates
 from gridloom.sources.tables import StoredTable
 from gridloom.streaming.runner import start
@@ -30,6 +32,10 @@ def point_series(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, output, "series", ["point_id", "month"])
 
 
+def _as_means(totals: Planes) -> Planes:
+    return {"v": mean_of(totals["total"], totals["n"])}
+
+
 def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) -> None:
     """Add daily tiles to each cell's monthly totals, and revise the zones and months that they touch.
 
@@ -45,14 +51,12 @@ def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) ->
     earlier = Touched.by(tiles, monthly=True).among(totals.read()) if totals.has_rows() else None
     staged, _ = totals.stage(monthly_totals(tiles, earlier))
     months = totals.read_part(staged).withColumn("month", F.col("ts").cast("date"))
-    measures = composite_measures(F.try_divide("total", "n"))
     cover = Cover.of(months, zones)
-    revised = partials.upsert(partial_summaries(months, cover, ["month", *TILE_KEY], measures, ["n", "total"]))
+    revised = partials.upsert(cover.measure(months, ["month", *TILE_KEY], COMPOSITE_MEASURES, ["n", "total"], _as_means))
     if earlier is not None:
         affected = revised.select("shape", "month").distinct()
         revised = partials.read().join(affected, affected.columns, "left_semi")
-    series = composite_statistics(merge_summaries(revised, ["month"], measures))
-    zone_series(spark, output).upsert(zones.per_zone(series))
+    zone_series(spark, output).upsert(zones.per_zone(composite_statistics(revised)))
     totals.commit(staged, {"batch_id": batch_id}, keep_earlier=True)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gridloom.grid import Layout
 from gridloom.operators import temporal, tiles
 from gridloom.operators.fill import fill_gaps
-from gridloom.operators.fold import count_of, fold_tiles, min_of, reduced
+from gridloom.operators.fold import fold_tiles
 from gridloom.operators.packed import pack_tiles, split_tiles, unpack_tiles
 from gridloom.operators.pyramid import overviews
 from gridloom.operators.regions import connected_regions
+from gridloom.operators.summaries import Measure, count_of, min_of
 from tests.support import plain
 from tests.support.frames import assert_rows, assert_same_frame
 from tests.support.made_up import frame, noon, patchy, tile_rows
@@ -63,7 +64,7 @@ def test_a_callers_fold_equals_spark_aggregates_however_it_is_batched(spark, con
     rows = [row for day in range(20) for row in tile_rows(patchy((4, 8), day, gaps=0.6), 4, noon(day))]
     layer = frame(spark, "rain_tiles", rows).repartition(3).withColumn("key", F.expr("nullif(day(ts) % 3, 0)"))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
-    cubes = reduced("cubes", np.add, lambda inputs: np.nan_to_num(inputs["v"]) ** 3 / 7)
+    cubes = Measure("cubes", np.add, lambda inputs: np.nan_to_num(inputs["v"]) ** 3 / 7)
     folded = tiles.to_cells(fold_tiles(layer, ["key"], [count_of("n"), min_of("low"), cubes]), SMALL, ["n", "low", "cubes"])
     summaries = {"n": "double(count(v))", "low": "double(min(v))", "cubes": "sum(pow(coalesce(v, 0), 3) / 7)"}
     assert_same_frame(folded.drop("tile_col", "tile_row"), tiles.aggregate_cells(layer, SMALL, ["key", "x", "y"], summaries))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gridloom.grid import Layout
 from gridloom.operators import zonal
+from gridloom.operators.cover import zone_cells
 from gridloom.operators.joins import BROADCAST_SETTING, LANE_SETTING, fan_out
 from gridloom.operators.packed import pack_tiles
 from gridloom.operators.points import PointSet, locate_points, point_monthly_stats, point_series, tiles_at_points
-from gridloom.operators.zones import ZoneSet, parse_zones, zone_cells
+from gridloom.operators.summaries import count_of, sum_of
+from gridloom.operators.zones import ZoneSet, parse_zones
 from tests.support import plain
 from tests.support.frames import assert_rows
 from tests.support.made_up import frame, noon, patchy, polygon, rectangle, tile_rows
@@ -119,6 +121,16 @@ def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
     assert_rows(spread, [(zone, values.std()) for zone, values in data.items()])
 
 
+def test_hundreds_of_shapes_can_share_one_packed_tile(spark, any_join):
+    cells, shapes = patchy((24, 24)), random_polygons(300)
+    tiles = pack_tiles(frame(spark, "rain_tiles", tile_rows(cells, 24)))
+    zones = zone_set(spark, [polygon(*rings) for rings in shapes], replace(DEGREES, tile_size=24))
+    data = {zone: cells[mask & ~np.isnan(cells)] for zone, mask in enumerate(masks_of(shapes), -2) if mask.any()}
+    totals = [(zone, len(values), *((values.mean(), values.max()) if len(values) else ())) for zone, values in data.items()]
+    assert_rows(zonal.zonal_totals(tiles, zones), totals)
+    assert_rows(zonal.zonal_quantiles(tiles, zones, [100]), [(*row[:2], int(row[3])) for row in totals if row[1]])
+
+
 def one_tile(spark, days):
     """Tiles at position 0, 0 from ``{day: its first cells}``; the other cells are NoData."""
     return frame(spark, "rain_tiles", [(noon(day), 0, 0, [*cells, *[None] * (16 - len(cells))]) for day, cells in days.items()])
@@ -140,9 +152,9 @@ def test_one_year_can_be_asked_for_with_and_without_its_last_day(spark):
 
 def test_callers_choose_keys_and_measures(spark):
     tiles = one_tile(spark, {0: [1, 20], 7: [30, 40], 1: [2]}).withColumn("weekday", F.weekday("ts"))
-    measures = {"wet": zonal.Measure(F.count_if(F.col("v") >= 10), F.sum), "east": zonal.highest("x")}
+    measures = [count_of("wet", lambda v: v >= 10), sum_of("squares", np.square)]
     result = zonal.zonal_summary(tiles, zone_set(spark, [polygon(rectangle(0, 0, 3, 24))]), ["weekday"], measures)
-    assert_rows(result, [(-2, 6, 3, 2), (-2, 0, 0, 2)])
+    assert_rows(result, [(-2, 6, 3, 2901), (-2, 0, 0, 4)])
 
 
 def test_points_on_edges_go_east_and_south_and_odd_ones_nowhere(spark):
