@@ -22,6 +22,7 @@ from gridloom.session import build_session
 from gridloom.sources import datasets, files
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE
+from gridloom.sources.documents import write_documents
 from gridloom.sources.files import read_folder
 from gridloom.sources.rasters import with_profiles
 from gridloom.sources.storage import absolute, read_file
@@ -68,10 +69,12 @@ def _command(function: Callable) -> Callable:
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(absolute(output))
-    else:
+    if output is None:
         result.show(_ROWS_SHOWN, truncate=False)
+    elif "doc" in result.columns:
+        write_documents(result, output)
+    else:
+        result.write.parquet(absolute(output))
 
 
 def _read_points(spark: SparkSession, points: str) -> DataFrame:
@@ -182,7 +185,8 @@ def point_stats(spark, catalog, at_points, points, layer=rainfall.LAYER, zoom=0,
     """Give a layer's series at points."""
     store = Catalog(spark, catalog)
     tiles, layout = store.read_stored(layer, zoom), store.attributes(layer, zoom).layout
-    _deliver(statistics.at_points(tiles, layout, _read_points(spark, points), at_points, layer if json else None), output)
+    model = layer if json else None
+    _deliver(statistics.at_points(tiles, layout, _read_points(spark, points), at_points, model), output)
 
 
 @_command
@@ -192,7 +196,8 @@ def zone_stats(
     """Give a layer's statistics or series inside polygons."""
     store = Catalog(spark, catalog)
     tiles, layout = _read_layer(store, layer, zoom, year, truncate), store.attributes(layer, zoom).layout
-    _deliver(statistics.in_zones(tiles, layout, _read_zones(spark, zones), in_zones, layer if json else None), output)
+    model = layer if json else None
+    _deliver(statistics.in_zones(tiles, layout, _read_zones(spark, zones), in_zones, model), output)
 
 
 @_command
@@ -202,15 +207,24 @@ def merge_updates(spark, catalog, updates, layer=rainfall.LAYER):
     merged = layers.merge_updates(store, layer, feed)
     if store.has(layers.monthly_name(layer)):
         changed = winning_updates(feed, merged.layout, merged.cell_type)
-        layers.refresh_monthly_maps(store, layers.monthly_name(layer), store.read(layer), changed)
+        layers.refresh_monthly_maps(store, layers.monthly_name(layer), store.read_stored(layer), changed)
     print(merged)
 
 
+@_command
+def compact(spark, catalog, layer=rainfall.LAYER, zoom=0):
+    """Rewrite a much corrected layer as one part, and list the folders that it no longer uses."""
+    store = Catalog(spark, catalog)
+    store.compact(layer, zoom)
+    print("\n".join(store.unused_folders(layer, zoom)))
+
+
 @_command
 def monthly_maps(spark, catalog, layer=rainfall.LAYER):
     """Store a daily layer's monthly means as a layer of their own."""
     store = Catalog(spark, catalog)
-    print(layers.write_monthly_maps(store, layers.monthly_name(layer), store.read(layer), store.attributes(layer).layout))
+    tiles, layout = store.read_stored(layer), store.attributes(layer).layout
+    print(layers.write_monthly_maps(store, layers.monthly_name(layer), tiles, layout))
 
 
 @_command
@@ -275,14 +289,16 @@ def stream_updates(spark, updates, catalog, layer=rainfall.LAYER, every=None):
 @_command
 def stream_zones(spark, source, zones, destination, every=None):
     """Keep polygons' monthly series current from Parquet tiles on the standard rain grid."""
-    tiles, polygons = _stream_parquet(spark, source, "rain_tiles"), ZoneSet.on(_read_zones(spark, zones), RAIN_LAYOUT)
+    tiles = _stream_parquet(spark, source, "rain_tiles")
+    polygons = ZoneSet.on(_read_zones(spark, zones), RAIN_LAYOUT)
     statistic_streams.stream_zonal_monthly(tiles, polygons, destination, every).awaitTermination()
 
 
 @_command
 def stream_points(spark, updates, points, destination, every=None):
     """Keep points' monthly figures current from a feed of tiles on the standard rain grid."""
-    feed, places = _stream_parquet(spark, updates, "rain_updates"), PointSet.on(_read_points(spark, points), RAIN_LAYOUT)
+    feed = _stream_parquet(spark, updates, "rain_updates")
+    places = PointSet.on(_read_points(spark, points), RAIN_LAYOUT)
     statistic_streams.stream_point_monthly(feed, places, TILE_CELL_TYPE, destination, every).awaitTermination()
 
 

@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.grid import TILE_KEY
+from gridloom.grid import TILE_KEY, Box, Layout
 from gridloom.operators.fold import group_starts
 from gridloom.operators.joins import fan_out, fits_broadcast, sized
 from gridloom.operators.summaries import Measure, Planes, plane_columns, slices_of
 from gridloom.operators.tasks import extended_schema, map_rows, shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
-from gridloom.operators.zones import ZoneSet
+from gridloom.operators.zones import STRIP_DISTRICTS, ZoneSet
 from gridloom.session import materialize_measured
 
 # A position's shapes are gathered in groups of at most about this many.
@@ -53,28 +53,36 @@ def _inside(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray, across: np.n
     return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths).reshape(len(down), len(across))
 
 
+def _rasterise_district(shape: tuple, bounds: TileBounds, layout: Layout) -> tuple[np.ndarray, ...]:
+    """The edges of all runs, and for each touched tile its column, its row and the span of its own edges."""
+    size = layout.tile_size
+    across = layout.centre_x(np.arange(bounds.col_min * size, (bounds.col_max + 1) * size))
+    down = layout.centre_y(np.arange(bounds.row_min * size, (bounds.row_max + 1) * size))
+    masks = _inside(shape.xs, shape.ys, shape.ring_sizes, across, down)
+    masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2).reshape(-1, layout.tile_cells)
+    touched = np.flatnonzero(masks.any(axis=1))
+    rim = touched[~masks.all(axis=1)[touched]]
+    framed = np.zeros((len(rim), layout.tile_cells + 2), bool)
+    framed[:, 1:-1] = masks[rim]
+    owner, edges = np.divmod(np.flatnonzero(framed[:, 1:] != framed[:, :-1]), layout.tile_cells + 1)
+    rows, cols = np.divmod(touched, len(across) // size)
+    spans = (np.searchsorted(rim[owner], touched, side) for side in ("left", "right"))
+    return edges, bounds.col_min + cols, bounds.row_min + rows, *spans
+
+
 def _rasterise(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """One row per shape and tile, with the places in its array where the inside starts and stops, in turn.
 
     These ``runs`` are empty if the whole tile is inside.
     """
-    layout, size = zones.layout, zones.layout.tile_size
-
-    def rasterise(pair):
-        across = layout.centre_x(np.arange(pair.col_min * size, (pair.col_max + 1) * size))
-        down = layout.centre_y(np.arange(pair.row_min * size, (pair.row_max + 1) * size))
-        masks = _inside(pair.xs, pair.ys, pair.ring_sizes, across, down)
-        masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2).reshape(-1, size * size)
-        touched = np.flatnonzero(masks.any(axis=1))
-        rim = touched[~masks.all(axis=1)[touched]]
-        framed = np.zeros((len(rim), size * size + 2), bool)
-        framed[:, 1:-1] = masks[rim]
-        owner, edges = np.divmod(np.flatnonzero(framed[:, 1:] != framed[:, :-1]), size * size + 1)
-        rows, cols = np.divmod(touched, len(across) // size)
-        ends = (np.searchsorted(rim[owner], touched, side) for side in ("left", "right"))
-        yield edges, pair.col_min + cols, pair.row_min + rows, *ends
-
-    pairs = zones.by_district(tiles).selectExpr(
+    layout, side = zones.layout, 1 << zones.district_shift
+
+    def rasterise(strip):
+        for district, _, box in Box(strip.col_min, strip.row_min, strip.col_max + 1, strip.row_max + 1).split(side):
+            if strip.stored >> (district % STRIP_DISTRICTS) & 1:
+                yield _rasterise_district(strip, TileBounds(box.x0, box.y0, box.x1 - 1, box.y1 - 1), layout)
+
+    pairs = zones.by_strip(tiles).selectExpr(
         "* EXCEPT (rings)",
         "flatten(rings).x AS xs",
         "flatten(rings).y AS ys",

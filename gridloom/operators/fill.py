@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.grid import SPACE_TIME_KEY, Layout
+from gridloom.operators.joins import sized
 from gridloom.operators.tasks import map_groups
 from gridloom.operators.tiles import to_cells
 from gridloom.session import materialize_measured
@@ -95,7 +96,8 @@ def fill_gaps(tiles: DataFrame, layout: Layout, district_cells: int = 512, margi
     The margin doubles with every pass, up to half a district, because ever fewer tiles take part.
     """
     size = layout.tile_size
-    side, margin = max(1, district_cells // size), max(1, margin_cells // size)
+    margin = max(1, margin_cells // size)
+    side = max(2 * margin, district_cells // size)
     results, steps_done = [], 0
     pending = tiles.select(*SPACE_TIME_KEY, "v")
     while pending is not None:
@@ -108,7 +110,7 @@ def fill_gaps(tiles: DataFrame, layout: Layout, district_cells: int = 512, margi
 
         stranded, pending = progress.where(F.col("v").isNotNull()).select(*SPACE_TIME_KEY, "v"), None
         if measured["advancing"]:
-            days = progress.where("advancing").select("ts").distinct()
+            days = sized(progress.where("advancing").select("ts").distinct(), measured["advancing"])
             stranded, pending = stranded.join(days, "ts", "left_anti"), stranded.join(days, "ts", "left_semi")
         unreached = to_cells(stranded, layout).where(F.col("v").isNull())
         results.append(unreached.select("ts", "x", "y", "v", F.lit(None).cast("int").alias("step")))

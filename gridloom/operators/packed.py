@@ -8,14 +8,13 @@ tile and in ``data``). Both end with the length of what they index. Summaries ne
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
+from gridloom.grid import SPACE_TIME_KEY
 from gridloom.operators.tasks import from_arrow, map_rows, to_arrow
 
 PACKED = ("places", "starts", "data")
@@ -46,13 +45,20 @@ def indexes_of(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.arange(starts[-1]) + np.repeat((places - starts)[:-1], np.diff(starts))
 
 
-def value_at(tiles: DataFrame, index: str) -> Column:
-    """The cell whose place in the tile is in column ``index``, whether the tiles are packed or not."""
+def pick_cells(tiles: DataFrame, index: str, n_cells: int) -> DataFrame:
+    """Set ``v`` to the one cell whose place in the tile is in column ``index``, whether the tiles are packed or not.
+
+    The binary search for its run is unrolled. A lambda would end the generated code, and after a join Spark would
+    then copy the whole tile for every match.
+    """
     if not is_packed(tiles.columns):
-        return F.get("v", index)
-    offset = f"starts[run] + {index} - place"
-    found = f"transform(places, (place, run) -> if(place <= {index} AND {offset} < get(starts, run + 1), {offset}, NULL))"
-    return F.expr(f"get(data, array_max({found}))")
+        return tiles.withColumn("v", F.get("v", index))
+    tiles = tiles.withColumn("run", F.lit(0))
+    for step in (1 << bit for bit in reversed(range((n_cells // 2).bit_length()))):
+        tiles = tiles.withColumn("run", F.expr(f"if(get(places, run + {step}) <= {index}, run + {step}, run)"))
+    offset = f"starts[run] + {index} - places[run]"
+    value = f"if(places[run] <= {index} AND {offset} < get(starts, run + 1), get(data, {offset}), NULL)"
+    return tiles.withColumn("v", F.expr(value)).drop("run", *PACKED)
 
 
 def pack_tiles(tiles: DataFrame) -> DataFrame:
@@ -93,24 +99,6 @@ def unpack_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("v", unpack(*PACKED)).drop(*PACKED)
 
 
-def split_tiles(tiles: DataFrame, layout: Layout, size: int, keys: Sequence[str] = ("ts",)) -> tuple[DataFrame, Layout]:
-    """Unpack into smaller tiles, leaving out those without data, and return them with their layout."""
-    if layout.tile_size % size:
-        raise ValueError(f"tiles of {layout.tile_size} cells cannot be split into tiles of {size}")
-    across = layout.tile_size // size
-
-    def split(tile):
-        y, x = np.divmod(indexes_of(tile.places, tile.starts), layout.tile_size)
-        numbers, owner = np.unique(y // size * across + x // size, return_inverse=True)
-        cells = np.full((len(numbers), size, size), np.nan)
-        cells[owner, y % size, x % size] = tile.data
-        for number, small in zip(numbers.tolist(), cells):
-            yield tile.tile_col * across + number % across, tile.tile_row * across + number // across, small
-
-    added = f"tile_col int, tile_row int, v {tiles.schema['data'].dataType.simpleString()}"
-    return map_rows(tiles.select(*keys, *TILE_KEY, *PACKED), keys, split, added), replace(layout, tile_size=size)
-
-
 def summarise_packed(tiles: DataFrame) -> DataFrame:
     """Per tile, ``n_data``, and ``sum_v``, ``min_v`` and ``max_v``, which are null without data."""
     return tiles.selectExpr(

@@ -20,6 +20,7 @@ from gridloom.sources.rasters import RasterSet, cells_per_task, open_geotiff
 
 PIECE_SIDE = 1024
 CELL_LIST = "x0 bigint, y0 bigint, across int, v array<double>"
+_LIST_SIDE = 256
 _TASKS_PER_READER = 8
 
 
@@ -117,12 +118,16 @@ def raster_cells(rasters: RasterSet, kept: Sequence[str], band: int = 0) -> Data
     """One row per cell of a band: ``x`` and ``y`` within its raster, its centre ``map_x``, ``map_y``, and ``v``."""
 
     def values(raster, piece):
-        yield cell_list(piece.box, from_stored(piece.cells[band], raster.nodata))
+        # Spark holds all the rows of one exploded list in memory, so the lists are kept short.
+        for *_, box in piece.box.split(_LIST_SIDE):
+            yield cell_list(box, from_stored(piece.cells[band][box.within(piece.box)], raster.nodata))
+
+    def listed(rows: DataFrame, large: bool) -> DataFrame:
+        return map_pieces(rows, large, cut_squares, [*kept, "grid"], values, CELL_LIST)
 
-    lists = rasters.by_size(lambda rows, large: map_pieces(rows, large, cut_squares, [*kept, "grid"], values, CELL_LIST))
     grid = Grid.of_columns("grid.")
     centre = grid.centre_x(F.col("x")).alias("map_x"), grid.centre_y(F.col("y")).alias("map_y")
-    return explode_cell_lists(lists).select(*kept, "x", "y", *centre, "v")
+    return explode_cell_lists(rasters.by_size(listed)).select(*kept, "x", "y", *centre, "v")
 
 
 def band_statistics(rasters: RasterSet, keys: Sequence[str]) -> DataFrame:

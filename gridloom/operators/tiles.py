@@ -13,7 +13,7 @@ from gridloom.functions.cell_types import convert_value
 from gridloom.functions.columns import named
 from gridloom.functions.times import day_index, time_literal
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
-from gridloom.operators.packed import cells_column, unpack_tiles
+from gridloom.operators.packed import cells_column
 
 
 class TileBounds(NamedTuple):
@@ -87,9 +87,10 @@ def with_mean(tiles: DataFrame, band: str = "v") -> DataFrame:
     return tiles.withColumn("mean_v", F.try_divide(sum_data(band), count_data(band)))
 
 
-def convert_tiles(tiles: DataFrame, cell_type: str, band: str = "v") -> DataFrame:
-    """Change a band's cell type. Converting to ``int32`` first makes any statistic read whole numbers."""
-    return unpack_tiles(tiles).withColumn(band, F.transform(band, lambda value: convert_value(value, cell_type)))
+def convert_tiles(tiles: DataFrame, cell_type: str) -> DataFrame:
+    """Change a layer's cell type. Converting to ``int32`` first makes any statistic read whole numbers."""
+    band = cells_column(tiles)
+    return tiles.withColumn(band, F.transform(band, lambda value: convert_value(value, cell_type)))
 
 
 def to_cells(tiles: DataFrame, layout: Layout, bands: Sequence[str] = ("v",)) -> DataFrame:

@@ -15,8 +15,9 @@ from gridloom.operators.tasks import shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
 
-# A district is a square of tiles with about this many cells a side.
+# A district is a square of tiles with about this many cells a side, and a strip is a row of this many districts.
 _DISTRICT_CELLS = 512
+STRIP_DISTRICTS = 64
 
 
 def _digest() -> Column:
@@ -84,25 +85,35 @@ class ZoneSet:
         members = ids.join(sized(self.shapes.select("digest", "shape"), self.n_shapes), "digest").drop("digest")
         return fan_out(per_shape, members, ["shape"], **size).select("zone_id", *rest)
 
-    def by_district(self, tiles: DataFrame) -> DataFrame:
-        """One row per shape and district with stored tiles, its rectangle narrowed to the part that is stored.
+    @property
+    def district_shift(self) -> int:
+        """Tile numbers shifted right by this many bits give district numbers."""
+        return max(0, (_DISTRICT_CELLS // self.layout.tile_size).bit_length() - 1)
+
+    def by_strip(self, tiles: DataFrame) -> DataFrame:
+        """One row per shape and strip with stored tiles, its rectangle narrowed to the part that is stored.
 
-        This shares a continent among many tasks, and spends nothing on ground that the layer does not cover.
+        ``stored`` has a bit for each of the strip's districts that holds a tile. This shares a continent among many
+        tasks with few copies of its rings, and spends little on ground that the layer does not cover.
         """
-        shift = max(0, (_DISTRICT_CELLS // self.layout.tile_size).bit_length() - 1)
-        districts = {f"district_{axis}": f"tile_{axis} >> {shift}" for axis in ("col", "row")}
-        stored = within_bounds(tiles, self.bounds).groupBy(*named(districts))
-        stored = stored.agg(F.struct(*named(TileBounds.measures())).alias("stored"))
-        n_districts = TileBounds(*((end or 0) >> shift for end in self.bounds)).n_tiles
+        down, across = self.district_shift, self.district_shift + STRIP_DISTRICTS.bit_length() - 1
+        strips = {"strip_col": f"tile_col >> {across}", "strip_row": f"tile_row >> {down}"}
+        stored = within_bounds(tiles, self.bounds).groupBy(*named(strips))
+        stored = stored.agg(
+            F.expr(f"bit_or(shiftleft(1L, pmod(tile_col >> {down}, {STRIP_DISTRICTS}))) AS stored"),
+            F.struct(*named(TileBounds.measures())).alias("bounds"),
+        )
+        n_strips = TileBounds(*((end or 0) >> bits for end, bits in zip(self.bounds, [across, down] * 2))).n_tiles
         pairs = (
-            self.shapes.selectExpr("*", f"explode(sequence(col_min >> {shift}, col_max >> {shift})) AS district_col")
-            .selectExpr("*", f"explode(sequence(row_min >> {shift}, row_max >> {shift})) AS district_row")
-            .join(sized(stored, n_districts), list(districts))
+            self.shapes.selectExpr("*", f"explode(sequence(col_min >> {across}, col_max >> {across})) AS strip_col")
+            .selectExpr("*", f"explode(sequence(row_min >> {down}, row_max >> {down})) AS strip_row")
+            .join(sized(stored, n_strips), list(strips))
             .selectExpr(
                 "shape",
                 "rings",
-                *(f"greatest({name}, stored.{name}) AS {name}" for name in ("col_min", "row_min")),
-                *(f"least({name}, stored.{name}) AS {name}" for name in ("col_max", "row_max")),
+                "stored",
+                *(f"greatest({name}, bounds.{name}) AS {name}" for name in ("col_min", "row_min")),
+                *(f"least({name}, bounds.{name}) AS {name}" for name in ("col_max", "row_max")),
             )
         )
         return shuffle_by(pairs.where("col_min <= col_max AND row_min <= row_max"), ["shape", "col_min", "row_min"])
@@ -111,8 +122,9 @@ class ZoneSet:
 def tiles_near_zones(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     """Pair each zone with the tiles in its bounding rectangle, whole, even those that the polygon misses."""
     positions = (
-        zones.by_district(tiles)
+        zones.by_strip(tiles)
         .selectExpr("*", "explode(sequence(col_min, col_max)) AS tile_col")
+        .where(f"getbit(stored, pmod(tile_col >> {zones.district_shift}, {STRIP_DISTRICTS})) = 1")
         .selectExpr("shape", "tile_col", "explode(sequence(row_min, row_max)) AS tile_row")
     )
     positions, measured = materialize_measured(positions, count="count(*)")

@@ -12,7 +12,6 @@ from gridloom.functions.paths import has_tiff_name, output_stem, time_from_path
 from gridloom.grid import Layout
 from gridloom.operators.layouts import floating_layout
 from gridloom.operators.mosaic import mosaic_tiles, partial_mosaics
-from gridloom.operators.packed import split_tiles
 from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.reprojection import reproject_rainfall
@@ -25,8 +24,6 @@ LAYER = "rainfall"
 # Interpolated values are kept in full unless a narrower type is asked for.
 EXACT_TYPE = "float64"
 
-_ANALYSIS_TILE_SIZE = 32
-
 
 def _layer_requirements() -> dict[str, Column]:
     return {
@@ -74,6 +71,5 @@ def raw_files_to_zonal_series(files: DataFrame, zones: DataFrame, output: str, d
     dated = wrote.rows.drop("n_data", "sum_v").withColumn("ts", time_from_path(output_stem(F.col("source"))))
     catalog = Catalog(files.sparkSession, f"{output}/catalog")
     _ingest(Scan.of_listed(dated, first_failure(**_layer_requirements())), catalog, LAYER, 512, EXACT_TYPE)
-
-    tiles, layout = split_tiles(catalog.read_stored(LAYER), catalog.attributes(LAYER).layout, _ANALYSIS_TILE_SIZE)
-    return zonal_monthly(tiles, ZoneSet.on(zones, layout)).where("n_cells > 0")
+    polygons = ZoneSet.on(zones, catalog.attributes(LAYER).layout)
+    return zonal_monthly(catalog.read_stored(LAYER), polygons).where("n_cells > 0")

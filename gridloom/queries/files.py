@@ -9,10 +9,14 @@ from gridloom.functions.columns import first_failure
 from gridloom.functions.crs import STANDARD_CODES
 from gridloom.functions.paths import base_name, output_stem
 from gridloom.functions.times import day_index
+from gridloom.grid import Layout
 from gridloom.operators.packed import summarise_packed
 from gridloom.operators.pieces import band_statistics, raster_cells
+from gridloom.operators.points import PointSet, point_series
+from gridloom.operators.tiles import convert_tiles, layer_mean
 from gridloom.plans import rainfall, reprojection
 from gridloom.session import work_folder
+from gridloom.sources.archive import read_archive
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import read_rasters, read_table
 from gridloom.sources.files import inventory, time_range
@@ -92,6 +96,14 @@ def reproject_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(_source_path(), base_name(F.col("source")).alias("name"), "status", *_written_raster())
 
 
+def archive_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the map sheets into an equal-area archive, and list its records as the next job would read them."""
+    archive = work_folder(spark, "archive")
+    reprojection.reproject_to_archive(read_rasters(spark, data_dir, "archive_files"), archive, systems=STANDARD_CODES)
+    records = with_profiles(read_archive(spark, archive)).withColumnRenamed("path", "name")
+    return records.select("name", "grid.epsg", "grid.xmin", "grid.ymax", *file_size(), "bands", "cell_type", "nodata")
+
+
 def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the map sheets, from whatever system, in the UTM zone at the middle of the continent."""
     files = read_rasters(spark, data_dir, "archive_files")
@@ -106,21 +118,35 @@ def chunk_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(_source_path(), *place, *file_size(), all_bands("n_data"), all_bands("sum_v"))
 
 
-def _ingested(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, Layout]:
     catalog = Catalog(spark, work_folder(spark, "catalog"))
     layer = rainfall.ingest(read_rasters(spark, data_dir, "rain_files"), catalog, **options)
-    return summarise_packed(catalog.read_stored(layer.name))
+    return catalog.read_stored(layer.name), layer.layout
 
 
 def ingest_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rainfall files into a catalog, and summarise each stored tile."""
-    return _ingested(spark, data_dir)
+    tiles, _ = _ingested(spark, data_dir)
+    return summarise_packed(tiles)
 
 
 def ingest_rainfall_uint16(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as an unsigned 16-bit layer with tiles of 1024 cells a side."""
-    tiles = _ingested(spark, data_dir, tile_size=1024, cell_type="uint16")
-    return tiles.withColumn("sum_v", F.col("sum_v").cast("bigint")).drop("min_v")
+    tiles, _ = _ingested(spark, data_dir, tile_size=1024, cell_type="uint16")
+    return summarise_packed(tiles).withColumn("sum_v", F.col("sum_v").cast("bigint")).drop("min_v")
+
+
+def ingested_point_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the rainfall files, and read every point's daily millimetres from the stored layer and its grid."""
+    tiles, layout = _ingested(spark, data_dir)
+    return point_series(tiles, PointSet.on(read_table(spark, data_dir, "query_points"), layout))
+
+
+def ingested_total_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the rainfall files, and give the layer's mean as stored and with its cells cut to whole millimetres."""
+    tiles, _ = _ingested(spark, data_dir)
+    exact = layer_mean(tiles).select(F.lit(False).alias("truncated"), "*")
+    return exact.union(layer_mean(convert_tiles(tiles, "int32")).select(F.lit(True), "*"))
 
 
 def raw_rainfall_to_zonal_series(spark: SparkSession, data_dir: str) -> DataFrame:

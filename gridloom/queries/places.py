@@ -16,7 +16,7 @@ from gridloom.plans.rainfall import LAYER
 from gridloom.plans.zones import store_zones
 from gridloom.session import work_folder
 from gridloom.sources.datasets import RAIN_LAYOUT, RAIN_UNITS_PER_MM, read_table
-from gridloom.sources.tables import StoredTable
+from gridloom.sources.documents import write_documents
 
 
 def _rain_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, points.PointSet]:
@@ -30,8 +30,7 @@ def _rain_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, zone
 
 
 def _stored(documents: DataFrame) -> DataFrame:
-    spark = documents.sparkSession
-    return StoredTable(spark, work_folder(spark, "documents"), "documents").replace(documents)
+    return write_documents(documents, work_folder(documents.sparkSession, "documents"))
 
 
 def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,6 +177,14 @@ class Catalog:
         table.commit(part, layer.as_properties(), keep_earlier=True)
         return layer
 
+    def compact(self, name: str, zoom: int = 0) -> None:
+        """Rewrite a layer with its upserts applied. Do so once their keys are too many to broadcast to its readers."""
+        layer = self.attributes(name, zoom)
+        self.write(name, self.read_stored(name, zoom), layer.layout, layer.cell_type, zoom)
+
+    def unused_folders(self, name: str, zoom: int = 0) -> list[str]:
+        return self._table(name, zoom).unused_folders()
+
     def register(self, name: str, source: str, layout: Layout, cell_type: str, split_by: str | None = None) -> int:
         """List a Parquet table of tiles as a layer without copying it, and return the number of layers listed.
 

@@ -28,6 +28,7 @@ from gridloom.sources.tables import quarantine
 PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
 TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
 _CELLS_PER_TASK = 1 << 22
+_REPORT_ROWS_PER_TASK = 5000
 
 
 def cells_per_task(spark: SparkSession) -> int:
@@ -162,7 +163,9 @@ class Scan:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.report.where("reason IS NOT NULL").select("source", "reason", "defect")
+        n_checked = self.accepted.count + self.accepted.measured["n_rejected"]
+        few_tasks = self.report.coalesce(1 + n_checked // _REPORT_ROWS_PER_TASK)
+        return few_tasks.where("reason IS NOT NULL").select("source", "reason", "defect")
 
     def quarantine(self, output: str, stage: str) -> None:
         """List the rejected sources beside a job's output, in place of an earlier run's list."""
@@ -186,6 +189,6 @@ def scan_rasters(files: DataFrame, check: Column | Callable[[DataFrame], DataFra
         rasters = with_profiles(files, verify)
         return rasters.withColumn("reason", check) if isinstance(check, Column) else check(rasters)
 
-    report, measured = _measure_checked(checked(verify=True).drop("content"))
+    report, measured = _measure_checked(checked(verify=True).drop("content", "metadata", "tags"))
     accepted = checked(verify=bool(measured["n_corrupt"])).where("reason IS NULL")
     return Scan(RasterSet(accepted.drop("reason", "defect", "tags"), measured), report)

@@ -1,13 +1,14 @@
 """Parquet tables that readers never see half written, and that take a few new rows without a rewrite.
 
 Every write goes to a new folder. A small JSON file, swapped in last, names the folders that make up the table.
-Nothing is ever deleted, so a running reader keeps its data; :meth:`StoredTable.folders` tells a clean-up job
-what is still in use. A table has one writer at a time.
+Nothing is ever deleted, so a running reader keeps its data; :meth:`StoredTable.unused_folders` tells a
+clean-up job what may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import sized
 from gridloom.session import observed
-from gridloom.sources.storage import absolute, exists, read_file, write_file
+from gridloom.sources.storage import absolute, exists, list_names, read_file, write_file
 
 _MAX_PARTS = 12
 
@@ -75,6 +76,11 @@ class StoredTable:
     def folders(self) -> list[str]:
         return [self._locate(part["folder"]) for part in self._state()["parts"]]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped runs left behind. A write that is under way is among them."""
+        names = (name for name in list_names(self.folder) if re.fullmatch(rf"{re.escape(self.name)}-[0-9a-f]+", name))
+        return sorted(set(map(self._locate, names)) - set(self.folders()))
+
     def read_part(self, part: dict) -> DataFrame:
         folders = [self._locate(part["folder"])] if part["n_rows"] else []
         rows = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(*folders)

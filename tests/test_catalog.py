@@ -110,6 +110,16 @@ def test_updates_merge_alike_in_any_order_and_when_repeated(spark, catalog, load
     assert_rows(reasons, enumerate(["out_of_range", "wrong_length", "missing_field", "off_grid", "missing_field"], 5))
 
 
+def test_compacting_keeps_the_tiles_and_their_versions(spark, catalog):
+    write(catalog, "rain", tile_rows(np.zeros((2, 4)), 2))
+    layer = merge_updates(catalog, "rain", frame(spark, "rain_updates", LOADS[1]))
+    before = catalog.read("rain")
+    assert not catalog.unused_folders("rain")
+    catalog.compact("rain")
+    assert_same_frame(catalog.read("rain").select(before.columns), before)
+    assert catalog.attributes("rain") == layer and len(catalog.unused_folders("rain")) == 2
+
+
 def test_refreshed_monthly_maps_equal_a_full_recomputation(spark, catalog):
     write(catalog, "rain", [row for day in (0, 30, 31) for row in tile_rows(patchy((2, 4), day), 2, noon(day))])
     write_monthly_maps(catalog, "refreshed", catalog.read("rain"), LAYOUT)

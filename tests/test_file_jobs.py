@@ -189,7 +189,7 @@ def test_rainfall_is_ingested_queried_exported_and_ingested_again(spark, run, tm
     assert f'{{"max":{max(filter(None, expected.values()))}}}' in run("layer-stats", catalog.location, "max", "--json")
     assert "|2012-02-01|2.5" in run("zone-stats", catalog.location, "monthly-mean", tmp_path / "zone.json", "--year", 2012)
     run("point-stats", catalog.location, "daily", "0.001,-0.001", "--json", "--output", tmp_path / "series")
-    (document,) = json.loads(spark.read.parquet(str(tmp_path / "series")).first().doc)
+    (document,) = json.loads(spark.read.text(str(tmp_path / "series")).first().value)["doc"]
     assert [entry["raw"] for entry in document["data"]] == [expected[noon(0), 0, 0], 2.5]
 
     assert run("export", catalog.location, tmp_path / "export") == "2 files written\n"

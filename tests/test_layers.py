@@ -9,7 +9,7 @@ from gridloom.grid import Layout
 from gridloom.operators import temporal, tiles
 from gridloom.operators.fill import fill_gaps
 from gridloom.operators.fold import fold_tiles
-from gridloom.operators.packed import pack_tiles, split_tiles, unpack_tiles
+from gridloom.operators.packed import pack_tiles, unpack_tiles
 from gridloom.operators.pyramid import overviews
 from gridloom.operators.regions import connected_regions
 from gridloom.operators.summaries import Measure, count_of, min_of
@@ -34,8 +34,6 @@ def test_cells_tiles_and_packed_tiles_convert_without_loss(spark):
     assert_rows(tiles.to_tiles(tiles.to_cells(layer, SMALL), SMALL, ["ts"]), rows)
     assert_rows(tiles.to_tiles(tiles.data_cells(layer, SMALL), SMALL, ["ts"]), rows[1:])
     assert_rows(unpack_tiles(pack_tiles(layer)), rows)
-    halves = tiles.data_cells(*split_tiles(pack_tiles(layer), SMALL, 2))
-    assert_same_frame(halves.select("x", "y", "v"), tiles.data_cells(layer, SMALL).select("x", "y", "v"))
 
 
 def test_totals_weigh_cells_and_survive_empty_tiles(spark):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from gridloom.grid import Layout
 from gridloom.operators import zonal
-from gridloom.operators.cover import zone_cells
+from gridloom.operators.cover import Cover, zone_cells
 from gridloom.operators.joins import BROADCAST_SETTING, LANE_SETTING, fan_out
 from gridloom.operators.packed import pack_tiles
 from gridloom.operators.points import PointSet, locate_points, point_monthly_stats, point_series, tiles_at_points
 from gridloom.operators.summaries import count_of, sum_of
-from gridloom.operators.zones import ZoneSet, parse_zones
+from gridloom.operators.zones import ZoneSet, parse_zones, tiles_near_zones
 from tests.support import plain
 from tests.support.frames import assert_rows
 from tests.support.made_up import frame, noon, patchy, polygon, rectangle, tile_rows
@@ -104,6 +104,16 @@ def test_rasterising_follows_the_even_odd_rule_at_any_tile_size(spark, tile_size
     assert cells_of(spark, [polygon(*rings) for rings in shapes], replace(DEGREES, tile_size=tile_size)) == expected
 
 
+def test_a_continent_is_rasterised_only_around_scattered_tiles(spark):
+    layout = Layout(4326, 0.0, 0.0, 0.001, 0.001, tile_size=16)
+    positions = [(-5000, -3000), (-1, -1), (2047, 0), (2048, 0), (30, 0), (5000, 3000), (9000, 0)]
+    tiles = frame(spark, "rain_tiles", [(noon(0), *position, [1] * 256) for position in positions])
+    zones = zone_set(spark, [polygon(rectangle(-100, -80, 100, 80))], layout)
+    assert_rows(zonal.zonal_totals(tiles, zones), [(-2, 6 * 256, 1, 1)])
+    assert_rows(tiles_near_zones(tiles, zones).select("tile_col", "tile_row"), positions[:-1])
+    assert Cover.of(tiles, zones).rows.count() < 100
+
+
 def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
     shapes, days = random_polygons(6), np.stack([patchy((24, 24), seed) for seed in range(3)])
     days[0][np.isnan(days[0])] = 0

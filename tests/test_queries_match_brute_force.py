@@ -152,6 +152,16 @@ def test_archive(spark, data_dir):
     assert_rows(files.reproject_to_archive(spark, data_dir), expected)
 
 
+def test_archive_read_back(spark, data_dir):
+    expected = []
+    for path, raster in folder(data_dir, "archive_files").items():
+        if raster and raster.epsg in STANDARD:
+            xmin, ymax, _, width, height = plain.target_of(raster, 5070)
+            kept = len(raster.stored), raster.stored.dtype.name, raster.nodata
+            expected.append((path.rsplit("/")[-1], 5070, xmin, ymax, width, height, *kept))
+    assert_rows(files.archive_contents(spark, data_dir), expected, atol=1e-4)
+
+
 def test_reprojection_to_utm_accounts_for_every_file(spark, data_dir):
     rasters, result = folder(data_dir, "archive_files"), files.reproject_any_crs(spark, data_dir).collect()
     assert sorted(row.path for row in result) == sorted(rasters)
@@ -174,9 +184,13 @@ def test_chunks(spark, data_dir):
     assert_rows(files.chunk_rasters(spark, data_dir), expected)
 
 
-def ingested_tiles(rasters, size, grid=None):
+def ingested_cells(rasters, grid=None):
     dated = [(plain.noon_of(path), raster) for path, raster in rasters.items()]
-    return plain.tile_values(plain.daily_cells(dated, grid or plain.enclosing_grid(rasters.values())), size).items()
+    return plain.daily_cells(dated, grid or plain.enclosing_grid(rasters.values()))
+
+
+def ingested_tiles(rasters, size, grid=None):
+    return plain.tile_values(ingested_cells(rasters, grid), size).items()
 
 
 def summary(values, *picks):
@@ -198,6 +212,20 @@ def test_ingest_as_16_bits(spark, data_dir):
     assert_rows(files.ingest_rainfall_uint16(spark, data_dir), expected)
 
 
+def test_points_and_totals_of_the_ingested_layer(spark, data_dir):
+    rasters, places_at = usable_rain(data_dir), defaultdict(list)
+    xmin, ymax, cell_w, cell_h = plain.enclosing_grid(rasters.values())
+    for point in run_sql(f"FROM ({places_sql.LOCATED_POINTS}) WHERE valid", data_dir).to_pylist():
+        places_at[(point["map_x"] - xmin) // cell_w, (ymax - point["map_y"]) // cell_h].append(point["point_id"])
+    data = {key: value for key, value in ingested_cells(rasters).items() if value is not None}
+    series = [(point, ts, value) for (ts, x, y), value in data.items() for point in places_at.get((x, y), ())]
+    assert_rows(files.ingested_point_series(spark, data_dir).dropna(), series)
+
+    exact, cut = list(data.values()), list(map(math.trunc, data.values()))
+    totals = [(False, *summary(exact, sum, fmean)), (True, *summary(cut, sum, fmean))]
+    assert_rows(files.ingested_total_mean(spark, data_dir), totals)
+
+
 def test_streamed_ingest(spark, data_dir):
     tiles = ingested_tiles(usable_rain(data_dir), 512, (-2e7, 2e7, 2000, 2000))
     expected = [(*key, *summary(values, sum, max)) for key, values in tiles]
