@@ -92,7 +92,7 @@ def _latitude_of_area(share):
 
 
 class Projection:
-    """It is ``periodic`` if longitudes a full turn apart give one position, and ``has_poles`` if each pole is a point."""
+    """It is ``periodic`` if longitudes a full turn apart give one position, and ``has_poles`` if a pole is a point."""
 
     periodic = has_poles = False
 

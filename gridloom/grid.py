@@ -102,6 +102,11 @@ class Grid:
     def box(self) -> Box:
         return Box(0, 0, self.width, self.height)
 
+    @property
+    def extent(self) -> tuple:
+        """The west, south, east and north edge."""
+        return self.xmin, self.edge_y(self.height), self.edge_x(self.width), self.ymax
+
     @property
     def is_geographic(self) -> bool:
         return is_geographic(self.epsg)

@@ -90,7 +90,8 @@ def with_vegetation_report(stacks: DataFrame) -> DataFrame:
         "n_ndvi": F.array_size("ndvi"),
         "mean_ndvi": F.try_divide(sum_data("ndvi"), F.array_size("ndvi")),
     }
-    return stacks.withColumn("ndvi", F.when(complete, F.array_compact(_clear_ndvi_band()))).withColumns(report).drop("ndvi")
+    values = F.when(complete, F.array_compact(_clear_ndvi_band()))
+    return stacks.withColumn("ndvi", values).withColumns(report).drop("ndvi")
 
 
 def _with_clear_ndvi(passes: Planes) -> Planes:

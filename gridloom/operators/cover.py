@@ -142,7 +142,7 @@ class _Parts(NamedTuple):
 
 
 def _value_counts(parts: _Parts, cells: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Shapes, values and counts, for parts that each apply to a whole group of rows that begins at one of ``starts``."""
+    """Shapes, values and counts. The rows of ``cells`` form groups from ``starts``; a part's ``row`` is its group."""
     values, codes = np.unique(cells, return_inverse=True)
     n_rows, n_cells = np.diff(starts, append=len(cells)), cells.shape[1]
 
@@ -173,7 +173,7 @@ def _shapes_per_row(zones: ZoneSet) -> int:
 
 @dataclass(frozen=True)
 class Cover:
-    """The shapes on each tile position, as ``parts`` of ``shape`` and ``runs``. A crowded position has many ``rows``."""
+    """The shapes on each tile position, as ``parts`` of ``shape`` and ``runs``. A crowded one has many ``rows``."""
 
     zones: ZoneSet
     rows: DataFrame

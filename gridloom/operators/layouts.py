@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from gridloom.functions.cell_types import widest_cell_type
 from gridloom.functions.columns import named
 from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, WEB_MERCATOR, projection, transform
+from gridloom.functions.paths import MAX_ZOOM
 from gridloom.functions.projections import RADIUS, clamp, math_for
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid, Layout
 
 WEB_TILE_SIZE = 256
 WORLD_EDGE = math.pi * RADIUS
 WORLD_MAX_LAT = 85.06
-_DEEPEST_ZOOM = 30
 _ZOOM_SLACK = 1e-9
 
 # The outline of an extent, as shares of its width and height: 21 evenly spaced points per edge.
@@ -28,25 +29,25 @@ _OUTLINE_X = np.concatenate([_STEPS, _STEPS, np.zeros(21), np.ones(21)])
 _OUTLINE_Y = np.concatenate([np.zeros(21), np.ones(21), _STEPS, _STEPS])
 
 
-def extent_measures(grid: Column) -> dict[str, Column]:
-    """Aggregates over a ``grid`` column: how many there are, the extent that encloses them and their finest cell."""
-    each = Grid(*(grid[name] for name in GRID_FIELDS))
+def extent_measures(grid: str = "grid") -> dict[str, str]:
+    """Aggregates over grids: their number, the extent that encloses them, their finest cell and the largest one."""
     return {
-        "n_rasters": F.count(grid),
-        "xmin": F.min(each.xmin),
-        "ymin": F.min(each.edge_y(each.height)),
-        "xmax": F.max(each.edge_x(each.width)),
-        "ymax": F.max(each.ymax),
-        "cell_w": F.min(each.cell_w),
-        "cell_h": F.min(each.cell_h),
+        "n_rasters": f"count({grid})",
+        "xmin": f"min({grid}.xmin)",
+        "ymin": f"min({grid}.ymax - {grid}.height * {grid}.cell_h)",
+        "xmax": f"max({grid}.xmin + {grid}.width * {grid}.cell_w)",
+        "ymax": f"max({grid}.ymax)",
+        "cell_w": f"min({grid}.cell_w)",
+        "cell_h": f"min({grid}.cell_h)",
+        "most_cells": f"max({grid}.width * {grid}.height)",
+        "most_area": f"max({grid}.width * {grid}.cell_w * {grid}.height * {grid}.cell_h)",
     }
 
 
 def _enclosing_grid(epsg, extent: Mapping) -> Grid:
     ceil = F.ceil if isinstance(extent["xmin"], Column) else math.ceil
     corner = Grid(epsg, extent["xmin"], extent["ymax"], extent["cell_w"], extent["cell_h"])
-    size = {"width": ceil(corner.x_at(extent["xmax"])), "height": ceil(corner.y_at(extent["ymin"]))}
-    return Grid(**{**vars(corner), **size})
+    return replace(corner, width=ceil(corner.x_at(extent["xmax"])), height=ceil(corner.y_at(extent["ymin"])))
 
 
 def floating_layout(epsg: int, extent: Mapping, tile_size: int) -> Layout:
@@ -57,9 +58,9 @@ def floating_layout(epsg: int, extent: Mapping, tile_size: int) -> Layout:
     return Layout(**vars(grid), tile_size=tile_size)
 
 
-def layer_extents(rasters: DataFrame, keys: Sequence[str], **more: Column) -> DataFrame:
-    """Per key and ``epsg``: the extent, the widest ``cell_type``, the floating ``grid`` and any more aggregates."""
-    measures = {**extent_measures(F.col("grid")), "cell_type": widest_cell_type(F.col("cell_type")), **more}
+def layer_extents(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``epsg``: the :func:`extent_measures`, the widest ``cell_type`` and the floating ``grid``."""
+    measures = {**extent_measures(), "cell_type": widest_cell_type(F.col("cell_type"))}
     extents = rasters.groupBy(*keys, F.col("grid.epsg").alias("epsg")).agg(*named(measures))
     grid = _enclosing_grid(F.col("epsg"), {name: F.col(name) for name in measures})
     return extents.where(F.col("epsg").isNotNull()).withColumn("grid", grid.as_column())
@@ -76,7 +77,7 @@ def floating_layouts(rasters: DataFrame, keys: Sequence[str], tile_sizes: Sequen
 def web_zoom(cell_w):
     """The lowest web map zoom whose cells are no wider than these; takes a number or a column."""
     m = math_for(cell_w)
-    return clamp(m.ceil(m.log2(2 * WORLD_EDGE / WEB_TILE_SIZE / (cell_w * (1 + _ZOOM_SLACK)))), 0, _DEEPEST_ZOOM)
+    return clamp(m.ceil(m.log2(2 * WORLD_EDGE / WEB_TILE_SIZE / (cell_w * (1 + _ZOOM_SLACK)))), 0, MAX_ZOOM)
 
 
 def web_layout(zoom) -> Layout:
@@ -112,7 +113,8 @@ def clip_to_world(grid: Column, max_lat: float = WORLD_MAX_LAT) -> Column:
     west, east = F.greatest(whole.xmin, F.lit(-180.0)), F.least(whole.edge_x(whole.width), F.lit(180.0))
     south, north = F.greatest(whole.edge_y(whole.height), F.lit(-max_lat)), F.least(whole.ymax, F.lit(max_lat))
     size = {"width": (east - west) / whole.cell_w, "height": (north - south) / whole.cell_h}
-    return F.when((west < east) & (south < north), F.struct(*named({**vars(whole), "xmin": west, "ymax": north, **size})))
+    clipped = F.struct(*named({**vars(whole), "xmin": west, "ymax": north, **size}))
+    return F.when((west < east) & (south < north), clipped)
 
 
 def pole_in(grid: Grid, latitude: float):
@@ -139,6 +141,7 @@ def projected_envelope(grid: Grid, epsg: int) -> tuple:
 
 
 def _fit_targets(source: Grid, epsg: int) -> np.ndarray:
+    """The targets' fields by rasters, for a source grid whose fields are matrices."""
     west, south, east, north = projected_envelope(source, epsg)
     cell = np.hypot(east - west, north - south) / np.hypot(source.width, source.height).ravel()
     if source.epsg == epsg:

@@ -148,8 +148,9 @@ def fit_cloud_model(examples: DataFrame) -> CloudModel:
     counts, labels = materialize_measured(counts, cloudy=F.count_if("cloudy"), clear=F.count_if(~F.col("cloudy")))
     if not all(labels.values()):
         return CloudModel()
-    training = VectorAssembler(inputCols=_BANDS, outputCol="features").transform(counts)
-    fitted = LogisticRegression(weightCol="n", tol=1e-5).fit(training.withColumn("label", F.col("cloudy").cast("double")))
+    labelled = counts.withColumn("label", F.col("cloudy").cast("double"))
+    training = VectorAssembler(inputCols=_BANDS, outputCol="features").transform(labelled)
+    fitted = LogisticRegression(weightCol="n", tol=1e-5).fit(training)
     return CloudModel(fitted.intercept, *fitted.coefficients.toArray().tolist())
 
 

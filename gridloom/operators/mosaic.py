@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import SPARK_TYPES, convert_array, from_stored, nearest_storable
-from gridloom.grid import TILE_KEY, Box, Grid
+from gridloom.grid import TILE_KEY, Box
 from gridloom.operators.joins import sized
 from gridloom.operators.layouts import layer_extents
 from gridloom.operators.packed import PACKED, indexes_of, packed_columns, runs_of
@@ -26,7 +26,7 @@ from gridloom.session import materialize_measured
 from gridloom.sources.rasters import RasterSet
 
 _CELLS_HELD_BY_A_TASK = 1 << 23
-_CELLS_PER_ROW = 256
+_OVERHEAD_CELLS = 256
 _FEW_SOURCES = 16
 
 
@@ -71,6 +71,7 @@ def _merge(parts: Sequence[Mosaic]) -> Mosaic:
         np.copyto(owners[here], ranks, where=wins)
         counts[here] += data * part.counts
         covered[here] |= part.covered
+    # Forgetting the sources that won nowhere bounds the list by the tile's size.
     if len(sources) > _FEW_SOURCES:
         winning = np.bincount(owners.ravel(), minlength=len(sources)) > 0
         sources = [source for source, wins in zip(sources, winning) if wins]
@@ -79,7 +80,8 @@ def _merge(parts: Sequence[Mosaic]) -> Mosaic:
 
 
 def _weight(parts: Iterable[Mosaic]) -> int:
-    return sum(part.cells.size + _CELLS_PER_ROW for part in parts)
+    """What parts cost to hold or send, in cells."""
+    return sum(part.cells.size + _OVERHEAD_CELLS for part in parts)
 
 
 def _condensed(parts: list[Mosaic]) -> list[Mosaic]:
@@ -116,15 +118,11 @@ def _partial_columns(source_type: str) -> str:
 
 def with_own_layouts(rasters: DataFrame, keys: Sequence[str]) -> RasterSet:
     """Aim the rasters that share the keys and an ``epsg`` at the floating grid that encloses them."""
-    own = Grid.of_columns("grid.")
-    extents = layer_extents(rasters, keys, most_area=F.max(own.width * own.cell_w * own.height * own.cell_h))
     grids, measured = materialize_measured(
-        extents.select(*keys, "epsg", F.col("grid").alias("target"), F.expr("most_area / cell_w / cell_h AS cells")),
-        n_layers=F.count("*"),
-        most_cells=F.max("cells"),
+        layer_extents(rasters, keys), n_layers="count(*)", most_cells="max(most_area / cell_w / cell_h)"
     )
-    grids = sized(grids.drop("cells"), measured["n_layers"])
-    return RasterSet(rasters.withColumn("epsg", own.epsg).join(grids, [*keys, "epsg"]), measured)
+    targets = sized(grids.select(*keys, "epsg", F.col("grid").alias("target")), measured["n_layers"])
+    return RasterSet(rasters.select("*", "grid.epsg").join(targets, [*keys, "epsg"]), measured)
 
 
 def partial_mosaics(
@@ -167,7 +165,7 @@ def merge_mosaics(partials: DataFrame, keys: Sequence[str], finish: Callable[[Mo
 
 
 def mosaic_cells(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per covered cell: its tile, ``x``, ``y``, ``n_sources`` with data, and the winning ``source`` and ``v``."""
+    """One row per covered cell: its tile, ``x``, ``y``, ``n_sources`` with data, the winning ``source`` and ``v``."""
 
     def finish(mosaic: Mosaic) -> tuple:
         data = ~np.isnan(mosaic.cells[0])

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.columns import computed_once
 from gridloom.grid import SPACE_TIME_KEY
 from gridloom.operators.tasks import from_arrow, map_rows, to_arrow
 
@@ -58,7 +59,7 @@ def pick_cells(tiles: DataFrame, index: str, n_cells: int) -> DataFrame:
         tiles = tiles.withColumn("run", F.expr(f"if(get(places, run + {step}) <= {index}, run + {step}, run)"))
     offset = f"starts[run] + {index} - places[run]"
     value = f"if(places[run] <= {index} AND {offset} < get(starts, run + 1), get(data, {offset}), NULL)"
-    return tiles.withColumn("v", F.expr(value)).drop("run", *PACKED)
+    return tiles.withColumn("v", computed_once(F.expr(value))).drop("run", *PACKED)
 
 
 def pack_tiles(tiles: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.R
 def slices_of(
     batches: Iterator[pa.RecordBatch], columns: Sequence[str], order: Sequence[str] = ()
 ) -> Iterator[tuple[pa.RecordBatch, Planes]]:
-    """A task's rows, a few at a time, with their planes. An ``order`` brings together rows that arrive near each other."""
+    """A task's rows, a few at a time, with their planes. An ``order`` sorts the rows that arrive near each other."""
     for batch in filter(len, _regrouped(batches, _SORT_BYTES) if order else batches):
         first = batch[columns[0]]
         step = max(_SLICE_ROWS, _SLICE_CELLS // (cells_per_tile(first) if is_packed(columns) else len(first[0])))

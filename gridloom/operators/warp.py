@@ -105,15 +105,13 @@ class Regridding(NamedTuple):
     def footprint(self) -> Box:
         """The target cells whose centres lie in the source. Between two systems, a box that contains them."""
         source, target = self
-        if source.epsg == target.epsg:
-            west, south, east, north = source.xmin, source.edge_y(source.height), source.edge_x(source.width), source.ymax
-        else:
-            west, south, east, north = projected_envelope(source, target.epsg)
+        same_system = source.epsg == target.epsg
+        west, south, east, north = source.extent if same_system else projected_envelope(source, target.epsg)
         west, north, east, south = target.x_at(west), target.y_at(north), target.x_at(east), target.y_at(south)
         if math.isnan(west):
             return _NOTHING
         box = target.clip(_box_around(west, north, east, south, 1 + _BULGE * max(east - west, south - north)))
-        if source.epsg != target.epsg:
+        if not same_system:
             return box
         x, y = self.to_source(*_centres(box))
         (x0, x1), (y0, y1) = np.searchsorted(x[0], [0, source.width]), np.searchsorted(y[:, 0], [0, source.height])

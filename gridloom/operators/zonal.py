@@ -34,7 +34,9 @@ def _merged(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure
     return partials.groupBy("shape", *keys).agg(*(_MERGES[m.operation](m.name).alias(m.name) for m in measures))
 
 
-def _per_shape(tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes) -> DataFrame:
+def _per_shape(
+    tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes
+) -> DataFrame:
     return _merged(Cover.of(tiles, zones).measure(tiles, keys, measures, **planes), keys, measures)
 
 
@@ -43,7 +45,9 @@ def _as_cell(tiles: DataFrame, name: str) -> str:
     return f"CAST({name} AS {tiles.schema[cells_column(tiles)].dataType.elementType.simpleString()}) AS {name}"
 
 
-def zonal_summary(tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes) -> DataFrame:
+def zonal_summary(
+    tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], measures: Sequence[Measure], **planes
+) -> DataFrame:
     """Any measures of the cells inside each zone, as doubles, grouped by any columns of the tiles.
 
     A zone gets a row for every key at which a stored tile has a cell inside, even a NoData one. To read more than
@@ -77,7 +81,8 @@ def zonal_yearly_mean(tiles: DataFrame, zones: ZoneSet, year: int | None = None)
     ``mean_to_dec30`` ends the year at 31 December 00:00 instead, for comparison with reports that do.
     """
     tiles = tiles if year is None else in_year(tiles, year)
-    dated = tiles.withColumns({"year": F.year("ts"), "early": F.expr("ts <= make_timestamp_ntz(year(ts), 12, 31, 0, 0, 0)")})
+    early = F.expr("ts <= make_timestamp_ntz(year(ts), 12, 31, 0, 0, 0)")
+    dated = tiles.withColumns({"year": F.year("ts"), "early": early})
     years = Cover.of(tiles, zones).measure(dated, ["year", "early"], _COUNT_AND_SUM).groupBy("shape", "year")
     return zones.per_zone(
         years.agg(

@@ -97,7 +97,7 @@ def _export_type(cell_type: str) -> tuple[str, float]:
 def export_geotiffs(
     tiles: DataFrame, layout: Layout, cell_type: str, destination: str, block_cells: int = 512
 ) -> RasterSet:
-    """Write a file per ``ts`` and square block of tiles, cropped to its stored tiles and named so as to ingest again."""
+    """Write a file per ``ts`` and square block, cropped to its stored tiles and dated as an ingest expects."""
     size, side = layout.tile_size, max(1, block_cells // layout.tile_size)
     file_type, nodata = _export_type(cell_type)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import value_range
@@ -17,28 +17,26 @@ from gridloom.operators.zones import ZoneSet
 from gridloom.plans.reprojection import reproject_rainfall
 from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
-from gridloom.sources.rasters import RasterSet, Scan, is_readable, scan_rasters
+from gridloom.sources.rasters import READABLE, RasterSet, Scan, scan_rasters
 
 LAYER = "rainfall"
+TILE_SIZE = 512
 
 # Interpolated values are kept in full unless a narrower type is asked for.
 EXACT_TYPE = "float64"
 
-
-def _layer_requirements() -> dict[str, Column]:
-    return {
-        "undated": F.col("ts").isNotNull(),
-        "unreadable": is_readable(),
-        "not_single_band": F.col("bands") == 1,
-        "bad_crs": F.col("grid.epsg") == WEB_MERCATOR,
-    }
+_REQUIREMENTS = {
+    "undated": "ts IS NOT NULL",
+    "unreadable": READABLE,
+    "not_single_band": "bands = 1",
+    "bad_crs": f"grid.epsg = {WEB_MERCATOR}",
+}
 
 
 def scan_rainfall(files: DataFrame) -> Scan:
     """Accept the dated, single-band GeoTIFFs in Web Mercator, and give each the ``ts`` in its path."""
-    path = F.col("path")
-    reason = first_failure(not_tiff_name=has_tiff_name(path), **_layer_requirements())
-    return scan_rasters(files, lambda rasters: rasters.withColumn("ts", time_from_path(path)).withColumn("reason", reason))
+    reason = first_failure(not_tiff_name=has_tiff_name(F.col("path")), **_REQUIREMENTS)
+    return scan_rasters(files, reason, lambda rasters: rasters.withColumn("ts", time_from_path(F.col("path"))))
 
 
 def daily_mosaics(rasters: RasterSet, layout: Layout, cell_type: str = EXACT_TYPE) -> DataFrame:
@@ -55,7 +53,7 @@ def _ingest(scan: Scan, catalog: Catalog, name: str, tile_size: int, cell_type:
 
 
 def ingest(
-    files: DataFrame, catalog: Catalog, name: str = LAYER, tile_size: int = 512, cell_type: str = EXACT_TYPE
+    files: DataFrame, catalog: Catalog, name: str = LAYER, tile_size: int = TILE_SIZE, cell_type: str = EXACT_TYPE
 ) -> LayerAttributes:
     """Build a layer on the finest grid that encloses the usable files. Per day and cell, the lowest path wins."""
     value_range(cell_type)
@@ -70,6 +68,6 @@ def raw_files_to_zonal_series(files: DataFrame, zones: DataFrame, output: str, d
     wrote = reproject_rainfall(files, f"{output}/reprojected", data_name).wrote
     dated = wrote.rows.drop("n_data", "sum_v").withColumn("ts", time_from_path(output_stem(F.col("source"))))
     catalog = Catalog(files.sparkSession, f"{output}/catalog")
-    _ingest(Scan.of_listed(dated, first_failure(**_layer_requirements())), catalog, LAYER, 512, EXACT_TYPE)
+    _ingest(Scan.of_listed(dated, first_failure(**_REQUIREMENTS)), catalog, LAYER, TILE_SIZE, EXACT_TYPE)
     polygons = ZoneSet.on(zones, catalog.attributes(LAYER).layout)
     return zonal_monthly(catalog.read_stored(LAYER), polygons).where("n_cells > 0")

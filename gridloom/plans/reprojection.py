@@ -12,16 +12,16 @@ from gridloom.functions.columns import computed_once, first_failure
 from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, US_ALBERS, WEB_MERCATOR
 from gridloom.functions.kernels import reach_of
 from gridloom.functions.paths import base_name, fingerprint, output_stem, unique_name
-from gridloom.grid import Box
 from gridloom.operators.conversions import override_nodata
 from gridloom.operators.layouts import clip_to_world, warp_target
 from gridloom.operators.pieces import map_pieces, read_pieces, squares
 from gridloom.operators.warp import warp_encoded
 from gridloom.session import materialize, materialize_columns
 from gridloom.sources.archive import write_archive
+from gridloom.sources.files import with_suffix
 from gridloom.sources.geotiff import Profile
 from gridloom.sources.images import ENCODED, encode_geotiffs, encode_piece, write_geotiffs
-from gridloom.sources.rasters import RasterSet, Scan, is_readable, scan_rasters
+from gridloom.sources.rasters import READABLE, RasterSet, Scan, scan_rasters
 
 
 @dataclass(frozen=True)
@@ -54,17 +54,12 @@ def reproject_rainfall(
 
     A name also holds a fingerprint of the source's path, since one day may be delivered in many pieces.
     """
-    stem, target = output_stem(F.col("path"), data_name), warp_target(clip_to_world(F.col("grid")), epsg)
+    stem = output_stem(F.col("path"), data_name)
+    target = computed_once(warp_target(clip_to_world(F.col("grid")), epsg))
     reason = first_failure(
-        no_date=stem.isNotNull(),
-        unreadable=is_readable(),
-        bad_crs=F.col("grid.epsg") == LON_LAT,
-        outside=F.col("target").isNotNull(),
-    )
-    scan = scan_rasters(
-        files.where(F.col("path").endswith(extension)),
-        lambda rasters: rasters.withColumn("target", computed_once(target)).withColumn("reason", reason),
+        no_date=stem.isNotNull(), unreadable=READABLE, bad_crs=f"grid.epsg = {LON_LAT}", outside="target IS NOT NULL"
     )
+    scan = scan_rasters(with_suffix(files, extension), reason, lambda rasters: rasters.withColumn("target", target))
     name = F.concat(stem, F.lit("-"), fingerprint(F.col("path")), F.lit(".tif"))
     return _write_warped(scan, destination, name, "nearest", zero_fill=False)
 
@@ -72,14 +67,9 @@ def reproject_rainfall(
 def _scan_for_warp(files: DataFrame, epsg: int, method: str, nodata: float | None, systems: Sequence[int]) -> Scan:
     reach_of(method)
     target = computed_once(warp_target(F.col("grid"), epsg))
-    reason = first_failure(
-        unreadable=is_readable(),
-        bad_crs=F.expr(f"grid.epsg IN ({', '.join(str(int(code)) for code in systems)})"),
-        outside=F.col("target").isNotNull(),
-    )
-    return scan_rasters(
-        files, lambda rasters: override_nodata(rasters, nodata).withColumn("target", target).withColumn("reason", reason)
-    )
+    supported = f"grid.epsg IN ({', '.join(str(int(code)) for code in systems)})"
+    reason = first_failure(unreadable=READABLE, bad_crs=supported, outside="target IS NOT NULL")
+    return scan_rasters(files, reason, lambda rasters: override_nodata(rasters, nodata).withColumn("target", target))
 
 
 def reproject_files(
@@ -126,14 +116,14 @@ def chunk_files(files: DataFrame, destination: str, side: int = 1024) -> DataFra
 
     def encode(raster, piece):
         whole = Profile.of(raster)
+        chunk = whole._replace(grid=whole.grid.part(piece.box))
         col, row = piece.box.x0 // side, piece.box.y0 // side
-        encoded = encode_piece(whole._replace(grid=whole.grid.part(piece.box)), Box.at(0, 0, piece.box.shape), piece.cells)
-        yield f"{raster.folder}/{col}_{row}.tif", col, row, *encoded
+        yield f"{raster.folder}/{col}_{row}.tif", col, row, *encode_piece(chunk, chunk.grid.box, piece.cells)
 
     def write(rasters: DataFrame, large: bool) -> DataFrame:
         added = f"name string, chunk_col int, chunk_row int, {ENCODED}"
         return write_geotiffs(map_pieces(rasters, large, cut, ["source"], encode, added), False, destination)
 
-    scan = scan_rasters(files, first_failure(unreadable=is_readable()))
+    scan = scan_rasters(files)
     scan.quarantine(destination, "chunk")
     return materialize(scan.accepted.with_columns(folder=unique_name(F.col("path"))).by_size(write))

@@ -13,5 +13,6 @@ def store_zones(zones: DataFrame, layout: Layout, output: str) -> DataFrame:
     """Store every zone with its projected rings in the table ``zones``, and quarantine the invalid ones."""
     spark = zones.sparkSession
     stored = StoredTable(spark, output, "zones").replace(parse_zones(zones, layout))
-    quarantine(spark, output, "zones").replace(stored.where("reason IS NOT NULL").select("zone_id", "geojson", "reason"))
+    invalid = stored.where("reason IS NOT NULL").select("zone_id", "geojson", "reason")
+    quarantine(spark, output, "zones").replace(invalid)
     return stored

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.columns import first_failure
 from gridloom.functions.crs import STANDARD_CODES
 from gridloom.functions.paths import base_name, output_stem
 from gridloom.functions.times import day_index
@@ -21,7 +20,7 @@ from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import read_rasters, read_table
 from gridloom.sources.files import inventory, time_range
 from gridloom.sources.images import all_bands, file_size
-from gridloom.sources.rasters import is_readable, scan_rasters, with_profiles
+from gridloom.sources.rasters import READABLE, scan_rasters, with_profiles
 
 _DATA_NAME = "rainfall-wm"
 _UTM_14_NORTH = 32614
@@ -49,7 +48,7 @@ def scan_raster_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each map sheet is readable, and its grid, bands, cell type, NoData value and tags."""
     return with_profiles(read_table(spark, data_dir, "archive_files")).select(
         "path",
-        is_readable().alias("readable"),
+        F.expr(READABLE).alias("readable"),
         *(f"grid.{name}" for name in ("epsg", "xmin", "ymax", "cell_w", "cell_h")),
         *file_size(),
         "bands",
@@ -77,8 +76,7 @@ def scan_dated_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_multiband(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the values in every band of every readable map sheet."""
-    scan = scan_rasters(read_rasters(spark, data_dir, "archive_files"), first_failure(unreadable=is_readable()))
-    return band_statistics(scan.accepted, ["path"])
+    return band_statistics(scan_rasters(read_rasters(spark, data_dir, "archive_files")).accepted, ["path"])
 
 
 def reproject_rainfall_files(spark: SparkSession, data_dir: str) -> DataFrame:

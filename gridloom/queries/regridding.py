@@ -69,7 +69,7 @@ def warp_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of each data set, from all three standard systems, as one equal-area layer of 1 km cells."""
     sheets = RasterSet.measure(_standard(_sheets(spark, data_dir))).aimed_at(_CONTINENT)
     cells = mosaic_cells(partial_mosaics(sheets, ["data_name"], _CONTINENT.tile_size, "nearest"), ["data_name"])
-    return cells.where("n_sources > 0").select("data_name", "x", "y", "n_sources", F.col("source").alias("raster_id"), "v")
+    return cells.where("n_sources > 0").selectExpr("data_name", "x", "y", "n_sources", "source AS raster_id", "v")
 
 
 def warp_grid(spark: SparkSession, data_dir: str) -> DataFrame:

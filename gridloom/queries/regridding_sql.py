@@ -69,10 +69,12 @@ RETILED_MOSAIC = f"""
                (layer.ymax - own.ymax) / layer.cell_h AS north, own.cell_h / layer.cell_h AS down
         FROM source_rasters AS own JOIN extents AS layer USING (data_name, epsg)
     ), spanned AS (
-        SELECT *, unnest(range(CAST(ceil(west - 5e-1) AS BIGINT), CAST(ceil(west + width * across - 5e-1) AS BIGINT))) AS x
+        SELECT *, unnest(range(CAST(ceil(west - 5e-1) AS BIGINT),
+                               CAST(ceil(west + width * across - 5e-1) AS BIGINT))) AS x
         FROM placed
     ), covered AS (
-        SELECT *, unnest(range(CAST(ceil(north - 5e-1) AS BIGINT), CAST(ceil(north + height * down - 5e-1) AS BIGINT))) AS y
+        SELECT *, unnest(range(CAST(ceil(north - 5e-1) AS BIGINT),
+                               CAST(ceil(north + height * down - 5e-1) AS BIGINT))) AS y
         FROM spanned
     ), taps AS (
         SELECT data_name, epsg, raster_id, x, y, (x + 5e-1 - west) / across AS u, (y + 5e-1 - north) / down AS w,

@@ -31,7 +31,8 @@ def stream_layer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zonal_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's monthly rain, kept current as daily tiles arrive."""
-    output, zones = work_folder(spark, "zone-series"), ZoneSet.on(read_table(spark, data_dir, "query_zones"), RAIN_LAYOUT)
+    output = work_folder(spark, "zone-series")
+    zones = ZoneSet.on(read_table(spark, data_dir, "query_zones"), RAIN_LAYOUT)
     statistics.stream_zonal_monthly(stream_table(spark, data_dir, "rain_tiles"), zones, output).awaitTermination()
     return statistics.zone_series(spark, output).read()
 

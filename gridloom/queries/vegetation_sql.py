@@ -72,6 +72,7 @@ NDVI_RAIN_REGRESSION = f"""
         WHERE ndvi IS NOT NULL AND v IS NOT NULL AND CAST(cells.ts AS DATE) - CAST(rain.ts AS DATE) BETWEEN 0 AND 29
         GROUP BY ALL
     )
-    SELECT tile_col, tile_row, count(*) AS n_pairs, regr_slope(ndvi, wet) AS slope, regr_intercept(ndvi, wet) AS intercept
+    SELECT tile_col, tile_row, count(*) AS n_pairs,
+           regr_slope(ndvi, wet) AS slope, regr_intercept(ndvi, wet) AS intercept
     FROM samples GROUP BY ALL HAVING count(DISTINCT wet) > 1
 """

@@ -41,7 +41,9 @@ def encode_piece(profile: Profile, box: Box, stored: np.ndarray, data: np.ndarra
     return *profile.as_values(), list(segments), ends, b"".join(segments.values()), *totals
 
 
-def _assemble(pieces: DataFrame, large: bool, key: str, counters: Sequence[str], save: Callable, added: str) -> DataFrame:
+def _assemble(
+    pieces: DataFrame, large: bool, key: str, counters: Sequence[str], save: Callable, added: str
+) -> DataFrame:
     """One row per file, with what ``save(first piece, chunks)`` returns and the sums of its pieces' counters."""
     summed = ["n_data", "sum_v", *counters]
     kept = pieces.drop(key, *_PER_PIECE, *counters).columns

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gridloom.functions.columns import computed_once, named
+from gridloom.functions.columns import computed_once, first_failure, named
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
 from gridloom.operators.layouts import extent_measures
 from gridloom.session import materialize_measured
@@ -26,6 +26,7 @@ from gridloom.sources.storage import open_file
 from gridloom.sources.tables import quarantine
 
 PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
+READABLE = "grid IS NOT NULL"
 TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
 _CELLS_PER_TASK = 1 << 22
 _REPORT_ROWS_PER_TASK = 5000
@@ -77,12 +78,6 @@ def with_profiles(files: DataFrame, verify: bool = True) -> DataFrame:
     return files.withColumn("header", computed_once(read_headers("path", "content"))).select(*files.columns, "header.*")
 
 
-def _size_measures(grid: Column) -> dict[str, Column]:
-    n_cells = grid["width"] * grid["height"]
-    sizes = {"most_cells": F.max(n_cells), "most_area": F.max(n_cells * grid["cell_w"] * grid["cell_h"])}
-    return {**extent_measures(grid), **sizes}
-
-
 @dataclass(frozen=True)
 class RasterSet:
     """Rasters whose sizes and common extent have been measured.
@@ -97,12 +92,12 @@ class RasterSet:
     @classmethod
     def measure(cls, rows: DataFrame) -> RasterSet:
         """For rasters whose profiles are stored columns."""
-        return cls(rows, rows.agg(*named(_size_measures(F.col("grid")))).first().asDict())
+        return cls(rows, rows.agg(*named(extent_measures())).first().asDict())
 
     @classmethod
     def materialize(cls, rows: DataFrame) -> RasterSet:
         """For rows that must be computed only once, such as those that list files as they are written."""
-        return cls(*materialize_measured(rows, **_size_measures(F.col("grid"))))
+        return cls(*materialize_measured(rows, **extent_measures()))
 
     @property
     def count(self) -> int:
@@ -134,16 +129,12 @@ def decoded_rasters(table: DataFrame) -> DataFrame:
     return table.withColumns(profile).drop(*GRID_FIELDS)
 
 
-def is_readable() -> Column:
-    return F.col("grid").isNotNull()
-
-
 def _measure_checked(checked: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(
         checked,
-        n_rejected=F.count("reason"),
-        n_corrupt=F.count_if(F.col("defect") == CORRUPT),
-        **_size_measures(F.when(F.col("reason").isNull(), F.col("grid"))),
+        n_rejected="count(reason)",
+        n_corrupt=f"count_if(defect = '{CORRUPT}')",
+        **extent_measures("if(reason IS NULL, grid, NULL)"),
     )
 
 
@@ -177,18 +168,21 @@ class Scan:
         return results.drop("content").withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
 
 
-def scan_rasters(files: DataFrame, check: Column | Callable[[DataFrame], DataFrame]) -> Scan:
+def scan_rasters(
+    files: DataFrame, reason: Column | None = None, derive: Callable[[DataFrame], DataFrame] = lambda rasters: rasters
+) -> Scan:
     """Verify and measure files in one pass that keeps no cells. Each is identified by ``source``, its path.
 
-    ``check`` is the reason to reject a file with a given profile, or a function that adds such a ``reason`` among
-    other columns. Accepted rows are read from the files again, since joining them back would shuffle the content.
+    ``derive`` can add columns to the files and their profiles, and ``reason`` says why to reject such a row; by
+    default only unreadable files are. Accepted rows are read from the files again, since joining them back would
+    shuffle the content.
     """
     files = files.select("path", "content", F.col("path").alias("source"))
+    reason = first_failure(unreadable=READABLE) if reason is None else reason
 
     def checked(verify: bool) -> DataFrame:
-        rasters = with_profiles(files, verify)
-        return rasters.withColumn("reason", check) if isinstance(check, Column) else check(rasters)
+        return derive(with_profiles(files, verify).drop("tags")).withColumn("reason", reason)
 
-    report, measured = _measure_checked(checked(verify=True).drop("content", "metadata", "tags"))
+    report, measured = _measure_checked(checked(verify=True).drop("content", "metadata"))
     accepted = checked(verify=bool(measured["n_corrupt"])).where("reason IS NULL")
-    return Scan(RasterSet(accepted.drop("reason", "defect", "tags"), measured), report)
+    return Scan(RasterSet(accepted.drop("reason", "defect"), measured), report)

@@ -23,7 +23,8 @@ from gridloom.sources.tables import quarantine
 from gridloom.streaming.runner import start
 
 _MERGEABLE_TILE = (
-    f"ts timestamp_ntz, tile_col int, tile_row int, {packed_columns('double')}, sources array<string>, owners array<int>"
+    f"ts timestamp_ntz, tile_col int, tile_row int, {packed_columns('double')}, "
+    "sources array<string>, owners array<int>"
 )
 
 

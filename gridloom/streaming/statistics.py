@@ -51,8 +51,8 @@ def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) ->
     earlier = Touched.by(tiles, monthly=True).among(totals.read()) if totals.has_rows() else None
     staged, _ = totals.stage(monthly_totals(tiles, earlier))
     months = totals.read_part(staged).withColumn("month", F.col("ts").cast("date"))
-    cover = Cover.of(months, zones)
-    revised = partials.upsert(cover.measure(months, ["month", *TILE_KEY], COMPOSITE_MEASURES, ["n", "total"], _as_means))
+    cover, keys = Cover.of(months, zones), ["month", *TILE_KEY]
+    revised = partials.upsert(cover.measure(months, keys, COMPOSITE_MEASURES, inputs=["n", "total"], prepare=_as_means))
     if earlier is not None:
         affected = revised.select("shape", "month").distinct()
         revised = partials.read().join(affected, affected.columns, "left_semi")

@@ -70,7 +70,9 @@ def _decode(content):
     keys = dict(zip(tags[34735][::4], tags[34735][3::4]))
     nodata, xml = (tags[tag][0].rstrip(b"\0").decode() if tag in tags else None for tag in (42113, 42112))
     stored = canvas[:height, :width].transpose(2, 0, 1)
-    return Raster(stored, keys.get(3072) or keys[2048], *tags[33922][3:5], *tags[33550][:2], nodata and float(nodata), xml)
+    return Raster(
+        stored, keys.get(3072) or keys[2048], *tags[33922][3:5], *tags[33550][:2], nodata and float(nodata), xml
+    )
 
 
 def decode_tiff(content):

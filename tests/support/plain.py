@@ -110,11 +110,15 @@ def warp(raster, epsg, method="nearest", world=False):
     xmin, ymax, cell, width, height = target_of(raster, epsg, world)
     values, _ = sample(raster, *_centres(xmin, ymax, cell, cell, range(width), range(height)), epsg, method)
     if method in ("average", "mode"):
-        own = _centres(raster.xmin, raster.ymax, raster.cell_w, raster.cell_h, range(raster.width), range(raster.height))
+        own = _centres(
+            raster.xmin, raster.ymax, raster.cell_w, raster.cell_h, range(raster.width), range(raster.height)
+        )
         x, y = project(*own, raster.epsg, epsg)
         received = defaultdict(list)
         for (band, row, col), value in np.ndenumerate(raster.values):
-            received[band, math.floor((ymax - y[row, col]) / cell), math.floor((x[row, col] - xmin) / cell)].append(value)
+            received[
+                band, math.floor((ymax - y[row, col]) / cell), math.floor((x[row, col] - xmin) / cell)
+            ].append(value)
         for (band, row, col), landed in received.items():
             if 0 <= row < height and 0 <= col < width:
                 data = sorted(value for value in landed if value == value) or [np.nan]

@@ -49,7 +49,9 @@ def test_unknown_layers_are_errors(catalog):
 def test_a_failed_write_leaves_the_earlier_layer(spark, catalog):
     rows = tile_rows(patchy((4, 4)), 2)
     before = write(catalog, "rain", rows)
-    failing = frame(spark, "rain_tiles", rows).repartition(2).where("assert_true(tile_col = 0, 'made-up failure') IS NULL")
+    failing = frame(spark, "rain_tiles", rows).repartition(2).where(
+        "assert_true(tile_col = 0, 'made-up failure') IS NULL"
+    )
     with pytest.raises(Exception, match="made-up failure"):
         catalog.write("rain", failing, LAYOUT, "uint16")
     assert catalog.attributes("rain") == before
@@ -92,7 +94,12 @@ LOADS = [
     [update(1, 50, 0, 0, [1] * 4), update(2, 50, 9, 7, [2] * 4), update(2, 50, 9, 7, [2] * 4)],
     [update(3, 50, 0, 0, [None] * 4), update(4, 40, 9, 7, [4] * 4), update(5, 99, 0, 0, [70000] * 4)],
 ]
-MALFORMED = [update(6, 99, 0, 1, [1]), update(7, 99, None, 1, [1] * 4), update(8, 99, 0, 16, [1] * 4), update(9, 99, 0, 1, None)]
+MALFORMED = [
+    update(6, 99, 0, 1, [1]),
+    update(7, 99, None, 1, [1] * 4),
+    update(8, 99, 0, 16, [1] * 4),
+    update(9, 99, 0, 1, None),
+]
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -134,5 +141,7 @@ def test_refreshed_monthly_maps_equal_a_full_recomputation(spark, catalog):
 
 def test_every_overview_is_a_layer_of_its_own(spark, catalog):
     write_overviews(catalog, "overview", frame(spark, "rain_tiles", tile_rows(np.full((16, 32), 3), 2)), LAYOUT)
-    assert_rows(catalog.layers().select("zoom", "grid.cell_w", "n_tiles"), [(0, 160, 1), (1, 80, 2), (2, 40, 8), (3, 20, 32)])
+    assert_rows(
+        catalog.layers().select("zoom", "grid.cell_w", "n_tiles"), [(0, 160, 1), (1, 80, 2), (2, 40, 8), (3, 20, 32)]
+    )
     assert_rows(catalog.read("overview", 0).select(TILE), [(noon(0), 0, 0, [3, 3, None, None])])

@@ -15,7 +15,7 @@ QUERIES = [
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 ]
-ONE_ROW = (files.find_time_range, layers.total_max, layers.total_mean)
+ROWS_OF_TOTALS = {files.find_time_range: 1, files.ingested_total_mean: 2, layers.total_max: 1, layers.total_mean: 1}
 
 
 @pytest.fixture(scope="module")
@@ -28,4 +28,4 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_input_gives_no_output(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == (query in ONE_ROW)
+    assert len(query(spark, empty_dir).collect()) == ROWS_OF_TOTALS.get(query, 0)

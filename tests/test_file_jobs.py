@@ -88,7 +88,9 @@ def test_rainfall_is_reprojected_renamed_and_reported(spark, run, tmp_path, any_
     assert all(name.startswith("wm-3IMERG.20120101") for name in first)
     for result, original in zip(sorted(written_rasters(out).values(), key=lambda each: -each.width), files.values()):
         np.testing.assert_array_equal(result.values, plain.warp(original, 3857, world=True).stored)
-        assert (result.epsg, result.nodata, result.xml, result.stored.dtype) == (3857, original.nodata, original.xml, "f4")
+        assert (result.epsg, result.nodata, result.xml, result.stored.dtype) == (
+            3857, original.nodata, original.xml, "f4"
+        )
     assert sorted(rejected(spark, out, "reproject").values()) == ["bad_crs", "no_date", "outside", "unreadable"]
 
     # What a run that was stopped in mid-file leaves behind.
@@ -112,7 +114,10 @@ def test_a_task_that_fails_in_mid_file_is_retried_without_a_trace(spark, tmp_pat
 
 
 def archived(spark, folder):
-    return sorted(((row.path, decode_tiff(row.content)) for row in read_archive(spark, str(folder)).collect()), key=lambda pair: pair[0])
+    return sorted(
+        ((row.path, decode_tiff(row.content)) for row in read_archive(spark, str(folder)).collect()),
+        key=lambda pair: pair[0],
+    )
 
 
 def test_the_archive_holds_one_record_per_good_source(spark, run, tmp_path, any_size):
@@ -187,7 +192,9 @@ def test_rainfall_is_ingested_queried_exported_and_ingested_again(spark, run, tm
 
     (tmp_path / "zone.json").write_text(polygon(rectangle(0, -1, 1, 0)))
     assert f'{{"max":{max(filter(None, expected.values()))}}}' in run("layer-stats", catalog.location, "max", "--json")
-    assert "|2012-02-01|2.5" in run("zone-stats", catalog.location, "monthly-mean", tmp_path / "zone.json", "--year", 2012)
+    assert "|2012-02-01|2.5" in run(
+        "zone-stats", catalog.location, "monthly-mean", tmp_path / "zone.json", "--year", 2012
+    )
     run("point-stats", catalog.location, "daily", "0.001,-0.001", "--json", "--output", tmp_path / "series")
     (document,) = json.loads(spark.read.text(str(tmp_path / "series")).first().value)["doc"]
     assert [entry["raw"] for entry in document["data"]] == [expected[noon(0), 0, 0], 2.5]
@@ -209,7 +216,9 @@ def scene_files(name, seed, shape=(1, 20, 40), **place):
 
 def masked(files):
     red, nir, qa = files.values()
-    return replace(red, stored=np.where(np.isin(qa.stored, [0x8000, 0x2001]), np.nan, [*red.values, *nir.values]), nodata=None)
+    return replace(
+        red, stored=np.where(np.isin(qa.stored, [0x8000, 0x2001]), np.nan, [*red.values, *nir.values]), nodata=None
+    )
 
 
 @pytest.mark.parametrize("inline_bytes", [0, 4000, 2**30])
@@ -223,7 +232,11 @@ def test_scenes_are_masked_or_rejected(spark, tmp_path, any_size, inline_bytes):
     (result,) = written_rasters(tmp_path / "out").values()
     np.testing.assert_array_equal(result.values, masked(good).stored)
     assert (result.stored.dtype, result.epsg, result.xmin) == ("int32", 32633, 60)
-    assert rejected(spark, tmp_path / "out", "mask") == {"short": "incomplete", "shifted": "grid_mismatch", "floats": "unreadable"}
+    assert rejected(spark, tmp_path / "out", "mask") == {
+        "short": "incomplete",
+        "shifted": "grid_mismatch",
+        "floats": "unreadable",
+    }
 
 
 def test_images_take_a_callers_ramp(run, tmp_path, any_size):
@@ -238,7 +251,9 @@ def test_images_take_a_callers_ramp(run, tmp_path, any_size):
 
 
 def test_the_imagery_chain_equals_its_steps_and_brute_force(spark, run, tmp_path, any_size):
-    first, second = scene_files("a", 1, xmin=-500.0, ymax=300.0), scene_files("b", 2, xmin=-70.0, ymax=100.0, cell_w=60.0)
+    first, second = scene_files("a", 1, xmin=-500.0, ymax=300.0), scene_files(
+        "b", 2, xmin=-70.0, ymax=100.0, cell_w=60.0
+    )
     source = write_folder(tmp_path / "in", first | second | scene_files("utm", 3, epsg=32633))
     run("imagery-chain", source, tmp_path)
     expected = {"{}/{}/{}".format(*key): bands for key, bands in plain.pyramid([masked(first), masked(second)]).items()}
@@ -258,7 +273,10 @@ def test_the_imagery_chain_equals_its_steps_and_brute_force(spark, run, tmp_path
 
 
 def test_tile_trees_can_be_read_by_key_and_may_repeat_an_address(spark, tmp_path):
-    tiles = {f"{tree}/1/{col}/0.tif": noise((2, 256, 256), "int32", seed) for seed, (tree, col) in enumerate(["a0", "a1", "b1"])}
+    tiles = {
+        f"{tree}/1/{col}/0.tif": noise((2, 256, 256), "int32", seed)
+        for seed, (tree, col) in enumerate(["a0", "a1", "b1"])
+    }
     files = file_frame(spark, {**tiles, "a/1/0/1.tif": noise((2, 16, 16), "int32")})
     wanted = frame(spark, "zoom int, tile_col int, tile_row int", [(1, 0, 0), (1, 0, 0), (1, 0, 1)])
     report = imagery.scan_tile_tree(files, wanted).report.select("path", "reason")

@@ -115,24 +115,42 @@ def test_tile_addresses_must_exist_on_the_web_map(spark):
         "t/0/0/0.tif": (0, 0, 0),
         "t/9/02/3/000000000000001.tif": (2, 3, 1),
         "t/30/1073741823/0.tif": (30, 2**30 - 1, 0),
-        **dict.fromkeys(["t/2/4/0.tif", "t/31/0/0.tif", "t/2/1/1.TIF", "2/1/1.tif", "t/3/99999999999/1.tif", "t/1/0/0.tif\n"]),
+        **dict.fromkeys(
+            ["t/2/4/0.tif", "t/31/0/0.tif", "t/2/1/1.TIF", "2/1/1.tif", "t/3/99999999999/1.tif", "t/1/0/0.tif\n"]
+        ),
     }
     assert_maps(spark, "string", cases, tile_address)
 
 
 def test_times_ignore_the_sessions_zone(spark):
     in_a_summer_time_gap = datetime(2012, 9, 30, 2, 30)
-    cases = {in_a_summer_time_gap: "2012-09-30T02:30:00.000Z", datetime(2012, 1, 1, 0, 0, 0, 120400): "2012-01-01T00:00:00.120Z"}
+    cases = {
+        in_a_summer_time_gap: "2012-09-30T02:30:00.000Z",
+        datetime(2012, 1, 1, 0, 0, 0, 120400): "2012-01-01T00:00:00.120Z",
+    }
     assert_maps(spark, "timestamp_ntz", cases, iso_text)
 
 
 def test_the_curve_interleaves_column_row_and_day(spark):
-    cases = {(1, 0, -(2**20)): 1, (0, 3, -(2**20)): 0o22, (0, 0, 1): 2**62 + 4, (2**21 - 1, 2**21 - 1, 2**20 - 1): 2**63 - 1}
+    cases = {
+        (1, 0, -(2**20)): 1,
+        (0, 3, -(2**20)): 0o22,
+        (0, 0, 1): 2**62 + 4,
+        (2**21 - 1, 2**21 - 1, 2**20 - 1): 2**63 - 1,
+    }
     assert_maps(spark, "array<int>", cases, lambda key: z_index(key[0], key[1], key[2]))
 
 
 def test_colours_take_the_first_bound_at_or_above(spark):
-    cases = {-3.0: "ffffe5ff", 0.0: "ffffe5ff", 0.1: "f7fcb9ff", 0.71: "004529ff", 1.0: "004529ff", 1.01: "00000000", None: "00000000"}
+    cases = {
+        -3.0: "ffffe5ff",
+        0.0: "ffffe5ff",
+        0.1: "f7fcb9ff",
+        0.71: "004529ff",
+        1.0: "004529ff",
+        1.01: "00000000",
+        None: "00000000",
+    }
     assert_maps(spark, "double", cases, VEGETATION_RAMP.color_of)
     places = VEGETATION_RAMP.classify(np.array(list(cases), float))
     assert [VEGETATION_RAMP.palette[place] for place in places] == list(cases.values())

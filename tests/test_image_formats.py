@@ -38,7 +38,9 @@ def written(profile, stored, side=256):
 @pytest.mark.parametrize("storage", STORAGE)
 @pytest.mark.parametrize("cell_type", CELL_TYPES)
 def test_any_window_of_any_storage_layout_is_read(cell_type, storage):
-    raster = noise((3, 37, 45), cell_type, nodata=0, epsg=4326, xmin=-3.5, ymax=8.0, cell_w=0.5, cell_h=0.25, xml="<a>é</a>")
+    raster = noise(
+        (3, 37, 45), cell_type, nodata=0, epsg=4326, xmin=-3.5, ymax=8.0, cell_w=0.5, cell_h=0.25, xml="<a>é</a>"
+    )
     reader = opened(encode_tiff(raster, **storage))
     assert reader.profile == Profile(Grid(4326, -3.5, 8.0, 0.5, 0.25, 45, 37), 3, cell_type, 0, "<a>é</a>")
     whole = reader.profile.grid.box
@@ -143,7 +145,9 @@ def test_png_strips_join_into_one_image(spark):
     ],
 )
 def test_the_nodata_marker_is_taken_in_the_cell_type(cell_type, nodata, stored, expected):
-    np.testing.assert_array_equal(from_stored(np.array(stored, cell_type), nodata), np.array(expected, float), strict=True)
+    np.testing.assert_array_equal(
+        from_stored(np.array(stored, cell_type), nodata), np.array(expected, float), strict=True
+    )
 
 
 def test_storing_rounds_away_from_zero_and_keeps_data_off_the_marker():

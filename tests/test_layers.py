@@ -37,7 +37,11 @@ def test_cells_tiles_and_packed_tiles_convert_without_loss(spark):
 
 
 def test_totals_weigh_cells_and_survive_empty_tiles(spark):
-    layer = frame(spark, "rain_tiles", [(noon(0), 0, 0, [2**31 - 1] * 3), (noon(0), 1, 0, [1, None, None]), (noon(1), 0, 0, [None] * 3)])
+    layer = frame(
+        spark,
+        "rain_tiles",
+        [(noon(0), 0, 0, [2**31 - 1] * 3), (noon(0), 1, 0, [1, None, None]), (noon(1), 0, 0, [None] * 3)],
+    )
     assert_rows(tiles.layer_mean(layer), [(4, 3 * 2**31 - 2, (3 * 2**31 - 2) / 4)])
     nothing = tiles.between_times(layer, noon(1), noon(1))
     assert_rows(tiles.layer_mean(nothing), [(0, None, None)])
@@ -52,7 +56,10 @@ def test_statistics_can_read_whole_numbers(spark):
 def test_layers_combine_only_on_one_grid(spark):
     left, right = history(spark, {0: 2, 1: None, 2: 4}), history(spark, {0: 5, 1: 1, 3: 1})
     combined = tiles.combine_layers(left, SINGLE, right, SINGLE, lambda a, b: a * b).drop("tile_col", "tile_row")
-    assert_rows(combined, [(noon(0), True, True, [10]), (noon(1), True, True, [None]), (noon(2), True, False), (noon(3), False, True)])
+    assert_rows(
+        combined,
+        [(noon(0), True, True, [10]), (noon(1), True, True, [None]), (noon(2), True, False), (noon(3), False, True)],
+    )
     with pytest.raises(ValueError, match="one grid"):
         tiles.combine_layers(left, SINGLE, right, replace(SINGLE, xmin=0.5), lambda a, b: a * b)
 
@@ -63,9 +70,13 @@ def test_a_callers_fold_equals_spark_aggregates_however_it_is_batched(spark, con
     layer = frame(spark, "rain_tiles", rows).repartition(3).withColumn("key", F.expr("nullif(day(ts) % 3, 0)"))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     cubes = Measure("cubes", np.add, lambda inputs: np.nan_to_num(inputs["v"]) ** 3 / 7)
-    folded = tiles.to_cells(fold_tiles(layer, ["key"], [count_of("n"), min_of("low"), cubes]), SMALL, ["n", "low", "cubes"])
+    folded = tiles.to_cells(
+        fold_tiles(layer, ["key"], [count_of("n"), min_of("low"), cubes]), SMALL, ["n", "low", "cubes"]
+    )
     summaries = {"n": "double(count(v))", "low": "double(min(v))", "cubes": "sum(pow(coalesce(v, 0), 3) / 7)"}
-    assert_same_frame(folded.drop("tile_col", "tile_row"), tiles.aggregate_cells(layer, SMALL, ["key", "x", "y"], summaries))
+    assert_same_frame(
+        folded.drop("tile_col", "tile_row"), tiles.aggregate_cells(layer, SMALL, ["key", "x", "y"], summaries)
+    )
 
 
 def test_running_totals_need_every_day_and_take_the_earliest_tie(spark):
@@ -104,7 +115,9 @@ def test_overviews_average_the_original_cells(spark, size):
     cells[:16, -24:] = patchy((16, 24), gaps=0.7)
     layer = frame(spark, "rain_tiles", [*tile_rows(cells, size, corner=(-1, 0)), *tile_rows(cells + 1, size, noon(1))])
     base = tiles.data_cells(layer, layout).selectExpr("*", "explode(sequence(1, 5)) AS level")
-    expected = base.groupBy("level", "ts", F.expr("x >> level AS x"), F.expr("y >> level AS y")).agg(F.avg("v").alias("v"))
+    expected = base.groupBy(
+        "level", "ts", F.expr("x >> level AS x"), F.expr("y >> level AS y")
+    ).agg(F.avg("v").alias("v"))
     with overviews(layer, layout, 5) as levels:
         assert_same_frame(tiles.data_cells(levels, layout).select(*expected.columns), expected)
 

@@ -11,16 +11,22 @@ BANDS = "red int, nir int"
 
 
 def test_land_cover_finds_rare_and_common_classes_and_labels_new_cells(spark):
-    centres, sizes = np.array([[900, 500], [4000, 3000], [700, 9000], [30000, 20000], [900, 60000]]), [9000, 300, 3000, 30, 3]
+    centres, sizes = np.array(
+        [[900, 500], [4000, 3000], [700, 9000], [30000, 20000], [900, 60000]]
+    ), [9000, 300, 3000, 30, 3]
     random = np.random.default_rng(0)
     cells = np.repeat(centres, sizes, axis=0) + random.integers(-300, 300, (sum(sizes), 2))
     clusters = sorted(fit_land_cover(frame(spark, BANDS, cells.tolist()), 5).collect())
     assert [cluster.n_cells for cluster in clusters] == sizes
-    labelled = with_land_cover(frame(spark, BANDS, centres.tolist()), [(cluster.red, cluster.nir) for cluster in clusters])
+    labelled = with_land_cover(
+        frame(spark, BANDS, centres.tolist()), [(cluster.red, cluster.nir) for cluster in clusters]
+    )
     assert [row.cluster_id for row in labelled.orderBy("nir").collect()] == list(range(5))
 
 
-@pytest.mark.parametrize("pairs", [[(7, 7)], [(2, 1), (1, 2), (2, 2)], [(0, 0), (1, 0), (0, 1), (1, 1), (65535, 65535)]])
+@pytest.mark.parametrize(
+    "pairs", [[(7, 7)], [(2, 1), (1, 2), (2, 2)], [(0, 0), (1, 0), (0, 1), (1, 1), (65535, 65535)]]
+)
 def test_few_distinct_pairs_become_the_centres(spark, pairs):
     clusters = fit_land_cover(frame(spark, BANDS, pairs * 3), 5)
     assert_rows(clusters, [(number, *pair, 3, 0) for number, pair in enumerate(pairs)])
@@ -48,5 +54,7 @@ def test_one_label_alone_teaches_nothing(spark):
 
 def test_quantiles_of_few_and_tied_values(spark):
     values = frame(spark, "key int, v int", [(1, 5), (2, None), *((3, value) for value in [1] * 9 + [1000])])
-    assert_rows(integer_quantiles(values, ["key"], [90, 91]), [(1, 1, 90, 5), (1, 1, 91, 5), (3, 10, 90, 1), (3, 10, 91, 1000)])
+    assert_rows(
+        integer_quantiles(values, ["key"], [90, 91]), [(1, 1, 90, 5), (1, 1, 91, 5), (3, 10, 90, 1), (3, 10, 91, 1000)]
+    )
     assert_rows(equal_count_breaks(values, "v", 3), [(1, 11, 1), (2, 11, 1), (3, 11, 1000)])

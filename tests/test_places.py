@@ -58,9 +58,14 @@ def test_only_well_formed_polygons_are_valid(spark):
         *map(document, ["[[[0, 0], [1, 1], [0, 0]]]", "[[[0, 0], [1, 0], [1, 1], [0, 1]]]"]),
         *(
             valid[0].replace("[1, 0]", position)
-            for position in ("[1]", "[]", "null", "[181, 0]", "[0, 90.1]", "[1, null]", '["1", 0]', "[true, 0]", '["", 0]')
+            for position in (
+                "[1]", "[]", "null", "[181, 0]", "[0, 90.1]", "[1, null]", '["1", 0]', "[true, 0]", '["", 0]'
+            )
+        ),
+        *(
+            valid[0].replace("[1, 0]", position)
+            for position in ("[NaN, 0]", '["NaN", 0]', "[1e999, 0]", "[01, 0]", '[1, 0, "z"]')
         ),
-        *(valid[0].replace("[1, 0]", position) for position in ("[NaN, 0]", '["NaN", 0]', "[1e999, 0]", "[01, 0]", '[1, 0, "z"]')),
     ]
     zones = parse_zones(frame(spark, "query_zones", enumerate(valid + invalid)), DEGREES).collect()
     assert len(zones) == len(valid + invalid)
@@ -78,7 +83,12 @@ def cells_of(spark, polygons, layout=DEGREES):
 def test_west_and_south_edges_are_in_and_neighbours_share_no_cell(spark):
     box = rectangle(1.5, 20.5, 4.5, 23.5)
     whole, lower, upper, tiny = cells_of(
-        spark, [polygon(box), polygon(box[:3]), polygon([box[0], box[3], box[2]]), polygon(rectangle(1.6, 1.6, 2.4, 2.4))]
+        spark, [
+            polygon(box),
+            polygon(box[:3]),
+            polygon([box[0], box[3], box[2]]),
+            polygon(rectangle(1.6, 1.6, 2.4, 2.4)),
+        ]
     )
     assert whole == {(x, y) for x in (1, 2, 3) for y in (1, 2, 3)}
     assert lower | upper == whole and not lower & upper
@@ -88,8 +98,18 @@ def test_west_and_south_edges_are_in_and_neighbours_share_no_cell(spark):
 def random_polygons(count):
     """Self-crossing rings with holes, whose vertices lie on cell centres, on cell edges and off the grid."""
     random = np.random.default_rng(5)
-    shapes = [[(random.integers(-8, 56, (random.integers(3, 9), 2)) / 2).tolist() for _ in range(1 + n % 2)] for n in range(count)]
-    return [*shapes, shapes[0], shapes[0], [rectangle(-9, -9, 40, 40)], [rectangle(-8, -8, 40, 40)], [rectangle(50, 50, 60, 60)]]
+    shapes = [
+        [(random.integers(-8, 56, (random.integers(3, 9), 2)) / 2).tolist() for _ in range(1 + n % 2)]
+        for n in range(count)
+    ]
+    return [
+        *shapes,
+        shapes[0],
+        shapes[0],
+        [rectangle(-9, -9, 40, 40)],
+        [rectangle(-8, -8, 40, 40)],
+        [rectangle(50, 50, 60, 60)],
+    ]
 
 
 def masks_of(shapes):
@@ -117,7 +137,9 @@ def test_a_continent_is_rasterised_only_around_scattered_tiles(spark):
 def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
     shapes, days = random_polygons(6), np.stack([patchy((24, 24), seed) for seed in range(3)])
     days[0][np.isnan(days[0])] = 0
-    tiles = frame(spark, "rain_tiles", [row for day, cells in enumerate(days) for row in tile_rows(cells, 4, noon(day))])
+    tiles = frame(
+        spark, "rain_tiles", [row for day, cells in enumerate(days) for row in tile_rows(cells, 4, noon(day))]
+    )
     zones = zone_set(spark, [polygon(*rings) for rings in shapes])
     inside = {zone: days[:, mask] for zone, mask in enumerate(masks_of(shapes), -2) if mask.any()}
 
@@ -125,7 +147,9 @@ def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
     monthly = [(zone, date(2012, 1, 1), len(cells), cells.mean(), cells.max()) for zone, cells in means.items()]
     assert_rows(zonal.zonal_monthly(tiles, zones), monthly)
     data = {zone: values[~np.isnan(values)] for zone, values in inside.items()}
-    quantiles = [(zone, len(values), int(np.quantile(values, 0.9, method="inverted_cdf"))) for zone, values in data.items()]
+    quantiles = [
+        (zone, len(values), int(np.quantile(values, 0.9, method="inverted_cdf"))) for zone, values in data.items()
+    ]
     assert_rows(zonal.zonal_quantiles(tiles, zones, [90]), quantiles)
     spread = zonal.zonal_values(tiles, zones).groupBy("zone_id").agg(F.stddev_pop("v"))
     assert_rows(spread, [(zone, values.std()) for zone, values in data.items()])
@@ -136,14 +160,18 @@ def test_hundreds_of_shapes_can_share_one_packed_tile(spark, any_join):
     tiles = pack_tiles(frame(spark, "rain_tiles", tile_rows(cells, 24)))
     zones = zone_set(spark, [polygon(*rings) for rings in shapes], replace(DEGREES, tile_size=24))
     data = {zone: cells[mask & ~np.isnan(cells)] for zone, mask in enumerate(masks_of(shapes), -2) if mask.any()}
-    totals = [(zone, len(values), *((values.mean(), values.max()) if len(values) else ())) for zone, values in data.items()]
+    totals = [
+        (zone, len(values), *((values.mean(), values.max()) if len(values) else ())) for zone, values in data.items()
+    ]
     assert_rows(zonal.zonal_totals(tiles, zones), totals)
     assert_rows(zonal.zonal_quantiles(tiles, zones, [100]), [(*row[:2], int(row[3])) for row in totals if row[1]])
 
 
 def one_tile(spark, days):
     """Tiles at position 0, 0 from ``{day: its first cells}``; the other cells are NoData."""
-    return frame(spark, "rain_tiles", [(noon(day), 0, 0, [*cells, *[None] * (16 - len(cells))]) for day, cells in days.items()])
+    return frame(
+        spark, "rain_tiles", [(noon(day), 0, 0, [*cells, *[None] * (16 - len(cells))]) for day, cells in days.items()]
+    )
 
 
 def test_monthly_series_weigh_cells_and_totals_weigh_values(spark):
@@ -155,7 +183,9 @@ def test_monthly_series_weigh_cells_and_totals_weigh_values(spark):
 
 
 def test_one_year_can_be_asked_for_with_and_without_its_last_day(spark):
-    tiles, zones = one_tile(spark, {-1: [99], 0: [1], 365: [5], 366: [99]}), zone_set(spark, [polygon(rectangle(0, 0, 9, 24))])
+    tiles, zones = one_tile(spark, {-1: [99], 0: [1], 365: [5], 366: [99]}), zone_set(
+        spark, [polygon(rectangle(0, 0, 9, 24))]
+    )
     assert_rows(zonal.zonal_yearly_mean(tiles, zones, 2012), [(-2, 2012, 2, 3, 1)])
     assert_rows(zonal.zonal_yearly_mean(tiles, zones, 2011), [(-2, 2011, 1, 99, None)])
 
@@ -168,7 +198,15 @@ def test_callers_choose_keys_and_measures(spark):
 
 
 def test_points_on_edges_go_east_and_south_and_odd_ones_nowhere(spark):
-    rows = [(1, 4.0, 20.0), (1, 4.0, 20.0), (2, 24.0, 5.0), (3, None, 0.0), (4, math.nan, 0.0), (5, 0.0, 90.5), (6, 0.0, 24.0)]
+    rows = [
+        (1, 4.0, 20.0),
+        (1, 4.0, 20.0),
+        (2, 24.0, 5.0),
+        (3, None, 0.0),
+        (4, math.nan, 0.0),
+        (5, 0.0, 90.5),
+        (6, 0.0, 24.0),
+    ]
     located = locate_points(frame(spark, "query_points", rows), DEGREES).drop("map_x", "map_y")
     assert_rows(located, [(1, True, 4, 4, 1, 1), (2, True), (3, False), (4, False), (5, False), (6, True, 0, 0, 0, 0)])
 
@@ -179,7 +217,9 @@ def test_points_read_the_same_cells_from_plain_and_packed_tiles(spark, any_join)
     tiles = frame(spark, "rain_tiles", tile_rows(cells, 4))
     rows = [(24 * y + x, x + 0.5, 23.5 - y) for y, x in np.ndindex(12, 24)]
     points = PointSet.on(frame(spark, "query_points", rows), DEGREES)
-    expected = [(place, noon(0), int(value) if value == value else None) for place, value in enumerate(cells[:12].ravel())]
+    expected = [
+        (place, noon(0), int(value) if value == value else None) for place, value in enumerate(cells[:12].ravel())
+    ]
     assert_rows(point_series(tiles, points), expected)
     assert_rows(point_series(pack_tiles(tiles), points), expected)
     assert tiles_at_points(tiles, points).count() == 18
@@ -188,7 +228,9 @@ def test_points_read_the_same_cells_from_plain_and_packed_tiles(spark, any_join)
 def test_one_nodata_day_voids_only_the_strict_maximum(spark):
     tiles = one_tile(spark, {0: [4], 1: [None], 2: [0], 31: [7], 60: [None]})
     months = point_monthly_stats(tiles, PointSet.on(frame(spark, "query_points", [(1, 0.5, 23.5)]), DEGREES))
-    assert_rows(months.drop("point_id"), [(date(2012, 1, 1), 2, 4, 2), (date(2012, 2, 1), 1, 7, 7, 7), (date(2012, 3, 1), 0)])
+    assert_rows(
+        months.drop("point_id"), [(date(2012, 1, 1), 2, 4, 2), (date(2012, 2, 1), 1, 7, 7, 7), (date(2012, 3, 1), 0)]
+    )
 
 
 def test_a_crowded_key_is_spread_over_tasks(spark, configure):

@@ -79,7 +79,9 @@ def masked_scenes(data_dir):
             yield scene, "incomplete", None, None
         elif not all(each and len(each.stored) == 1 and each.stored.dtype.kind in "iu" for each in three):
             yield scene, "unreadable", None, None
-        elif len({(each.epsg, each.xmin, each.ymax, each.cell_w, each.cell_h, each.stored.shape) for each in three}) > 1:
+        elif len(
+            {(each.epsg, each.xmin, each.ymax, each.cell_w, each.cell_h, each.stored.shape) for each in three}
+        ) > 1:
             yield scene, "grid_mismatch", None, None
         else:
             red, nir, qa = (each.values[0] for each in three)
@@ -245,7 +247,9 @@ def test_rainfall_chain(spark, data_dir):
     valid = f"SELECT DISTINCT * FROM query_zones JOIN ({places_sql.ZONE_ENVELOPES}) USING (zone_id) WHERE valid"
     means = defaultdict(list)
     for zone in run_sql(valid, data_dir).to_pylist():
-        rings = [[plain.project(*at[:2], 4326, 3857) for at in ring] for ring in json.loads(zone["geojson"])["coordinates"]]
+        rings = [
+            [plain.project(*at[:2], 4326, 3857) for at in ring] for ring in json.loads(zone["geojson"])["coordinates"]
+        ]
         near = (x >= zone["xmin"]) & (x <= zone["xmax"])
         for cell in cells[near][plain.inside(rings, x[near], y[near])].tolist():
             for month, values in months[tuple(cell)].items():
@@ -277,7 +281,12 @@ def test_scene_images(spark, data_dir):
 def test_pyramid(spark, data_dir):
     tiles = plain.pyramid([raster for raster in usable_scenes(data_dir).values() if raster.epsg == 3857])
     expected = [
-        (*key, "{}/{}/{}.tif".format(*key), *map(len, bands), *(fmean(band.values()) if band else None for band in bands))
+        (
+            *key,
+            "{}/{}/{}.tif".format(*key),
+            *map(len, bands),
+            *(fmean(band.values()) if band else None for band in bands),
+        )
         for key, bands in tiles.items()
     ]
     assert_rows(scenes.build_tile_pyramid(spark, data_dir), expected)
@@ -311,7 +320,9 @@ def test_imagery_chain(spark, data_dir):
 
 
 def test_warp_grids(spark, data_dir):
-    expected = [(row["raster_id"], epsg, *plain.target_of(sheet, epsg)) for row, sheet in sheets(data_dir) for epsg in STANDARD]
+    expected = [
+        (row["raster_id"], epsg, *plain.target_of(sheet, epsg)) for row, sheet in sheets(data_dir) for epsg in STANDARD
+    ]
     assert_rows(regridding.warp_grid(spark, data_dir), expected)
 
 
@@ -361,7 +372,9 @@ def test_filled_gaps(spark, data_dir):
 def test_summary_documents(spark, data_dir):
     both = f"SELECT * FROM ({places_sql.ZONAL_MAX}) JOIN ({places_sql.ZONAL_MEAN}) USING (zone_id)"
     zones, result = run_sql(both, data_dir).to_pylist(), places.summary_json(spark, data_dir)
-    assert_rows(result.drop("doc"), [(zone["zone_id"], name, zone[f"{name}_v"]) for zone in zones for name in ("max", "mean")])
+    assert_rows(
+        result.drop("doc"), [(zone["zone_id"], name, zone[f"{name}_v"]) for zone in zones for name in ("max", "mean")]
+    )
     for row in result.collect():
         assert json.loads(row.doc) == [{"model": "rainfall", "data": {row.statistic: row.value}}]
 

@@ -41,7 +41,9 @@ def warped(spark, raster, epsg, method="nearest"):
 def test_a_raster_shared_among_tasks_has_no_seams(spark, configure, method):
     configure(TASK_CELLS_SETTING, 1000)
     raster = noise((1, 270, 300), nodata=-1, **PLAINS)
-    np.testing.assert_allclose(warped(spark, raster, 5070, method)[1], plain.warp(raster, 5070, method).stored[0], atol=0.01)
+    np.testing.assert_allclose(
+        warped(spark, raster, 5070, method)[1], plain.warp(raster, 5070, method).stored[0], atol=0.01
+    )
 
 
 @pytest.mark.parametrize("method", METHODS)
@@ -83,7 +85,9 @@ def height_field(grid):
     ],
 )
 def test_any_two_systems_agree_on_the_ground_across_poles_and_the_date_line(spark, source, epsg, covered):
-    raster = Raster(height_field(source)[None], source.epsg, *map(float, [source.xmin, source.ymax, source.cell_w, source.cell_h]))
+    raster = Raster(
+        height_field(source)[None], source.epsg, *map(float, [source.xmin, source.ymax, source.cell_w, source.cell_h])
+    )
     target, cells = warped(spark, raster, epsg, "bilinear")
     assert (~np.isnan(cells)).mean() > covered
     assert np.nanmax(abs(cells - height_field(target))) < 0.01 * np.ptp(raster.stored)
@@ -95,7 +99,9 @@ def expected_mosaic(rasters, epsg, grid, method):
 
 
 def merged(rasters, tile_size, method):
-    return mosaic_cells(partial_mosaics(rasters, [], tile_size, method), []).select("x", "y", "n_sources", "source", "v")
+    return mosaic_cells(partial_mosaics(rasters, [], tile_size, method), []).select(
+        "x", "y", "n_sources", "source", "v"
+    )
 
 
 @pytest.mark.parametrize(("tile_size", "cells_per_task"), [(5, 10**6), (16, 100), (512, 10**6)])

@@ -53,8 +53,12 @@ def test_the_lowest_path_wins_however_late_it_comes(spark, tmp_path, order):
     }
     layout, catalog = Layout(3857, 0.0, 0.0, 1000.0, 1000.0, tile_size=16), Catalog(spark, str(tmp_path / "out"))
     for names in (order[:1], order[1:3], order[3:]):
-        write_folder(tmp_path / "in", {**{f"{name} é.3IMERG.20120101.tif": rasters[name] for name in names}, names: b"stray"})
-        run_and_replay(lambda: layers.stream_ingest(stream_folder(spark, str(tmp_path / "in")), catalog, layout), tmp_path / "out")
+        write_folder(
+            tmp_path / "in", {**{f"{name} é.3IMERG.20120101.tif": rasters[name] for name in names}, names: b"stray"}
+        )
+        run_and_replay(
+            lambda: layers.stream_ingest(stream_folder(spark, str(tmp_path / "in")), catalog, layout), tmp_path / "out"
+        )
 
     expected = plain.daily_cells([(noon(0), raster) for raster in rasters.values()], (0, 0, 1000, 1000))
     cells = data_cells(catalog.read("rainfall"), layout).select("ts", "x", "y", "v")
@@ -97,7 +101,9 @@ def test_a_correction_can_lower_a_points_maximum(spark, tmp_path):
         [(january, 2, 5, 4), (february, 0)],
     ]
     for output, expected in zip(deliver(spark, tmp_path, "rain_updates", CORRECTIONS, start), months):
-        assert_rows(statistics.point_series(spark, output).read().select("month", "n_days", "max_v", "mean_v"), expected)
+        assert_rows(
+            statistics.point_series(spark, output).read().select("month", "n_days", "max_v", "mean_v"), expected
+        )
 
 
 def test_the_zone_series_equal_the_batch_answer_after_every_delivery(spark, tmp_path):
@@ -108,10 +114,14 @@ def test_the_zone_series_equal_the_batch_answer_after_every_delivery(spark, tmp_
 
     rows = [row for day in (0, 1, 35) for row in tile_rows(patchy((8, 8), day, gaps=0.5), 2, noon(day))]
     deliveries, so_far = [rows[20:], rows[3:20], rows[:3]], []
-    outputs = deliver(spark, tmp_path, "rain_tiles", deliveries, lambda feed, out: statistics.stream_zonal_monthly(feed, zones(), out))
+    outputs = deliver(
+        spark, tmp_path, "rain_tiles", deliveries, lambda feed, out: statistics.stream_zonal_monthly(feed, zones(), out)
+    )
     for output, delivery in zip(outputs, deliveries):
         so_far += delivery
-        assert_same_frame(statistics.zone_series(spark, output).read(), zonal_monthly(frame(spark, "rain_tiles", so_far), zones()))
+        assert_same_frame(
+            statistics.zone_series(spark, output).read(), zonal_monthly(frame(spark, "rain_tiles", so_far), zones())
+        )
 
 
 def test_bands_wait_across_restarts_and_report_once(spark, tmp_path):
@@ -126,6 +136,8 @@ def test_bands_wait_across_restarts_and_report_once(spark, tmp_path):
         bands(0, B5=nir) * 2,
     ]
     reports = [[(1, 4, 0)], [(1, 4, 0)], [(1, 4, 0), (0, 1, 2, 0.25)]]
-    for output, expected in zip(deliver(spark, tmp_path, "band_tiles", deliveries, imagery.stream_vegetation_reports), reports):
+    for output, expected in zip(
+        deliver(spark, tmp_path, "band_tiles", deliveries, imagery.stream_vegetation_reports), reports
+    ):
         assert_rows(imagery.vegetation_reports(spark, output).drop("ts", "tile_row"), expected)
     assert spark.read.parquet(f"{output}/tiles-*").where("n_cloudy IS NOT NULL").count() == 2
