@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridloom.grid import TILE_KEY, Box, Layout
 from gridloom.operators.fold import group_starts
-from gridloom.operators.joins import fan_out, fits_broadcast, sized
+from gridloom.operators.joins import Places, fan_out, fits_broadcast, sized
 from gridloom.operators.summaries import Measure, Planes, plane_columns, slices_of
 from gridloom.operators.tasks import extended_schema, map_rows, shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
@@ -30,6 +30,7 @@ from gridloom.session import materialize_measured
 
 # A position's shapes are gathered in groups of at most about this many.
 _SHAPES_PER_GROUP = 200_000
+_PART_BYTES = 48
 _GATHERED_CELLS = 1 << 20
 
 
@@ -166,47 +167,41 @@ def _value_counts(parts: _Parts, cells: np.ndarray, starts: np.ndarray) -> Itera
         yield parts.shape[part], found, counts
 
 
-def _shapes_per_row(zones: ZoneSet) -> int:
-    """A tile is repeated for every row of parts, so larger tiles get longer rows."""
-    return 8 * zones.layout.tile_size
-
-
 @dataclass(frozen=True)
 class Cover:
-    """The shapes on each tile position, as ``parts`` of ``shape`` and ``runs``. A crowded one has many ``rows``."""
+    """The shapes on each tile position, as ``parts`` of ``shape`` and ``runs``. A crowded one has many rows."""
 
-    zones: ZoneSet
-    rows: DataFrame
-    measured: dict
+    places: Places
+    bounds: TileBounds
 
     @classmethod
     def of(cls, tiles: DataFrame, zones: ZoneSet) -> Cover:
         """Rasterise the zones around the positions in ``tiles``, of which only the keys are read."""
-        group = [*TILE_KEY, "salt"]
+        # A tile is repeated for every row of parts, so larger tiles get longer rows.
+        group, shapes_per_row = [*TILE_KEY, "salt"], 8 * zones.layout.tile_size
         salt = F.pmod(F.xxhash64("shape"), F.lit(zones.n_shapes // _SHAPES_PER_GROUP + 1))
-        chunk = F.ceil(F.row_number().over(Window.partitionBy(*group).orderBy("shape")) / _shapes_per_row(zones))
+        chunk = F.ceil(F.row_number().over(Window.partitionBy(*group).orderBy("shape")) / shapes_per_row)
         parts = _rasterise(tiles, zones).withColumn("salt", salt).withColumn("chunk", chunk)
         rows, measured = materialize_measured(
             parts.groupBy(*group, "chunk").agg(F.expr("collect_list(struct(shape, runs)) AS parts")),
             n_rows="count(*)",
-            n_bytes="coalesce(sum(48 * size(parts) + 4 * size(flatten(parts.runs))), 0)",
+            n_bytes=f"coalesce(sum({_PART_BYTES} * size(parts) + 4 * size(flatten(parts.runs))), 0)",
             most_rows="coalesce(max(chunk) * (max(salt) + 1), 0)",
             **TileBounds.measures(),
         )
-        return cls(zones, rows, measured)
+        places = Places(rows, measured["n_rows"], measured["n_bytes"], measured["most_rows"], shapes_per_row)
+        return cls(places, TileBounds.of(measured))
 
     def touched(self, tiles: DataFrame) -> DataFrame:
         """Drop the tiles that no shape touches, as far as that is possible without a shuffle."""
-        tiles = within_bounds(tiles, TileBounds.of(self.measured))
-        if not fits_broadcast(self.rows, self.measured["n_rows"]):
+        tiles, positions = within_bounds(tiles, self.bounds), self.places.rows.select(*TILE_KEY)
+        if not fits_broadcast(positions, self.places.n_rows):
             return tiles
-        return tiles.join(F.broadcast(self.rows.select(*TILE_KEY)), list(TILE_KEY), "left_semi")
+        return tiles.join(F.broadcast(positions), list(TILE_KEY), "left_semi")
 
     def join(self, tiles: DataFrame) -> DataFrame:
         """The touched tiles with their ``parts``."""
-        near = within_bounds(tiles, TileBounds.of(self.measured))
-        sizes = (self.measured[name] for name in ("n_rows", "n_bytes", "most_rows"))
-        return fan_out(near, self.rows, TILE_KEY, *sizes, weight=_shapes_per_row(self.zones))
+        return fan_out(within_bounds(tiles, self.bounds), self.places, TILE_KEY)
 
     def measure(
         self,
@@ -232,7 +227,7 @@ class Cover:
 
     def count_values(self, tiles: DataFrame) -> DataFrame:
         """Per ``shape`` and distinct data value ``v`` inside it, the count ``n``."""
-        inputs, row_key = plane_columns(tiles, ["v"]), self.rows.drop("parts").columns
+        inputs, row_key = plane_columns(tiles, ["v"]), self.places.rows.drop("parts").columns
 
         def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, planes in slices_of(batches, inputs, order=row_key):
@@ -240,7 +235,7 @@ class Cover:
                 for columns in _value_counts(_Parts.of(rows["parts"].take(starts)), planes["v"], starts):
                     yield pa.record_batch(list(columns), ["shape", "v", "n"])
 
-        joined = self.join(tiles).select(*self.rows.columns, *inputs)
+        joined = self.join(tiles).select(*self.places.rows.columns, *inputs)
         counts = joined.mapInArrow(count_parts, "shape bigint, v double, n bigint").where("NOT isnan(v)")
         value = F.col("v").cast(tiles.schema[inputs[-1]].dataType.elementType).alias("v")
         return counts.groupBy("shape", value).agg(F.sum("n").alias("n"))

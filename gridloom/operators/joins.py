@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from gridloom.operators.tasks import shuffle_by
 from gridloom.session import materialize_measured
 
 BROADCAST_SETTING = "spark.gridloom.broadcastBytes"
-LANE_SETTING = "spark.gridloom.placesPerLane"
+LANE_SETTING = "spark.gridloom.placesPerKey"
 _BROADCAST_BYTES = 64 << 20
-_PLACES_PER_LANE = 8192
+_PLACES_PER_KEY = 8192
+_MIN_LANES = 8
 _ROW_BYTES = 96
 
 
@@ -29,42 +31,55 @@ def sized(frame: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, n_rows, payload_bytes) else frame.hint("merge")
 
 
+class Places(NamedTuple):
+    """The side of a join that multiplies rows, such as points or zones, with bounds on its size.
+
+    Knowing ``most_per_key`` can spare the search for crowded keys. ``weight`` is how many places a row stands for.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    payload_bytes: int = 0
+    most_per_key: float = math.inf
+    weight: int = 1
+
+
+def _crowded_keys(places: Places, on: list[str]) -> tuple[DataFrame, str] | None:
+    """The keys that need several ``lanes``, ready to be joined, and a condition for the range in which they lie."""
+    setting = places.rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_KEY))
+    limit = max(1, int(setting) // places.weight)
+    if min(places.n_rows, places.most_per_key) <= limit:
+        return None
+    lanes = F.ceil(F.count("*") * _MIN_LANES / limit).alias("lanes")
+    crowded, measured = materialize_measured(
+        places.rows.groupBy(*on).agg(lanes).where(f"lanes > {_MIN_LANES}"),
+        count="count(*)",
+        **{f"{key}_{end}": f"{end}({key})" for key in on for end in ("min", "max")},
+    )
+    ranges = (f"{key} >= {measured[f'{key}_min']} AND {key} <= {measured[f'{key}_max']}" for key in on)
+    return (sized(crowded, measured["count"]), " AND ".join(ranges)) if measured["count"] else None
+
+
 def fan_out(
-    rows: DataFrame,
-    places: DataFrame,
-    on: Sequence[str],
-    n_places: int,
-    payload_bytes: int = 0,
-    most_per_key: float = math.inf,
-    weight: int = 1,
+    rows: DataFrame, places: Places, on: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
 ) -> DataFrame:
-    """Inner join of ``rows`` with at most ``n_places`` places, which are broadcast if they are few.
+    """Inner join on whole-number keys. The places are broadcast if they are few.
 
     A key with very many places would leave all its output to the few tasks that hold its rows. Its places are
-    therefore dealt into lanes, and its rows, but no others, are repeated per lane and shuffled. A known bound
-    ``most_per_key`` can spare the search for such keys, and ``weight`` is how many places one of them stands for.
+    therefore dealt into lanes, and its rows, but no others, are repeated per lane and shuffled. Drop bulky columns
+    in ``narrow``, which runs right after the join, before Spark would copy them for every match.
     """
     on = list(on)
-    per_lane = max(1, int(rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_LANE))) // weight)
 
     def joined(some: DataFrame) -> DataFrame:
-        return rows.join(sized(some, n_places, payload_bytes), on)
+        return narrow(rows.join(sized(some, places.n_rows, places.payload_bytes), on))
 
-    if min(n_places, most_per_key) <= per_lane:
-        return joined(places)
-    crowded, measured = materialize_measured(
-        places.groupBy(*on).agg(F.ceil(F.count("*") / per_lane).alias("lanes")).where("lanes > 1"),
-        count=F.count("*"),
-        **{f"{key}_{end}": pick(key) for key in on for end, pick in (("min", F.min), ("max", F.max))},
-    )
-    if not measured["count"]:
-        return joined(places)
-
-    crowded, busy = sized(crowded, measured["count"]), rows
-    for key in on:
-        busy = busy.where(F.col(key).between(measured[f"{key}_min"], measured[f"{key}_max"]))
-    repeated = busy.join(crowded, on).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    dealt = places.join(crowded, on).withColumn("lane", F.pmod(F.xxhash64(*places.columns), "lanes"))
+    found = _crowded_keys(places, on)
+    if found is None:
+        return joined(places.rows)
+    crowded, in_range = found
+    repeated = rows.where(in_range).join(crowded, on).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    dealt = places.rows.join(crowded, on).withColumn("lane", F.pmod(F.xxhash64(*places.rows.columns), "lanes"))
     repeated, dealt = (shuffle_by(side.drop("lanes"), [*on, "lane"]) for side in (repeated, dealt))
-    in_lanes = repeated.join(dealt.hint("merge"), [*on, "lane"]).drop("lane")
-    return joined(places.join(crowded, on, "left_anti")).unionByName(in_lanes)
+    in_lanes = narrow(repeated.join(dealt.hint("merge"), [*on, "lane"]).drop("lane"))
+    return joined(places.rows.join(crowded, on, "left_anti")).unionByName(in_lanes)

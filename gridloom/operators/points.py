@@ -11,7 +11,7 @@ from gridloom.functions.crs import LON_LAT, transform
 from gridloom.functions.geojson import is_lon_lat
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.joins import fan_out, fits_broadcast
+from gridloom.operators.joins import Places, fan_out, fits_broadcast
 from gridloom.operators.packed import pick_cells
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
@@ -61,8 +61,11 @@ def tiles_at_points(tiles: DataFrame, points: PointSet) -> DataFrame:
 
 def point_series(tiles: DataFrame, points: PointSet) -> DataFrame:
     """The value ``v`` under each point at every ``ts`` for which its tile is stored, NoData included."""
-    pairs = fan_out(within_bounds(tiles, points.bounds), points.places, TILE_KEY, points.count)
-    return pick_cells(pairs, "index", points.layout.tile_cells).select("point_id", "ts", "v")
+
+    def read(pairs: DataFrame) -> DataFrame:
+        return pick_cells(pairs, "index", points.layout.tile_cells).select("point_id", "ts", "v")
+
+    return fan_out(within_bounds(tiles, points.bounds), Places(points.places, points.count), TILE_KEY, read)
 
 
 def point_monthly_stats(tiles: DataFrame, points: PointSet) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.columns import computed_once, named
 from gridloom.functions.geojson import parse_geometry, polygon_problem, project_rings
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.joins import fan_out, sized
+from gridloom.operators.joins import Places, fan_out, sized
 from gridloom.operators.tasks import shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.session import materialize_measured
@@ -80,10 +80,10 @@ class ZoneSet:
         rest, most_copies = [name for name in per_shape.columns if name != "shape"], self.measured["most_copies"]
         if most_copies <= 1:
             return per_shape.select(F.col("shape").alias("zone_id"), *rest)
-        size = {"n_places": self.measured["n_zones"], "most_per_key": most_copies}
         ids = self.zones.select("zone_id", _digest()).distinct()
         members = ids.join(sized(self.shapes.select("digest", "shape"), self.n_shapes), "digest").drop("digest")
-        return fan_out(per_shape, members, ["shape"], **size).select("zone_id", *rest)
+        places = Places(members, self.measured["n_zones"], most_per_key=most_copies)
+        return fan_out(per_shape, places, ["shape"]).select("zone_id", *rest)
 
     @property
     def district_shift(self) -> int:
@@ -128,5 +128,5 @@ def tiles_near_zones(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
         .selectExpr("shape", "tile_col", "explode(sequence(row_min, row_max)) AS tile_row")
     )
     positions, measured = materialize_measured(positions, count="count(*)")
-    near = within_bounds(tiles, zones.bounds)
-    return zones.per_zone(fan_out(near, positions, TILE_KEY, measured["count"], most_per_key=zones.n_shapes))
+    places = Places(positions, measured["count"], most_per_key=zones.n_shapes)
+    return zones.per_zone(fan_out(within_bounds(tiles, zones.bounds), places, TILE_KEY))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from gridloom.grid import Layout
 from gridloom.operators import zonal
 from gridloom.operators.cover import Cover, zone_cells
-from gridloom.operators.joins import BROADCAST_SETTING, LANE_SETTING, fan_out
+from gridloom.operators.joins import BROADCAST_SETTING, LANE_SETTING, Places, fan_out
 from gridloom.operators.packed import pack_tiles
 from gridloom.operators.points import PointSet, locate_points, point_monthly_stats, point_series, tiles_at_points
 from gridloom.operators.summaries import count_of, sum_of
 from gridloom.operators.zones import ZoneSet, parse_zones, tiles_near_zones
+from gridloom.session import materialize
 from tests.support import plain
 from tests.support.frames import assert_rows
 from tests.support.made_up import frame, noon, patchy, polygon, rectangle, tile_rows
@@ -131,7 +132,7 @@ def test_a_continent_is_rasterised_only_around_scattered_tiles(spark):
     zones = zone_set(spark, [polygon(rectangle(-100, -80, 100, 80))], layout)
     assert_rows(zonal.zonal_totals(tiles, zones), [(-2, 6 * 256, 1, 1)])
     assert_rows(tiles_near_zones(tiles, zones).select("tile_col", "tile_row"), positions[:-1])
-    assert Cover.of(tiles, zones).rows.count() < 100
+    assert Cover.of(tiles, zones).places.n_rows < 100
 
 
 def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
@@ -236,6 +237,14 @@ def test_one_nodata_day_voids_only_the_strict_maximum(spark):
 def test_a_crowded_key_is_spread_over_tasks(spark, configure):
     configure(LANE_SETTING, 50)
     places = spark.range(6000).selectExpr("id AS place", "if(id < 5000, 0, id) AS key")
-    joined = fan_out(spark.range(1).selectExpr("id AS key"), places, ["key"], 6000)
+    joined = fan_out(spark.range(1).selectExpr("id AS key"), Places(places, 6000), ["key"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 5000 and max(per_task) < 1500
+
+
+@pytest.mark.parametrize("store", [pack_tiles, lambda tiles: tiles])
+def test_a_large_tile_is_not_copied_for_each_of_a_crowd_of_points(spark, store):
+    tile = spark.sql("SELECT localtimestamp() ts, 0 tile_col, 0 tile_row, array_repeat(2D, 1 << 20) v FROM range(1)")
+    crowd = spark.range(100_000).selectExpr("id AS point_id", "id / 1e4 AS lon", "id / 1e4 + 1 AS lat")
+    series = point_series(materialize(store(tile)), PointSet.on(crowd, replace(DEGREES, tile_size=1024)))
+    assert series.agg(F.sum("v")).first()[0] == 200_000

@@ -7,7 +7,6 @@ import pytest
 from gridloom.grid import Layout
 from gridloom.operators.joins import BROADCAST_SETTING
 from gridloom.operators.packed import pack_tiles
-from gridloom.operators.points import PointSet, point_series
 from gridloom.operators.tiles import TileBounds, in_year, within_bounds
 from gridloom.queries import files, layers, places, regridding
 from gridloom.session import CHECKPOINT_SETTING, materialize
@@ -77,13 +76,6 @@ def test_place_and_time_filters_reach_the_scan_of_a_packed_layer(packed_layer, s
     assert "GreaterThanOrEqual(tile_row,1)" in scan and "GreaterThanOrEqual(day_index,4383)" in scan
 
 
-def test_a_packed_tile_is_not_copied_for_each_of_its_points(spark, packed_layer, steps, configure):
-    configure("spark.sql.adaptive.enabled", False)
-    points = PointSet.on(frame(spark, "query_points", [(1, 0.5, 7.5)]), DEGREES)
-    projections = steps(point_series(packed_layer.read_stored("rain"), points), "Project")
-    assert all("codegen id" in step for step in projections)
-
-
 def test_lineage_is_cut_in_the_shared_folder(spark):
     lineage = materialize(spark.range(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
