@@ -34,13 +34,6 @@ def time_of_micros(micros: Column) -> Column:
     return time_literal(DAY_ZERO) + micros.cast("bigint") * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def iso_text(moment: Column) -> Column:
-    """A time or a date as ``2012-03-01T12:00:00.000Z``."""
-    text = F.replace(moment.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
-    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
-    return F.concat(F.rpad(with_point, 23, "0"), F.lit("Z"))
-
-
 def _spread_bits(value: Column) -> Column:
     """Move bit ``i`` to bit ``3i``, which is what reading a binary numeral as an octal one does."""
     return F.conv(F.bin(value.cast("bigint").bitwiseAND((1 << _CURVE_BITS) - 1)), 8, 10).cast("bigint")

@@ -18,10 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridloom.grid import TILE_KEY, Box, Layout
 from gridloom.operators.fold import group_starts
 from gridloom.operators.joins import Places, fan_out, fits_broadcast, sized
+from gridloom.operators.packed import cells_column
 from gridloom.operators.summaries import Measure, Planes, plane_columns, slices_of
 from gridloom.operators.tasks import extended_schema, map_rows, shuffle_by
 from gridloom.operators.tiles import TileBounds, within_bounds
@@ -144,12 +146,15 @@ class _Parts(NamedTuple):
 
 def _value_counts(parts: _Parts, cells: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Shapes, values and counts. The rows of ``cells`` form groups from ``starts``; a part's ``row`` is its group."""
-    values, codes = np.unique(cells, return_inverse=True)
-    n_rows, n_cells = np.diff(starts, append=len(cells)), cells.shape[1]
+    # Codes count up from the lowest value, and code 0 is NoData.
+    below = np.fmin.reduce(cells, axis=None, initial=0) - 1
+    codes = np.fmax(cells - below, 0).astype(np.int64)
+    n_rows, n_cells, n_codes = np.diff(starts, append=len(cells)), cells.shape[1], codes.max() + 1
 
     def tally(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pairs, counts = np.unique(owners * len(values) + codes, return_counts=True)
-        return pairs // len(values), values[pairs % len(values)], counts
+        pairs, counts = np.unique(owners * n_codes + codes, return_counts=True)
+        owners, codes = np.divmod(pairs, n_codes)
+        return owners[codes > 0], codes[codes > 0] + int(below), counts[codes > 0]
 
     group, found, counts = tally(np.repeat(np.arange(len(starts)), n_rows)[:, None], codes)
     whole = parts.n_runs == 0
@@ -226,7 +231,10 @@ class Cover:
         return self.join(tiles).select(*dict.fromkeys([*keys, *inputs, "parts"])).mapInArrow(measure_parts, schema)
 
     def count_values(self, tiles: DataFrame) -> DataFrame:
-        """Per ``shape`` and distinct data value ``v`` inside it, the count ``n``."""
+        """Per ``shape`` and distinct data value ``v`` inside it, the count ``n``. The cells must be whole numbers."""
+        value_type = tiles.schema[cells_column(tiles)].dataType.elementType
+        if not isinstance(value_type, IntegralType):
+            raise ValueError(f"cells of type {value_type.simpleString()} have too many distinct values to count")
         inputs, row_key = plane_columns(tiles, ["v"]), self.places.rows.drop("parts").columns
 
         def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,6 +244,5 @@ class Cover:
                     yield pa.record_batch(list(columns), ["shape", "v", "n"])
 
         joined = self.join(tiles).select(*self.places.rows.columns, *inputs)
-        counts = joined.mapInArrow(count_parts, "shape bigint, v double, n bigint").where("NOT isnan(v)")
-        value = F.col("v").cast(tiles.schema[inputs[-1]].dataType.elementType).alias("v")
-        return counts.groupBy("shape", value).agg(F.sum("n").alias("n"))
+        counts = joined.mapInArrow(count_parts, "shape bigint, v bigint, n bigint")
+        return counts.groupBy("shape", F.col("v").cast(value_type).alias("v")).agg(F.sum("n").alias("n"))

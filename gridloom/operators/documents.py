@@ -7,11 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.times import iso_text
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
 
 def _document(model: str, data: Column) -> Column:
-    return F.to_json(F.array(F.struct(F.lit(model).alias("model"), data.alias("data"))), {"ignoreNullFields": "false"})
+    return F.to_json(F.array(F.struct(F.lit(model).alias("model"), data.alias("data"))), _JSON_OPTIONS)
+
+
+def _time_text(moment: Column) -> Column:
+    """A time as the documents spell it. Unlike ``date_format``, this does not pass through the session's zone."""
+    return F.btrim(F.to_json(F.array(moment), _JSON_OPTIONS), F.lit('["]'))
 
 
 def summary_documents(summaries: DataFrame, keys: list[str], model: str, statistics: Mapping[str, str]) -> DataFrame:
@@ -35,12 +40,13 @@ def series_documents(series: DataFrame, key: str, time: str, model: str, statist
 
     Entries are in time order. A key has one row per day or month, so the calendar bounds its document.
     """
-    entry = F.struct(iso_text(F.col(time)).alias("time"), *statistics.values())
+    moment = F.col(time).cast("timestamp_ntz")
+    entry = F.struct(moment.alias("time"), *statistics.values())
     grouped = series.groupBy(F.col(key).alias("id")).agg(
         F.sort_array(F.collect_list(entry)).alias("entries"),
         F.count("*").alias("n_entries"),
-        iso_text(F.min(time)).alias("first_time"),
-        iso_text(F.max(time)).alias("last_time"),
+        _time_text(F.min(moment)).alias("first_time"),
+        _time_text(F.max(moment)).alias("last_time"),
         *(F.sum(column).cast("double").alias(f"sum_{name}") for name, column in statistics.items()),
     )
 

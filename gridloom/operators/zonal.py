@@ -167,8 +167,8 @@ def zonal_monthly_volume(tiles: DataFrame, zones: ZoneSet, units_per_mm: float)
 def zonal_quantiles(tiles: DataFrame, zones: ZoneSet, percents: Sequence[int]) -> DataFrame:
     """Per zone with any data, ``n_data`` and one column ``p<percent>`` per percentile.
 
-    They are exact, from a count per distinct value, which suits the integer layers that measurements are
-    stored in. For continuous values, apply ``percentile_approx`` to :func:`zonal_values`.
+    They are exact, from a count per distinct value, which needs a layer of whole numbers.
+    For continuous values, apply ``percentile_approx`` to :func:`zonal_values`.
     """
     counts = Cover.of(tiles, zones).count_values(tiles)
     return zones.per_zone(quantiles_of_counts(counts, ["shape"], percents).withColumnRenamed("n", "n_data"))

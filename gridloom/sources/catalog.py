@@ -101,6 +101,7 @@ class Catalog:
         options = {
             "parquet.block.row.count.limit": max(1, _CELLS_PER_ROW_GROUP // layer.layout.tile_cells),
             "parquet.page.size.row.check.min": 1,
+            "compression": "zstd",
         }
         return replace(self._table(layer.name, layer.zoom), options=options)
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 
 from gridloom.functions.cell_types import CELL_TYPES, fill_value
 from gridloom.grid import Box, Grid
+from gridloom.sources.storage import BlockFile
 
 
 class _Tag(IntEnum):
@@ -103,7 +104,7 @@ def _number(text: str | None) -> float | None:
 class GeoTiffReader:
     """Reads windows of one file. Windows asked for from north to south inflate each segment only once."""
 
-    def __init__(self, source: pa.NativeFile):
+    def __init__(self, source: pa.BufferReader | BlockFile):
         self._source, self._size = source, source.size()
         self._inflated: dict[tuple[int, int, int], np.ndarray] = {}
         try:

@@ -22,7 +22,7 @@ from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
 from gridloom.operators.layouts import extent_measures
 from gridloom.session import materialize_measured
 from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, UnreadableError
-from gridloom.sources.storage import open_file
+from gridloom.sources.storage import BlockFile
 from gridloom.sources.tables import quarantine
 
 PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
@@ -39,7 +39,7 @@ def cells_per_task(spark: SparkSession) -> int:
 
 @contextmanager
 def open_geotiff(path: str, content: bytes | None) -> Iterator[GeoTiffReader]:
-    with open_file(path) if content is None else pa.BufferReader(content) as source:
+    with BlockFile(path) if content is None else pa.BufferReader(content) as source:
         yield GeoTiffReader(source)
 
 

@@ -6,9 +6,9 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
+from functools import lru_cache
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
@@ -16,6 +16,8 @@ _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _STORES_WITHOUT_FOLDERS = ("s3", "gcs")
 _BUFFER_BYTES = 1 << 16
+_BLOCK_BYTES = 2 << 20
+_BLOCKS_KEPT = 16
 
 _stores: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -45,13 +47,29 @@ def exists(uri: str) -> bool:
     return store.get_file_info(path).type != fs.FileType.NotFound
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    store, path = _resolve(uri)
-    return store.open_input_file(path)
+class BlockFile(AbstractContextManager):
+    """An open file that is fetched in large blocks, since every read is a request of its own on an object store."""
+
+    def __init__(self, uri: str):
+        store, path = _resolve(uri)
+        self._file = file = store.open_input_file(path)
+        self._size = size = file.size()
+        self._block = lru_cache(_BLOCKS_KEPT)(lambda start: file.read_at(min(_BLOCK_BYTES, size - start), start))
+
+    def __exit__(self, *_) -> None:
+        self._file.close()
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        starts = range(offset - offset % _BLOCK_BYTES, offset + length, _BLOCK_BYTES)
+        return b"".join(self._block(start)[max(0, offset - start) : offset + length - start] for start in starts)
 
 
 def read_file(uri: str) -> bytes:
-    with open_file(uri) as source:
+    store, path = _resolve(uri)
+    with store.open_input_file(path) as source:
         return source.read()
 
 

@@ -16,7 +16,7 @@ from gridloom.sources.archive import read_archive
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.files import read_folder
 from gridloom.sources.rasters import TASK_CELLS_SETTING
-from gridloom.sources.storage import write_file
+from gridloom.sources.storage import BlockFile, write_file
 from gridloom.sources.tables import quarantine
 from tests.support import plain
 from tests.support.frames import assert_rows, assert_same_frame
@@ -71,6 +71,14 @@ def test_folders_are_read_whole_by_pattern_and_with_odd_names(spark, tmp_path):
     assert read_folder(spark, str(tmp_path), files_per_split=2).rdd.getNumPartitions() == 2
 
 
+def test_byte_ranges_may_span_blocks(tmp_path):
+    content = np.random.default_rng(0).bytes(5_000_000)
+    write_file(f"{tmp_path}/file", [content])
+    with BlockFile(f"{tmp_path}/file") as file:
+        for start, end in [(0, 0), (3, 9), (2**21 - 1, 2**21), (2**21 - 1, 2**22 + 1), (2**22, len(content))]:
+            assert file.read_at(end - start, start) == content[start:end]
+
+
 def test_rainfall_is_reprojected_renamed_and_reported(spark, run, tmp_path, any_size):
     globe = noise((2, 180, 360), nodata=-9999.9, xmin=-180.0, ymax=90.0, xml=TAGS, **DEGREE)
     files = {

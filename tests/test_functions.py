@@ -1,3 +1,4 @@
+import json
 import math
 from datetime import datetime
 
@@ -10,8 +11,9 @@ from gridloom.functions.colors import VEGETATION_RAMP, ColorRamp
 from gridloom.functions.columns import named
 from gridloom.functions.crs import SUPPORTED_CODES, parse_epsg, projection, transform
 from gridloom.functions.paths import output_stem, tile_address, time_from_path, unique_name, uri_parts
-from gridloom.functions.times import iso_text, z_index
+from gridloom.functions.times import z_index
 from gridloom.operators.conversions import convert_rasters, override_nodata, with_data_totals
+from gridloom.operators.documents import series_documents
 from tests.support.made_up import frame
 
 
@@ -122,13 +124,14 @@ def test_tile_addresses_must_exist_on_the_web_map(spark):
     assert_maps(spark, "string", cases, tile_address)
 
 
-def test_times_ignore_the_sessions_zone(spark):
+def test_documents_are_in_time_order_keep_nulls_and_ignore_the_sessions_zone(spark):
     in_a_summer_time_gap = datetime(2012, 9, 30, 2, 30)
-    cases = {
-        in_a_summer_time_gap: "2012-09-30T02:30:00.000Z",
-        datetime(2012, 1, 1, 0, 0, 0, 120400): "2012-01-01T00:00:00.120Z",
-    }
-    assert_maps(spark, "timestamp_ntz", cases, iso_text)
+    rows = [(1, in_a_summer_time_gap, 4), (1, datetime(2012, 1, 1, 0, 0, 0, 120400), None)]
+    series = series_documents(frame(spark, "id int, ts timestamp_ntz, v int", rows), "id", "ts", "m", {"raw": "v"})
+    first, last = "2012-01-01T00:00:00.120Z", "2012-09-30T02:30:00.000Z"
+    *summary, doc = series.first()
+    assert summary == [1, "raw", 2, first, last, 4]
+    assert json.loads(doc) == [{"model": "m", "data": [{"time": first, "raw": None}, {"time": last, "raw": 4}]}]
 
 
 def test_the_curve_interleaves_column_row_and_day(spark):
