@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import named
+from gridloom.functions.projections import clamp
 from gridloom.functions.vegetation import SCENE_BANDS, is_cloudy
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.bands import observations, stack_bands
@@ -32,6 +33,9 @@ _SEED_BINS = 128
 _SEED_ATTEMPTS = 8
 _SEED_STEPS = 100
 
+# Training cells that separate perfectly would otherwise make the cloud model certain.
+_MAX_LOG_ODDS = 12.0
+
 
 def _value_counts(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Training rows with a weight ``n``. Band values repeat, so these stop growing long before the imagery does."""
@@ -132,7 +136,8 @@ class CloudModel(NamedTuple):
 
     def probability(self, red: Column, nir: Column) -> Column:
         intercept, per_red, per_nir = (F.lit(value).cast("double") for value in self)
-        return 1 / (1 + F.exp(-(intercept + per_red * red + per_nir * nir)))
+        log_odds = clamp(intercept + per_red * red + per_nir * nir, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def cloud_examples(tiles: DataFrame, layout: Layout) -> DataFrame:

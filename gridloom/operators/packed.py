@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.columns import computed_once
-from gridloom.grid import SPACE_TIME_KEY
 from gridloom.operators.tasks import from_arrow, map_rows, to_arrow
 
 PACKED = ("places", "starts", "data")
@@ -98,14 +97,3 @@ def unpack_tiles(tiles: DataFrame) -> DataFrame:
                 yield to_arrow(unpacked_matrix(places[some], starts[some], data[some]), data.type)
 
     return tiles.withColumn("v", unpack(*PACKED)).drop(*PACKED)
-
-
-def summarise_packed(tiles: DataFrame) -> DataFrame:
-    """Per tile, ``n_data``, and ``sum_v``, ``min_v`` and ``max_v``, which are null without data."""
-    return tiles.selectExpr(
-        *SPACE_TIME_KEY,
-        "bigint(size(data)) AS n_data",
-        "if(size(data) > 0, aggregate(data, 0D, (total, value) -> total + value), NULL) AS sum_v",
-        "array_min(data) AS min_v",
-        "array_max(data) AS max_v",
-    )

@@ -77,14 +77,12 @@ def with_extent(tiles: DataFrame, layout: Layout) -> DataFrame:
     return tiles.withColumns(layout.tile_extent(col, row, col, row))
 
 
-def with_value_range(tiles: DataFrame, band: str = "v") -> DataFrame:
-    """Add each tile's ``n_data``, ``min_v`` and ``max_v``."""
-    return tiles.withColumns({"n_data": count_data(band), "min_v": F.array_min(band), "max_v": F.array_max(band)})
-
-
-def with_mean(tiles: DataFrame, band: str = "v") -> DataFrame:
-    """Add the plain mean ``mean_v`` of each tile's data cells."""
-    return tiles.withColumn("mean_v", F.try_divide(sum_data(band), count_data(band)))
+def with_statistics(tiles: DataFrame) -> DataFrame:
+    """Add each tile's ``n_data``, and its ``min_v``, ``max_v``, ``sum_v`` and ``mean_v`` (null without data)."""
+    band = cells_column(tiles)
+    counted = tiles.withColumns({"n_data": count_data(band), "min_v": F.array_min(band), "max_v": F.array_max(band)})
+    summed = counted.withColumn("sum_v", F.when(F.col("n_data") > 0, sum_data(band)))
+    return summed.withColumn("mean_v", F.try_divide("sum_v", "n_data"))
 
 
 def convert_tiles(tiles: DataFrame, cell_type: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from gridloom.functions.crs import STANDARD_CODES
 from gridloom.functions.paths import base_name, output_stem
 from gridloom.functions.times import day_index
-from gridloom.grid import Layout
-from gridloom.operators.packed import summarise_packed
+from gridloom.grid import SPACE_TIME_KEY, Layout
 from gridloom.operators.pieces import band_statistics, raster_cells
 from gridloom.operators.points import PointSet, point_series
-from gridloom.operators.tiles import convert_tiles, layer_mean
+from gridloom.operators.tiles import convert_tiles, layer_mean, with_statistics
 from gridloom.plans import rainfall, reprojection
 from gridloom.session import work_folder
 from gridloom.sources.archive import read_archive
@@ -125,13 +124,13 @@ def _ingested(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame,
 def ingest_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rainfall files into a catalog, and summarise each stored tile."""
     tiles, _ = _ingested(spark, data_dir)
-    return summarise_packed(tiles)
+    return with_statistics(tiles).selectExpr(*SPACE_TIME_KEY, "bigint(n_data)", "sum_v", "min_v", "max_v")
 
 
 def ingest_rainfall_uint16(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as an unsigned 16-bit layer with tiles of 1024 cells a side."""
     tiles, _ = _ingested(spark, data_dir, tile_size=1024, cell_type="uint16")
-    return summarise_packed(tiles).withColumn("sum_v", F.col("sum_v").cast("bigint")).drop("min_v")
+    return with_statistics(tiles).selectExpr(*SPACE_TIME_KEY, "bigint(n_data)", "bigint(sum_v)", "max_v")
 
 
 def ingested_point_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def data_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tile's map extent and range of values."""
-    return tiles.with_value_range(tiles.with_extent(_rain(spark, data_dir), RAIN_LAYOUT)).drop("v")
+    return tiles.with_statistics(tiles.with_extent(_rain(spark, data_dir), RAIN_LAYOUT)).drop("v", "sum_v", "mean_v")
 
 
 def monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +173,4 @@ def rainfall_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ever coarser overviews of each day as layers, and summarise their tiles."""
     catalog, name = _new_catalog(spark), layers.overview_name(LAYER)
     levels = layers.write_overviews(catalog, name, _rain(spark, data_dir), RAIN_LAYOUT)
-    return tiles.with_mean(tiles.with_value_range(levels)).select("level", *SPACE_TIME_KEY, "n_data", "mean_v", "max_v")
+    return tiles.with_statistics(levels).select("level", *SPACE_TIME_KEY, "n_data", "mean_v", "max_v")

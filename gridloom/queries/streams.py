@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.grid import SPACE_TIME_KEY
-from gridloom.operators.packed import summarise_packed
 from gridloom.operators.points import PointSet
+from gridloom.operators.tiles import with_statistics
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.rainfall import LAYER
 from gridloom.session import work_folder
@@ -19,7 +19,7 @@ def stream_ingest_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rainfall files as they arrive onto a fixed 2 km grid, and summarise each stored tile."""
     catalog = Catalog(spark, work_folder(spark, "catalog"))
     layers.stream_ingest(stream_table(spark, data_dir, "rain_files"), catalog, INGEST_LAYOUT).awaitTermination()
-    return summarise_packed(catalog.read_stored(LAYER)).drop("min_v")
+    return with_statistics(catalog.read_stored(LAYER)).selectExpr(*SPACE_TIME_KEY, "bigint(n_data)", "sum_v", "max_v")
 
 
 def stream_layer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,16 +26,18 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Faster than loopback TCP, which can also stall for good when both its directions fill up. The default folder
-    # for these sockets has too long a name on many clusters.
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
-    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
+# Faster than loopback TCP, which can also stall for good when both its directions fill up. Clusters must opt in
+# themselves, since the folder for these sockets needs a short name.
+_SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for raster jobs. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})})
+    single_machine = master.startswith("local") if master else "PYSPARK_GATEWAY_PORT" not in os.environ
+    defaults = _SESSION_SETTINGS | (_SINGLE_MACHINE_SETTINGS if single_machine else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -85,10 +87,12 @@ def materialize_columns(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while it is read more than once. Lost parts are computed again."""
+    callers_own = frame.is_cached
     try:
-        yield frame.persist()
+        yield frame if callers_own else frame.persist()
     finally:
-        frame.unpersist()
+        if not callers_own:
+            frame.unpersist()
 
 
 def observed(frame: DataFrame, measures: Mapping[str, Expression]) -> tuple[DataFrame, Observation]:
