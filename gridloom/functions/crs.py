@@ -25,7 +25,7 @@ US_ALBERS = 5070
 STANDARD_CODES = (LON_LAT, WEB_MERCATOR, US_ALBERS)
 
 # Longitude and latitude on WGS84, NAD83, ETRS89, GDA94, GDA2020, NZGD2000, SIRGAS 2000 and JGD2011.
-_GEOGRAPHIC = (4326, 4269, 4258, 4283, 7844, 4167, 4674, 6668)
+GEOGRAPHIC_CODES = (4326, 4269, 4258, 4283, 7844, 4167, 4674, 6668)
 
 # UTM series: the code that zone 0 would have, the zones that exist, and the false northing.
 _UTM_SERIES = (
@@ -69,7 +69,7 @@ _PROJECTED = {
 }
 
 _DEFINITIONS = {
-    **{code: (LonLat,) for code in _GEOGRAPHIC},
+    **{code: (LonLat,) for code in GEOGRAPHIC_CODES},
     **{
         base + zone: (TransverseMercator, 6 * zone - 183, 0, 500_000, north, 0.9996)
         for base, zones, north in _UTM_SERIES
@@ -94,7 +94,7 @@ def projection(epsg: int):
 
 def is_geographic(epsg: int) -> bool:
     """Whether a code, supported or not, stands for longitude and latitude, as those from 4000 to 4999 mostly do."""
-    return epsg in _GEOGRAPHIC or 4000 <= epsg < 5000
+    return epsg in GEOGRAPHIC_CODES or 4000 <= epsg < 5000
 
 
 def parse_epsg(text: str | int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import widest_cell_type
 from gridloom.functions.columns import named
-from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, WEB_MERCATOR, projection, transform
+from gridloom.functions.crs import GEOGRAPHIC_CODES, LON_LAT, SUPPORTED_CODES, WEB_MERCATOR, projection, transform
 from gridloom.functions.paths import MAX_ZOOM
 from gridloom.functions.projections import RADIUS, clamp, math_for
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid, Layout
@@ -22,6 +22,7 @@ WEB_TILE_SIZE = 256
 WORLD_EDGE = math.pi * RADIUS
 WORLD_MAX_LAT = 85.06
 _ZOOM_SLACK = 1e-9
+_SQUARE_DEGREE = (WORLD_EDGE / 180) ** 2
 
 # The outline of an extent, as shares of its width and height: 21 evenly spaced points per edge.
 _STEPS = np.arange(21) / 20
@@ -29,6 +30,13 @@ _OUTLINE_X = np.concatenate([_STEPS, _STEPS, np.zeros(21), np.ones(21)])
 _OUTLINE_Y = np.concatenate([np.zeros(21), np.ones(21), _STEPS, _STEPS])
 
 
+def nominal_cell_area(grid: Grid | str) -> float | str:
+    """A cell's rough area in square metres, for sizing work: of a grid, or as SQL of a ``grid`` column."""
+    if isinstance(grid, Grid):
+        return grid.cell_w * grid.cell_h * (_SQUARE_DEGREE if grid.is_geographic else 1)
+    return f"({grid}.cell_w * {grid}.cell_h * if({grid}.epsg IN {GEOGRAPHIC_CODES}, {_SQUARE_DEGREE}D, 1))"
+
+
 def extent_measures(grid: str = "grid") -> dict[str, str]:
     """Aggregates over grids: their number, the extent that encloses them, their finest cell and the largest one."""
     return {
@@ -40,7 +48,7 @@ def extent_measures(grid: str = "grid") -> dict[str, str]:
         "cell_w": f"min({grid}.cell_w)",
         "cell_h": f"min({grid}.cell_h)",
         "most_cells": f"max({grid}.width * {grid}.height)",
-        "most_area": f"max({grid}.width * {grid}.cell_w * {grid}.height * {grid}.cell_h)",
+        "most_area": f"max({grid}.width * {grid}.height * {nominal_cell_area(grid)})",
     }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.cell_types import SPARK_TYPES, convert_array, from_stored, nearest_storable
 from gridloom.grid import TILE_KEY, Box
 from gridloom.operators.joins import sized
-from gridloom.operators.layouts import layer_extents
+from gridloom.operators.layouts import layer_extents, nominal_cell_area
 from gridloom.operators.packed import PACKED, indexes_of, packed_columns, runs_of
 from gridloom.operators.pieces import stream_pieces
 from gridloom.operators.tasks import map_groups, map_rows, pack_array, unpack_array, values_of
@@ -119,7 +119,7 @@ def _partial_columns(source_type: str) -> str:
 def with_own_layouts(rasters: DataFrame, keys: Sequence[str]) -> RasterSet:
     """Aim the rasters that share the keys and an ``epsg`` at the floating grid that encloses them."""
     grids, measured = materialize_measured(
-        layer_extents(rasters, keys), n_layers="count(*)", most_cells="max(most_area / cell_w / cell_h)"
+        layer_extents(rasters, keys), n_layers="count(*)", most_cells=f"max(most_area / {nominal_cell_area('grid')})"
     )
     targets = sized(grids.select(*keys, "epsg", F.col("grid").alias("target")), measured["n_layers"])
     return RasterSet(rasters.select("*", "grid.epsg").join(targets, [*keys, "epsg"]), measured)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -50,20 +51,20 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+    """The full URI of this application's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
-    if folder is None:
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlsplit(configured).path.rstrip("/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="gridloom-")
-    if current is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

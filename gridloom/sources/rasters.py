@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.functions.columns import computed_once, first_failure, named
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
-from gridloom.operators.layouts import extent_measures
+from gridloom.operators.layouts import extent_measures, nominal_cell_area
 from gridloom.session import materialize_measured
 from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, UnreadableError
 from gridloom.sources.storage import BlockFile
@@ -30,6 +30,7 @@ READABLE = "grid IS NOT NULL"
 TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
 _CELLS_PER_TASK = 1 << 22
 _REPORT_ROWS_PER_TASK = 5000
+_IS_CORRUPT = f"defect = '{CORRUPT}'"
 
 
 def cells_per_task(spark: SparkSession) -> int:
@@ -108,7 +109,7 @@ class RasterSet:
 
     def aimed_at(self, target: Grid) -> RasterSet:
         """Give all the rasters one ``target`` to be resampled onto."""
-        return replace(self.with_columns(target=target.as_column()), cell_area=target.cell_w * target.cell_h)
+        return replace(self.with_columns(target=target.as_column()), cell_area=nominal_cell_area(target))
 
     def by_size(self, job: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
         """Run ``job(rows, large)`` on the rasters that one task can take, and on any that it cannot.
@@ -118,8 +119,8 @@ class RasterSet:
         limit = cells_per_task(self.rows.sparkSession)
         if max(self.measured["most_cells"] or 0, (self.measured.get("most_area") or 0) / self.cell_area) <= limit:
             return job(self.rows, False)
-        grid = Grid.of_columns("grid.")
-        large = grid.width * grid.height * F.greatest(F.lit(1.0), grid.cell_w * grid.cell_h / self.cell_area) > limit
+        growth = F.greatest(F.lit(1.0), F.expr(nominal_cell_area("grid")) / self.cell_area)
+        large = F.expr("grid.width * grid.height") * growth > limit
         return job(self.rows.where(~large), False).unionByName(job(self.rows.where(large), True))
 
 
@@ -133,7 +134,8 @@ def _measure_checked(checked: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(
         checked,
         n_rejected="count(reason)",
-        n_corrupt=f"count_if(defect = '{CORRUPT}')",
+        n_corrupt=f"count_if({_IS_CORRUPT})",
+        corrupt_bytes=f"sum(if({_IS_CORRUPT}, octet_length(source), 0))",
         **extent_measures("if(reason IS NULL, grid, NULL)"),
     )
 
@@ -180,9 +182,12 @@ def scan_rasters(
     files = files.select("path", "content", F.col("path").alias("source"))
     reason = first_failure(unreadable=READABLE) if reason is None else reason
 
-    def checked(verify: bool) -> DataFrame:
-        return derive(with_profiles(files, verify).drop("tags")).withColumn("reason", reason)
+    def checked(some: DataFrame, verify: bool) -> DataFrame:
+        return derive(with_profiles(some, verify).drop("tags")).withColumn("reason", reason)
 
-    report, measured = _measure_checked(checked(verify=True).drop("content", "metadata"))
-    accepted = checked(verify=bool(measured["n_corrupt"])).where("reason IS NULL")
+    report, measured = _measure_checked(checked(files, verify=True).drop("content", "metadata"))
+    if measured["n_corrupt"]:
+        corrupt = report.where(_IS_CORRUPT).select("source")
+        files = files.join(sized(corrupt, measured["n_corrupt"], measured["corrupt_bytes"]), "source", "left_anti")
+    accepted = checked(files, verify=False).where("reason IS NULL")
     return Scan(RasterSet(accepted.drop("reason", "defect"), measured), report)

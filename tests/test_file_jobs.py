@@ -16,7 +16,7 @@ from gridloom.sources.archive import read_archive
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.files import read_folder
 from gridloom.sources.rasters import TASK_CELLS_SETTING
-from gridloom.sources.storage import BlockFile, write_file
+from gridloom.sources.storage import BlockFile, list_names, read_file, write_file
 from gridloom.sources.tables import quarantine
 from tests.support import plain
 from tests.support.frames import assert_rows, assert_same_frame
@@ -71,6 +71,12 @@ def test_folders_are_read_whole_by_pattern_and_with_odd_names(spark, tmp_path):
     assert read_folder(spark, str(tmp_path), files_per_split=2).rdd.getNumPartitions() == 2
 
 
+def test_locations_on_other_file_systems_are_not_decoded():
+    write_file("mock://store/a%20b/c#d?e", [b"one ", b"two"])
+    assert list_names("mock://store/a%20b") == ["c#d?e"]
+    assert read_file("mock://store/a%20b/c#d?e") == b"one two"
+
+
 def test_byte_ranges_may_span_blocks(tmp_path):
     content = np.random.default_rng(0).bytes(5_000_000)
     write_file(f"{tmp_path}/file", [content])

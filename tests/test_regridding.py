@@ -124,6 +124,13 @@ def test_a_fine_raster_lands_on_a_coarse_unbounded_grid(spark):
     assert_rows(cells, expected_mosaic([raster], 5070, grid, "nearest"))
 
 
+def test_a_few_coarse_cells_count_as_large_if_they_become_many(spark):
+    coarse = RasterSet.measure(sheets(spark, [replace(noise((1, 4, 4), **PLAINS), cell_w=10.0, cell_h=10.0)]))
+    for cell, expected in [(1000.0, True), (100_000.0, False)]:
+        aimed = coarse.aimed_at(Layout(5070, 0.0, 0.0, cell, cell))
+        assert_rows(aimed.by_size(lambda rows, large: rows.select(F.lit(large))), [(expected,)])
+
+
 def test_a_crowded_tile_is_merged_before_the_shuffle(spark):
     rasters = [noise((1, 8, 8), seed=seed, nodata=0, xmin=1000.0 * (seed % 3)) for seed in range(600)]
     rows = sheets(spark, rasters).repartition(3)
