@@ -19,7 +19,18 @@ _BUFFER_BYTES = 1 << 16
 _BLOCK_BYTES = 2 << 20
 _BLOCKS_KEPT = 16
 
-_stores: dict[str, tuple[fs.FileSystem, str]] = {}
+
+class _Connections(dict):
+    """File systems by root URI, opened on first use. They hold credentials, so a task's copy starts out empty."""
+
+    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
+        return self.setdefault(root, fs.FileSystem.from_uri(root))
+
+    def __reduce__(self):
+        return _Connections, ()
+
+
+_connections = _Connections()
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -27,10 +38,7 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     match = _REMOTE.fullmatch(uri)
     if not match or match[1] == "file":
         return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", uri))
-    root = f"{_ARROW_SCHEMES.get(match[1], match[1])}://{match[2]}/"
-    if root not in _stores:
-        _stores[root] = fs.FileSystem.from_uri(root)
-    store, base = _stores[root]
+    store, base = _connections[f"{_ARROW_SCHEMES.get(match[1], match[1])}://{match[2]}/"]
     return store, base.rstrip("/") + match[3]
 
 

@@ -128,7 +128,7 @@ def test_a_few_coarse_cells_count_as_large_if_they_become_many(spark):
     coarse = RasterSet.measure(sheets(spark, [replace(noise((1, 4, 4), **PLAINS), cell_w=10.0, cell_h=10.0)]))
     for cell, expected in [(1000.0, True), (100_000.0, False)]:
         aimed = coarse.aimed_at(Layout(5070, 0.0, 0.0, cell, cell))
-        assert_rows(aimed.by_size(lambda rows, large: rows.select(F.lit(large))), [(expected,)])
+        assert_rows(aimed.by_size(lambda rows, large: rows.select(F.lit(large).alias("large"))), [(expected,)])
 
 
 def test_a_crowded_tile_is_merged_before_the_shuffle(spark):
