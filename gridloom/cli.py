@@ -24,8 +24,8 @@ from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE
 from gridloom.sources.documents import write_documents
 from gridloom.sources.files import read_folder
-from gridloom.sources.rasters import with_profiles
-from gridloom.sources.storage import absolute, read_file
+from gridloom.sources.scan import with_profiles
+from gridloom.storage import absolute, read_file
 from gridloom.streaming import imagery as imagery_streams
 from gridloom.streaming import layers as layer_streams
 from gridloom.streaming import statistics as statistic_streams
@@ -231,7 +231,8 @@ def monthly_maps(spark, catalog, layer=rainfall.LAYER):
 def overviews(spark, catalog, layer=rainfall.LAYER):
     """Store ever coarser overviews of a layer."""
     store = Catalog(spark, catalog)
-    layers.write_overviews(store, layers.overview_name(layer), store.read(layer), store.attributes(layer).layout)
+    tiles, layout = store.read(layer), store.attributes(layer).bounded_layout
+    layers.write_overviews(store, layers.overview_name(layer), tiles, layout)
 
 
 @_command

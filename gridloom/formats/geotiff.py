@@ -19,7 +19,7 @@ import pyarrow as pa
 
 from gridloom.functions.cell_types import CELL_TYPES, fill_value
 from gridloom.grid import Box, Grid
-from gridloom.sources.storage import BlockFile
+from gridloom.storage import BlockFile
 
 
 class _Tag(IntEnum):

@@ -22,7 +22,7 @@ from gridloom.operators.bands import observations, stack_bands
 from gridloom.operators.temporal import trailing_means
 from gridloom.operators.tiles import to_cells
 from gridloom.session import materialize_measured
-from gridloom.sources.storage import read_file, write_file
+from gridloom.storage import read_file, write_file
 
 Centres = list[tuple[float, float]]
 

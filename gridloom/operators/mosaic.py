@@ -20,10 +20,10 @@ from gridloom.operators.joins import sized
 from gridloom.operators.layouts import layer_extents, nominal_cell_area
 from gridloom.operators.packed import PACKED, indexes_of, packed_columns, runs_of
 from gridloom.operators.pieces import stream_pieces
+from gridloom.operators.rasters import RasterSet
 from gridloom.operators.tasks import map_groups, map_rows, pack_array, unpack_array, values_of
 from gridloom.operators.warp import Regridding, cut_covered_tiles
 from gridloom.session import materialize_measured
-from gridloom.sources.rasters import RasterSet
 
 _CELLS_HELD_BY_A_TASK = 1 << 23
 _OVERHEAD_CELLS = 256

@@ -7,19 +7,25 @@ spreads over the cluster. If a large file is read by its path, many tasks share
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.formats.geotiff import Profile, compress_segments
 from gridloom.functions.cell_types import from_stored, is_data
 from gridloom.grid import Box, Grid
+from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, cells_per_task, open_geotiff
 from gridloom.operators.tasks import map_partitions, map_rows, pack_array, shuffle_by, unpack_array, values_of
-from gridloom.sources.rasters import RasterSet, cells_per_task, open_geotiff
 
 PIECE_SIDE = 1024
 CELL_LIST = "x0 bigint, y0 bigint, across int, v array<double>"
+ENCODED = (
+    f"{PROFILE_COLUMNS}, numbers array<int>, ends array<int>, segments binary, "
+    "n_data array<bigint>, sum_v array<double>"
+)
 _LIST_SIDE = 256
 _TASKS_PER_READER = 8
 
@@ -102,6 +108,15 @@ def map_pieces(rasters: DataFrame, large: bool, cut: Cut, kept: Sequence[str], w
     return stream_pieces(rasters, large, cut, kept, each, added)
 
 
+def encode_piece(profile: Profile, box: Box, stored: np.ndarray, data: np.ndarray | None = None) -> tuple:
+    """The values of the ``ENCODED`` columns for a box of a file's cells. ``data`` marks the cells to count."""
+    data = is_data(stored, profile.nodata) if data is None else data
+    segments = dict(compress_segments(profile, box, stored))
+    ends, values = list(accumulate(map(len, segments.values()))), [band[here] for band, here in zip(stored, data)]
+    totals = list(map(len, values)), [band.sum(dtype=np.float64) for band in values]
+    return *profile.as_values(), list(segments), ends, b"".join(segments.values()), *totals
+
+
 def cell_list(box: Box, values: np.ndarray) -> tuple:
     """The values of the ``CELL_LIST`` columns."""
     return box.x0, box.y0, box.shape[1], values

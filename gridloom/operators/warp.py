@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.formats.geotiff import SEGMENT_SIDE, Profile
 from gridloom.functions.cell_types import from_stored, to_stored
 from gridloom.functions.columns import computed_once
 from gridloom.functions.crs import projection, transform
@@ -24,17 +25,17 @@ from gridloom.grid import Box, Grid
 from gridloom.operators.layouts import pole_in, projected_envelope, warp_target
 from gridloom.operators.pieces import (
     CELL_LIST,
+    ENCODED,
     PIECE_SIDE,
     Cut,
     Piece,
     cell_list,
+    encode_piece,
     explode_cell_lists,
     map_pieces,
     read_pieces,
 )
-from gridloom.sources.geotiff import SEGMENT_SIDE, Profile
-from gridloom.sources.images import ENCODED, encode_piece
-from gridloom.sources.rasters import RasterSet
+from gridloom.operators.rasters import RasterSet
 
 _NOTHING = Box(0, 0, 0, 0)
 

@@ -8,20 +8,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.formats.geotiff import Profile
 from gridloom.functions.cell_types import INTEGER_TYPES, to_stored
 from gridloom.functions.paths import PRODUCT
 from gridloom.grid import SPACE_TIME_KEY, Box, Layout
 from gridloom.operators.changes import Touched
 from gridloom.operators.packed import unpack_tiles
+from gridloom.operators.pieces import ENCODED, encode_piece
 from gridloom.operators.pyramid import overviews
+from gridloom.operators.rasters import RasterSet
 from gridloom.operators.tasks import map_groups
 from gridloom.operators.temporal import monthly_composite
 from gridloom.operators.updates import malformed_updates, newer_than_stored, winning_updates
 from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
-from gridloom.sources.geotiff import Profile
-from gridloom.sources.images import ENCODED, encode_piece, write_geotiffs
-from gridloom.sources.rasters import RasterSet
+from gridloom.sources.images import write_geotiffs
 from gridloom.sources.tables import quarantine
 
 _MEAN_TYPE = "float64"

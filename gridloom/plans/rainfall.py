@@ -12,12 +12,13 @@ from gridloom.functions.paths import has_tiff_name, output_stem, time_from_path
 from gridloom.grid import Layout
 from gridloom.operators.layouts import floating_layout
 from gridloom.operators.mosaic import mosaic_tiles, partial_mosaics
+from gridloom.operators.rasters import RasterSet
 from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.reprojection import reproject_rainfall
 from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
-from gridloom.sources.rasters import READABLE, RasterSet, Scan, scan_rasters
+from gridloom.sources.scan import READABLE, Scan, scan_rasters
 
 LAYER = "rainfall"
 TILE_SIZE = 512

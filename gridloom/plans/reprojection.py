@@ -8,20 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.formats.geotiff import Profile
 from gridloom.functions.columns import computed_once, first_failure
 from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, US_ALBERS, WEB_MERCATOR
 from gridloom.functions.kernels import reach_of
 from gridloom.functions.paths import base_name, fingerprint, output_stem, unique_name
 from gridloom.operators.conversions import override_nodata
 from gridloom.operators.layouts import clip_to_world, warp_target
-from gridloom.operators.pieces import map_pieces, read_pieces, squares
+from gridloom.operators.pieces import ENCODED, encode_piece, map_pieces, read_pieces, squares
+from gridloom.operators.rasters import RasterSet
 from gridloom.operators.warp import warp_encoded
 from gridloom.session import materialize, materialize_columns
 from gridloom.sources.archive import write_archive
 from gridloom.sources.files import with_suffix
-from gridloom.sources.geotiff import Profile
-from gridloom.sources.images import ENCODED, encode_geotiffs, encode_piece, write_geotiffs
-from gridloom.sources.rasters import READABLE, RasterSet, Scan, scan_rasters
+from gridloom.sources.images import encode_geotiffs, write_geotiffs
+from gridloom.sources.scan import READABLE, Scan, scan_rasters
 
 
 @dataclass(frozen=True)

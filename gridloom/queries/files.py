@@ -19,7 +19,7 @@ from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import read_rasters, read_table
 from gridloom.sources.files import inventory, time_range
 from gridloom.sources.images import all_bands, file_size
-from gridloom.sources.rasters import READABLE, scan_rasters, with_profiles
+from gridloom.sources.scan import READABLE, scan_rasters, with_profiles
 
 _DATA_NAME = "rainfall-wm"
 _UTM_14_NORTH = 32614

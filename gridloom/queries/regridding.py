@@ -11,10 +11,10 @@ from gridloom.grid import TILE_KEY, Grid, Layout
 from gridloom.operators import layouts
 from gridloom.operators.conversions import convert_rasters, override_nodata, with_data_totals
 from gridloom.operators.mosaic import mosaic_cells, partial_mosaics, with_own_layouts
+from gridloom.operators.rasters import RasterSet, decoded_rasters
 from gridloom.operators.warp import warp_cells, with_warp_targets
 from gridloom.sources.datasets import read_rasters, read_table
 from gridloom.sources.images import file_size
-from gridloom.sources.rasters import RasterSet, decoded_rasters
 
 _CONTINENT = Layout(US_ALBERS, -3_000_000.0, 4_000_000.0, 1000.0, 1000.0, tile_size=256)
 _FILL_VALUE = -9999

@@ -1 +1 @@
-"""Readers and writers: folders of files, GeoTIFF, PNG, archives, stored tables and the layer catalog."""
+"""Readers and writers: folders of files, scenes, images, archives, stored tables and the layer catalog."""

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.sources.storage import absolute, list_names, move_file, write_file
+from gridloom.storage import absolute, list_names, move_file, write_file
 
 _DONE = "_SUCCESS"
 

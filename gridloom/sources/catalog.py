@@ -22,8 +22,8 @@ from gridloom.operators.packed import is_packed, pack_tiles, unpack_tiles
 from gridloom.operators.tasks import map_rows
 from gridloom.operators.tiles import TileBounds
 from gridloom.session import cached
-from gridloom.sources.storage import absolute, list_names
 from gridloom.sources.tables import StoredTable, describe_part, publish
+from gridloom.storage import absolute, list_names
 
 _ATTRIBUTES = (
     f"name string, zoom int, grid {GRID_TYPE}, tile_size int, cell_type string, n_tiles bigint, "
@@ -60,6 +60,14 @@ class LayerAttributes:
         layout = Layout(**stored["grid"], tile_size=stored["tile_size"])
         return cls(layout=layout, bounds=TileBounds.of(stored), **plain)
 
+    @property
+    def bounded_layout(self) -> Layout:
+        """The layout, ending after the last stored tile if it has no size of its own."""
+        if self.layout.width is not None:
+            return self.layout
+        width, height = (self.layout.tile_size * (max(last or 0, 0) + 1) for last in self.bounds[2:])
+        return replace(self.layout, width=width, height=height)
+
     def as_properties(self) -> dict:
         plain = {key: value for key, value in vars(self).items() if key not in ("layout", "bounds")}
         return {**plain, "grid": self.layout.as_struct(), "tile_size": self.layout.tile_size, **self.bounds._asdict()}

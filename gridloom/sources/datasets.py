@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.crs import WEB_MERCATOR
 from gridloom.grid import Layout
 from gridloom.session import apply_defaults
-from gridloom.sources.storage import total_bytes
+from gridloom.storage import total_bytes
 
 RAIN_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 1000.0, 1000.0, 40_000, 40_000, tile_size=16)
 IMAGERY_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 250.0, 250.0, 160_000, 160_000, tile_size=16)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.sources.storage import absolute
+from gridloom.storage import absolute
 
 
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.paths import base_name, has_tiff_name, output_stem, time_from_path, uri_parts
-from gridloom.sources.storage import absolute
+from gridloom.storage import absolute
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _INLINE_BYTES = 16 << 20

@@ -8,37 +8,23 @@ The returned frames list the files and write them when they are computed, so mat
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.formats.geotiff import Profile, file_chunks
+from gridloom.formats.png import Strip, compress_strip, image_chunks
 from gridloom.functions.cell_types import is_data
 from gridloom.functions.colors import ColorRamp
 from gridloom.grid import GRID_TYPE, Box, Grid
 from gridloom.operators.pieces import PIECE_SIDE, map_pieces, read_pieces
+from gridloom.operators.rasters import RasterSet, open_geotiff
 from gridloom.operators.tasks import map_groups, map_rows, map_runs, peek, shuffle_by
 from gridloom.sources.files import no_content
-from gridloom.sources.geotiff import Profile, compress_segments, file_chunks
-from gridloom.sources.png import Strip, compress_strip, image_chunks
-from gridloom.sources.rasters import PROFILE_COLUMNS, RasterSet, open_geotiff
-from gridloom.sources.storage import absolute, write_file
-
-ENCODED = (
-    f"{PROFILE_COLUMNS}, numbers array<int>, ends array<int>, segments binary, "
-    "n_data array<bigint>, sum_v array<double>"
-)
-_PER_PIECE = ("numbers", "ends", "segments", "n_data", "sum_v")
-
+from gridloom.storage import absolute, write_file
 
-def encode_piece(profile: Profile, box: Box, stored: np.ndarray, data: np.ndarray | None = None) -> tuple:
-    """The values of the ``ENCODED`` columns for a box of a file's cells. ``data`` marks the cells to count."""
-    data = is_data(stored, profile.nodata) if data is None else data
-    segments = dict(compress_segments(profile, box, stored))
-    ends, values = list(accumulate(map(len, segments.values()))), [band[here] for band, here in zip(stored, data)]
-    totals = list(map(len, values)), [band.sum(dtype=np.float64) for band in values]
-    return *profile.as_values(), list(segments), ends, b"".join(segments.values()), *totals
+_PER_PIECE = ("numbers", "ends", "segments", "n_data", "sum_v")
 
 
 def _assemble(
@@ -48,8 +34,11 @@ def _assemble(
     summed = ["n_data", "sum_v", *counters]
     kept = pieces.drop(key, *_PER_PIECE, *counters).columns
     if large:
-        size = F.sum(F.length("segments")).over(Window.partitionBy(key))
-        pieces = shuffle_by(pieces, [key]).withColumn("file_bytes", size).sortWithinPartitions(key)
+        # A file begins with its length. Spark adds that up, so that the task need not hold the file to find it.
+        whole_file = Window.partitionBy(key).orderBy("numbers")
+        whole_file = whole_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sized = shuffle_by(pieces, [key]).withColumn("file_bytes", F.sum(F.length("segments")).over(whole_file))
+        pieces = sized.sortWithinPartitions(key, "numbers")
 
     def assemble(rows):
         totals = [0] * len(summed)

@@ -1,50 +1,30 @@
-"""Collections of rasters: one row each, with a profile and either a file or an array of cells.
-
-The profile columns are ``grid``, ``bands``, ``cell_type``, ``nodata`` and ``metadata``. A file is ``path`` and
-``content``, as in :mod:`gridloom.sources.files`; a raster that is already decoded has its cells in ``v``.
-"""
+"""Checking files before a job works on them: which are usable rasters, how large they are, and why others are not."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gridloom.functions.columns import computed_once, first_failure, named
-from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid
+from gridloom.formats.geotiff import CORRUPT, UnreadableError
+from gridloom.functions.columns import computed_once, first_failure
 from gridloom.operators.joins import sized
-from gridloom.operators.layouts import extent_measures, nominal_cell_area
+from gridloom.operators.layouts import extent_measures
+from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, open_geotiff
 from gridloom.session import materialize_measured
-from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, UnreadableError
-from gridloom.sources.storage import BlockFile
 from gridloom.sources.tables import quarantine
 
-PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
 READABLE = "grid IS NOT NULL"
-TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
-_CELLS_PER_TASK = 1 << 22
 _REPORT_ROWS_PER_TASK = 5000
 _IS_CORRUPT = f"defect = '{CORRUPT}'"
 
 
-def cells_per_task(spark: SparkSession) -> int:
-    """The size above which a raster is shared among tasks."""
-    return int(spark.conf.get(TASK_CELLS_SETTING, str(_CELLS_PER_TASK)))
-
-
-@contextmanager
-def open_geotiff(path: str, content: bytes | None) -> Iterator[GeoTiffReader]:
-    with BlockFile(path) if content is None else pa.BufferReader(content) as source:
-        yield GeoTiffReader(source)
-
-
 def _tag_texts(metadata: str | None) -> list[str]:
     try:
         items = ElementTree.fromstring(metadata).iter("Item") if metadata else ()
@@ -80,57 +60,6 @@ def with_profiles(files: DataFrame, verify: bool = True) -> DataFrame:
     return files.withColumn("header", computed_once(read_headers("path", "content"))).select(*files.columns, "header.*")
 
 
-@dataclass(frozen=True)
-class RasterSet:
-    """Rasters whose sizes and common extent have been measured.
-
-    If they are to be resampled, ``cell_area`` is that of a new cell, since a coarse raster then grows.
-    """
-
-    rows: DataFrame
-    measured: Mapping
-    cell_area: float = float("inf")
-
-    @classmethod
-    def measure(cls, rows: DataFrame) -> RasterSet:
-        """For rasters whose profiles are stored columns."""
-        return cls(rows, rows.agg(*named(extent_measures())).first().asDict())
-
-    @classmethod
-    def materialize(cls, rows: DataFrame) -> RasterSet:
-        """For rows that must be computed only once, such as those that list files as they are written."""
-        return cls(*materialize_measured(rows, **extent_measures()))
-
-    @property
-    def count(self) -> int:
-        return self.measured["n_rasters"]
-
-    def with_columns(self, **columns: Column) -> RasterSet:
-        return replace(self, rows=self.rows.withColumns(columns))
-
-    def aimed_at(self, target: Grid) -> RasterSet:
-        """Give all the rasters one ``target`` to be resampled onto."""
-        return replace(self.with_columns(target=target.as_column()), cell_area=nominal_cell_area(target))
-
-    def by_size(self, job: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-        """Run ``job(rows, large)`` on the rasters that one task can take, and on any that it cannot.
-
-        Only the large ones need be shuffled in pieces, so a few huge files do not slow down a million small ones.
-        """
-        limit = cells_per_task(self.rows.sparkSession)
-        if max(self.measured["most_cells"] or 0, (self.measured.get("most_area") or 0) / self.cell_area) <= limit:
-            return job(self.rows, False)
-        growth = F.greatest(F.lit(1.0), F.expr(nominal_cell_area("grid")) / self.cell_area)
-        large = F.expr("grid.width * grid.height") * growth > limit
-        return job(self.rows.where(~large), False).unionByName(job(self.rows.where(large), True))
-
-
-def decoded_rasters(table: DataFrame) -> DataFrame:
-    """Give a profile to single-band rasters that have the grid's fields, ``cell_type``, ``nodata`` and ``v``."""
-    profile = {"grid": Grid.of_columns().as_column(), "bands": F.lit(1), "metadata": F.lit(None).cast("string")}
-    return table.withColumns(profile).drop(*GRID_FIELDS)
-
-
 def _measure_checked(checked: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(
         checked,

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import sized
 from gridloom.session import observed
-from gridloom.sources.storage import absolute, exists, list_names, read_file, write_file
+from gridloom.storage import absolute, exists, list_names, read_file, write_file
 
 _MAX_PARTS = 12
 

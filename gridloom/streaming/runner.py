@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridloom.sources.storage import absolute
+from gridloom.storage import absolute
 
 
 def start(writer: DataStreamWriter, output: str, job: str, every: str | None) -> StreamingQuery:

@@ -9,15 +9,15 @@ import pytest
 from pyspark import TaskContext
 
 from gridloom.cli import main
+from gridloom.operators.rasters import TASK_CELLS_SETTING
 from gridloom.operators.tasks import map_rows
 from gridloom.operators.tiles import data_cells
 from gridloom.plans import imagery, reprojection
 from gridloom.sources.archive import read_archive
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.files import read_folder
-from gridloom.sources.rasters import TASK_CELLS_SETTING
-from gridloom.sources.storage import BlockFile, list_names, read_file, write_file
 from gridloom.sources.tables import quarantine
+from gridloom.storage import BlockFile, list_names, read_file, write_file
 from tests.support import plain
 from tests.support.frames import assert_rows, assert_same_frame
 from tests.support.images import Raster, decode_png, decode_tiff, encode_tiff

@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridloom.formats.geotiff import CORRUPT, GeoTiffReader, Profile, UnreadableError, compress_segments, file_chunks
+from gridloom.formats.png import compress_strip, image_chunks
 from gridloom.functions.cell_types import CELL_TYPES, from_stored, to_stored
 from gridloom.functions.colors import VEGETATION_RAMP
 from gridloom.grid import Box, Grid
-from gridloom.sources.geotiff import CORRUPT, GeoTiffReader, Profile, UnreadableError, compress_segments, file_chunks
-from gridloom.sources.png import compress_strip, image_chunks
 from tests.support.images import decode_png, decode_tiff, encode_tiff
 from tests.support.made_up import noise
 

@@ -10,8 +10,8 @@ from gridloom.functions.kernels import METHODS
 from gridloom.grid import Grid, Layout
 from gridloom.operators.layouts import web_zoom, zoomed_layouts
 from gridloom.operators.mosaic import mosaic_cells, partial_mosaics, with_own_layouts
+from gridloom.operators.rasters import TASK_CELLS_SETTING, RasterSet, decoded_rasters
 from gridloom.operators.warp import warp_cells, with_warp_targets
-from gridloom.sources.rasters import TASK_CELLS_SETTING, RasterSet, decoded_rasters
 from tests.support import plain
 from tests.support.frames import assert_rows
 from tests.support.images import Raster
