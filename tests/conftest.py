@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gridloom.session import CHECKPOINT_SETTING, build_session
+from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +24,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The data set that the queries run on. ``TEST_DATA_SET`` picks another one."""
+def given_tables():
+    """One of the standard data sets. ``TEST_DATA_SET`` picks another."""
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return write_odd_tables(str(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(params=["given_tables", "odd_tables"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -41,9 +41,13 @@ def _content(item):
     return encode_tiff(item) if isinstance(item, Raster) else item
 
 
+def file_rows(files):
+    """Rows of a table of files from ``{path: raster or bytes}``."""
+    return [(path, noon(0), _content(item)) for path, item in files.items()]
+
+
 def file_frame(spark, files):
-    """A frame of files from ``{path: raster or bytes}``."""
-    return frame(spark, "rain_files", [(path, noon(0), _content(item)) for path, item in files.items()])
+    return frame(spark, "rain_files", file_rows(files))
 
 
 def write_folder(folder, files):

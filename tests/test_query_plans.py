@@ -32,8 +32,8 @@ def steps(capsys):
     ("query", "unread"),
     [(files.find_time_range, "content"), (regridding.floating_layout, "v:"), (regridding.warp_grid, "v:")],
 )
-def test_questions_about_paths_and_headers_read_no_cells(spark, data_dir, steps, query, unread):
-    (scan,) = steps(query(spark, data_dir), "Scan parquet")
+def test_questions_about_paths_and_headers_read_no_cells(spark, given_tables, steps, query, unread):
+    (scan,) = steps(query(spark, given_tables), "Scan parquet")
     assert unread not in scan.partition("ReadSchema")[2]
 
 
@@ -49,18 +49,18 @@ def test_questions_about_paths_and_headers_read_no_cells(spark, data_dir, steps,
         places.zonal_monthly_mean,
     ],
 )
-def test_statistics_do_not_shuffle_the_daily_tiles(spark, data_dir, steps, query):
-    result = query(spark, data_dir)
+def test_statistics_do_not_shuffle_the_daily_tiles(spark, given_tables, steps, query):
+    result = query(spark, given_tables)
     shuffles = steps(result, "Exchange")
     assert shuffles and not any("tile_col#" in step and re.search(r"\bv#", step) for step in shuffles)
     assert not steps(result, "(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)")
 
 
 @pytest.mark.parametrize("query", [places.point_series, places.zonal_monthly_mean, layers.upsert_rain_updates])
-def test_nothing_is_broadcast_beyond_the_limit(spark, data_dir, steps, configure, query):
-    assert steps(query(spark, data_dir), "BroadcastExchange")
+def test_nothing_is_broadcast_beyond_the_limit(spark, given_tables, steps, configure, query):
+    assert steps(query(spark, given_tables), "BroadcastExchange")
     configure(BROADCAST_SETTING, 0)
-    assert not steps(query(spark, data_dir), "BroadcastExchange")
+    assert not steps(query(spark, given_tables), "BroadcastExchange")
 
 
 @pytest.fixture
