@@ -1,7 +1,4 @@
-"""Which cells of which tiles lie inside each polygon, and reducing a layer over them.
-
-A cell is inside if its centre is, by the even-odd rule over all rings. West and south edges are in and east
-and north edges out, so zones that share an edge share no cell.
+"""Reducing a layer's tiles over the polygons that lie on them.
 
 Geometry is worked out once per shape and tile position, never per day. The result is joined to the tiles by
 position, so a layer is not shuffled as long as the cover can be broadcast.
@@ -11,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from gridloom.grid import TILE_KEY, Box, Layout
+from gridloom.grid import TILE_KEY
 from gridloom.operators.fold import group_starts
-from gridloom.operators.joins import Places, fan_out, fits_broadcast, sized
+from gridloom.operators.joins import Places, fan_out, fits_broadcast
 from gridloom.operators.packed import cells_column
+from gridloom.operators.rasterise import ranges, rasterise_zones
 from gridloom.operators.summaries import Measure, Planes, plane_columns, slices_of
-from gridloom.operators.tasks import extended_schema, map_rows, shuffle_by
+from gridloom.operators.tasks import extended_schema
 from gridloom.operators.tiles import TileBounds, within_bounds
-from gridloom.operators.zones import STRIP_DISTRICTS, ZoneSet
+from gridloom.operators.zones import ZoneSet
 from gridloom.session import materialize_measured
 
 # A position's shapes are gathered in groups of at most about this many.
@@ -36,86 +35,6 @@ _PART_BYTES = 48
 _GATHERED_CELLS = 1 << 20
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Runs of consecutive numbers, laid end to end."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
-def _inside(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray, across: np.ndarray, down: np.ndarray) -> np.ndarray:
-    """Which centres, at map positions ``across`` and ``down``, have an odd number of edges at or west of them."""
-    starts = np.delete(np.arange(len(xs)), np.cumsum(ring_sizes) - 1)
-    # Every edge is taken from south to north, so neighbours that share it compute the very same crossings.
-    rising = ys[starts] < ys[starts + 1]
-    south, north = starts + ~rising, starts + rising
-    first, last = np.searchsorted(-down, -ys[north], "right"), np.searchsorted(-down, -ys[south], "right")
-    rows, south, north = _ranges(first, last - first), np.repeat(south, last - first), np.repeat(north, last - first)
-    crossings = xs[south] + (down[rows] - ys[south]) * (xs[north] - xs[south]) / (ys[north] - ys[south])
-    # Each row is crossed an even number of times, so read row by row the cells alternate between out and in.
-    flips = np.sort(rows * len(across) + np.searchsorted(across, crossings))
-    lengths = np.diff(np.concatenate([[0], flips, [len(down) * len(across)]]))
-    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths).reshape(len(down), len(across))
-
-
-def _rasterise_district(shape: tuple, bounds: TileBounds, layout: Layout) -> tuple[np.ndarray, ...]:
-    """The edges of all runs, and for each touched tile its column, its row and the span of its own edges."""
-    size = layout.tile_size
-    across = layout.centre_x(np.arange(bounds.col_min * size, (bounds.col_max + 1) * size))
-    down = layout.centre_y(np.arange(bounds.row_min * size, (bounds.row_max + 1) * size))
-    masks = _inside(shape.xs, shape.ys, shape.ring_sizes, across, down)
-    masks = masks.reshape(len(down) // size, size, -1, size).swapaxes(1, 2).reshape(-1, layout.tile_cells)
-    touched = np.flatnonzero(masks.any(axis=1))
-    rim = touched[~masks.all(axis=1)[touched]]
-    framed = np.zeros((len(rim), layout.tile_cells + 2), bool)
-    framed[:, 1:-1] = masks[rim]
-    owner, edges = np.divmod(np.flatnonzero(framed[:, 1:] != framed[:, :-1]), layout.tile_cells + 1)
-    rows, cols = np.divmod(touched, len(across) // size)
-    spans = (np.searchsorted(rim[owner], touched, side) for side in ("left", "right"))
-    return edges, bounds.col_min + cols, bounds.row_min + rows, *spans
-
-
-def _rasterise(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    """One row per shape and tile, with the places in its array where the inside starts and stops, in turn.
-
-    These ``runs`` are empty if the whole tile is inside.
-    """
-    layout, side = zones.layout, 1 << zones.district_shift
-
-    def rasterise(strip):
-        for district, _, box in Box(strip.col_min, strip.row_min, strip.col_max + 1, strip.row_max + 1).split(side):
-            if strip.stored >> (district % STRIP_DISTRICTS) & 1:
-                yield _rasterise_district(strip, TileBounds(box.x0, box.y0, box.x1 - 1, box.y1 - 1), layout)
-
-    pairs = zones.by_strip(tiles).selectExpr(
-        "* EXCEPT (rings)",
-        "flatten(rings).x AS xs",
-        "flatten(rings).y AS ys",
-        "transform(rings, ring -> size(ring)) AS ring_sizes",
-    )
-    per_tile = [*TILE_KEY, "start", "stop"]
-    return (
-        map_rows(pairs, ["shape"], rasterise, ", ".join(f"{name} array<int>" for name in ("edges", *per_tile)))
-        .select("shape", "edges", F.inline(F.arrays_zip(*per_tile)))
-        .selectExpr("shape", *TILE_KEY, "slice(edges, start + 1, stop - start) AS runs")
-    )
-
-
-def explode_runs(parts: DataFrame, tile_cells: int) -> DataFrame:
-    """One row per cell in the ``runs``, with its place ``index`` in the tile's array."""
-    return (
-        parts.withColumn("runs", F.expr(f"if(size(runs) = 0, array(0, {tile_cells}), runs)"))
-        .selectExpr("*", "explode(sequence(0, size(runs) - 2, 2)) AS run")
-        .selectExpr("* EXCEPT (runs, run)", "explode(sequence(runs[run], runs[run + 1] - 1)) AS index")
-    )
-
-
-def zone_cells(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    """``zone_id``, ``x`` and ``y`` of the cells inside each zone, over the tile positions stored at any time."""
-    stored = sized(within_bounds(tiles, zones.bounds).select(*TILE_KEY).distinct(), zones.bounds.n_tiles)
-    parts = zones.per_zone(_rasterise(tiles, zones).join(stored, list(TILE_KEY), "left_semi"))
-    cells = explode_runs(shuffle_by(parts, ["zone_id", *TILE_KEY]), zones.layout.tile_cells)
-    return cells.select("zone_id", *zones.layout.cell_of("index"))
-
-
 class _Parts(NamedTuple):
     """The parts of a slice of joined rows: each one's ``row``, ``shape`` and ``n_runs``, and all their ``edges``."""
 
@@ -144,32 +63,54 @@ class _Parts(NamedTuple):
         return results
 
 
-def _value_counts(parts: _Parts, cells: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Shapes, values and counts. The rows of ``cells`` form groups from ``starts``; a part's ``row`` is its group."""
-    # Codes count up from the lowest value, and code 0 is NoData.
-    below = np.fmin.reduce(cells, axis=None, initial=0) - 1
-    codes = np.fmax(cells - below, 0).astype(np.int64)
-    n_rows, n_cells, n_codes = np.diff(starts, append=len(cells)), cells.shape[1], codes.max() + 1
+class _Histories(NamedTuple):
+    """Tiles of whole numbers, in groups that share a position and begin at the rows ``starts``.
 
-    def tally(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pairs, counts = np.unique(owners * n_codes + codes, return_counts=True)
-        owners, codes = np.divmod(pairs, n_codes)
-        return owners[codes > 0], codes[codes > 0] + int(below), counts[codes > 0]
+    Each cell is coded as its value minus ``base``, which leaves code 0 for NoData. In the methods, a part's ``row``
+    is its group. They yield shapes, values and counts.
+    """
+
+    codes: np.ndarray
+    base: int
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, starts: np.ndarray) -> _Histories:
+        base = int(np.fmin.reduce(cells, axis=None, initial=0)) - 1
+        return cls(np.fmax(cells - base, 0).astype(np.int64), base, starts)
 
-    group, found, counts = tally(np.repeat(np.arange(len(starts)), n_rows)[:, None], codes)
-    whole = parts.n_runs == 0
-    first, last = (np.searchsorted(group, parts.row[whole], side) for side in ("left", "right"))
-    shared = _ranges(first, last - first)
-    yield np.repeat(parts.shape[whole], last - first), found[shared], counts[shared]
+    @property
+    def n_days(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.codes))
 
-    # With each group's days innermost, a run of cells over all those days is one stretch of memory.
-    by_cell = np.concatenate([block.T.ravel() for block in np.split(codes, starts[1:])])
-    owner = np.repeat(np.arange(len(parts.row)), parts.n_runs)
-    begin, end = starts[parts.row[owner]] * n_cells + parts.edges.reshape(-1, 2).T * n_rows[parts.row[owner]]
-    cuts = np.flatnonzero(np.diff(np.cumsum(end - begin) // _GATHERED_CELLS)) + 1
-    for owners, begins, lengths in zip(*(np.split(column, cuts) for column in (owner, begin, end - begin))):
-        part, found, counts = tally(np.repeat(owners, lengths), by_cell[_ranges(begins, lengths)])
-        yield parts.shape[part], found, counts
+    def _tally(self, owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        n_codes = codes.max(initial=0) + 1
+        pairs, counts = np.unique(owners * n_codes + codes, return_counts=True)
+        owners, codes = np.divmod(pairs, n_codes)
+        data = codes > 0
+        return owners[data], codes[data] + self.base, counts[data]
+
+    def count_whole_tiles(self, parts: _Parts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each group is counted once, and the counts are copied to the shapes that contain it."""
+        group_of_row = np.repeat(np.arange(len(self.starts)), self.n_days)
+        group, values, counts = self._tally(group_of_row[:, None], self.codes)
+        whole = parts.n_runs == 0
+        first, last = (np.searchsorted(group, parts.row[whole], side) for side in ("left", "right"))
+        copies = ranges(first, last - first)
+        yield np.repeat(parts.shape[whole], last - first), values[copies], counts[copies]
+
+    def count_runs(self, parts: _Parts) -> Iterator[tuple[np.ndarray, ...]]:
+        """With each group's days innermost, a run of cells over all those days is one stretch of memory."""
+        by_cell = np.concatenate([days.T.ravel() for days in np.split(self.codes, self.starts[1:])])
+        part_of_run = np.repeat(np.arange(len(parts.row)), parts.n_runs)
+        group = parts.row[part_of_run]
+        begin, end = self.starts[group] * self.codes.shape[1] + parts.edges.reshape(-1, 2).T * self.n_days[group]
+        lengths = end - begin
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _GATHERED_CELLS)) + 1
+        for runs in np.split(np.arange(len(lengths)), cuts):
+            owners = np.repeat(part_of_run[runs], lengths[runs])
+            part, values, counts = self._tally(owners, by_cell[ranges(begin[runs], lengths[runs])])
+            yield parts.shape[part], values, counts
 
 
 @dataclass(frozen=True)
@@ -186,7 +127,7 @@ class Cover:
         group, shapes_per_row = [*TILE_KEY, "salt"], 8 * zones.layout.tile_size
         salt = F.pmod(F.xxhash64("shape"), F.lit(zones.n_shapes // _SHAPES_PER_GROUP + 1))
         chunk = F.ceil(F.row_number().over(Window.partitionBy(*group).orderBy("shape")) / shapes_per_row)
-        parts = _rasterise(tiles, zones).withColumn("salt", salt).withColumn("chunk", chunk)
+        parts = rasterise_zones(tiles, zones).withColumn("salt", salt).withColumn("chunk", chunk)
         rows, measured = materialize_measured(
             parts.groupBy(*group, "chunk").agg(F.expr("collect_list(struct(shape, runs)) AS parts")),
             n_rows="count(*)",
@@ -240,7 +181,8 @@ class Cover:
         def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, planes in slices_of(batches, inputs, order=row_key):
                 starts = group_starts(rows.select(row_key))
-                for columns in _value_counts(_Parts.of(rows["parts"].take(starts)), planes["v"], starts):
+                parts, histories = _Parts.of(rows["parts"].take(starts)), _Histories.of(planes["v"], starts)
+                for columns in chain(histories.count_whole_tiles(parts), histories.count_runs(parts)):
                     yield pa.record_batch(list(columns), ["shape", "v", "n"])
 
         joined = self.join(tiles).select(*self.places.rows.columns, *inputs)

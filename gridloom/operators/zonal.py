@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.crs import LON_LAT, WEB_MERCATOR, transform
 from gridloom.functions.times import month_of
-from gridloom.operators.cover import Cover, explode_runs
+from gridloom.operators.cover import Cover
 from gridloom.operators.packed import cells_column, unpack_tiles
 from gridloom.operators.quantiles import quantiles_of_counts
+from gridloom.operators.rasterise import explode_runs
 from gridloom.operators.summaries import Measure, Planes, count_of, max_of, min_of, sum_of
 from gridloom.operators.temporal import monthly_composite
 from gridloom.operators.tiles import in_year

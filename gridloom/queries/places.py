@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.grid import SPACE_TIME_KEY
-from gridloom.operators import cover, points, zonal, zones
+from gridloom.operators import points, rasterise, zonal, zones
 from gridloom.operators.documents import series_documents, summary_documents
 from gridloom.operators.temporal import in_time_order
 from gridloom.operators.tiles import TileBounds, between_times, count_data
@@ -68,7 +68,7 @@ def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer's cells inside each polygon."""
-    return cover.zone_cells(*_rain_and_zones(spark, data_dir))
+    return rasterise.zone_cells(*_rain_and_zones(spark, data_dir))
 
 
 def filter_bounds_and_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_zonal_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "zone-series")
     zones = ZoneSet.on(read_table(spark, data_dir, "query_zones"), RAIN_LAYOUT)
     statistics.stream_zonal_monthly(stream_table(spark, data_dir, "rain_tiles"), zones, output).awaitTermination()
-    return statistics.zone_series(spark, output).read()
+    return statistics.zone_table(spark, output).read()
 
 
 def stream_point_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_point_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     output, feed = work_folder(spark, "point-series"), stream_table(spark, data_dir, "rain_updates")
     points = PointSet.on(read_table(spark, data_dir, "query_points"), RAIN_LAYOUT)
     statistics.stream_point_monthly(feed, points, TILE_CELL_TYPE, output).awaitTermination()
-    return statistics.point_series(spark, output).read().drop("strict_max")
+    return statistics.point_table(spark, output).read().drop("strict_max")
 
 
 def stream_scene_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:

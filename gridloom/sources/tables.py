@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,10 +104,12 @@ class StoredTable:
         """The table as it is now; later writes do not change the returned frame."""
         return self._merged(self._state()["parts"])
 
-    def stage(self, rows: DataFrame, measures: Mapping[str, Column] | None = None, drop: Sequence[str] = ()) -> tuple:
+    def stage(
+        self, rows: DataFrame, measures: Mapping[str, str] | None = None, drop: Sequence[str] = ()
+    ) -> tuple[dict, dict]:
         """Write rows that no reader sees yet. Returns their part, and the measures taken before ``drop`` applies."""
         entry = f"{self.name}-{uuid.uuid4().hex[:12]}"
-        rows, observation = observed(self.arrange(rows), {"n_rows": F.count("*"), **(measures or {})})
+        rows, observation = observed(self.arrange(rows), {"n_rows": "count(*)", **(measures or {})})
         rows = rows.drop(*drop)
         rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(self._locate(entry))
         measured = observation.get

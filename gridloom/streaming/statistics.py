@@ -24,11 +24,11 @@ from gridloom.sources.tables import StoredTable
 from gridloom.streaming.runner import start
 
 
-def zone_series(spark: SparkSession, output: str) -> StoredTable:
+def zone_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, output, "series", ["zone_id", "month"])
 
 
-def point_series(spark: SparkSession, output: str) -> StoredTable:
+def point_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, output, "series", ["point_id", "month"])
 
 
@@ -56,7 +56,7 @@ def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) ->
     if earlier is not None:
         affected = revised.select("shape", "month").distinct()
         revised = partials.read().join(affected, affected.columns, "left_semi")
-    zone_series(spark, output).upsert(zones.per_zone(composite_statistics(revised)))
+    zone_table(spark, output).upsert(zones.per_zone(composite_statistics(revised)))
     totals.commit(staged, {"batch_id": batch_id}, keep_earlier=True)
 
 
@@ -78,7 +78,7 @@ def point_batch(updates: DataFrame, points: PointSet, cell_type: str, output: st
         months = touched.among(current.read())
     else:
         months = current.upsert(winners)
-    point_series(spark, output).upsert(point_monthly_stats(months, points))
+    point_table(spark, output).upsert(point_monthly_stats(months, points))
 
 
 def stream_point_monthly(

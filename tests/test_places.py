@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gridloom.grid import Layout
 from gridloom.operators import zonal
-from gridloom.operators.cover import Cover, zone_cells
+from gridloom.operators.cover import Cover
 from gridloom.operators.joins import BROADCAST_SETTING, LANE_SETTING, Places, fan_out
 from gridloom.operators.packed import pack_tiles
 from gridloom.operators.points import PointSet, locate_points, point_monthly_stats, point_series, tiles_at_points
+from gridloom.operators.rasterise import zone_cells
 from gridloom.operators.summaries import count_of, sum_of
 from gridloom.operators.zones import ZoneSet, parse_zones, tiles_near_zones
 from gridloom.session import materialize

@@ -102,7 +102,7 @@ def test_a_correction_can_lower_a_points_maximum(spark, tmp_path):
     ]
     for output, expected in zip(deliver(spark, tmp_path, "rain_updates", CORRECTIONS, start), months):
         assert_rows(
-            statistics.point_series(spark, output).read().select("month", "n_days", "max_v", "mean_v"), expected
+            statistics.point_table(spark, output).read().select("month", "n_days", "max_v", "mean_v"), expected
         )
 
 
@@ -120,7 +120,7 @@ def test_the_zone_series_equal_the_batch_answer_after_every_delivery(spark, tmp_
     for output, delivery in zip(outputs, deliveries):
         so_far += delivery
         assert_same_frame(
-            statistics.zone_series(spark, output).read(), zonal_monthly(frame(spark, "rain_tiles", so_far), zones())
+            statistics.zone_table(spark, output).read(), zonal_monthly(frame(spark, "rain_tiles", so_far), zones())
         )
 
 
