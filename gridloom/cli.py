@@ -13,18 +13,20 @@ from gridloom.functions.cell_types import CELL_TYPES
 from gridloom.functions.colors import VEGETATION_RAMP, ColorRamp
 from gridloom.functions.crs import US_ALBERS, WEB_MERCATOR, parse_epsg
 from gridloom.functions.kernels import METHODS
+from gridloom.operators.pieces import band_statistics, raster_cells
 from gridloom.operators.points import PointSet
 from gridloom.operators.tiles import convert_tiles, in_year
 from gridloom.operators.updates import winning_updates
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans import imagery, layers, rainfall, reprojection, statistics
+from gridloom.plans.zones import store_zones
 from gridloom.session import build_session
 from gridloom.sources import datasets, files
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE
 from gridloom.sources.documents import write_documents
 from gridloom.sources.files import read_folder
-from gridloom.sources.scan import with_profiles
+from gridloom.sources.scan import scan_rasters, with_profiles
 from gridloom.storage import absolute, read_file
 from gridloom.streaming import imagery as imagery_streams
 from gridloom.streaming import layers as layer_streams
@@ -120,6 +122,27 @@ def headers(spark, source, output=None):
     _deliver(with_profiles(read_folder(spark, source)).drop("content", "metadata"), output)
 
 
+@_command
+def band_stats(spark, source, output=None):
+    """Profile the values in every band of every readable file."""
+    _deliver(band_statistics(scan_rasters(read_folder(spark, source)).accepted, ["path"]), output)
+
+
+@_command
+def rain_cells(spark, source, destination):
+    """Turn dated files into a Parquet table of their cells."""
+    scan = rainfall.scan_rainfall(read_folder(spark, source))
+    _deliver(raster_cells(scan.accepted, ["path", "ts"]), destination)
+    scan.quarantine(destination, "scan")
+
+
+@_command
+def check_tile_tree(spark, source, output=None):
+    """List a zoom/x/y tree's files with their addresses, and why any of them does not belong."""
+    report = imagery.scan_tile_tree(read_folder(spark, source)).report
+    _deliver(report.select("path", *imagery.TILE_ADDRESS, "reason", "defect"), output)
+
+
 @_command
 def reproject_rainfall(spark, source, destination, data_name="", dst_crs=WEB_MERCATOR, extension="tif"):
     """Reproject dated files in degrees and save them under standard names."""
@@ -189,6 +212,13 @@ def point_stats(spark, catalog, at_points, points, layer=rainfall.LAYER, zoom=0,
     _deliver(statistics.at_points(tiles, layout, _read_points(spark, points), at_points, model), output)
 
 
+@_command
+def load_zones(spark, catalog, zones, destination, layer=rainfall.LAYER, zoom=0):
+    """Validate polygons and store them projected for a layer."""
+    stored = store_zones(_read_zones(spark, zones), Catalog(spark, catalog).attributes(layer, zoom).layout, destination)
+    stored.groupBy("reason").count().show()
+
+
 @_command
 def zone_stats(
     spark, catalog, in_zones, zones, layer=rainfall.LAYER, zoom=0, year=None, truncate=False, json=False, output=None

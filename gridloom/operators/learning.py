@@ -66,7 +66,7 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Centres:
     return list(map(tuple, min(attempts, key=lambda centres: distances(centres).min(axis=0) @ weights).tolist()))
 
 
-def with_land_cover(cells: DataFrame, centres: Centres) -> DataFrame:
+def _with_nearest(cells: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre, the lowest on a tie, and the squared ``distance`` to it."""
     squares = (f"(red - {red!r}D) * (red - {red!r}D) + (nir - {nir!r}D) * (nir - {nir!r}D)" for red, nir in centres)
     measured = cells.withColumn("distances", F.expr(f"array({', '.join(squares)})"))
@@ -107,7 +107,7 @@ def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps:
     summaries = named({**_CENTROID, "sse": "sum(n * distance)", "farthest": "max(struct(distance, red, nir))"})
     for _ in range(max_steps):
         tried = sorted(centres, key=lambda centre: centre[::-1])
-        clusters = sorted(with_land_cover(pairs, tried).groupBy("cluster_id").agg(*summaries).collect())
+        clusters = sorted(_with_nearest(pairs, tried).groupBy("cluster_id").agg(*summaries).collect())
         centres = [(cluster.red, cluster.nir) for cluster in clusters]
         if len(clusters) < k:
             centres.append(max(cluster.farthest for cluster in clusters)[1:])
@@ -120,6 +120,11 @@ def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps:
     return _as_frame(cells.sparkSession, rows)
 
 
+def classify_land_cover(cells: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give new cells their ``cluster_id`` from the few rows of a stored :func:`fit_land_cover` result."""
+    return _with_nearest(cells, [(cluster.red, cluster.nir) for cluster in sorted(clusters.collect())]).drop("distance")
+
+
 class CloudModel(NamedTuple):
     """Log-odds of a cloud, linear in the two bands. All fields are ``None`` if nothing could be learnt."""
 

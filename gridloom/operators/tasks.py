@@ -11,6 +11,7 @@ import struct
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,8 @@ def _is_numeric_list(kind: pa.DataType) -> bool:
 
 def from_arrow(column: pa.Array) -> list:
     """A column's values, numeric arrays as NumPy arrays."""
+    if not column.null_count and (pa.types.is_integer(column.type) or column.type == pa.timestamp("us")):
+        return column.to_numpy().tolist()
     if not _is_numeric_list(column.type):
         return column.to_pylist()
     flat = column.values.to_numpy(zero_copy_only=False)
@@ -74,7 +77,7 @@ def to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     """The reverse of :func:`from_arrow`."""
     if not _is_numeric_list(kind):
         return pa.array(values, kind)
-    arrays = [np.empty(0, np.int8) if value is None else np.ravel(value) for value in values]
+    arrays = [np.empty(0, np.int8) if value is None else np.asarray(value).ravel() for value in values]
     offsets = np.cumsum([0, *map(len, arrays)])
     return list_array(np.concatenate(arrays), offsets, kind, [value is None for value in values])
 
@@ -143,7 +146,7 @@ def map_runs(frame: DataFrame, keys: Sequence[str], work: Callable, added: str,
     leading = [*keys, *kept]
 
     def each(rows):
-        for _, run in groupby(rows, lambda row: values_of(row, keys)):
+        for _, run in groupby(rows, attrgetter(*keys)):
             first, run = peek(run)
             prefix = values_of(first, leading)
             for result in work(run):

@@ -21,6 +21,7 @@ from gridloom.session import materialize_measured
 from gridloom.sources.tables import quarantine
 
 READABLE = "grid IS NOT NULL"
+VERIFY_SETTING = "spark.gridloom.verifyCells"
 _REPORT_ROWS_PER_TASK = 5000
 _IS_CORRUPT = f"defect = '{CORRUPT}'"
 
@@ -111,11 +112,12 @@ def scan_rasters(
     """
     files = files.select("path", "content", F.col("path").alias("source"))
     reason = first_failure(unreadable=READABLE) if reason is None else reason
+    verify = files.sparkSession.conf.get(VERIFY_SETTING, "true").lower() != "false"
 
     def checked(some: DataFrame, verify: bool) -> DataFrame:
         return derive(with_profiles(some, verify).drop("tags")).withColumn("reason", reason)
 
-    report, measured = _measure_checked(checked(files, verify=True).drop("content", "metadata"))
+    report, measured = _measure_checked(checked(files, verify).drop("content", "metadata"))
     if measured["n_corrupt"]:
         corrupt = report.where(_IS_CORRUPT).select("source")
         files = files.join(sized(corrupt, measured["n_corrupt"], measured["corrupt_bytes"]), "source", "left_anti")

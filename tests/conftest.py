@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from gridloom.cli import main
 from gridloom.session import CHECKPOINT_SETTING, build_session
 from tests.support.odd_tables import write_odd_tables
 
@@ -51,3 +52,14 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command in the tests' session and return what it printed."""
+
+    def command(*arguments):
+        main([str(argument) for argument in arguments])
+        return capsys.readouterr().out
+
+    return command

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from gridloom.cli import main
 from gridloom.operators.rasters import TASK_CELLS_SETTING
 from gridloom.operators.tasks import map_rows
 from gridloom.operators.tiles import data_cells
@@ -47,15 +46,6 @@ def any_size(request, configure):
         configure(TASK_CELLS_SETTING, 500)
 
 
-@pytest.fixture
-def run(spark, capsys):
-    def command(*arguments):
-        main([str(argument) for argument in arguments])
-        return capsys.readouterr().out
-
-    return command
-
-
 def rejected(spark, folder, stage):
     return {row.source.rsplit("/")[-1]: row.reason for row in quarantine(spark, str(folder), stage).read().collect()}
 

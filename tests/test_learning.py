@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.operators.learning import CloudModel, fit_cloud_model, fit_land_cover, with_land_cover
+from gridloom.operators.learning import CloudModel, classify_land_cover, fit_cloud_model, fit_land_cover
 from gridloom.operators.quantiles import equal_count_breaks, integer_quantiles
 from tests.support.frames import assert_rows
 from tests.support.made_up import frame
@@ -16,11 +16,9 @@ def test_land_cover_finds_rare_and_common_classes_and_labels_new_cells(spark):
     ), [9000, 300, 3000, 30, 3]
     random = np.random.default_rng(0)
     cells = np.repeat(centres, sizes, axis=0) + random.integers(-300, 300, (sum(sizes), 2))
-    clusters = sorted(fit_land_cover(frame(spark, BANDS, cells.tolist()), 5).collect())
-    assert [cluster.n_cells for cluster in clusters] == sizes
-    labelled = with_land_cover(
-        frame(spark, BANDS, centres.tolist()), [(cluster.red, cluster.nir) for cluster in clusters]
-    )
+    clusters = fit_land_cover(frame(spark, BANDS, cells.tolist()), 5)
+    assert [cluster.n_cells for cluster in sorted(clusters.collect())] == sizes
+    labelled = classify_land_cover(frame(spark, BANDS, centres.tolist()), clusters)
     assert [row.cluster_id for row in labelled.orderBy("nir").collect()] == list(range(5))
 
 
