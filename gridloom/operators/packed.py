@@ -8,6 +8,7 @@ tile and in ``data``). Both end with the length of what they index. Summaries ne
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,15 +62,26 @@ def pick_cells(tiles: DataFrame, index: str, n_cells: int) -> DataFrame:
     return tiles.withColumn("v", computed_once(F.expr(value))).drop("run", *PACKED)
 
 
-def pack_tiles(tiles: DataFrame) -> DataFrame:
-    """Replace ``v`` by its packed form."""
+def packed_rows(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``places``, ``starts`` and ``data`` for each row of a matrix of tiles by cells."""
+    n_tiles, n_cells = matrix.shape
+    # Each tile gets a run of its own just past its end, which becomes the closing entry.
+    present = np.ones((n_tiles, n_cells + 1), bool)
+    present[:, :-1] = ~np.isnan(matrix)
+    begins = present.copy()
+    begins[:, 1:-1] &= ~present[:, :-2]
+    places, starts = np.nonzero(begins)[1], np.cumsum(present, axis=1, dtype=np.int32)[begins] - 1
+    data = matrix[present[:, :-1]]
+    closing = np.flatnonzero(places == n_cells)
+    runs, values = (pairwise([0, *ends.tolist()]) for ends in (closing + 1, np.cumsum(starts[closing])))
+    for (first, last), (low, high) in zip(runs, values):
+        yield places[first:last], starts[first:last], data[low:high]
 
-    def pack(tile):
-        indexes = np.flatnonzero(~np.isnan(tile.v))
-        yield *runs_of(indexes, len(tile.v)), tile.v[indexes]
 
-    value_type = tiles.schema["v"].dataType.elementType.simpleString()
-    return map_rows(tiles, tiles.drop("v").columns, pack, packed_columns(value_type))
+def pack_tiles(tiles: DataFrame) -> DataFrame:
+    """Replace ``v`` by its packed form."""
+    columns = packed_columns(tiles.schema["v"].dataType.elementType.simpleString())
+    return map_rows(tiles, tiles.drop("v").columns, lambda tile: packed_rows(tile.v[None]), columns)
 
 
 def cells_per_tile(places: pa.Array) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.fold import average_tiles, fold_tiles
+from gridloom.operators.packed import cells_column, unpack_tiles
 from gridloom.operators.summaries import Planes, count_of, mean_of, sum_of
 from gridloom.operators.tasks import map_groups, shuffle_by
 from gridloom.operators.tiles import to_cells
@@ -66,7 +67,7 @@ def yearly_summary(tiles: DataFrame, wet_from: float) -> DataFrame:
 
 
 def _by_day(tiles: DataFrame) -> DataFrame:
-    return tiles.select(*TILE_KEY, F.unix_date(F.col("ts").cast("date")).alias("day"), "v")
+    return unpack_tiles(tiles).select(*TILE_KEY, F.unix_date(F.col("ts").cast("date")).alias("day"), "v")
 
 
 def _scan_histories(tiles: DataFrame, work: Callable, added: str) -> DataFrame:
@@ -154,7 +155,7 @@ def coverage_gaps(tiles: DataFrame) -> DataFrame:
     """
     day, empty = F.col("day"), F.col("empty")
     in_order = Window.partitionBy(*TILE_KEY).orderBy("day")
-    days = tiles.select(*TILE_KEY, F.col("ts").cast("date").alias("day"), F.array_max("v").isNull().alias("empty"))
+    days = tiles.selectExpr(*TILE_KEY, "date(ts) AS day", f"array_max({cells_column(tiles)}) IS NULL AS empty")
     # Each stored day accounts for the missing days before it, and for itself if it is empty.
     stretches = days.withColumns(
         {

@@ -13,7 +13,7 @@ from gridloom.functions.cell_types import convert_value
 from gridloom.functions.columns import named
 from gridloom.functions.times import day_index, time_literal
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
-from gridloom.operators.packed import cells_column
+from gridloom.operators.packed import cells_column, unpack_tiles
 
 
 class TileBounds(NamedTuple):
@@ -93,7 +93,7 @@ def convert_tiles(tiles: DataFrame, cell_type: str) -> DataFrame:
 
 def to_cells(tiles: DataFrame, layout: Layout, bands: Sequence[str] = ("v",)) -> DataFrame:
     """One row per cell, NoData included, with ``x``, ``y`` and one value per band. Other columns are repeated."""
-    first, *rest = bands
+    (first, *rest), tiles = bands, unpack_tiles(tiles)
     others = [name for name in tiles.columns if name not in bands]
     cells = tiles.select(*others, *rest, F.posexplode(first).alias("index", first))
     return cells.select(*others, *layout.cell_of("index"), first, *(F.get(band, "index").alias(band) for band in rest))

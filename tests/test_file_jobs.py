@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from gridloom.operators.joins import BROADCAST_SETTING
 from gridloom.operators.rasters import TASK_CELLS_SETTING
 from gridloom.operators.tasks import map_rows
 from gridloom.operators.tiles import data_cells
@@ -42,8 +43,10 @@ CORRUPT_FILE = encode_tiff(noise((1, 9, 9), **PLAINS))[:-6] + b"broken"
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, configure):
+    """Take the ways meant for few, small files, and then those for many, large ones."""
     if request.param == "large":
         configure(TASK_CELLS_SETTING, 500)
+        configure(BROADCAST_SETTING, 0)
 
 
 def rejected(spark, folder, stage):
