@@ -10,7 +10,7 @@ from tests.support.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("gridloom-tests", "local[*, 2]", settings)
+    session = build_session("gridloom-tests", "local[3, 2]", settings)
     yield session
     session.stop()
 

@@ -237,6 +237,7 @@ def test_one_nodata_day_voids_only_the_strict_maximum(spark):
 
 def test_a_crowded_key_is_spread_over_tasks(spark, configure):
     configure(LANE_SETTING, 50)
+    configure("spark.sql.shuffle.partitions", 8)
     places = spark.range(6000).selectExpr("id AS place", "if(id < 5000, 0, id) AS key")
     joined = fan_out(spark.range(1).selectExpr("id AS key"), Places(places, 6000), ["key"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
