@@ -100,7 +100,7 @@ def _read_layer(store: Catalog, layer: str, zoom: int, year: int | None, truncat
 
 
 def _stream_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.readStream.schema(datasets.SCHEMAS[table]).parquet(absolute(folder))
+    return files.file_stream(spark, datasets.SCHEMAS[table]).parquet(absolute(folder))
 
 
 @_command

@@ -48,7 +48,7 @@ def merge_updates(catalog: Catalog, name: str, updates: DataFrame, zoom: int = 0
     A stored tile remembers the update that it came from, so loads may be repeated or come in any order.
     """
     layer = catalog.attributes(name, zoom)
-    quarantine_updates(updates, layer.layout, layer.cell_type, catalog.location)
+    quarantine_updates(updates, layer.layout, layer.cell_type, catalog.folder_of(name))
     winners = winning_updates(updates, layer.layout, layer.cell_type)
     stored = catalog.read_stored(name, zoom)
     rivals = Touched.by(updates.dropna(subset=SPACE_TIME_KEY)).among(stored) if layer.n_tiles else stored

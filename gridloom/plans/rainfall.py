@@ -47,7 +47,7 @@ def daily_mosaics(rasters: RasterSet, layout: Layout, cell_type: str = EXACT_TYP
 
 
 def _ingest(scan: Scan, catalog: Catalog, name: str, tile_size: int, cell_type: str) -> LayerAttributes:
-    scan.quarantine(catalog.location, "ingest")
+    scan.quarantine(catalog.folder_of(name), "ingest")
     layout = floating_layout(WEB_MERCATOR, scan.accepted.measured, tile_size)
     with cached(mosaic_tiles(daily_mosaics(scan.accepted, layout, cell_type), ["ts"], tile_size, cell_type)) as tiles:
         return catalog.write(name, tiles, layout, cell_type)

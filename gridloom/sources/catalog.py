@@ -100,9 +100,12 @@ class Catalog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, absolute(location)
 
+    def folder_of(self, name: str) -> str:
+        """Where a layer's zooms lie, and what its jobs keep beside them."""
+        return f"{self.location}/{_folder_name(name)}"
+
     def _table(self, name: str, zoom: int) -> StoredTable:
-        folder = f"{self.location}/{_folder_name(name)}"
-        return StoredTable(self.spark, folder, f"zoom-{zoom}", SPACE_TIME_KEY, _in_curve_order, ["year"])
+        return StoredTable(self.spark, self.folder_of(name), f"zoom-{zoom}", SPACE_TIME_KEY, _in_curve_order, ["year"])
 
     def _writer(self, layer: LayerAttributes) -> StoredTable:
         # Readers decode up to a row group at a time, and well-compressed tiles would make that gigabytes.

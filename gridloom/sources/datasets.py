@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.crs import WEB_MERCATOR
 from gridloom.grid import Layout
 from gridloom.session import apply_defaults
+from gridloom.sources.files import file_stream
 from gridloom.storage import total_bytes
 
 RAIN_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 1000.0, 1000.0, 40_000, 40_000, tile_size=16)
@@ -58,4 +59,4 @@ def read_rasters(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files. The pattern lets it be a single file as well as a folder."""
-    return apply_defaults(spark).readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(apply_defaults(spark), SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.functions.paths import base_name, has_tiff_name, output_stem, time_from_path, uri_parts
 from gridloom.storage import absolute
@@ -43,12 +44,15 @@ def read_folder(
     return _as_files(listing.where(small), "content").unionByName(_as_files(listing.where(~small), no_content()))
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_folder(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files under a folder as they arrive."""
-    listing = spark.readStream.load(
-        absolute(location), "binaryFile", _LISTING, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
-    return _as_files(listing, no_content())
+    """The files under a folder as they arrive. They must appear whole, for example by being moved in."""
+    reader = file_stream(spark, _LISTING).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_files(reader.load(absolute(location), "binaryFile"), no_content())
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:

@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep layers and result tables current."""
+"""Structured Streaming jobs that keep layers and result tables current.
+
+They take any streaming frame. Read files with :func:`gridloom.sources.files.file_stream`, which skips none for its age.
+"""

@@ -32,7 +32,7 @@ def ingest_batch(files: DataFrame, catalog: Catalog, name: str, layout: Layout)
     """Merge files into a layer whose cells remember their sources, reading only the stored tiles that they touch."""
     scan = scan_rainfall(files)
     if scan.accepted.measured["n_rejected"]:
-        quarantine(catalog.spark, catalog.location, "stream-ingest", ["source"]).upsert(scan.rejected)
+        quarantine(catalog.spark, catalog.folder_of(name), "stream-ingest", ["source"]).upsert(scan.rejected)
 
     def merged(partials: DataFrame) -> DataFrame:
         return mosaic_tiles(partials, ["ts"], layout.tile_size, EXACT_TYPE, keep_sources=True)
@@ -59,7 +59,7 @@ def stream_ingest(
     def merge(batch: DataFrame, _: int) -> None:
         ingest_batch(batch, Catalog(batch.sparkSession, catalog.location), name, layout)
 
-    return start(files.writeStream.foreachBatch(merge), catalog.location, f"ingest-{name}", every)
+    return start(files.writeStream.foreachBatch(merge), catalog.folder_of(name), "ingest", every)
 
 
 def stream_updates(
@@ -73,4 +73,4 @@ def stream_updates(
     def merge(batch: DataFrame, _: int) -> None:
         merge_updates(Catalog(batch.sparkSession, catalog.location), name, batch)
 
-    return start(updates.writeStream.foreachBatch(merge), catalog.location, f"updates-{name}", every)
+    return start(updates.writeStream.foreachBatch(merge), catalog.folder_of(name), "updates", every)

@@ -113,7 +113,8 @@ def test_updates_merge_alike_in_any_order_and_when_repeated(spark, catalog, load
     merged = catalog.read("rain").select("tile_col", "v", "action", "update_id")
     assert_rows(merged, [(0, [None] * 4, "replaced", 3), (1, [0] * 4), (7, [2] * 4, "inserted", 2)])
     assert (layer.n_tiles, layer.bounds, layer.ts_min, layer.ts_max) == (3, (0, 0, 7, 0), str(noon(0)), str(noon(9)))
-    reasons = quarantine(spark, catalog.location, "updates", ["update_id"]).read().select("update_id", "reason")
+    malformed = quarantine(spark, catalog.folder_of("rain"), "updates", ["update_id"])
+    reasons = malformed.read().select("update_id", "reason")
     assert_rows(reasons, enumerate(["out_of_range", "wrong_length", "missing_field", "off_grid", "missing_field"], 5))
 
 

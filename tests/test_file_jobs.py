@@ -186,7 +186,7 @@ def test_rainfall_is_ingested_queried_exported_and_ingested_again(spark, run, tm
     source, catalog = write_folder(tmp_path / "in", usable | others), Catalog(spark, str(tmp_path / "catalog"))
     assert run("time-range", source) == f"5 rasters from {noon(0)} to {noon(33)}; 1 undated\n"
     run("ingest", source, catalog.location, "--tile-size", 16, "--files-per-split", 2)
-    reasons = rejected(spark, catalog.location, "ingest")
+    reasons = rejected(spark, catalog.folder_of("rainfall"), "ingest")
     assert [reasons[name] for name in others] == ["undated", "not_tiff_name", "not_single_band", "bad_crs"]
 
     def cells(layer):

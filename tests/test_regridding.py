@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.functions.crs import transform
-from gridloom.functions.kernels import METHODS
+from gridloom.functions.kernels import METHODS, REACH
 from gridloom.grid import Grid, Layout
 from gridloom.operators.layouts import web_zoom, zoomed_layouts
 from gridloom.operators.mosaic import mosaic_cells, partial_mosaics, with_own_layouts
+from gridloom.operators.pieces import Piece
 from gridloom.operators.rasters import TASK_CELLS_SETTING, RasterSet, decoded_rasters
-from gridloom.operators.warp import warp_cells, with_warp_targets
+from gridloom.operators.warp import Regridding, warp_cells, with_warp_targets
 from tests.support import plain
 from tests.support.frames import assert_rows
 from tests.support.images import Raster
@@ -148,3 +149,25 @@ def test_touching_a_web_tile_does_not_count_as_overlap(spark):
     south_west_of_centre = noise((1, 10, 10), xmin=-10_000.0, ymax=0.0)
     layouts = zoomed_layouts(sheets(spark, [south_west_of_centre, noise((1, 2, 2), **PLAINS)]), [])
     assert_rows(layouts.drop("cell_size"), [(1, 8, 127, 128, 127, 128)])
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_windows_and_footprints_miss_no_cell_between_any_systems(seed):
+    random = np.random.default_rng(seed)
+    here, there = random.choice([4326, 3857, 5070, 32614, 3978, 3413, 6931, 6933, 3395], 2).tolist()
+    lon, lat, metres = random.uniform(-115, -85), random.uniform(30, 65), 10 ** random.uniform(1, 3.5)
+
+    def grid_at(epsg, before, side):
+        cell = metres * random.uniform(0.8, 1.5) / (111_000 if epsg == 4326 else 1)
+        x, y = transform(lon, lat, 4326, epsg)
+        return Grid(epsg, x - before * cell, y + before * cell, cell, cell, side, side)
+
+    way, method = Regridding(grid_at(here, 150, 300), grid_at(there, 200, 400)), METHODS[seed % len(METHODS)]
+    values = noise((1, 300, 300)).values
+    whole, outside = way.resample(Piece(way.target.box, way.source.box, values), values, method)
+    for *_, box in way.target.box.split(100):
+        window = way.window(box, REACH[method])
+        some = values[window.within(way.source.box)]
+        part, _ = way.resample(Piece(box, window, some), some, method)
+        np.testing.assert_allclose(part, whole[box.within(way.target.box)], atol=1e-6)
+    assert (~outside[way.footprint().within(way.target.box)]).sum() == (~outside).sum() > 0

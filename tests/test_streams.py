@@ -1,5 +1,6 @@
 """The streams, stopped and restarted between deliveries, with each run's last batch replayed as after a crash."""
 
+import os
 from datetime import date
 
 import numpy as np
@@ -13,7 +14,7 @@ from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import SCHEMAS
-from gridloom.sources.files import stream_folder
+from gridloom.sources.files import file_stream, stream_folder
 from gridloom.sources.tables import quarantine
 from gridloom.streaming import imagery, layers, statistics
 from tests.support import plain
@@ -27,7 +28,7 @@ DEGREES = Layout(4326, 0.0, 8.0, 1.0, 1.0, 8, 8, tile_size=2)
 def run_and_replay(start, output):
     """Run a stream, lose the record that its last batch was finished, and run it again."""
     start().awaitTermination()
-    last = max(output.glob("_progress/*/commits/[0-9]*"), key=lambda path: int(path.name))
+    last = max(output.rglob("_progress/*/commits/[0-9]*"), key=lambda path: int(path.name))
     for record in (last, last.with_name(f".{last.name}.crc")):
         record.unlink(missing_ok=True)
     start().awaitTermination()
@@ -36,9 +37,12 @@ def run_and_replay(start, output):
 def deliver(spark, tmp_path, table, deliveries, start):
     """Yield after each delivery has gone through the stream."""
     (tmp_path / "feed").mkdir()
-    feed = spark.readStream.schema(SCHEMAS[table]).parquet(str(tmp_path / "feed"))
+    feed = file_stream(spark, SCHEMAS[table]).parquet(str(tmp_path / "feed"))
     for number, rows in enumerate(deliveries):
-        pq.write_table(arrow_table(table, rows), tmp_path / "feed" / f"{number}.parquet")
+        file = tmp_path / "feed" / f"{number}.parquet"
+        pq.write_table(arrow_table(table, rows), file)
+        # Each file claims to be months older than the one before, as copies that keep their times do.
+        os.utime(file, (noon(-100 * number).timestamp(),) * 2)
         run_and_replay(lambda: start(feed, str(tmp_path / "out")), tmp_path / "out")
         yield str(tmp_path / "out")
 
@@ -65,7 +69,7 @@ def test_the_lowest_path_wins_however_late_it_comes(spark, tmp_path, order):
     assert_rows(cells, [(*key, value) for key, value in expected.items() if value is not None])
     layer = catalog.attributes("rainfall")
     assert (layer.n_tiles, layer.bounds) == (len(plain.tile_values(expected, 16)), (-1, -1, 1, 1))
-    assert quarantine(spark, catalog.location, "stream-ingest", ["source"]).read().count() == 3
+    assert quarantine(spark, catalog.folder_of("rainfall"), "stream-ingest", ["source"]).read().count() == 3
 
 
 def update(update_id, received, day, value, col=0):
