@@ -86,7 +86,7 @@ def test_damage_inside_the_cells_is_found_by_verifying():
         reader.verify()
 
 
-@settings(max_examples=1500, deadline=None, database=None)
+@settings(max_examples=1500, deadline=None, derandomize=True)
 @given(st.sampled_from(STORAGE), st.lists(st.tuples(st.integers(0, 330), st.integers(0, 255)), min_size=1, max_size=3))
 def test_a_damaged_header_is_either_refused_or_fully_readable(storage, damage):
     content = bytearray(encode_tiff(noise((2, 20, 20), nodata=0), **storage))

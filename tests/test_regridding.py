@@ -140,6 +140,15 @@ def test_a_crowded_tile_is_merged_before_the_shuffle(spark):
     assert_rows(merged(aimed, 16, "nearest"), expected_mosaic(rasters, 3857, (0, 0, 1000, 1000), "nearest"))
 
 
+def test_a_mosaic_is_the_same_when_tasks_run_short_of_memory(spark, monkeypatch):
+    monkeypatch.setattr("gridloom.operators.mosaic._CELLS_HELD_BY_A_TASK", 1000)
+    rasters = [
+        noise((1, 6, 6), seed=seed, nodata=0, xmin=700.0 * (seed % 29), ymax=-300.0 * seed) for seed in range(90)
+    ]
+    aimed = RasterSet.measure(sheets(spark, rasters).repartition(2)).aimed_at(Layout(3857, 0.0, 0.0, 1000.0, 1000.0))
+    assert_rows(merged(aimed, 16, "nearest"), expected_mosaic(rasters, 3857, (0, 0, 1000, 1000), "nearest"))
+
+
 def test_the_zoom_is_the_first_whose_cells_are_fine_enough():
     cell = 2 * plain.EDGE / 256 / 2**7
     assert [web_zoom(width) for width in (1e9, cell * 1.5, cell * (1 - 1e-12), cell * 0.999, 30)] == [0, 7, 7, 8, 13]
