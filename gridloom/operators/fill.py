@@ -21,9 +21,10 @@ from gridloom.operators.tiles import to_cells
 from gridloom.session import materialize_measured
 
 _DISTRICT = ["ts", "district_col", "district_row"]
-_PROGRESS = (
-    "tile_col int, tile_row int, places array<int>, fills array<double>, steps array<int>, "
-    "advancing boolean, v array<double>"
+_FILLS = {"x": "bigint", "y": "bigint", "fill": "double", "step": "int"}
+_OPEN_TILE = {"tile_col": "int", "tile_row": "int", "advancing": "boolean", "v": "array<double>"}
+_PROGRESS = ", ".join(
+    [*(f"{name} array<{kind}>" for name, kind in _FILLS.items()), *map(" ".join, _OPEN_TILE.items())]
 )
 
 
@@ -48,10 +49,9 @@ def _grow_inwards(canvas: np.ndarray, empty: np.ndarray, n_steps: int) -> np.nda
 
 
 def _fill_district(tiles: list, size: int, side: int, n_steps: int) -> Iterator[tuple]:
-    """Yield the cells filled in each of the district's own tiles that had a gap.
+    """Yield one row with the cells filled in the district's own tiles, then one for each tile that is still open.
 
-    A tile is ``advancing`` if the last step filled one of its cells. It keeps its ``v`` for the next pass if it
-    is advancing or still has an empty cell.
+    A tile is open if it has an empty cell left, or is ``advancing``: the last step filled one of its cells.
     """
     cols, rows = np.array([(tile.tile_col, tile.tile_row) for tile in tiles]).T
     own = (cols // side == tiles[0].district_col) & (rows // side == tiles[0].district_row)
@@ -70,12 +70,14 @@ def _fill_district(tiles: list, size: int, side: int, n_steps: int) -> Iterator[
     canvas, empty = np.full(shape, np.nan), np.zeros(shape, bool)
     as_tiles(canvas)[down, across], as_tiles(empty)[down, across] = cells, gaps
     planes = canvas, _grow_inwards(canvas, empty, n_steps)
-    results = (as_tiles(plane)[down[wanted], across[wanted]].reshape(len(wanted), -1) for plane in planes)
-    for number, n_gaps, values, steps in zip(wanted.tolist(), gaps[wanted].sum(axis=(1, 2)).tolist(), *results):
-        places = steps.nonzero()[0]
-        advancing = bool(steps.max() == n_steps)
-        carried = values if advancing or len(places) < n_gaps else None
-        yield tiles[number].tile_col, tiles[number].tile_row, places, values[places], steps[places], advancing, carried
+    values, steps = (as_tiles(plane)[down[wanted], across[wanted]] for plane in planes)
+    cols, rows, filled = cols[wanted], rows[wanted], steps > 0
+    number, y, x = np.nonzero(filled)
+    yield cols[number] * size + x, rows[number] * size + y, values[filled], steps[filled], *[None] * len(_OPEN_TILE)
+
+    advancing = steps.max(axis=(1, 2)) == n_steps
+    for number in np.flatnonzero(advancing | np.isnan(values).any(axis=(1, 2))):
+        yield *[None] * len(_FILLS), cols[number], rows[number], advancing[number], values[number]
 
 
 def _fill_pass(tiles: DataFrame, size: int, side: int, margin: int) -> DataFrame:
@@ -104,9 +106,8 @@ def fill_gaps(tiles: DataFrame, layout: Layout, district_cells: int = 512, margi
         progress, measured = materialize_measured(
             _fill_pass(pending, size, side, margin), advancing=F.count_if("advancing")
         )
-        filled = progress.select(*SPACE_TIME_KEY, F.inline(F.arrays_zip("places", "fills", "steps")))
-        step = (F.col("steps") + steps_done).alias("step")
-        results.append(filled.select("ts", *layout.cell_of("places"), F.col("fills").alias("v"), step))
+        filled = progress.select("ts", F.inline(F.arrays_zip(*_FILLS)))
+        results.append(filled.selectExpr("ts", "x", "y", "fill AS v", f"step + {steps_done} AS step"))
 
         stranded, pending = progress.where(F.col("v").isNotNull()).select(*SPACE_TIME_KEY, "v"), None
         if measured["advancing"]:
