@@ -99,13 +99,25 @@ def _join(parts: _Parts, district: Box) -> Iterator[tuple]:
         yield *values, borders.get(number), shared.get(number)
 
 
-def _cells_as_parts(tiles: list, size: int, threshold: float) -> _Parts:
+def _runs_as_parts(tiles: list, size: int, threshold: float) -> _Parts:
+    """One part for each unbroken run of high cells along a row of a tile."""
     values = np.stack([tile.v for tile in tiles]).astype(np.float64, copy=False)
     tile_no, index = np.nonzero(values >= threshold)
     positions = np.array([tile.tile_row * _ROW + tile.tile_col for tile in tiles])[tile_no]
     cells = positions * size + index // size * _ROW + index % size
-    high, ones, own = values[tile_no, index], np.ones(len(cells)), np.arange(len(cells))
-    return _Parts(cells, ones, high, high, ones, cells, own, positions, own)
+    begins = np.append(True, (np.diff(cells) != 1) | (np.diff(tile_no) != 0))
+    starts, high = np.flatnonzero(begins), values[tile_no, index]
+    return _Parts(
+        first=cells[starts],
+        n_cells=np.diff(starts, append=len(cells)),
+        sum_v=np.add.reduceat(high, starts),
+        max_v=np.maximum.reduceat(high, starts),
+        n_tiles=np.ones(len(starts)),
+        cells=cells,
+        cell_owner=np.cumsum(begins) - 1,
+        tiles=positions[starts],
+        tile_owner=np.arange(len(starts)),
+    )
 
 
 def _regions_as_parts(regions: list) -> _Parts:
@@ -123,7 +135,7 @@ def _within_districts(tiles: DataFrame, size: int, side: int, threshold: float)
     def work(rows):
         rows = list(rows)
         district = Box.of_tile(rows[0].district_col, rows[0].district_row, side * size)
-        return _join(_cells_as_parts(rows, size, threshold), district)
+        return _join(_runs_as_parts(rows, size, threshold), district)
 
     high = tiles.where(F.array_max("v") >= threshold).select(*SPACE_TIME_KEY, "v")
     keys = {"district_col": F.floor(F.col("tile_col") / side), "district_row": F.floor(F.col("tile_row") / side)}
