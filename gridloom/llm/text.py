@@ -95,20 +95,11 @@ def hash_spans(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``hashes[start:end]``, none of them empty, in constant time per run.
-
-    Sums of the elements, plain and weighted by their place in the run, come from prefix sums. So does a sum over
-    neighbouring pairs, which tells apart the rearrangements that leave both of those alone.
-    """
-
-    def sums(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        prefix = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values, out=prefix[1:])
-        return prefix[stops] - prefix[starts]
-
-    plain = sums(hashes, ends)
-    weighted = sums(hashes * np.arange(len(hashes), dtype=np.uint64), ends) - plain * starts.astype(np.uint64)
-    return mix(mix(plain) + weighted + sums(mix(hashes[:-1] * GOLDEN + hashes[1:]), ends - 1))
+    """A polynomial hash of each run ``hashes[start:end]``, from prefix sums and so in constant time per run."""
+    powers, inverses = (np.cumprod(np.full(len(hashes), pow(int(GOLDEN), sign, 2**64), np.uint64)) for sign in (1, -1))
+    prefix = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * inverses[starts])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
