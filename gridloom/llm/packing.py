@@ -23,7 +23,7 @@ from gridloom.session import task_count
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-_FEWEST_PER_SHARD = 256
+_FEWEST_PER_SHARD = 4096
 _MOST_PER_SHARD = 1 << 17
 _SHARD_BITS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
