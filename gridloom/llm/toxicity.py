@@ -29,6 +29,8 @@ _MIN_LOG_ODDS = math.log(5)
 _MIN_Z = 3.3
 _MAX_MARKERS = 1 << 17
 _LEAST_DRIFT = 1e-3
+# However many of the labelled documents are toxic, a text without any marked word is not.
+_MOST_UNMARKED_LOG_ODDS = -0.1
 _COUNTING_BLOCK_BYTES = 2 << 20
 _VERDICT = (
     "struct<score double, n_words long, p_value double, "
@@ -254,7 +256,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
 
     evidence = [np.log1p(rows[:, 0]) for rows in _measure(sample, model, held_out, _evidence)]
     intercept, slope = _fit_logistic(evidence, class_weights).tolist()
-    return replace(model, intercept=intercept, slope=slope)
+    return replace(model, intercept=min(intercept, _MOST_UNMARKED_LOG_ODDS), slope=slope)
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
