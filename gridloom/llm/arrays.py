@@ -68,8 +68,10 @@ class KeyIndex:
         self._shift = np.uint64(64 - bits)
         self._keys = np.append(keys[order], np.uint64(2**64 - 1))
         self._places = np.append(order, -1).astype(np.int32)
-        counts = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
-        self._first = np.where(counts, bounds_of(counts)[:-1], len(keys)).astype(np.int32)
+        leading = self._keys[:-1] >> self._shift
+        firsts = np.flatnonzero(run_starts(leading))
+        self._first = np.full(1 << bits, len(keys), np.int32)
+        self._first[leading[firsts]] = firsts
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The first place of each wanted key among the keys as they were given, or -1."""

@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 from gridloom.session import apply_defaults, materialize_columns, observed, task_count
 
 BLOCK_BYTES = 1 << 20
-_ROWS_PER_LANE = 128
-_HOT_KEYS_PER_TASK = 4
+_FEWEST_LANE_ROWS = 128
+_LANES_PER_TASK = 4
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -121,16 +121,15 @@ def spread_join(
 ) -> DataFrame:
     """Join rows to a table with one row per key, even if a single key holds most of the rows.
 
-    The busiest keys get several lanes: their rows are dealt over the lanes by column ``by``, and their table rows
-    are repeated in each. Only the list of those keys is broadcast. It has at most four entries per task, so no other
-    key can hold more than a quarter of a task's share. ``loads`` gives each key's number of rows as ``load``, where
+    A key with more than a quarter of a task's share gets as many lanes as it has such quarters. Its rows are dealt
+    over the lanes by column ``by``, and its table row is repeated in each. Only the list of those keys is broadcast,
+    and there cannot be more than four of them per task. ``loads`` gives each key's number of rows as ``load``, where
     that is known already.
     """
-    on, tasks = list(on), task_count(rows.sparkSession)
+    on, most_lanes = list(on), _LANES_PER_TASK * task_count(rows.sparkSession)
     loads = rows.groupBy(*on).agg(F.count("*").alias("load")) if loads is None else loads
-    busiest = loads.where(F.col("load") > _ROWS_PER_LANE).orderBy(F.desc("load"), *on).limit(_HOT_KEYS_PER_TASK * tasks)
-    lanes = F.least(F.ceil(F.col("load") / _ROWS_PER_LANE), F.lit(_HOT_KEYS_PER_TASK * tasks))
-    hot = F.broadcast(busiest.select(*on, lanes.alias("lanes")))
+    lane_rows = loads.select(F.greatest(F.sum("load") / most_lanes, F.lit(_FEWEST_LANE_ROWS))).scalar()
+    hot = F.broadcast(loads.select(*on, F.ceil(F.col("load") / lane_rows).alias("lanes")).where("lanes > 1"))
     n_lanes = F.coalesce("lanes", F.lit(1))
     dealt = rows.join(hot, on, "left").withColumn("lane", F.pmod(F.xxhash64(by), n_lanes))
     repeated = table.join(hot, on, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
@@ -159,15 +158,20 @@ def id_order() -> Column:
 
 def id_cuts(docs: DataFrame, parts: int) -> list[int]:
     """Ascending values of :func:`id_order` that cut the documents into at most this many ranges of similar size."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = docs.select(F.percentile_approx(id_order(), shares, 100 * parts)).first()[0] if shares else None
+    shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
+    cuts = docs.select(F.percentile_approx(id_order(), shares, 1000 + parts)).first()[0] if parts > 1 else None
     return sorted(set(cuts or []))
 
 
+def id_array(ids: Sequence[int]) -> Column:
+    """A constant array that reaches Spark in one call, however long it is."""
+    return F.expr(f"array({', '.join(f'{each}L' for each in ids)})").cast("array<bigint>")
+
+
 def id_range(cuts: Sequence[int]) -> Column:
     """The number of the range that a document lies in, by binary search. Each cut begins a range."""
     steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
-    table = F.lit(list(cuts)).cast("array<bigint>")
+    table = id_array(cuts)
     return F.aggregate(
         steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= id_order(), at + step).otherwise(at)
     )
