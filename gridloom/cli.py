@@ -5,27 +5,35 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import CELL_TYPES
 from gridloom.functions.colors import VEGETATION_RAMP, ColorRamp
-from gridloom.functions.crs import US_ALBERS, WEB_MERCATOR, parse_epsg
+from gridloom.functions.crs import SUPPORTED_CODES, US_ALBERS, WEB_MERCATOR, parse_epsg
 from gridloom.functions.kernels import METHODS
+from gridloom.functions.times import time_literal
 from gridloom.operators.pieces import band_statistics, raster_cells
-from gridloom.operators.points import PointSet
+from gridloom.operators.points import PointSet, point_events
+from gridloom.operators.pyramid import COARSENINGS
+from gridloom.operators.rasters import decoded_rasters
+from gridloom.operators.terrain import Sun
 from gridloom.operators.tiles import convert_tiles, in_year
 from gridloom.operators.updates import winning_updates
 from gridloom.operators.zones import ZoneSet
-from gridloom.plans import imagery, layers, rainfall, reprojection, statistics
-from gridloom.plans.zones import store_zones
+from gridloom.plans import imagery, layers, models, rainfall, reprojection, statistics, tile_trees
+from gridloom.plans.terrain import write_terrain
+from gridloom.plans.zones import store_zones, write_zone_maps
 from gridloom.session import build_session
 from gridloom.sources import datasets, files
 from gridloom.sources.catalog import Catalog
-from gridloom.sources.datasets import INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE
+from gridloom.sources.datasets import IMAGERY_LAYOUT, INGEST_LAYOUT, RAIN_LAYOUT, TILE_CELL_TYPE
 from gridloom.sources.documents import write_documents
 from gridloom.sources.files import read_folder
+from gridloom.sources.folders import write_parquet
 from gridloom.sources.scan import scan_rasters, with_profiles
 from gridloom.storage import absolute, read_file
 from gridloom.streaming import imagery as imagery_streams
@@ -47,8 +55,8 @@ _OPTIONS = {
     "year": {"type": int, "help": "use only this calendar year"},
     "truncate": {"action": "store_true", "help": "cut the cells to whole numbers first"},
     "json": {"action": "store_true", "help": "give JSON documents"},
-    "output": {"help": "new folder for the whole result; without it, the first rows are shown"},
-    "data_name": {"help": "prefix of the written files' names"},
+    "output": {"help": "folder for the result; without it, the result is printed"},
+    "data_name": {"help": "name of the data set"},
     "extension": {"help": "take only paths with this ending"},
     "dst_crs": {"type": parse_epsg, "help": "target system, such as EPSG:3857"},
     "sampling_method": {"choices": METHODS},
@@ -59,9 +67,19 @@ _OPTIONS = {
     "cell_type": {"choices": CELL_TYPES},
     "files_per_split": {"type": int, "help": "files that one task reads"},
     "ramp": {"type": ColorRamp.parse, "help": "bound:RRGGBBAA pairs separated by semicolons"},
+    "method": {"choices": COARSENINGS, "help": "how a cell comes from those beneath it"},
+    "tiles": {"nargs": "+", "metavar": "ZOOM[/X/Y]", "help": "whole zooms or single tiles"},
+    "since": {"type": datetime.fromisoformat, "help": "take the tiles modified from this time on, in UTC"},
+    "sheets": {"help": "Parquet table of decoded rasters"},
+    "bands": {"help": "Parquet table of band tiles on the standard imagery grid"},
+    "model": {"help": "folder or URI of the model"},
+    "classes": {"type": int, "help": "number of land cover classes"},
+    "wet_from": {"type": float, "help": "least value of a wet day, in the layer's unit"},
+    "sun_azimuth": {"type": float, "help": "direction of the sun, in degrees clockwise from north"},
+    "sun_altitude": {"type": float, "help": "height of the sun, in degrees"},
     "every": {"help": "time between batches, such as '1 minute'; without it, the stream stops when it has caught up"},
 }
-_ROWS_SHOWN = 100
+_PAGE_ROWS = 1000
 _COMMANDS: list[Callable] = []
 
 
@@ -70,13 +88,21 @@ def _command(function: Callable) -> Callable:
     return function
 
 
+def _print_rows(result: DataFrame) -> None:
+    """Print every row, holding only a partition at a time. Columns are aligned page by page."""
+    texts = result.select(*(F.coalesce(result[name].cast("string"), F.lit("NULL")) for name in result.columns))
+    for page in batched(chain([result.columns], texts.toLocalIterator()), _PAGE_ROWS):
+        widths = [max(map(len, column)) for column in zip(*page)]
+        print("\n".join(f"|{'|'.join(map(str.ljust, row, widths))}|" for row in page))
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output is None:
-        result.show(_ROWS_SHOWN, truncate=False)
+        _print_rows(result)
     elif "doc" in result.columns:
         write_documents(result, output)
     else:
-        result.write.parquet(absolute(output))
+        write_parquet(result, output)
 
 
 def _read_points(spark: SparkSession, points: str) -> DataFrame:
@@ -99,6 +125,20 @@ def _read_layer(store: Catalog, layer: str, zoom: int, year: int | None, truncat
     return convert_tiles(tiles, "int32") if truncate else tiles
 
 
+def _read_sheets(spark: SparkSession, sheets: str) -> DataFrame:
+    return decoded_rasters(spark.read.parquet(absolute(sheets))).withColumn("source", F.col("raster_id"))
+
+
+def _is_chosen(tiles: Sequence[str] | None) -> Column:
+    """Whether a row's zoom or its whole address is among those given. Without any, all are."""
+    address = F.concat_ws("/", *imagery.TILE_ADDRESS)
+    return address.isin(tiles) | F.col("zoom").cast("string").isin(tiles) if tiles else F.lit(True)
+
+
+def _read_tree(spark: SparkSession, source: str, tiles: Sequence[str] | None) -> DataFrame:
+    return imagery.with_address(read_folder(spark, source)).where(_is_chosen(tiles))
+
+
 def _stream_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return files.file_stream(spark, datasets.SCHEMAS[table]).parquet(absolute(folder))
 
@@ -137,9 +177,9 @@ def rain_cells(spark, source, destination):
 
 
 @_command
-def check_tile_tree(spark, source, output=None):
+def check_tile_tree(spark, source, tiles=None, output=None):
     """List a zoom/x/y tree's files with their addresses, and why any of them does not belong."""
-    report = imagery.scan_tile_tree(read_folder(spark, source)).report
+    report = imagery.scan_tile_tree(_read_tree(spark, source, tiles)).report
     _deliver(report.select("path", *imagery.TILE_ADDRESS, "reason", "defect"), output)
 
 
@@ -212,6 +252,22 @@ def point_stats(spark, catalog, at_points, points, layer=rainfall.LAYER, zoom=0,
     _deliver(statistics.at_points(tiles, layout, _read_points(spark, points), at_points, model), output)
 
 
+@_command
+def rain_events(spark, catalog, points, wet_from, layer=rainfall.LAYER, zoom=0, output=None):
+    """List every spell of wet days at points."""
+    store = Catalog(spark, catalog)
+    places = PointSet.on(_read_points(spark, points), store.attributes(layer, zoom).layout)
+    _deliver(point_events(store.read_stored(layer, zoom), places, wet_from), output)
+
+
+@_command
+def zone_maps(spark, catalog, zones, destination, layer=rainfall.LAYER, zoom=0, year=None):
+    """Write each polygon's map of yearly means as a GeoTIFF."""
+    store = Catalog(spark, catalog)
+    tiles, layout = _read_layer(store, layer, zoom, year, False), store.attributes(layer, zoom).layout
+    print(f"{write_zone_maps(tiles, layout, _read_zones(spark, zones), destination).count} files written")
+
+
 @_command
 def load_zones(spark, catalog, zones, destination, layer=rainfall.LAYER, zoom=0):
     """Validate polygons and store them projected for a layer."""
@@ -286,15 +342,61 @@ def render_images(spark, source, destination, ramp=VEGETATION_RAMP):
 
 
 @_command
-def pyramid(spark, source, destination):
+def pyramid(spark, source, destination, method="mean"):
     """Tile masked scenes into a zoom/x/y tree of GeoTIFFs."""
-    print(f"{imagery.build_pyramid(read_folder(spark, source), destination).count} tiles written")
+    print(f"{imagery.build_pyramid(read_folder(spark, source), destination, method).count} tiles written")
+
+
+@_command
+def refresh_pyramid(spark, destination, since=None, tiles=None):
+    """Rebuild, in place, the tiles of a zoom/x/y tree that lie above the changed ones."""
+    changed = _is_chosen(tiles) & (F.col("modified_at") >= time_literal(since) if since else True)
+    print(f"{tile_trees.refresh_pyramid(read_folder(spark, destination), destination, changed).count} tiles rebuilt")
+
+
+@_command
+def class_pyramids(spark, sheets, destination):
+    """Publish each data set of map sheets as a zoom/x/y tree that blends no values."""
+    print(f"{tile_trees.build_class_pyramids(_read_sheets(spark, sheets), destination).count} tiles written")
+
+
+@_command
+def terrain(spark, sheets, catalog, data_name="elevation", sun_azimuth=Sun().azimuth, sun_altitude=Sun().altitude):
+    """Merge elevation sheets onto the equal-area grid, and store their height, slope, aspect and shade as layers."""
+    usable = (F.col("data_name") == data_name) & F.col("grid.epsg").isin(*map(int, SUPPORTED_CODES))
+    heights, sun = _read_sheets(spark, sheets).where(usable), Sun(sun_azimuth, sun_altitude)
+    write_terrain(heights, datasets.CONTINENT_LAYOUT, Catalog(spark, catalog), sun)
+
+
+@_command
+def train_land_cover(spark, bands, model, classes=models.LAND_COVER_CLASSES):
+    """Learn land cover classes from cloud-free imagery, and save them."""
+    _deliver(models.train_land_cover(spark.read.parquet(absolute(bands)), IMAGERY_LAYOUT, model, classes), None)
+
+
+@_command
+def map_land_cover(spark, bands, model, catalog, layer=models.LAND_COVER_LAYER):
+    """Store each year's land cover by a saved model as a layer."""
+    imaged = spark.read.parquet(absolute(bands))
+    print(models.map_land_cover(imaged, IMAGERY_LAYOUT, model, Catalog(spark, catalog), layer))
+
+
+@_command
+def train_clouds(spark, bands, model):
+    """Learn a cloud detector from imagery with quality bits, and save it."""
+    models.train_cloud_model(spark.read.parquet(absolute(bands)), IMAGERY_LAYOUT, model)
+
+
+@_command
+def detect_clouds(spark, bands, model, destination):
+    """Write each cell's probability of a cloud by a saved model."""
+    _deliver(models.detect_clouds(spark.read.parquet(absolute(bands)), IMAGERY_LAYOUT, model), destination)
 
 
 @_command
-def render_tiles(spark, source, destination, ramp=VEGETATION_RAMP):
+def render_tiles(spark, source, destination, tiles=None, ramp=VEGETATION_RAMP):
     """Render a zoom/x/y tree as vegetation map tiles."""
-    imagery.render_tiles(read_folder(spark, source), destination, ramp)
+    imagery.render_tiles(_read_tree(spark, source, tiles), destination, ramp)
 
 
 @_command
@@ -306,8 +408,7 @@ def imagery_chain(spark, source, destination, ramp=VEGETATION_RAMP):
 @_command
 def stream_ingest(spark, source, catalog, layer=rainfall.LAYER, every=None):
     """Ingest dated files onto the standard 2 km grid as they arrive."""
-    arriving = files.stream_folder(spark, source)
-    layer_streams.stream_ingest(arriving, Catalog(spark, catalog), INGEST_LAYOUT, layer, every).awaitTermination()
+    layer_streams.stream_ingest_folder(source, Catalog(spark, catalog), INGEST_LAYOUT, layer, every).awaitTermination()
 
 
 @_command

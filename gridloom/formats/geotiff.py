@@ -58,7 +58,8 @@ _MODEL_KEY, _RASTER_KEY, _GEOGRAPHIC_KEY, _PROJECTED_KEY = 1024, 1025, 2048, 307
 _UNCOMPRESSED, _DEFLATE = 1, 8
 
 _MAX_DEFLATE_RATIO = 1032
-_MAX_FILE_BYTES = (1 << 32) - 1
+_HEADER_BYTES = 8192
+MAX_FILE_BYTES = (1 << 32) - 1
 
 # Pieces of a file can be compressed apart if they are cut at multiples of this many cells.
 SEGMENT_SIDE = 256
@@ -194,11 +195,11 @@ class GeoTiffReader:
         cells = np.frombuffer(data, self._dtype, needed // self._dtype.itemsize)
         return cells.reshape(-1, self._cols, self._depth).transpose(2, 0, 1)
 
-    def verify(self) -> None:
-        """Inflate every segment, keeping none, to find damage that the directory does not show."""
-        if self._deflated:
-            for corner in self._segments:
-                self._inflate(corner)
+    def verify(self, share: int = 0, n_shares: int = 1) -> None:
+        """Inflate all segments or one share of them, keeping none, to find damage that the directory does not show."""
+        corners = list(self._segments) if self._deflated else []
+        for corner in corners[len(corners) * share // n_shares : len(corners) * (share + 1) // n_shares]:
+            self._inflate(corner)
 
     def read(self, window: Box) -> np.ndarray:
         """Bands by rows by columns, in the file's cell type and with its NoData marker."""
@@ -279,6 +280,12 @@ def _directory(profile: Profile, offsets: list[int], lengths: list[int], start:
     return b"".join([struct.pack("<H", len(entries)), *entries, bytes(4), overflow])
 
 
+def most_file_bytes(profile: Profile, n_bytes: int) -> int:
+    """A close upper bound on the length of a file whose segments have ``n_bytes`` in all."""
+    _, across, down = _tiling(profile.grid)
+    return n_bytes + profile.bands * (8 * across * down + 6) + 4 * len(profile.metadata or "") + _HEADER_BYTES
+
+
 def file_chunks(profile: Profile, segments: Iterable[tuple[int, bytes]], n_bytes: int) -> Iterator[bytes]:
     """Stream a file from numbered segments of ``n_bytes`` in all. Those not given share one segment of NoData."""
     side, across, down = _tiling(profile.grid)
@@ -286,7 +293,7 @@ def file_chunks(profile: Profile, segments: Iterable[tuple[int, bytes]], n_bytes
     count, position = profile.bands * across * down, 8 + len(blank)
     padding = bytes((position + n_bytes) % 2)
     directory_start = position + n_bytes + len(padding)
-    if directory_start + 8 * count > _MAX_FILE_BYTES:
+    if most_file_bytes(profile, n_bytes) > MAX_FILE_BYTES:
         raise ValueError("a classic GeoTIFF holds at most 4 GiB; cut the source into chunks first")
 
     offsets, lengths = [8] * count, [len(blank)] * count

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 DAY_ZERO = "2000-01-01"
 _CURVE_BITS = 21
+_BLOCK_CELLS = 1 << 24
 
 
 def time_literal(moment: datetime | str) -> Column:
@@ -46,3 +47,13 @@ def z_index(tile_col: Column, tile_row: Column, day: Column) -> Column:
     """
     col, row, time = (_spread_bits(part) for part in (tile_col, tile_row, day + (1 << (_CURVE_BITS - 1))))
     return col.bitwiseOR(F.shiftleft(row, 1)).bitwiseOR(F.shiftleft(time, 2))
+
+
+def curve_order() -> list[Column]:
+    """The order in which a layer's tiles are stored: by year, and within it along the curve."""
+    return [F.year("ts"), z_index(F.col("tile_col"), F.col("tile_row"), day_index("ts"))]
+
+
+def curve_block(tile_cells: int) -> Column:
+    """A tile's stretch of the curve: a compact box of places and days that fills a few row groups."""
+    return F.shiftright(curve_order()[1], max(0, (_BLOCK_CELLS // tile_cells).bit_length() - 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import month_of
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY
 from gridloom.operators.joins import sized
-from gridloom.operators.tiles import TileBounds, between_times, within_bounds
+from gridloom.operators.tiles import TileBounds, between_times, in_months, within_bounds
 from gridloom.session import materialize_measured
 
 
@@ -31,6 +32,7 @@ class Touched:
             count=F.count("*"),
             start=F.min("ts").cast("string"),
             end=end.cast("string"),
+            months=F.array_join(F.collect_set(month_of("ts").cast("string")), " "),
             **TileBounds.measures(),
         )
         return cls(keys, monthly, measured)
@@ -39,11 +41,15 @@ class Touched:
     def count(self) -> int:
         return self.measured["count"]
 
+    @property
+    def months(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self.measured["months"].split()))
+
     def among(self, tiles: DataFrame) -> DataFrame:
-        """The touched rows of a table. Their bounds in place and time reach its scan."""
+        """The touched rows of a table. Their months, and their bounds in place and time, reach its scan."""
         if not self.count:
             return tiles.limit(0)
-        near = within_bounds(tiles, TileBounds.of(self.measured))
+        near = in_months(within_bounds(tiles, TileBounds.of(self.measured)), self.months)
         near = between_times(near, self.measured["start"], self.measured["end"])
         near = near.withColumn("_ts", month_of("ts").cast("timestamp_ntz") if self.monthly else F.col("ts"))
         keys = sized(self.keys.withColumnRenamed("ts", "_ts"), self.count)

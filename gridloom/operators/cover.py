@@ -23,7 +23,7 @@ from gridloom.operators.fold import group_starts
 from gridloom.operators.joins import Places, fan_out, fits_broadcast
 from gridloom.operators.packed import cells_column
 from gridloom.operators.rasterise import ranges, rasterise_zones
-from gridloom.operators.summaries import Measure, Planes, plane_columns, slices_of
+from gridloom.operators.summaries import Measure, Planes, plane_columns, regrouped, slices_of
 from gridloom.operators.tasks import extended_schema
 from gridloom.operators.tiles import TileBounds, within_bounds
 from gridloom.operators.zones import ZoneSet
@@ -33,6 +33,9 @@ from gridloom.session import materialize_measured
 _SHAPES_PER_GROUP = 200_000
 _PART_BYTES = 48
 _GATHERED_CELLS = 1 << 20
+_MERGED_BYTES = 32 << 20
+_BATCH_ROWS = 1 << 14
+_ARROW_MERGES = {np.add: "sum", np.fmax: "max", np.fmin: "min"}
 
 
 class _Parts(NamedTuple):
@@ -157,19 +160,32 @@ class Cover:
         inputs: Sequence[str] = ("v",),
         prepare: Callable[[Planes], Planes] = dict,
     ) -> DataFrame:
-        """One row per tile and ``shape`` on it, with the tile's keys and the measures of its cells inside."""
+        """The measures of the cells inside each ``shape``, in about one row per key, shape and task.
+
+        The tiles of one position and key are merged first, so that a shape's runs are walked once for all of them.
+        """
         keys, inputs = list(keys), plane_columns(tiles, inputs)
         schema = extended_schema(tiles, keys, ", ".join(["shape bigint", *(f"`{m.name}` double" for m in measures)]))
+        alike = [] if "ts" in keys else list(dict.fromkeys([*self.places.rows.drop("parts").columns, *keys]))
+        merges = [(each.name, _ARROW_MERGES[each.operation]) for each in measures]
 
         def measure_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, planes in slices_of(batches, inputs):
-                parts, planes = _Parts.of(rows["parts"]), prepare(planes)
-                results = (parts.reduce(each.operation, each.term(planes)) for each in measures)
-                columns = [rows[key].take(parts.row) for key in keys]
+            for rows, planes in slices_of(batches, inputs, order=alike):
+                starts, planes = group_starts(rows.select(alike)) if alike else np.arange(len(rows)), prepare(planes)
+                parts = _Parts.of(rows["parts"].take(starts))
+                results = (parts.reduce(each.operation, *each.merge(each.lift(planes), starts)) for each in measures)
+                columns = [rows[key].take(starts[parts.row]) for key in keys]
                 columns += [parts.shape, *(pa.array(result, mask=np.isnan(result)) for result in results)]
                 yield pa.record_batch(columns, schema.names)
 
-        return self.join(tiles).select(*dict.fromkeys([*keys, *inputs, "parts"])).mapInArrow(measure_parts, schema)
+        def measure_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in regrouped(measure_parts(batches), _MERGED_BYTES):
+                merged = pa.table(batch).group_by([*keys, "shape"], use_threads=False).aggregate(merges)
+                merged = merged.select([*keys, "shape", *map("_".join, merges)]).rename_columns(schema.names)
+                yield from merged.to_batches(_BATCH_ROWS)
+
+        joined = self.join(tiles).select(*dict.fromkeys([*keys, *alike, *inputs, "parts"]))
+        return joined.mapInArrow(measure_shapes, schema)
 
     def count_values(self, tiles: DataFrame) -> DataFrame:
         """Per ``shape`` and distinct data value ``v`` inside it, the count ``n``. The cells must be whole numbers."""

@@ -8,6 +8,7 @@ deeper than that go through further passes, which carry only the tiles that are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from gridloom.grid import SPACE_TIME_KEY, Layout
 from gridloom.operators.joins import sized
-from gridloom.operators.tasks import map_groups
+from gridloom.operators.packed import unpack_tiles
+from gridloom.operators.tasks import map_groups, map_rows
 from gridloom.operators.tiles import to_cells
 from gridloom.session import materialize_measured
 
@@ -90,6 +92,21 @@ def _fill_pass(tiles: DataFrame, size: int, side: int, margin: int) -> DataFrame
     return map_groups(copies, _DISTRICT, lambda rows: _fill_district(list(rows), size, side, margin * size), _PROGRESS)
 
 
+def _in_small_tiles(tiles: DataFrame, layout: Layout, margin_cells: int) -> tuple[DataFrame, Layout]:
+    """Cut large tiles into the smallest that still span a margin, so that a district gets only its neighbours' rims."""
+    whole = layout.tile_size
+    size = next(side for side in range(min(margin_cells, whole), whole + 1) if whole % side == 0)
+    parts = whole // size
+
+    def cut(tile):
+        cells = tile.v.reshape(parts, size, parts, size)
+        for row, col in np.ndindex(parts, parts):
+            yield tile.tile_col * parts + col, tile.tile_row * parts + row, cells[row, :, col]
+
+    added = f"tile_col int, tile_row int, v {tiles.schema['v'].dataType.simpleString()}"
+    return map_rows(tiles, ["ts"], cut, added) if parts > 1 else tiles, replace(layout, tile_size=size)
+
+
 def fill_gaps(tiles: DataFrame, layout: Layout, district_cells: int = 512, margin_cells: int = 32) -> DataFrame:
     """One row per NoData cell, with its filled value ``v`` and the ``step`` that set it, from 1.
 
@@ -97,11 +114,11 @@ def fill_gaps(tiles: DataFrame, layout: Layout, district_cells: int = 512, margi
     cells of missing tiles are neither used nor filled. Cells that are never reached keep null in both columns.
     The margin doubles with every pass, up to half a district, because ever fewer tiles take part.
     """
+    pending, layout = _in_small_tiles(unpack_tiles(tiles).select(*SPACE_TIME_KEY, "v"), layout, margin_cells)
     size = layout.tile_size
     margin = max(1, margin_cells // size)
     side = max(2 * margin, district_cells // size)
     results, steps_done = [], 0
-    pending = tiles.select(*SPACE_TIME_KEY, "v")
     while pending is not None:
         progress, measured = materialize_measured(
             _fill_pass(pending, size, side, margin), advancing=F.count_if("advancing")

@@ -1,8 +1,9 @@
 """Cell-by-cell aggregation of the tiles that share a key, without turning them into cell rows.
 
 Spark has no element-wise aggregate over arrays, and exploding first would shuffle a keyed row per cell.
-Here every task first merges the tiles that it holds, the partial tiles are shuffled, and the same merge
-finishes them. A key with very many tiles is therefore reduced before the shuffle and streamed after it.
+Here every task sorts its tiles and merges those of each key, the partial tiles are shuffled, and the same merge
+finishes them. A key with very many tiles is therefore reduced before the shuffle and streamed after it. Where a
+task has so few tiles of a key that their summaries would be the larger, it sends the tiles as they are.
 """
 
 from __future__ import annotations
@@ -16,9 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.grid import TILE_KEY
-from gridloom.operators.summaries import Best, Measure, Planes, count_of, mean_of, plane_columns, slices_of, sum_of
+from gridloom.operators.packed import cells_per_tile, is_packed
+from gridloom.operators.summaries import (
+    SLICE_ROWS,
+    Best,
+    Measure,
+    Planes,
+    count_of,
+    mean_of,
+    plane_columns,
+    planes_of,
+    row_slices,
+    sum_of,
+)
 from gridloom.operators.tasks import extended_schema, list_array, shuffle_by
 
+_STATE_CELLS = 1 << 18
+
 
 def group_starts(keys: pa.RecordBatch) -> np.ndarray:
     """The first row of each run of equal keys."""
@@ -26,9 +41,8 @@ def group_starts(keys: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
 
-def _pack_states(planes: Sequence[np.ndarray]) -> pa.Array:
+def _pack_states(states: np.ndarray) -> pa.Array:
     """One binary value per row, led by the width of its numbers: four bytes wherever that loses nothing."""
-    states = np.stack(planes, axis=1)
     with np.errstate(over="ignore"):
         narrow = states.astype(np.float32)
     lossless = ((narrow == states) | np.isnan(states)).all(axis=(1, 2))
@@ -40,6 +54,35 @@ def _unpack_states(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(state, f"<f{state[0]}", offset=1) for state in column.to_pylist()]
 
 
+def _bounded(batches: Iterator[pa.RecordBatch], inputs: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Batches cut short where they hold packed tiles, which unpack into far more than their bytes."""
+    for batch in filter(len, batches):
+        packed = batch[inputs[0]].drop_null() if is_packed(inputs) else ()
+        step = max(1, _STATE_CELLS // cells_per_tile(packed)) if len(packed) else len(batch)
+        yield from (batch[start : start + step] for start in range(0, len(batch), step))
+
+
+class _Runs:
+    """Merges states that come in the order of their keys. The last key is held back, since more of it may follow."""
+
+    def __init__(self, merged: Callable, emit: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]):
+        self._merged, self._emit = merged, emit
+        self._last: tuple[pa.RecordBatch, np.ndarray] | None = None
+
+    def add(self, keys: pa.RecordBatch, states: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if self._last:
+            keys, states = pa.concat_batches([self._last[0], keys]), np.concatenate([self._last[1], states])
+        starts = group_starts(keys)
+        keys, states = keys.take(starts), self._merged(states, starts)
+        self._last = keys[-1:], states[-1:]
+        if len(keys) > 1:
+            yield self._emit(keys[:-1], states[:-1])
+
+    def close(self) -> Iterator[pa.RecordBatch]:
+        if self._last:
+            yield self._emit(*self._last)
+
+
 def fold_tiles(
     tiles: DataFrame,
     keys: Sequence[str],
@@ -58,18 +101,33 @@ def fold_tiles(
     names = [name for summary in summaries for name in summary.names]
     schema = extended_schema(tiles, keys, columns or ", ".join(f"`{name}` array<double>" for name in names))
     results = list(to_arrow_schema(schema))[len(keys) :]
+    worth_merging = min(2 * len(names), SLICE_ROWS)
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, planes in slices_of(batches, inputs, order=keys):
-            starts, planes = group_starts(rows.select(keys)), prepare(planes)
-            partials = [plane for each in summaries for plane in each.merge(each.lift(planes), starts)]
-            yield rows.select(keys).take(starts).append_column("state", _pack_states(partials))
+    def lifted(rows: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+        planes = prepare(planes_of(rows, inputs))
+        return np.stack([plane for each in summaries for plane in each.merge(each.lift(planes), starts)], axis=1)
 
     def merged(states: np.ndarray, starts: np.ndarray) -> np.ndarray:
         parts = dict(zip(names, states.swapaxes(0, 1)))
         planes = [plane for each in summaries for plane in each.merge([parts[name] for name in each.names], starts)]
         return np.stack(planes, axis=1)
 
+    def as_partials(groups: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
+        blanks = (pa.nulls(len(groups), partial_schema.field(name).type) for name in inputs)
+        return pa.record_batch([*groups.columns, *blanks, _pack_states(states)], partial_schema)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _Runs(merged, as_partials)
+        for rows in row_slices(batches, inputs, order=keys):
+            sizes = np.diff(group_starts(rows.select(keys)), append=len(rows))
+            plenty = np.repeat(sizes >= worth_merging, sizes)
+            if len(few := rows.filter(~plenty)):
+                yield pa.record_batch([*few.columns, pa.nulls(len(few), pa.binary())], partial_schema)
+            if len(many := rows.filter(plenty)):
+                starts = group_starts(many.select(keys))
+                yield from runs.add(many.select(keys).take(starts), lifted(many, starts))
+        yield from runs.close()
+
     def finished(groups: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
         derived = finish(dict(zip(names, states.swapaxes(0, 1))))
         for field in results:
@@ -79,20 +137,21 @@ def fold_tiles(
         return groups
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last group of a batch may go on in the next one, so it is held back and merged again.
-        groups, states = None, None
-        for batch in filter(len, batches):
-            rows, parts = batch.select(keys), _unpack_states(batch["state"])
-            if groups is not None:
-                rows, parts = pa.concat_batches([groups[-1:], rows]), [states[-1].ravel(), *parts]
-            starts = group_starts(rows)
-            groups, states = rows.take(starts), merged(np.stack(parts).reshape(len(parts), len(names), -1), starts)
-            if len(groups) > 1:
-                yield finished(groups[:-1], states[:-1])
-        if groups is not None:
-            yield finished(groups[-1:], states[-1:])
-
-    partials = tiles.select(*keys, *inputs).mapInArrow(start, extended_schema(tiles, keys, "state binary"))
+        runs = _Runs(merged, finished)
+        for rows in _bounded(batches, inputs):
+            is_tile = rows["state"].is_null().to_numpy(zero_copy_only=False)
+            places, states = np.flatnonzero(~is_tile), _unpack_states(rows["state"].drop_null())
+            if len(whole := rows.filter(is_tile)):
+                starts = group_starts(whole.select(keys))
+                places = np.append(places, np.flatnonzero(is_tile)[starts])
+                states.extend(lifted(whole, starts).reshape(len(starts), -1))
+            in_order = np.stack([states[at] for at in np.argsort(places)]).reshape(len(places), len(names), -1)
+            yield from runs.add(rows.select(keys).take(np.sort(places)), in_order)
+        yield from runs.close()
+
+    declared = extended_schema(tiles, [*keys, *inputs], "state binary")
+    partial_schema = to_arrow_schema(declared)
+    partials = tiles.select(*keys, *inputs).sortWithinPartitions(*keys).mapInArrow(start, declared)
     return shuffle_by(partials, keys).sortWithinPartitions(*keys).mapInArrow(complete, schema)
 
 

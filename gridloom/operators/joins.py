@@ -44,7 +44,7 @@ class Places(NamedTuple):
     weight: int = 1
 
 
-def _crowded_keys(places: Places, on: list[str]) -> tuple[DataFrame, str] | None:
+def crowded_keys(places: Places, on: list[str]) -> tuple[DataFrame, str] | None:
     """The keys that need several ``lanes``, ready to be joined, and a condition for the range in which they lie."""
     setting = places.rows.sparkSession.conf.get(LANE_SETTING, str(_PLACES_PER_KEY))
     limit = max(1, int(setting) // places.weight)
@@ -74,7 +74,7 @@ def fan_out(
     def joined(some: DataFrame) -> DataFrame:
         return narrow(rows.join(sized(some, places.n_rows, places.payload_bytes), on))
 
-    found = _crowded_keys(places, on)
+    found = crowded_keys(places, on)
     if found is None:
         return joined(places.rows)
     crowded, in_range = found

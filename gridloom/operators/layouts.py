@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from gridloom.functions.cell_types import widest_cell_type
 from gridloom.functions.columns import named
 from gridloom.functions.crs import GEOGRAPHIC_CODES, LON_LAT, SUPPORTED_CODES, WEB_MERCATOR, projection, transform
-from gridloom.functions.paths import MAX_ZOOM
 from gridloom.functions.projections import RADIUS, clamp, math_for
 from gridloom.grid import GRID_FIELDS, GRID_TYPE, Grid, Layout
 
 WEB_TILE_SIZE = 256
 WORLD_EDGE = math.pi * RADIUS
 WORLD_MAX_LAT = 85.06
+_DEEPEST_ZOOM = 31
 _ZOOM_SLACK = 1e-9
+_CELL_SLACK = 1e-6
 _SQUARE_DEGREE = (WORLD_EDGE / 180) ** 2
 
 # The outline of an extent, as shares of its width and height: 21 evenly spaced points per edge.
@@ -55,7 +56,9 @@ def extent_measures(grid: str = "grid") -> dict[str, str]:
 def _enclosing_grid(epsg, extent: Mapping) -> Grid:
     ceil = F.ceil if isinstance(extent["xmin"], Column) else math.ceil
     corner = Grid(epsg, extent["xmin"], extent["ymax"], extent["cell_w"], extent["cell_h"])
-    return replace(corner, width=ceil(corner.x_at(extent["xmax"])), height=ceil(corner.y_at(extent["ymin"])))
+    # An edge that passes a cell's border by mere rounding noise does not begin another cell.
+    width, height = (ceil(side - _CELL_SLACK) for side in (corner.x_at(extent["xmax"]), corner.y_at(extent["ymin"])))
+    return replace(corner, width=width, height=height)
 
 
 def floating_layout(epsg: int, extent: Mapping, tile_size: int) -> Layout:
@@ -85,7 +88,7 @@ def floating_layouts(rasters: DataFrame, keys: Sequence[str], tile_sizes: Sequen
 def web_zoom(cell_w):
     """The lowest web map zoom whose cells are no wider than these; takes a number or a column."""
     m = math_for(cell_w)
-    return clamp(m.ceil(m.log2(2 * WORLD_EDGE / WEB_TILE_SIZE / (cell_w * (1 + _ZOOM_SLACK)))), 0, MAX_ZOOM)
+    return clamp(m.ceil(m.log2(2 * WORLD_EDGE / WEB_TILE_SIZE / (cell_w * (1 + _ZOOM_SLACK)))), 0, math.inf)
 
 
 def web_layout(zoom) -> Layout:
@@ -101,9 +104,11 @@ def zoomed_layouts(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
     layout = web_layout(F.col("zoom"))
 
     def last_tile(position: Column) -> Column:
-        return F.ceil(position / WEB_TILE_SIZE).cast("int") - 1
+        return (F.ceil(position / WEB_TILE_SIZE) - 1).cast("int")
 
-    return extents.withColumn("zoom", web_zoom(F.col("cell_w")).cast("int")).select(
+    zoom = web_zoom(F.col("cell_w")).cast("int")
+    refusal = F.raise_error(F.format_string("tile numbers overflow at zoom %d, which these cells need", zoom))
+    return extents.withColumn("zoom", F.when(zoom <= _DEEPEST_ZOOM, zoom).otherwise(refusal)).select(
         *keys,
         "n_rasters",
         "zoom",

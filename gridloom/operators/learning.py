@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from gridloom.functions.columns import named
 from gridloom.functions.projections import clamp
 from gridloom.functions.vegetation import SCENE_BANDS, is_cloudy
 from gridloom.grid import TILE_KEY, Layout
-from gridloom.operators.bands import observations, stack_bands
+from gridloom.operators.bands import complete_stacks, observations, stack_bands
 from gridloom.operators.temporal import trailing_means
 from gridloom.operators.tiles import to_cells
 from gridloom.session import materialize_measured
@@ -29,7 +29,7 @@ Centres = list[tuple[float, float]]
 _BANDS = ["red", "nir"]
 _CENTROID = {"red": "sum(double(n) * red) / sum(n)", "nir": "sum(double(n) * nir) / sum(n)", "n": "sum(n)"}
 _NEGLIGIBLE_GAIN = 0.001
-_SEED_BINS = 128
+_DRAWS_PER_PASS = 48
 _SEED_ATTEMPTS = 8
 _SEED_STEPS = 100
 
@@ -43,7 +43,7 @@ def _value_counts(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Centres:
-    """The best of a few k-means++ runs (Arthur and Vassilvitskii 2007) on a small histogram."""
+    """The best of a few k-means++ runs (Arthur and Vassilvitskii 2007) on a few weighted points."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -69,7 +69,7 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Centres:
 def _with_nearest(cells: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre, the lowest on a tie, and the squared ``distance`` to it."""
     squares = (f"(red - {red!r}D) * (red - {red!r}D) + (nir - {nir!r}D) * (nir - {nir!r}D)" for red, nir in centres)
-    measured = cells.withColumn("distances", F.expr(f"array({', '.join(squares)})"))
+    measured = cells.withColumn("distances", F.expr(f"array({', '.join(squares)})").cast("array<double>"))
     nearest = measured.withColumn("distance", F.array_min("distances"))
     return nearest.withColumn("cluster_id", F.expr("int(array_position(distances, distance)) - 1")).drop("distances")
 
@@ -79,31 +79,48 @@ def _as_frame(spark: SparkSession, clusters: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in clusters], schema))
 
 
-def _histogram(pairs: DataFrame, ranges: Mapping[str, int]) -> np.ndarray:
-    """``red``, ``nir`` and ``n`` of each occupied bin. The number of bins is fixed, however many cells there are."""
+def _closest(drawn: Centres) -> Column:
+    """The ``place`` of the nearest of many points, and the squared ``distance`` to it."""
+    points = np.array(drawn, np.float64)
 
-    def bin_of(band: str) -> Column:
-        low, high = ranges[f"{band}_min"], ranges[f"{band}_max"]
-        return F.floor((F.col(band) - low) / ((high - low + 1) / _SEED_BINS))
+    @F.arrow_udf("place long, distance double")
+    def closest(red: pa.Array, nir: pa.Array) -> pa.Array:
+        squares = (red.to_numpy()[:, None] - points[:, 0]) ** 2 + (nir.to_numpy()[:, None] - points[:, 1]) ** 2
+        return pa.StructArray.from_arrays([squares.argmin(axis=1), squares.min(axis=1)], ["place", "distance"])
 
-    bins = pairs.groupBy(*map(bin_of, _BANDS)).agg(*named(_CENTROID)).select(*_CENTROID)
-    return np.array(sorted(bins.collect()))
+    return closest(*_BANDS)
+
+
+def _summary(pairs: DataFrame, passes: int) -> np.ndarray:
+    """``red``, ``nir`` and ``n`` of a few groups that stand for all the cells (Bahmani et al. 2012).
+
+    Each pass draws some pairs by their weight times their squared distance from those drawn before. Neither a
+    crowded spot nor a far outlier is thus overlooked, whatever the range of the values.
+    """
+    drawn: Centres = []
+    for number in range(passes):
+        pull = F.col("n") * (_closest(drawn).distance if drawn else 1)
+        luck = -F.log((F.pmod(F.xxhash64(*_BANDS, F.lit(number)), F.lit(1 << 30)) + 0.5) / (1 << 30))
+        ranked = pairs.withColumn("lot", pull / luck).orderBy(F.desc("lot"), *_BANDS)
+        drawn += [(pair.red, pair.nir) for pair in ranked.take(_DRAWS_PER_PASS)]
+    groups = pairs.withColumn("place", _closest(drawn).place).groupBy("place").agg(*named(_CENTROID))
+    return np.array(sorted(groups.select(*_CENTROID).collect()))
 
 
 def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps: int = 100) -> DataFrame:
     """K-means on ``red`` and ``nir``: one row per centre, numbered by ``nir``, with ``n_cells`` and ``sse``.
 
-    A histogram gives a start so close that Lloyd's steps over all the cells usually end after a pass or two. They
+    A summary gives a start so close that Lloyd's steps over all the cells usually end after a pass or two. They
     end when every centre is within ``tolerance`` of its members' mean and moving it there would gain next to nothing.
+    If that takes more than ``max_steps``, this fails.
     """
-    ranges = {f"{band}_{end}": f"{end}({band})" for band in _BANDS for end in ("min", "max")}
-    pairs, measured = materialize_measured(_value_counts(cells, _BANDS), n_pairs="count(*)", **ranges)
+    pairs, measured = materialize_measured(_value_counts(cells, _BANDS), n_pairs="count(*)")
     k = min(k, measured["n_pairs"])
     if not k:
         return _as_frame(cells.sparkSession, [])
 
-    bins = _histogram(pairs, measured)
-    centres = _seed_centres(bins[:, :2], bins[:, 2], k)
+    summary = _summary(pairs, k)
+    centres = _seed_centres(summary[:, :2], summary[:, 2], k)
     summaries = named({**_CENTROID, "sse": "sum(n * distance)", "farthest": "max(struct(distance, red, nir))"})
     for _ in range(max_steps):
         tried = sorted(centres, key=lambda centre: centre[::-1])
@@ -115,9 +132,9 @@ def fit_land_cover(cells: DataFrame, k: int, tolerance: float = 25.0, max_steps:
         shifts = list(map(math.dist, centres, tried))
         gain = sum(cluster.n * shift**2 for cluster, shift in zip(clusters, shifts))
         if max(shifts) <= tolerance and gain <= _NEGLIGIBLE_GAIN * sum(cluster.sse for cluster in clusters):
-            break
-    rows = [(cluster.cluster_id, *tried[cluster.cluster_id], cluster.n, cluster.sse) for cluster in clusters]
-    return _as_frame(cells.sparkSession, rows)
+            rows = [(cluster.cluster_id, *tried[cluster.cluster_id], cluster.n, cluster.sse) for cluster in clusters]
+            return _as_frame(cells.sparkSession, rows)
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def classify_land_cover(cells: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -164,7 +181,7 @@ def fit_cloud_model(examples: DataFrame) -> CloudModel:
     return CloudModel(fitted.intercept, *fitted.coefficients.toArray().tolist())
 
 
-def rain_response(stacks: DataFrame, imagery: Layout, rain: DataFrame, rain_layout: Layout, n_days: int) -> DataFrame:
+def rain_response(bands: DataFrame, imagery: Layout, rain: DataFrame, rain_layout: Layout, n_days: int) -> DataFrame:
     """Per rain tile, the least-squares line of NDVI on the mean rain of the ``n_days`` up to each pass.
 
     The imagery grid must divide the rain grid evenly. Tiles whose pairs all share one rain value get no line.
@@ -173,8 +190,8 @@ def rain_response(stacks: DataFrame, imagery: Layout, rain: DataFrame, rain_layo
     if imagery.coarsened(ratio) != rain_layout:
         raise ValueError(f"{imagery} does not subdivide {rain_layout}")
     place = {"rain_col": F.floor(F.col("tile_col") / ratio), "rain_row": F.floor(F.col("tile_row") / ratio)}
-    passes = stacks.withColumns({"day": F.col("ts").cast("date"), **{k: v.cast("int") for k, v in place.items()}})
-    wanted = passes.select("rain_col", "rain_row", "day").toDF(*TILE_KEY, "day")
+    request = {**{name: tile.cast("int") for name, tile in place.items()}, "day": F.col("ts").cast("date")}
+    passes, wanted = complete_stacks(bands).withColumns(request), bands.select(*request.values()).toDF(*TILE_KEY, "day")
     recent = trailing_means(rain, wanted, n_days).toDF("rain_col", "rain_row", "day", "rain")
     cells = observations(passes.join(recent.hint("merge"), [*place, "day"]), imagery)
     index = rain_layout.index_of(F.floor(F.col("x") / ratio), F.floor(F.col("y") / ratio))

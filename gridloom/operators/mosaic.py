@@ -1,33 +1,38 @@
 """Cutting overlapping rasters to shared tiles and merging them: in each cell the lowest ``source`` with data wins.
 
 That rule gives the same answer in any order and grouping. So each task merges what it has resampled before
-the shuffle, and a tile that very many rasters cover receives about one tile's worth of cells per task.
+the shuffle, and a tile that very many rasters cover receives about one tile's worth of cells per task. Where
+rasters pile up, those are merged in lanes first, so that no single task hears from all the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import SPARK_TYPES, convert_array, from_stored, nearest_storable
+from gridloom.functions.times import curve_block, curve_order
 from gridloom.grid import TILE_KEY, Box
-from gridloom.operators.joins import sized
+from gridloom.operators.joins import Places, crowded_keys, sized
 from gridloom.operators.layouts import layer_extents, nominal_cell_area
 from gridloom.operators.packed import PACKED, indexes_of, packed_columns, runs_of
 from gridloom.operators.pieces import stream_pieces
 from gridloom.operators.rasters import RasterSet
-from gridloom.operators.tasks import map_groups, map_rows, pack_array, unpack_array, values_of
+from gridloom.operators.tasks import map_rows, map_runs, pack_array, shuffle_by, unpack_array, values_of
 from gridloom.operators.warp import Regridding, cut_covered_tiles
-from gridloom.session import materialize_measured
+from gridloom.session import materialize_measured, tasks_for
 
 _CELLS_HELD_BY_A_TASK = 1 << 23
 _OVERHEAD_CELLS = 256
 _FEW_SOURCES = 16
+_TILE = "tile_col int, tile_row int"
 
 
 class Mosaic(NamedTuple):
@@ -110,25 +115,33 @@ def _rows(piles: dict[tuple, list[Mosaic]]) -> Iterator[tuple]:
 
 
 def _partial_columns(source_type: str) -> str:
-    return (
-        f"tile_col int, tile_row int, x0 bigint, y0 bigint, sources array<{source_type}>, "
-        "cells binary, owners binary, counts binary, covered binary"
-    )
+    planes = "cells binary, owners binary, counts binary, covered binary"
+    return f"x0 bigint, y0 bigint, sources array<{source_type}>, {planes}"
 
 
 def with_own_layouts(rasters: DataFrame, keys: Sequence[str]) -> RasterSet:
     """Aim the rasters that share the keys and an ``epsg`` at the floating grid that encloses them."""
     grids, measured = materialize_measured(
-        layer_extents(rasters, keys), n_layers="count(*)", most_cells=f"max(most_area / {nominal_cell_area('grid')})"
+        layer_extents(rasters, keys),
+        n_layers="count(*)",
+        n_rasters="coalesce(sum(n_rasters), 0)",
+        most_cells=f"max(most_area / {nominal_cell_area('grid')})",
     )
     targets = sized(grids.select(*keys, "epsg", F.col("grid").alias("target")), measured["n_layers"])
     return RasterSet(rasters.select("*", "grid.epsg").join(targets, [*keys, "epsg"]), measured)
 
 
+def _site(tile_size: int) -> Column:
+    """The square, about as large as a target tile or as the raster itself, in which a raster's corner lies."""
+    tile = f"{tile_size} * grid.cell_w * sqrt({nominal_cell_area('target')} / {nominal_cell_area('grid')})"
+    side = F.expr(f"pow(2, ceil(log2(greatest({tile}, grid.width * grid.cell_w, grid.height * grid.cell_h))))")
+    return F.struct("grid.epsg", side, F.floor(F.col("grid.xmin") / side), F.floor(F.col("grid.ymax") / side))
+
+
 def partial_mosaics(
     rasters: RasterSet, keys: Sequence[str], tile_size: int, method: str, n_bands: int = 1, cell_type: str | None = None
 ) -> DataFrame:
-    """Resample the first bands of each raster onto the tiles of its ``target``, without a shuffle.
+    """Resample the first bands of each raster onto the tiles of its ``target``, where it is read.
 
     Rasters with equal keys must have equal targets. A ``cell_type`` is applied to the values before resampling.
     """
@@ -145,12 +158,26 @@ def partial_mosaics(
     def work(pairs):
         return _combine(resample(*pair) for pair in pairs)
 
-    added = _partial_columns(rasters.rows.schema["source"].dataType.simpleString())
-    return rasters.by_size(lambda rows, large: stream_pieces(rows, large, cut, keys, work, added))
+    def resampled(some: DataFrame) -> DataFrame:
+        return replace(rasters, rows=some).by_size(lambda *group: stream_pieces(*group, cut, keys, work, added))
+
+    part_columns = _partial_columns(rasters.rows.schema["source"].dataType.simpleString())
+    added, sited = f"{_TILE}, {part_columns}", rasters.rows.withColumn("site", F.xxhash64(*keys, _site(tile_size)))
+    piles = crowded_keys(Places(sited, rasters.count), ["site"])
+    if piles is None:
+        return resampled(rasters.rows)
+    piled, others = (resampled(sited.join(piles[0], "site", how)) for how in ("left_semi", "left_anti"))
+    lanes = piled.withColumn("lane", F.pmod(F.xxhash64("sources"), F.lit(math.isqrt(tasks_for(piled)) + 1)))
+    return merge_mosaics(lanes, [*keys, "lane"], Mosaic.as_values, part_columns).drop("lane").unionByName(others)
 
 
-def merge_mosaics(partials: DataFrame, keys: Sequence[str], finish: Callable[[Mosaic], tuple], added: str) -> DataFrame:
-    """One row per key and tile, with the columns that ``finish`` makes of its merged cells."""
+def merge_mosaics(
+    partials: DataFrame, keys: Sequence[str], finish: Callable[[Mosaic], tuple], added: str, block: Column | None = None
+) -> DataFrame:
+    """One row per key and tile, with the columns that ``finish`` makes of its merged cells.
+
+    With a ``block`` of the space-time curve, each task merges whole blocks, in the order of the curve.
+    """
 
     def merge(rows):
         parts, held = [], 0
@@ -161,7 +188,9 @@ def merge_mosaics(partials: DataFrame, keys: Sequence[str], finish: Callable[[Mo
                 parts, held = [_merge(parts)], 0
         yield finish(_merge(parts))
 
-    return map_groups(partials, [*keys, *TILE_KEY], merge, added)
+    tile = [*keys, *TILE_KEY]
+    dealt_by, order = (tile, tile) if block is None else ([block], [*curve_order(), *tile])
+    return map_runs(shuffle_by(partials, dealt_by).sortWithinPartitions(*order), tile, merge, added)
 
 
 def mosaic_cells(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -182,10 +211,8 @@ def mosaic_cells(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.withColumn("source", F.get("sources", "owner")).drop("sources", "owner")
 
 
-def mosaic_tiles(
-    partials: DataFrame, keys: Sequence[str], tile_size: int, cell_type: str, keep_sources: bool = False
-) -> DataFrame:
-    """The first band as packed tiles, rounded to the cell type.
+def mosaic_tiles(partials: DataFrame, tile_size: int, cell_type: str, keep_sources: bool = False) -> DataFrame:
+    """The first band of each ``ts`` as packed tiles, rounded to the cell type and in blocks of the space-time curve.
 
     With ``keep_sources``, each data cell remembers its source, so that later rasters can be merged in.
     """
@@ -200,7 +227,7 @@ def mosaic_tiles(
     added = packed_columns(SPARK_TYPES[cell_type])
     if keep_sources:
         added += f", sources {partials.schema['sources'].dataType.simpleString()}, owners array<int>"
-    return merge_mosaics(partials, keys, finish, added)
+    return merge_mosaics(partials, ["ts"], finish, added, curve_block(tile_size**2))
 
 
 def tiles_as_partials(tiles: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
@@ -217,4 +244,4 @@ def tiles_as_partials(tiles: DataFrame, keys: Sequence[str], tile_size: int) ->
 
     with_data = tiles.where(F.size("data") > 0).select(*keys, *TILE_KEY, *PACKED, "sources", "owners")
     source_type = tiles.schema["sources"].dataType.elementType.simpleString()
-    return map_rows(with_data, keys, reopen, _partial_columns(source_type))
+    return map_rows(with_data, keys, reopen, f"{_TILE}, {_partial_columns(source_type)}")

@@ -1,7 +1,7 @@
 """Working through rasters piece by piece, and the operators that need nothing more than that.
 
-The pieces of a small raster stay in the task that read it. Those of a large one are shuffled, so the work
-spreads over the cluster. If a large file is read by its path, many tasks share the reading as well.
+A piece is always read, worked on and encoded in one task. The row of a large raster is repeated for each share of
+its pieces and dealt over the cluster, so what is shuffled of a file that is read by its path is only its description.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gridloom.formats.geotiff import Profile, compress_segments
 from gridloom.functions.cell_types import from_stored, is_data
 from gridloom.grid import Box, Grid
-from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, cells_per_task, open_geotiff
-from gridloom.operators.tasks import map_partitions, map_rows, pack_array, shuffle_by, unpack_array, values_of
+from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, open_geotiff
+from gridloom.operators.tasks import map_partitions, shuffle_by, values_of
 
 PIECE_SIDE = 1024
 CELL_LIST = "x0 bigint, y0 bigint, across int, v array<double>"
@@ -27,7 +27,6 @@ ENCODED = (
     "n_data array<bigint>, sum_v array<double>"
 )
 _LIST_SIDE = 256
-_TASKS_PER_READER = 8
 
 
 class Piece(NamedTuple):
@@ -41,62 +40,46 @@ class Piece(NamedTuple):
 Cut = Callable[[tuple], Iterable[Piece]]
 
 
-def own_share(raster: tuple, plan: Iterable[tuple[Box, Box]]) -> list[tuple[Box, Box]]:
-    """The boxes and windows that fall to this row of a raster, from north to south."""
-    plan = sorted(plan, key=lambda entry: entry[1].y0)
-    return plan[len(plan) * raster.share // raster.n_shares : len(plan) * (raster.share + 1) // raster.n_shares]
+def own_share(raster: tuple, boxes: Iterable[Box]) -> list[Box]:
+    """The boxes that fall to this row of a raster."""
+    boxes = list(boxes)
+    return boxes[len(boxes) * raster.share // raster.n_shares : len(boxes) * (raster.share + 1) // raster.n_shares]
 
 
-def read_pieces(raster: tuple, plan: Iterable[tuple[Box, Box]]) -> Iterator[Piece]:
-    """Read the window for each box, from a file or from a decoded raster."""
+def read_pieces(
+    raster: tuple, boxes: Iterable[Box], window_of: Callable[[Box], Box] = lambda box: box
+) -> Iterator[Piece]:
+    """Read the window for each of this row's boxes, from north to south, out of a file or a decoded raster."""
+    plan = sorted(((box, window_of(box)) for box in own_share(raster, boxes)), key=lambda entry: entry[1].y0)
     if "v" in raster._fields:
         whole = Grid(**raster.grid).box
         cells = raster.v.reshape(1, *whole.shape)
-        yield from (Piece(box, window, cells[window.within(whole)]) for box, window in own_share(raster, plan))
-    else:
+        yield from (Piece(box, window, cells[window.within(whole)]) for box, window in plan)
+    elif plan:
         with open_geotiff(raster.path, raster.content) as reader:
-            yield from (Piece(box, window, reader.read(window)) for box, window in own_share(raster, plan))
+            yield from (Piece(box, window, reader.read(window)) for box, window in plan)
 
 
-def squares(raster: tuple, side: int = PIECE_SIDE) -> Iterator[tuple[Box, Box]]:
-    """A plan that takes every cell once."""
-    return ((box, box) for *_, box in Grid(**raster.grid).box.split(side))
+def squares(raster: tuple, side: int = PIECE_SIDE) -> Iterator[Box]:
+    """Boxes that take every cell once."""
+    return (box for *_, box in Grid(**raster.grid).box.split(side))
 
 
 def cut_squares(raster: tuple) -> Iterator[Piece]:
     return read_pieces(raster, squares(raster))
 
 
-def _shuffled_pieces(rasters: DataFrame, cut: Cut) -> DataFrame:
-    n_shares = F.lit(1)
-    if "content" in rasters.columns:
-        per_reader = _TASKS_PER_READER * cells_per_task(rasters.sparkSession)
-        n_shares = F.when(F.isnull("content"), F.ceil(F.expr("grid.width * grid.height") / per_reader)).otherwise(1)
-    rasters = rasters.withColumn("n_shares", n_shares)
-    rasters = rasters.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-
-    def read(raster):
-        return (([*piece.box, *piece.window], pack_array(piece.cells)) for piece in cut(raster))
-
-    carried = rasters.drop("content", "v", "share", "n_shares").columns
-    pieces = map_rows(shuffle_by(rasters, ["source", "share"]), carried, read, "corners array<bigint>, cells binary")
-    return shuffle_by(pieces, ["source", "corners"])
+def deal_shares(rasters: DataFrame) -> DataFrame:
+    """Repeat each row for every ``share`` of its ``n_shares``, and spread those over the tasks."""
+    return shuffle_by(rasters.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))")), ["source", "share"])
 
 
 def stream_pieces(
     rasters: DataFrame, large: bool, cut: Cut, kept: Sequence[str], work: Callable, added: str
 ) -> DataFrame:
     """Run ``work`` on each task's pairs of raster and piece. It yields the kept columns, then the added ones."""
-    if not large:
-        whole = rasters.withColumns({"share": F.lit(0), "n_shares": F.lit(1)})
-        return map_partitions(whole, kept, lambda rows: work((row, each) for row in rows for each in cut(row)), added)
-
-    def piece_of(row) -> Piece:
-        corners = row.corners.tolist()
-        return Piece(Box(*corners[:4]), Box(*corners[4:]), unpack_array(row.cells))
-
-    pieces = _shuffled_pieces(rasters, cut)
-    return map_partitions(pieces, kept, lambda rows: work((row, piece_of(row)) for row in rows), added)
+    shares = deal_shares(rasters) if large else rasters.withColumns({"share": F.lit(0), "n_shares": F.lit(1)})
+    return map_partitions(shares, kept, lambda rows: work((row, each) for row in rows for each in cut(row)), added)
 
 
 def map_pieces(rasters: DataFrame, large: bool, cut: Cut, kept: Sequence[str], work: Callable, added: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.crs import LON_LAT, transform
@@ -13,7 +13,7 @@ from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.joins import Places, fan_out, fits_broadcast
 from gridloom.operators.packed import pick_cells
-from gridloom.operators.tiles import TileBounds, within_bounds
+from gridloom.operators.tiles import TileBounds, covering_rectangles, within_bounds
 from gridloom.session import materialize_measured
 
 
@@ -42,21 +42,22 @@ class PointSet:
     layout: Layout
     places: DataFrame
     count: int
-    bounds: TileBounds
+    rectangles: list[TileBounds]
 
     @classmethod
     def on(cls, points: DataFrame, layout: Layout) -> PointSet:
         index = layout.index_of(F.col("x"), F.col("y"))
         places = locate_points(points, layout).select("point_id", *TILE_KEY, index.alias("index"))
         places, measured = materialize_measured(places, count=F.count("index"), **TileBounds.measures())
-        return cls(layout, places.where("index IS NOT NULL"), measured["count"], TileBounds.of(measured))
+        places = places.where("index IS NOT NULL")
+        return cls(layout, places, measured["count"], covering_rectangles(places, measured))
 
 
 def tiles_at_points(tiles: DataFrame, points: PointSet) -> DataFrame:
     """The tiles that hold at least one point, whole and once each."""
     wanted = points.places.select(*TILE_KEY)
     wanted = F.broadcast(wanted) if fits_broadcast(wanted, points.count) else wanted.distinct().hint("merge")
-    return within_bounds(tiles, points.bounds).join(wanted, list(TILE_KEY), "left_semi").select(*tiles.columns)
+    return within_bounds(tiles, *points.rectangles).join(wanted, list(TILE_KEY), "left_semi").select(*tiles.columns)
 
 
 def point_series(tiles: DataFrame, points: PointSet) -> DataFrame:
@@ -65,7 +66,7 @@ def point_series(tiles: DataFrame, points: PointSet) -> DataFrame:
     def read(pairs: DataFrame) -> DataFrame:
         return pick_cells(pairs, "index", points.layout.tile_cells).select("point_id", "ts", "v")
 
-    return fan_out(within_bounds(tiles, points.bounds), Places(points.places, points.count), TILE_KEY, read)
+    return fan_out(within_bounds(tiles, *points.rectangles), Places(points.places, points.count), TILE_KEY, read)
 
 
 def point_monthly_stats(tiles: DataFrame, points: PointSet) -> DataFrame:
@@ -83,3 +84,31 @@ def point_monthly_stats(tiles: DataFrame, points: PointSet) -> DataFrame:
             F.when(F.count("v") == F.count("*"), F.max("v")).alias("strict_max"),
         )
     )
+
+
+def point_events(tiles: DataFrame, points: PointSet, wet_from: float) -> DataFrame:
+    """Each point's unbroken runs of days with at least ``wet_from``; NoData and missing days end a run too.
+
+    A run has its ``first_day``, ``n_days``, ``total_v``, and its ``peak_v`` on the earliest ``peak_day``. It is
+    ``complete`` if the days on both sides of it are known to be dry.
+    """
+    day, wet, in_order = F.col("day"), F.col("v") >= wet_from, Window.partitionBy("point_id").orderBy("day")
+    days = point_series(tiles, points).where("v IS NOT NULL").withColumn("day", F.col("ts").cast("date"))
+
+    def dry_neighbour(step: int) -> Column:
+        return (F.lead(day, step).over(in_order) == day + step) & ~F.lead(wet, step).over(in_order)
+
+    marked = days.withColumns({"after_dry": dry_neighbour(-1), "before_dry": dry_neighbour(1)}).where(wet)
+    return (
+        marked.withColumn("event", day - F.row_number().over(in_order))
+        .groupBy("point_id", "event")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.count("*").cast("int").alias("n_days"),
+            F.sum("v").alias("total_v"),
+            F.max("v").alias("peak_v"),
+            F.min_by(day, F.struct(-F.col("v"), day)).alias("peak_day"),
+            (F.count_if("after_dry") + F.count_if("before_dry") == 2).alias("complete"),
+        )
+        .drop("event")
+    )

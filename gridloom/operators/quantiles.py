@@ -25,6 +25,13 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], percents: Sequen
     return running.groupBy(*keys).agg(F.sum("n").alias("n"), *map(percentile, percents))
 
 
+def sketched_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The columns of :func:`quantiles_of_counts` from a row per value ``v``, by a sketch of bounded size."""
+    sketch = F.percentile_approx("v", [percent / 100 for percent in percents]).alias("found")
+    found = values.where(F.col("v").isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), sketch)
+    return found.select(*keys, "n", *(F.get("found", at).alias(f"p{percent}") for at, percent in enumerate(percents)))
+
+
 def integer_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Exact percentiles of the whole numbers in ``v``: one row per key and ``pct``, with the count ``n``."""
     counts = values.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count("*").alias("n"))

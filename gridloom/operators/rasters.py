@@ -24,6 +24,8 @@ from gridloom.storage import BlockFile
 PROFILE_COLUMNS = f"grid {GRID_TYPE}, bands int, cell_type string, nodata double, metadata string"
 TASK_CELLS_SETTING = "spark.gridloom.cellsPerTask"
 _CELLS_PER_TASK = 1 << 22
+_SHARES_PER_COPY = 8
+_MOST_COPIES = 4
 
 
 def cells_per_task(spark: SparkSession) -> int:
@@ -72,14 +74,19 @@ class RasterSet:
     def by_size(self, job: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
         """Run ``job(rows, large)`` on the rasters that one task can take, and on any that it cannot.
 
-        Only the large ones need be shuffled in pieces, so a few huge files do not slow down a million small ones.
+        Only the large ones are dealt out, in ``n_shares``, so a few huge files do not slow down a million small ones.
+        A row that carries its file or its cells is copied for every share, and so gets fewer and larger shares.
         """
         limit = cells_per_task(self.rows.sparkSession)
         if max(self.measured["most_cells"] or 0, (self.measured.get("most_area") or 0) / self.cell_area) <= limit:
             return job(self.rows, False)
         growth = F.greatest(F.lit(1.0), F.expr(nominal_cell_area("grid")) / self.cell_area)
-        large = F.expr("grid.width * grid.height") * growth > limit
-        return job(self.rows.where(~large), False).unionByName(job(self.rows.where(large), True))
+        cells = F.expr("grid.width * grid.height")
+        by_path = F.isnull("content") if "content" in self.rows.columns else F.lit(False)
+        worth_a_copy = F.least(cells * _MOST_COPIES, F.greatest(F.lit(_SHARES_PER_COPY * limit), cells / _MOST_COPIES))
+        share = F.greatest(F.lit(limit), F.when(~by_path, worth_a_copy))
+        rows = self.rows.withColumn("n_shares", F.ceil(cells * growth / share))
+        return job(rows.where("n_shares <= 1"), False).unionByName(job(rows.where("n_shares > 1"), True))
 
 
 def decoded_rasters(table: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ Planes = Mapping[str, np.ndarray]
 # or, if the tiles are large, hold a few of them.
 _SORT_BYTES = 32 << 20
 _SLICE_CELLS = 1 << 17
-_SLICE_ROWS = 8
+SLICE_ROWS = 8
 
 
 def _reduce_rows(operation: np.ufunc, matrix: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ def plane_columns(tiles: DataFrame, inputs: Sequence[str]) -> list[str]:
     return [*PACKED, *(name for name in inputs if name != "v")] if is_packed(tiles.columns) else list(inputs)
 
 
-def _planes_of(rows: pa.RecordBatch, columns: Sequence[str]) -> Planes:
+def planes_of(rows: pa.RecordBatch, columns: Sequence[str]) -> Planes:
     def matrix(column: pa.Array) -> np.ndarray:
         values = column.flatten() if pa.types.is_list(column.type) else column
         return values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(column), -1)
@@ -107,7 +107,7 @@ def _planes_of(rows: pa.RecordBatch, columns: Sequence[str]) -> Planes:
     return planes | {name: matrix(rows[name]) for name in columns if not (planes and name in PACKED)}
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+def regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
@@ -119,14 +119,20 @@ def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.R
         yield pa.concat_batches(pending)
 
 
-def slices_of(
+def row_slices(
     batches: Iterator[pa.RecordBatch], columns: Sequence[str], order: Sequence[str] = ()
-) -> Iterator[tuple[pa.RecordBatch, Planes]]:
-    """A task's rows, a few at a time, with their planes. An ``order`` sorts the rows that arrive near each other."""
-    for batch in filter(len, _regrouped(batches, _SORT_BYTES) if order else batches):
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows, a few at a time. An ``order`` sorts the rows that arrive near each other."""
+    for batch in filter(len, regrouped(batches, _SORT_BYTES) if order else batches):
         first = batch[columns[0]]
-        step = max(_SLICE_ROWS, _SLICE_CELLS // (cells_per_tile(first) if is_packed(columns) else len(first[0])))
+        step = max(SLICE_ROWS, _SLICE_CELLS // (cells_per_tile(first) if is_packed(columns) else len(first[0])))
         ranks = pc.sort_indices(batch, [(key, "ascending") for key in order]) if order else None
         for start in range(0, len(batch), step):
-            rows = batch.take(ranks[start : start + step]) if order else batch[start : start + step]
-            yield rows, _planes_of(rows, columns)
+            yield batch.take(ranks[start : start + step]) if order else batch[start : start + step]
+
+
+def slices_of(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], order: Sequence[str] = ()
+) -> Iterator[tuple[pa.RecordBatch, Planes]]:
+    """:func:`row_slices`, each with its planes."""
+    return ((rows, planes_of(rows, columns)) for rows in row_slices(batches, columns, order))

@@ -15,11 +15,11 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from gridloom.session import task_count
+from gridloom.session import tasks_for
 
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 512
@@ -161,8 +161,8 @@ def peek(rows: Iterator[tuple]) -> tuple[tuple, Iterator[tuple]]:
     return first, chain([first], rows)
 
 
-def shuffle_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+def shuffle_by(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return frame.repartition(tasks_for(frame), *keys)
 
 
 def map_groups(

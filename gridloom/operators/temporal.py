@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import month_of
 from gridloom.grid import TILE_KEY, Layout
 from gridloom.operators.fold import average_tiles, fold_tiles
+from gridloom.operators.joins import sized
 from gridloom.operators.packed import cells_column, unpack_tiles
 from gridloom.operators.summaries import Planes, count_of, mean_of, sum_of
 from gridloom.operators.tasks import map_groups, shuffle_by
-from gridloom.operators.tiles import to_cells
+from gridloom.operators.tiles import TileBounds, covering_rectangles, to_cells, within_bounds
+from gridloom.session import materialize_measured
 
 
 def monthly_composite(tiles: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def longest_spell(tiles: DataFrame, layout: Layout, test: Callable[[np.ndarray],
 def trailing_means(tiles: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Per wanted position and ``day``, each cell's mean ``v`` over the ``length`` days that end on that day.
 
-    Requests are sorted into the histories, so a tile is read once however many periods it belongs to.
+    Only the wanted positions are shuffled. Requests are sorted into their histories, so a tile is read once however
+    many periods it belongs to.
     """
 
     def scan(history):
@@ -143,7 +146,10 @@ def trailing_means(tiles: DataFrame, wanted: DataFrame, length: int) -> DataFram
                 yield row.day, mean_of(np.nansum(days, axis=0), (~np.isnan(days)).sum(axis=0))
 
     requests = wanted.select(*TILE_KEY, F.unix_date("day").alias("day"), F.lit(True).alias("request")).distinct()
-    rows = _by_day(tiles).withColumn("request", F.lit(False)).unionByName(requests, allowMissingColumns=True)
+    requests, measured = materialize_measured(requests, count="count(*)", **TileBounds.measures())
+    positions = sized(requests.select(*TILE_KEY).distinct(), measured["count"])
+    needed = within_bounds(tiles, *covering_rectangles(requests, measured)).join(positions, list(TILE_KEY), "left_semi")
+    rows = _by_day(needed).withColumn("request", F.lit(False)).unionByName(requests, allowMissingColumns=True)
     means = map_groups(rows, TILE_KEY, scan, "day int, v array<double>", order=["day", "request"])
     return means.withColumn("day", F.date_from_unix_date("day"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import convert_value
 from gridloom.functions.columns import named
-from gridloom.functions.times import day_index, time_literal
+from gridloom.functions.times import DAY_ZERO, day_index, time_literal
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY, Layout
 from gridloom.operators.packed import cells_column, unpack_tiles
 
+_COVER_SIDE = 6
+
 
 class TileBounds(NamedTuple):
     """A rectangle of tiles, ends included. All four are ``None`` if it holds nothing."""
@@ -38,12 +40,31 @@ class TileBounds(NamedTuple):
         return 0 if self.col_min is None else (self.col_max - self.col_min + 1) * (self.row_max - self.row_min + 1)
 
 
-def within_bounds(tiles: DataFrame, bounds: TileBounds) -> DataFrame:
-    """The tiles in a rectangle, whole. The filter reaches the Parquet scan."""
-    if not bounds.n_tiles:
-        return tiles.limit(0)
-    west, north, east, south = map(int, bounds)
-    return tiles.where(f"tile_col >= {west} AND tile_col <= {east} AND tile_row >= {north} AND tile_row <= {south}")
+def _any_of(conditions: Sequence[str]) -> str:
+    """Joined as a balanced tree, which stays shallow however many there are."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})" if half else conditions[0]
+
+
+def within_bounds(tiles: DataFrame, *rectangles: TileBounds) -> DataFrame:
+    """The tiles in any of some rectangles, whole. The filter reaches the Parquet scan."""
+    inside = "tile_col >= {0} AND tile_col <= {2} AND tile_row >= {1} AND tile_row <= {3}"
+    conditions = [inside.format(*map(int, bounds)) for bounds in rectangles if bounds.n_tiles]
+    return tiles.where(_any_of(conditions)) if conditions else tiles.limit(0)
+
+
+def covering_rectangles(positions: DataFrame, measured: Mapping) -> list[TileBounds]:
+    """A few tight rectangles that hold some tile positions, whose ``count`` and bounds have been measured.
+
+    Few positions get one each. More are grouped by a coarse grid over their bounds, whose empty parts stay out.
+    """
+    whole = TileBounds.of(measured)
+    if whole.n_tiles <= 1:
+        return [whole]
+    spans = whole.col_max - whole.col_min, whole.row_max - whole.row_min
+    sides = (1 if measured["count"] <= _COVER_SIDE**2 else span // _COVER_SIDE + 1 for span in spans)
+    parts = (F.floor((F.col(key) - first) / side) for key, first, side in zip(TILE_KEY, whole, sides))
+    return sorted(map(TileBounds.of, positions.groupBy(*parts).agg(*named(TileBounds.measures())).collect()))
 
 
 def between_times(tiles: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
@@ -59,6 +80,19 @@ def between_times(tiles: DataFrame, start: datetime | str, end: datetime | str)
     return tiles.where(wanted)
 
 
+def in_months(tiles: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The rows of the months that begin on these days, by whichever stored columns let a scan skip the others."""
+    if not months:
+        return tiles.limit(0)
+    listed = ", ".join(f"DATE '{month}'" for month in months)
+    if "month" in tiles.columns:
+        return tiles.where(f"month IN ({listed})")
+    if "day_index" not in tiles.columns:
+        return tiles.where(f"trunc(ts, 'month') IN ({listed})")
+    days = "day_index >= datediff('{0}', '{1}') AND day_index <= datediff(last_day('{0}'), '{1}')"
+    return tiles.where(_any_of([days.format(month, DAY_ZERO) for month in months]))
+
+
 def in_year(tiles: DataFrame, year: int) -> DataFrame:
     return between_times(tiles, datetime(year, 1, 1), datetime.max.replace(year=year))
 

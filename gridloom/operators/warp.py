@@ -143,7 +143,8 @@ def cut_whole_target(method: str) -> Cut:
 
     def cut(raster) -> Iterator[Piece]:
         way = Regridding.of(raster)
-        return read_pieces(raster, ((box, way.window(box, reach)) for *_, box in way.target.box.split(SEGMENT_SIDE)))
+        boxes = (box for *_, box in way.target.box.split(SEGMENT_SIDE))
+        return read_pieces(raster, boxes, lambda box: way.window(box, reach))
 
     return cut
 
@@ -161,7 +162,7 @@ def cut_covered_tiles(method: str, tile_size: int) -> Cut:
         boxes = [box for *_, box in covered.split(tile_size)]
         if side < tile_size:
             boxes = [part for box in boxes for *_, part in box.split(side)]
-        return read_pieces(raster, ((box, way.window(box, reach)) for box in boxes))
+        return read_pieces(raster, boxes, lambda box: way.window(box, reach))
 
     return cut
 

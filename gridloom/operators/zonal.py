@@ -1,22 +1,24 @@
 """Statistics of a layer inside polygons.
 
-Each tile is reduced where it is read, to one small row per shape on it. Spark merges those per shape and key, and
-hands the result to the zones that have that shape.
+Tiles are reduced where they are read, to one small row per shape and key. Spark merges those of all tasks, and hands
+the result to the zones that have that shape.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridloom.functions.crs import LON_LAT, WEB_MERCATOR, transform
 from gridloom.functions.times import month_of
+from gridloom.grid import Layout
 from gridloom.operators.cover import Cover
 from gridloom.operators.packed import cells_column, unpack_tiles
-from gridloom.operators.quantiles import quantiles_of_counts
+from gridloom.operators.quantiles import quantiles_of_counts, sketched_quantiles
 from gridloom.operators.rasterise import explode_runs
 from gridloom.operators.summaries import Measure, Planes, count_of, max_of, min_of, sum_of
 from gridloom.operators.temporal import monthly_composite
@@ -57,12 +59,15 @@ def zonal_summary(
     return zones.per_zone(_per_shape(tiles, zones, keys, measures, **planes))
 
 
-def zonal_values(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
-    """One row per zone and cell inside it, with ``x``, ``y`` and ``v``, for any aggregate that Spark has."""
+def _values_per_shape(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
     tiles = unpack_tiles(tiles)
     parts = Cover.of(tiles, zones).join(tiles).select(*tiles.columns, F.inline("parts"))
-    cells = explode_runs(parts, zones.layout.tile_cells).withColumn("v", F.get("v", "index"))
-    return zones.per_zone(cells.select("*", *zones.layout.cell_of("index")).drop("index"))
+    return explode_runs(parts, zones.layout.tile_cells).withColumn("v", F.get("v", "index"))
+
+
+def zonal_values(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
+    """One row per zone and cell inside it, with ``x``, ``y`` and ``v``, for any aggregate that Spark has."""
+    return zones.per_zone(_values_per_shape(tiles, zones).select("*", *zones.layout.cell_of("index")).drop("index"))
 
 
 def zonal_max(tiles: DataFrame, zones: ZoneSet) -> DataFrame:
@@ -144,18 +149,25 @@ def zonal_top_days(tiles: DataFrame, zones: ZoneSet, count: int) -> DataFrame:
     return zones.per_zone(ranked.where(F.col("place") <= count))
 
 
-def zonal_monthly_volume(tiles: DataFrame, zones: ZoneSet, units_per_mm: float) -> DataFrame:
-    """Per zone and month, the ``volume_m3`` of a layer of depths and their area-weighted ``mean_mm``.
-
-    Web Mercator stretches both axes by the secant of the latitude, which each cell's ground area undoes.
-    """
-    layout, size = zones.layout, zones.layout.tile_size
+def _with_ground_area(layout: Layout) -> Callable[[Planes], Planes]:
+    """Adds each cell's ``area`` in square metres, undoing how Web Mercator stretches by the secant of the latitude."""
+    size = layout.tile_size
     if layout.epsg != WEB_MERCATOR:
         raise ValueError("ground areas are defined for Web Mercator layers only")
 
-    def on_the_ground(planes: Planes) -> Planes:
+    def add(planes: Planes) -> Planes:
         _, lat = transform(0.0, layout.centre_y(planes["tile_row"] * size + np.arange(size)), WEB_MERCATOR, LON_LAT)
-        area = np.repeat(layout.cell_w * layout.cell_h * np.cos(np.radians(lat)) ** 2, size, axis=1)
+        return {**planes, "area": np.repeat(layout.cell_w * layout.cell_h * np.cos(np.radians(lat)) ** 2, size, axis=1)}
+
+    return add
+
+
+def zonal_monthly_volume(tiles: DataFrame, zones: ZoneSet, units_per_mm: float) -> DataFrame:
+    """Per zone and month, the ``volume_m3`` of a layer of depths on the ground and their area-weighted ``mean_mm``."""
+    with_area = _with_ground_area(zones.layout)
+
+    def on_the_ground(planes: Planes) -> Planes:
+        area = with_area(planes)["area"]
         return {"litres": planes["v"] / units_per_mm * area, "area": np.where(np.isnan(planes["v"]), 0, area)}
 
     measures = [sum_of("litres", band="litres"), Measure("area_days", np.add, lambda planes: planes["area"])]
@@ -168,8 +180,29 @@ def zonal_monthly_volume(tiles: DataFrame, zones: ZoneSet, units_per_mm: float)
 def zonal_quantiles(tiles: DataFrame, zones: ZoneSet, percents: Sequence[int]) -> DataFrame:
     """Per zone with any data, ``n_data`` and one column ``p<percent>`` per percentile.
 
-    They are exact, from a count per distinct value, which needs a layer of whole numbers.
-    For continuous values, apply ``percentile_approx`` to :func:`zonal_values`.
+    For whole numbers they are exact, from a count per distinct value. For continuous values they come from a sketch
+    whose ranks are off by at most a ten-thousandth.
     """
-    counts = Cover.of(tiles, zones).count_values(tiles)
-    return zones.per_zone(quantiles_of_counts(counts, ["shape"], percents).withColumnRenamed("n", "n_data"))
+    if isinstance(tiles.schema[cells_column(tiles)].dataType.elementType, IntegralType):
+        quantiles = quantiles_of_counts(Cover.of(tiles, zones).count_values(tiles), ["shape"], percents)
+    else:
+        quantiles = sketched_quantiles(_values_per_shape(tiles, zones), ["shape"], percents)
+    return zones.per_zone(quantiles.withColumnRenamed("n", "n_data"))
+
+
+def zonal_class_areas(tiles: DataFrame, zones: ZoneSet, keys: Sequence[str], n_classes: int) -> DataFrame:
+    """For a layer of classes from 0: per zone, key and ``class``, its ``n_cells`` and their ground area ``area_m2``.
+
+    Where a zone has any data, ``n_classified`` cells in all, the absent classes are listed too.
+    """
+
+    def of_class(number: int) -> tuple[Measure, Measure]:
+        area = Measure(f"area_{number}", np.add, lambda planes: (planes["v"] == number) * planes["area"])
+        return count_of(f"n_{number}", lambda v: v == number), area
+
+    classes, with_area = range(n_classes), _with_ground_area(zones.layout)
+    measures = [count_of("n_data"), *(measure for number in classes for measure in of_class(number))]
+    sums = _per_shape(tiles, zones, keys, measures, inputs=["v", "tile_row"], prepare=with_area).where("n_data > 0")
+    listed = ", ".join(f"{number}, bigint(n_{number}), area_{number}" for number in classes)
+    columns = f"stack({n_classes}, {listed}) AS (class, n_cells, area_m2)", "bigint(n_data) AS n_classified"
+    return zones.per_zone(sums.selectExpr("shape", *keys, *columns))

@@ -43,15 +43,15 @@ def quarantine_updates(updates: DataFrame, layout: Layout, cell_type: str, outpu
 
 
 def merge_updates(catalog: Catalog, name: str, updates: DataFrame, zoom: int = 0) -> LayerAttributes:
-    """Merge new and corrected tiles into a layer, writing only those.
+    """Merge new and corrected tiles into a layer, rewriting only the files that they touch.
 
     A stored tile remembers the update that it came from, so loads may be repeated or come in any order.
     """
     layer = catalog.attributes(name, zoom)
     quarantine_updates(updates, layer.layout, layer.cell_type, catalog.folder_of(name))
-    winners = winning_updates(updates, layer.layout, layer.cell_type)
     stored = catalog.read_stored(name, zoom)
-    rivals = Touched.by(updates.dropna(subset=SPACE_TIME_KEY)).among(stored) if layer.n_tiles else stored
+    winners = winning_updates(updates, layer.layout, layer.cell_type)
+    rivals = Touched.by(winners).among(stored) if layer.n_tiles else stored
     return catalog.upsert(name, newer_than_stored(winners, rivals), zoom)
 
 

@@ -16,7 +16,6 @@ from gridloom.operators.rasters import RasterSet
 from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.reprojection import reproject_rainfall
-from gridloom.session import cached
 from gridloom.sources.catalog import Catalog, LayerAttributes
 from gridloom.sources.scan import READABLE, Scan, scan_rasters
 
@@ -49,8 +48,8 @@ def daily_mosaics(rasters: RasterSet, layout: Layout, cell_type: str = EXACT_TYP
 def _ingest(scan: Scan, catalog: Catalog, name: str, tile_size: int, cell_type: str) -> LayerAttributes:
     scan.quarantine(catalog.folder_of(name), "ingest")
     layout = floating_layout(WEB_MERCATOR, scan.accepted.measured, tile_size)
-    with cached(mosaic_tiles(daily_mosaics(scan.accepted, layout, cell_type), ["ts"], tile_size, cell_type)) as tiles:
-        return catalog.write(name, tiles, layout, cell_type)
+    tiles = mosaic_tiles(daily_mosaics(scan.accepted, layout, cell_type), tile_size, cell_type)
+    return catalog.write(name, tiles, layout, cell_type, in_blocks=True)
 
 
 def ingest(

@@ -14,15 +14,16 @@ from gridloom.functions.crs import LON_LAT, SUPPORTED_CODES, US_ALBERS, WEB_MERC
 from gridloom.functions.kernels import reach_of
 from gridloom.functions.paths import base_name, fingerprint, output_stem, unique_name
 from gridloom.operators.conversions import override_nodata
-from gridloom.operators.layouts import clip_to_world, warp_target
+from gridloom.operators.layouts import clip_to_world, extent_measures, warp_target
 from gridloom.operators.pieces import ENCODED, encode_piece, map_pieces, read_pieces, squares
 from gridloom.operators.rasters import RasterSet
 from gridloom.operators.warp import warp_encoded
-from gridloom.session import materialize, materialize_columns
+from gridloom.session import materialize, materialize_measured, shared_folder
 from gridloom.sources.archive import write_archive
 from gridloom.sources.files import with_suffix
 from gridloom.sources.images import encode_geotiffs, write_geotiffs
 from gridloom.sources.scan import READABLE, Scan, scan_rasters
+from gridloom.storage import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,15 @@ class Conversion:
     scan: Scan
     wrote: RasterSet
 
+    @classmethod
+    def of(cls, scan: Scan, writing: DataFrame, destination: str, stage: str) -> Conversion:
+        """Write the files, and quarantine the sources that were rejected or whose output is too large."""
+        extent = extent_measures("if(path IS NULL, NULL, grid)")
+        files, measured = materialize_measured(writing, n_oversized="count_if(path IS NULL)", **extent)
+        scan = scan.with_oversized(files.where("path IS NULL")) if measured["n_oversized"] else scan
+        scan.quarantine(destination, stage)
+        return cls(scan, RasterSet(files.where("path IS NOT NULL"), measured))
+
     @property
     def n_written(self) -> int:
         return self.wrote.count
@@ -44,8 +54,7 @@ def _write_warped(scan: Scan, destination: str, name: Column, method: str, zero_
     def write(rasters: DataFrame, large: bool) -> DataFrame:
         return write_geotiffs(warp_encoded(rasters, large, ["source", "name"], method, zero_fill), large, destination)
 
-    scan.quarantine(destination, "reproject")
-    return Conversion(scan, RasterSet.materialize(scan.accepted.with_columns(name=name).by_size(write)))
+    return Conversion.of(scan, scan.accepted.with_columns(name=name).by_size(write), destination, "reproject")
 
 
 def reproject_rainfall(
@@ -101,10 +110,16 @@ def reproject_to_archive(
         return encode_geotiffs(warp_encoded(rasters, large, ["source"], method, zero_fill=True), large)
 
     scan = _scan_for_warp(files, epsg, method, nodata, systems)
+    spark, encoded = files.sparkSession, scan.accepted.by_size(encode).withColumn("oversized", F.isnull("content"))
+    with scratch_folder(shared_folder(spark), "reprojected") as scratch:
+        encoded.write.parquet(scratch)
+        stored = spark.read.schema(encoded.schema).parquet(scratch)
+        records = stored.where("NOT oversized").withColumn("name", base_name(F.col("source")))
+        write_archive(records, destination, partitions)
+        results, measured = materialize_measured(stored.drop("content"), n_oversized="count_if(oversized)")
+    scan = scan.with_oversized(results.where("oversized")) if measured["n_oversized"] else scan
     scan.quarantine(destination, "reproject")
-    encoded = materialize_columns(scan.accepted.by_size(encode), "reprojected")
-    write_archive(encoded.withColumn("name", base_name(F.col("source"))), destination, partitions)
-    return scan.with_rejected(encoded)
+    return scan.with_rejected(results.where("NOT oversized").drop("oversized"))
 
 
 def chunk_files(files: DataFrame, destination: str, side: int = 1024) -> DataFrame:

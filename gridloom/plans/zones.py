@@ -1,18 +1,38 @@
-"""The job that prepares a table of polygons for other jobs."""
+"""Jobs on a table of polygons: preparing it for other jobs, and cutting a map out of a layer for each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.grid import Layout
-from gridloom.operators.zones import parse_zones
+from gridloom.operators.clipping import clipped_pieces
+from gridloom.operators.cover import Cover
+from gridloom.operators.fold import average_tiles
+from gridloom.operators.rasters import RasterSet
+from gridloom.operators.zones import ZoneSet, parse_zones
+from gridloom.sources.images import write_geotiffs
 from gridloom.sources.tables import StoredTable, quarantine
 
 
+def _quarantine_invalid(parsed: DataFrame, output: str) -> None:
+    invalid = parsed.where("reason IS NOT NULL").select("zone_id", "geojson", "reason")
+    quarantine(parsed.sparkSession, output, "zones").replace(invalid)
+
+
 def store_zones(zones: DataFrame, layout: Layout, output: str) -> DataFrame:
     """Store every zone with its projected rings in the table ``zones``, and quarantine the invalid ones."""
-    spark = zones.sparkSession
-    stored = StoredTable(spark, output, "zones").replace(parse_zones(zones, layout))
-    invalid = stored.where("reason IS NOT NULL").select("zone_id", "geojson", "reason")
-    quarantine(spark, output, "zones").replace(invalid)
+    stored = StoredTable(zones.sparkSession, output, "zones").replace(parse_zones(zones, layout))
+    _quarantine_invalid(stored, output)
     return stored
+
+
+def write_zone_maps(tiles: DataFrame, layout: Layout, zones: DataFrame, destination: str) -> RasterSet:
+    """Write each zone's map of yearly means as ``<zone_id>/<year>.tif``, NoData outside the zone."""
+    _quarantine_invalid(parse_zones(zones, layout), destination)
+    polygons = ZoneSet.on(zones, layout)
+    cover = Cover.of(tiles, polygons)
+    means = average_tiles(cover.touched(tiles).withColumn("year", F.year("ts")), ["year"])
+    pieces = polygons.per_zone(clipped_pieces(means, cover, layout, ["year"]))
+    named = pieces.withColumn("name", F.format_string("%d/%d.tif", "zone_id", "year"))
+    return RasterSet.materialize(write_geotiffs(named, True, destination))

@@ -16,7 +16,7 @@ from gridloom.plans import rainfall, reprojection
 from gridloom.session import work_folder
 from gridloom.sources.archive import read_archive
 from gridloom.sources.catalog import Catalog
-from gridloom.sources.datasets import read_rasters, read_table
+from gridloom.sources.datasets import read_table
 from gridloom.sources.files import inventory, time_range
 from gridloom.sources.images import all_bands, file_size
 from gridloom.sources.scan import READABLE, scan_rasters, with_profiles
@@ -59,7 +59,7 @@ def scan_raster_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_dated_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the usable rainfall files, with its time and map position."""
-    scan = rainfall.scan_rainfall(read_rasters(spark, data_dir, "rain_files"))
+    scan = rainfall.scan_rainfall(read_table(spark, data_dir, "rain_files"))
     scan.quarantine(work_folder(spark, "dated-rasters"), "scan")
     return raster_cells(scan.accepted, ["path", "ts"]).select(
         "path",
@@ -75,12 +75,12 @@ def scan_dated_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_multiband(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the values in every band of every readable map sheet."""
-    return band_statistics(scan_rasters(read_rasters(spark, data_dir, "archive_files")).accepted, ["path"])
+    return band_statistics(scan_rasters(read_table(spark, data_dir, "archive_files")).accepted, ["path"])
 
 
 def reproject_rainfall_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw rainfall deliveries in Web Mercator under standard names, and report on each."""
-    files = read_rasters(spark, data_dir, "raw_rain_files")
+    files = read_table(spark, data_dir, "raw_rain_files")
     report = reprojection.reproject_rainfall(files, work_folder(spark, "reprojected"), _DATA_NAME).report()
     stem = F.when(F.col("status") == "ok", output_stem(F.col("source"), _DATA_NAME))
     return report.select(_source_path(), "status", stem.alias("stem"), "name", *_written_raster())
@@ -88,7 +88,7 @@ def reproject_rainfall_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the map sheets in the three standard systems into one equal-area archive, and report on each."""
-    files = read_rasters(spark, data_dir, "archive_files")
+    files = read_table(spark, data_dir, "archive_files")
     report = reprojection.reproject_to_archive(files, work_folder(spark, "archive"), systems=STANDARD_CODES)
     return report.select(_source_path(), base_name(F.col("source")).alias("name"), "status", *_written_raster())
 
@@ -96,28 +96,28 @@ def reproject_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the map sheets into an equal-area archive, and list its records as the next job would read them."""
     archive = work_folder(spark, "archive")
-    reprojection.reproject_to_archive(read_rasters(spark, data_dir, "archive_files"), archive, systems=STANDARD_CODES)
+    reprojection.reproject_to_archive(read_table(spark, data_dir, "archive_files"), archive, systems=STANDARD_CODES)
     records = with_profiles(read_archive(spark, archive)).withColumnRenamed("path", "name")
     return records.select("name", "grid.epsg", "grid.xmin", "grid.ymax", *file_size(), "bands", "cell_type", "nodata")
 
 
 def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the map sheets, from whatever system, in the UTM zone at the middle of the continent."""
-    files = read_rasters(spark, data_dir, "archive_files")
+    files = read_table(spark, data_dir, "archive_files")
     report = reprojection.reproject_files(files, work_folder(spark, "utm"), _UTM_14_NORTH).report()
     return report.select(_source_path(), "status", "name", "grid.epsg", "grid.xmin", "grid.ymax", *_written_raster())
 
 
 def chunk_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the map sheets into files of at most 1024 by 1024 cells, and list those."""
-    pieces = reprojection.chunk_files(read_rasters(spark, data_dir, "archive_files"), work_folder(spark, "chunks"))
+    pieces = reprojection.chunk_files(read_table(spark, data_dir, "archive_files"), work_folder(spark, "chunks"))
     place = "chunk_col", "chunk_row", "grid.xmin", "grid.ymax"
     return pieces.select(_source_path(), *place, *file_size(), all_bands("n_data"), all_bands("sum_v"))
 
 
 def _ingested(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, Layout]:
     catalog = Catalog(spark, work_folder(spark, "catalog"))
-    layer = rainfall.ingest(read_rasters(spark, data_dir, "rain_files"), catalog, **options)
+    layer = rainfall.ingest(read_table(spark, data_dir, "rain_files"), catalog, **options)
     return catalog.read_stored(layer.name), layer.layout
 
 
@@ -148,6 +148,6 @@ def ingested_total_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_rainfall_to_zonal_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproject and ingest the raw deliveries, and give each zone's monthly mean rain from the stored layer."""
-    files, zones = read_rasters(spark, data_dir, "raw_rain_files"), read_table(spark, data_dir, "query_zones")
+    files, zones = read_table(spark, data_dir, "raw_rain_files"), read_table(spark, data_dir, "query_zones")
     series = rainfall.raw_files_to_zonal_series(files, zones, work_folder(spark, "rainfall-chain"), _DATA_NAME)
     return series.drop("max_v")

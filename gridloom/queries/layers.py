@@ -146,8 +146,8 @@ def read_layer_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_layer_geotiffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the layer as daily GeoTIFFs of up to 32 by 32 tiles, and describe each file as read back."""
     files = layers.export_geotiffs(_rain(spark, data_dir), RAIN_LAYOUT, TILE_CELL_TYPE, work_folder(spark, "export"))
-    keys, totals = ["ts", "block_col", "block_row", "name"], ["n_data", F.col("sum_v").cast("bigint")]
-    return read_back(files.rows, keys).select(*keys, "grid.xmin", "grid.ymax", *file_size(), *totals)
+    keys, totals = ["ts", "block_col", "block_row", "name"], ["n_data[0] AS n_data", "bigint(sum_v[0]) AS sum_v"]
+    return read_back(files.rows, keys).select(*keys, "grid.xmin", "grid.ymax", *file_size(), *map(F.expr, totals))
 
 
 def upsert_rain_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from gridloom.operators.documents import series_documents, summary_documents
 from gridloom.operators.temporal import in_time_order
 from gridloom.operators.tiles import TileBounds, between_times, count_data
 from gridloom.plans.rainfall import LAYER
-from gridloom.plans.zones import store_zones
+from gridloom.plans.zones import store_zones, write_zone_maps
 from gridloom.session import work_folder
 from gridloom.sources.datasets import RAIN_LAYOUT, RAIN_UNITS_PER_MM, read_table
 from gridloom.sources.documents import write_documents
+from gridloom.sources.images import all_bands, file_size, read_back
 
 
 def _rain_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, points.PointSet]:
@@ -58,6 +59,11 @@ def point_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.point_monthly_stats(*_rain_and_points(spark, data_dir)).drop("max_v", "strict_max")
 
 
+def point_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of days with a millimetre or more at each point, with its length, total and peak."""
+    return points.point_events(*_rain_and_points(spark, data_dir), RAIN_UNITS_PER_MM)
+
+
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the projected polygons, and give each one's validity, envelope and rectangle of tiles."""
     stored = store_zones(read_table(spark, data_dir, "query_zones"), RAIN_LAYOUT, work_folder(spark, "zones"))
@@ -131,6 +137,14 @@ def approx_zonal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal.zonal_quantiles(*_rain_and_zones(spark, data_dir), [50, 95])
 
 
+def clip_zone_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each polygon's yearly mean rain as a GeoTIFF that is blank outside it, and describe each as read back."""
+    rain, polygons = read_table(spark, data_dir, "rain_tiles"), read_table(spark, data_dir, "query_zones")
+    maps = write_zone_maps(rain, RAIN_LAYOUT, polygons, work_folder(spark, "zone-maps"))
+    keys, totals = ["zone_id", "year", "name"], map(all_bands, ("n_data", "sum_v", "sum_xv", "sum_yv"))
+    return read_back(maps.rows, keys).select(*keys, "grid.xmin", "grid.ymax", *file_size(), *totals)
+
+
 def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each polygon's overall maximum and mean as JSON documents."""
     totals = zonal.zonal_totals(*_rain_and_zones(spark, data_dir))

@@ -35,6 +35,21 @@ POINT_MONTHLY_MAX = f"SELECT point_id, month, max_v, strict_max FROM ({POINT_MON
 
 POINT_MONTHLY_MEAN = f"SELECT point_id, month, n_days, mean_v FROM ({POINT_MONTHS.format(tiles='rain_tiles')})"
 
+POINT_RAIN_EVENTS = f"""
+    WITH days AS MATERIALIZED (SELECT point_id, CAST(ts AS DATE) AS day, v FROM ({POINT_SERIES})),
+    wet AS (
+        SELECT *, day - CAST(row_number() OVER (PARTITION BY point_id ORDER BY day) AS INT) AS event
+        FROM days WHERE v >= 10
+    ), events AS (
+        SELECT point_id, min(day) AS first_day, CAST(count(*) AS INT) AS n_days, CAST(sum(v) AS BIGINT) AS total_v,
+               max(v) AS peak_v, first(day ORDER BY v DESC, day) AS peak_day
+        FROM wet GROUP BY point_id, event
+    )
+    SELECT events.*, coalesce(before.v < 10 AND after.v < 10, false) AS complete FROM events
+    LEFT JOIN days AS before ON before.point_id = events.point_id AND before.day = first_day - 1
+    LEFT JOIN days AS after ON after.point_id = events.point_id AND after.day = first_day + n_days
+"""
+
 _VERTICES = f"""
     documents AS MATERIALIZED (SELECT DISTINCT zone_id, geojson FROM query_zones WHERE json_valid(geojson)),
     polygons AS (
@@ -149,3 +164,18 @@ ZONAL_PERCENTILES = f"""
     SELECT zone_id, count(*) AS n_data, quantile_disc(v, 0.5) AS p50, quantile_disc(v, 0.95) AS p95
     FROM zone_values WHERE v IS NOT NULL GROUP BY ALL
 """
+
+YEARLY_ZONE_MAPS = f"""
+    WITH {CELLS}, {INSIDE.format(cell=1000)}, means AS (
+        SELECT zone_id, CAST(year(ts) AS INT) AS year, x, y, avg(v) AS v
+        FROM cells JOIN inside USING (x, y) WHERE v IS NOT NULL GROUP BY ALL
+    ), placed AS (
+        SELECT *, min(x) OVER map AS west, min(y) OVER map AS north
+        FROM means WINDOW map AS (PARTITION BY zone_id, year)
+    )
+    SELECT zone_id, year, zone_id || '/' || year || '.tif' AS name, -2e7 + 1e3 * west AS xmin,
+           2e7 - 1e3 * north AS ymax, CAST(max(x) - west + 1 AS INT) AS width,
+           CAST(max(y) - north + 1 AS INT) AS height, count(*) AS n_data, sum(v) AS sum_v,
+           sum((x - west) * v) AS sum_xv, sum((y - north) * v) AS sum_yv
+    FROM placed GROUP BY zone_id, year, west, north
+"""

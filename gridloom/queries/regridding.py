@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cell_types import INTEGER_TYPES
 from gridloom.functions.crs import LON_LAT, STANDARD_CODES, US_ALBERS
-from gridloom.grid import TILE_KEY, Grid, Layout
+from gridloom.grid import TILE_KEY, Grid
 from gridloom.operators import layouts
 from gridloom.operators.conversions import convert_rasters, override_nodata, with_data_totals
 from gridloom.operators.mosaic import mosaic_cells, partial_mosaics, with_own_layouts
 from gridloom.operators.rasters import RasterSet, decoded_rasters
 from gridloom.operators.warp import warp_cells, with_warp_targets
-from gridloom.sources.datasets import read_rasters, read_table
-from gridloom.sources.images import file_size
+from gridloom.plans.terrain import write_terrain
+from gridloom.plans.tile_trees import build_class_pyramids
+from gridloom.session import work_folder
+from gridloom.sources.catalog import Catalog
+from gridloom.sources.datasets import CONTINENT_LAYOUT, read_table
+from gridloom.sources.images import file_size, read_back_cells
 
-_CONTINENT = Layout(US_ALBERS, -3_000_000.0, 4_000_000.0, 1000.0, 1000.0, tile_size=256)
 _FILL_VALUE = -9999
 _TILE_SIZE = 512
 
@@ -26,7 +29,7 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded_rasters(read_rasters(spark, data_dir, "source_rasters")).withColumn("source", F.col("raster_id"))
+    return decoded_rasters(read_table(spark, data_dir, "source_rasters")).withColumn("source", F.col("raster_id"))
 
 
 def _standard(sheets: DataFrame) -> DataFrame:
@@ -67,11 +70,28 @@ def retile_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warp_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of each data set, from all three standard systems, as one equal-area layer of 1 km cells."""
-    sheets = RasterSet.measure(_standard(_sheets(spark, data_dir))).aimed_at(_CONTINENT)
-    cells = mosaic_cells(partial_mosaics(sheets, ["data_name"], _CONTINENT.tile_size, "nearest"), ["data_name"])
+    sheets = RasterSet.measure(_standard(_sheets(spark, data_dir))).aimed_at(CONTINENT_LAYOUT)
+    partials = partial_mosaics(sheets, ["data_name"], CONTINENT_LAYOUT.tile_size, "nearest")
+    cells = mosaic_cells(partials, ["data_name"])
     return cells.where("n_sources > 0").selectExpr("data_name", "x", "y", "n_sources", "source AS raster_id", "v")
 
 
+def terrain_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the slope, aspect and shaded relief of the merged elevation sheets as layers, and list their cells."""
+    sheets = _standard(_sheets(spark, data_dir)).where("data_name = 'elevation'")
+    cells = write_terrain(sheets, CONTINENT_LAYOUT, Catalog(spark, work_folder(spark, "catalog")))
+    return cells.withColumnRenamed("height", "v")
+
+
+def build_class_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each Web Mercator data set as a tile tree that blends no values, and read back its data cells."""
+    tiles = build_class_pyramids(_sheets(spark, data_dir), work_folder(spark, "class-tiles"))
+    x, y = (f"{layouts.WEB_TILE_SIZE}L * {tile} + {cell} AS {cell}" for tile, cell in zip(TILE_KEY, "xy"))
+    return read_back_cells(tiles.rows, ["data_name", "zoom", *TILE_KEY]).selectExpr(
+        "data_name", "zoom", x, y, *TILE_KEY, "v"
+    )
+
+
 def warp_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid that each sheet would get in each of the three standard systems."""
     targets = F.array(*(layouts.warp_target(F.col("grid"), epsg) for epsg in STANDARD_CODES))

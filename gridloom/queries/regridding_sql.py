@@ -41,8 +41,8 @@ _EXTENTS = """
 FLOATING_LAYOUTS = f"""
     WITH {_EXTENTS}
     SELECT data_name, epsg, tile_size, n_rasters, xmin, ymin, xmax, ymax, cell_w, cell_h,
-           CAST(ceil((xmax - xmin) / cell_w) AS BIGINT) AS n_cols,
-           CAST(ceil((ymax - ymin) / cell_h) AS BIGINT) AS n_rows,
+           CAST(ceil(round((xmax - xmin) / cell_w, 6)) AS BIGINT) AS n_cols,
+           CAST(ceil(round((ymax - ymin) / cell_h, 6)) AS BIGINT) AS n_rows,
            CAST(ceil(n_cols / tile_size) AS INT) AS layout_cols, CAST(ceil(n_rows / tile_size) AS INT) AS layout_rows,
            list_filter(
                ['uint8', 'int16', 'uint16', 'int32', 'uint32', 'float32', 'float64'], lambda name: name IN present
@@ -57,7 +57,7 @@ ZOOMED_LAYOUTS = f"""
            CAST(floor((edge - ymax) / cell_size / 256) AS INT) AS row_min,
            CAST(ceil((edge + xmax) / cell_size / 256) - 1 AS INT) AS col_max,
            CAST(ceil((edge - ymin) / cell_size / 256) - 1 AS INT) AS row_max
-    FROM (SELECT *, pi() * 6378137 AS edge, unnest(range(31)) AS zoom FROM extents WHERE epsg = 3857)
+    FROM (SELECT *, pi() * 6378137 AS edge, unnest(range(32)) AS zoom FROM extents WHERE epsg = 3857)
     WHERE cell_size <= cell_w * (1 + 1e-9)
     QUALIFY row_number() OVER (PARTITION BY data_name ORDER BY zoom) = 1
 """

@@ -9,12 +9,14 @@ from gridloom.functions.colors import VEGETATION_RAMP
 from gridloom.functions.times import time_literal
 from gridloom.functions.vegetation import SCENE_BANDS, savi
 from gridloom.operators import bands, learning
+from gridloom.operators.joins import sized
 from gridloom.operators.quantiles import equal_count_breaks
-from gridloom.operators.zonal import zonal_monthly
+from gridloom.operators.zonal import zonal_class_areas, zonal_monthly
 from gridloom.operators.zones import ZoneSet
+from gridloom.plans import models
 from gridloom.session import work_folder
+from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import IMAGERY_LAYOUT, RAIN_LAYOUT, read_table
-from gridloom.sources.tables import StoredTable
 
 _TRAINING_ENDS = "2013-01-01"
 
@@ -73,20 +75,31 @@ def approx_ndvi_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the centres of five land cover classes from the cloud-free cells."""
-    centres = learning.fit_land_cover(bands.clear_observations(_stacks(spark, data_dir), IMAGERY_LAYOUT), 5)
-    return StoredTable(spark, work_folder(spark, "land-cover"), "centres").replace(centres.coalesce(1))
+    return models.train_land_cover(_tiles(spark, data_dir), IMAGERY_LAYOUT, work_folder(spark, "land-cover"))
+
+
+def zonal_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the land cover classes, store each year's map of them, and give their areas in every polygon."""
+    tiles, model = _tiles(spark, data_dir), work_folder(spark, "land-cover")
+    catalog, n_classes = Catalog(spark, work_folder(spark, "catalog")), models.LAND_COVER_CLASSES
+    centres = models.train_land_cover(tiles, IMAGERY_LAYOUT, model, n_classes)
+    layer = models.map_land_cover(tiles, IMAGERY_LAYOUT, model, catalog)
+    zones = ZoneSet.on(read_table(spark, data_dir, "query_zones"), IMAGERY_LAYOUT)
+    areas = zonal_class_areas(catalog.read(layer.name), zones, ["year"], n_classes)
+    return areas.join(sized(centres.drop("n_cells"), n_classes), F.expr("class = cluster_id")).selectExpr(
+        "zone_id", "year", "cluster_id", "red", "nir", "n_cells", "area_m2 / 1e6 AS area_km2", "n_classified"
+    )
 
 
 def cloud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a cloud detector from the passes before 2013, and score the later ones with it."""
     tiles, past = _tiles(spark, data_dir), F.col("ts") < time_literal(_TRAINING_ENDS)
-    model = learning.fit_cloud_model(learning.cloud_examples(tiles.where(past), IMAGERY_LAYOUT))
-    model.save(f"{work_folder(spark, 'clouds')}/model.json")
-    later = learning.cloud_examples(tiles.where(~past), IMAGERY_LAYOUT)
-    return later.select("ts", "x", "y", "cloudy", model.probability(F.col("red"), F.col("nir")).alias("p_cloud"))
+    model = work_folder(spark, "clouds")
+    models.train_cloud_model(tiles.where(past), IMAGERY_LAYOUT, model)
+    return models.detect_clouds(tiles.where(~past), IMAGERY_LAYOUT, model)
 
 
 def ndvi_rain_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vegetation of each rain tile responds to the rain of the past thirty days."""
     rain = read_table(spark, data_dir, "rain_tiles")
-    return learning.rain_response(_stacks(spark, data_dir), IMAGERY_LAYOUT, rain, RAIN_LAYOUT, 30)
+    return learning.rain_response(_tiles(spark, data_dir), IMAGERY_LAYOUT, rain, RAIN_LAYOUT, 30)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from gridloom.functions.columns import Expression, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_BYTES_SETTING = "spark.gridloom.bytesPerTask"
+_TASK_BYTES = 32 << 20
+_MOST_WAVES = 64
 
 _SQL_DEFAULTS = {
     # A stored byte of raster unpacks into far more work than a byte of an ordinary table, so small inputs are
@@ -108,6 +111,24 @@ def materialize_measured(frame: DataFrame, **measures: Expression) -> tuple[Data
     return materialize(frame), observation.get
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost is computation, which adaptive execution would misjudge from its bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Tasks for a stage whose cost is computation, which adaptive execution would misjudge from its bytes.
+
+    The count grows with the stored bytes behind the stage, up to a number of waves over all cores. Those bytes may
+    be pruned to next to nothing, and the idle tasks should then cost little.
+    """
+    cores, per_task = spark.sparkContext.defaultParallelism, int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
+    by_bytes = min(-(-n_bytes // per_task), _MOST_WAVES * cores)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), cores, by_bytes)
+
+
+def tasks_for(frame: DataFrame) -> int:
+    """:func:`task_count` for the files that a frame reads, and no fewer than any checkpoint that it reads has."""
+    sources, n_bytes, n_parts = frame._jdf.queryExecution().analyzed().collectLeaves(), 0, 0
+    for source in map(sources.apply, range(sources.size())):
+        kind = source.nodeName()
+        if kind == "LogicalRelation":
+            n_bytes += source.relation().sizeInBytes()
+        elif kind == "LogicalRDD":
+            n_parts = max(n_parts, source.rdd().getNumPartitions())
+    return max(task_count(frame.sparkSession, n_bytes), n_parts)

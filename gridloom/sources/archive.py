@@ -2,38 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.storage import absolute, list_names, move_file, write_file
-
-_DONE = "_SUCCESS"
-
-
-def _is_part(name: str) -> bool:
-    """Whether a name is that of an archive's part or of the checksum beside it."""
-    return name.lstrip(".").startswith("part-")
+from gridloom.sources.folders import replace_parts
+from gridloom.storage import absolute
 
 
 def write_archive(files: DataFrame, destination: str, partitions: int) -> None:
-    """Pack rows of ``name`` and ``content`` into at most this many parts. Names may repeat.
+    """Pack rows of ``name`` and ``content`` into at most this many parts, in place of an earlier run's.
 
-    The parts are written out of sight and then moved in, with ``_SUCCESS`` last. Whatever an earlier run left
-    is kept in a hidden ``_earlier-*`` folder, so the destination never shows parts of two runs.
+    Names may repeat.
     """
-    destination, run = absolute(destination), uuid.uuid4().hex[:12]
-    draft, earlier = f"{destination}/_draft-{run}", f"{destination}/_earlier-{run}"
-    if not files.isEmpty():
-        records = files.select("name", "content").coalesce(partitions).rdd
-        records.map(lambda file: (file.name, bytearray(file.content))).saveAsSequenceFile(draft)
-
-    present = list_names(destination)
-    for name in [*{_DONE}.intersection(present), *filter(_is_part, present)]:
-        move_file(f"{destination}/{name}", f"{earlier}/{name}")
-    for name in filter(_is_part, list_names(draft)):
-        move_file(f"{draft}/{name}", f"{destination}/{name}")
-    write_file(f"{destination}/{_DONE}", [])
+
+    def write(folder: str) -> None:
+        if not files.isEmpty():
+            records = files.select("name", "content").coalesce(partitions).rdd
+            records.map(lambda file: (file.name, bytearray(file.content))).saveAsSequenceFile(folder)
+
+    replace_parts(files.sparkSession, destination, write)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:

@@ -10,13 +10,14 @@ import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.functions.columns import named
-from gridloom.functions.times import day_index, z_index
+from gridloom.functions.times import curve_order, day_index
 from gridloom.grid import GRID_TYPE, SPACE_TIME_KEY, Grid, Layout
 from gridloom.operators.packed import is_packed, pack_tiles, unpack_tiles
 from gridloom.operators.tasks import map_rows
@@ -87,11 +88,11 @@ def _folder_name(layer: str) -> str:
     return layer if plain == layer != "" else f"{plain}+{hashlib.sha256(layer.encode()).hexdigest()[:32]}"
 
 
-def _in_curve_order(tiles: DataFrame) -> DataFrame:
-    indexed = tiles.withColumns({"year": F.year("ts"), "day_index": day_index("ts")})
-    indexed = indexed.withColumn("z_index", z_index(F.col("tile_col"), F.col("tile_row"), F.col("day_index")))
+def _in_curve_order(tiles: DataFrame, in_blocks: bool = False) -> DataFrame:
+    year, z_index = curve_order()
+    indexed = tiles.withColumns({"year": year, "day_index": day_index("ts"), "z_index": z_index})
     order = [*(["zoom"] if "zoom" in tiles.columns else []), "year", "z_index", "ts"]
-    return indexed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return (indexed if in_blocks else indexed.repartitionByRange(*order)).sortWithinPartitions(*order)
 
 
 class Catalog:
@@ -151,13 +152,16 @@ class Catalog:
         layer = LayerAttributes(name, zoom, layout, cell_type)
         self._table(name, zoom).commit(describe_part("", columns, 0), layer.as_properties())
 
-    def write(self, name: str, tiles: DataFrame, layout: Layout, cell_type: str, zoom: int = 0) -> LayerAttributes:
+    def write(
+        self, name: str, tiles: DataFrame, layout: Layout, cell_type: str, zoom: int = 0, in_blocks: bool = False
+    ) -> LayerAttributes:
         """Store a layer in place of any earlier one of that name and zoom.
 
-        Spark samples the tiles before it sorts them, so cache any that are costly to compute.
+        Spark samples the tiles before it sorts them, so cache any that are costly to compute. Tiles that come
+        ``in_blocks`` of the curve, as mosaics do, are neither sampled nor shuffled.
         """
         layer = LayerAttributes(name, zoom, layout, cell_type)
-        table = self._writer(layer)
+        table = replace(self._writer(layer), arrange=partial(_in_curve_order, in_blocks=in_blocks))
         part, measured = table.stage(tiles, LayerAttributes.measures())
         layer = layer.including(measured)
         table.commit(part, layer.as_properties())
@@ -178,7 +182,7 @@ class Catalog:
         return stored
 
     def upsert(self, name: str, tiles: DataFrame, zoom: int = 0) -> LayerAttributes:
-        """Replace or add whole tiles, writing only those. Their ``is_new`` column tells which are additions."""
+        """Replace or add whole tiles, rewriting only their files. The column ``is_new`` tells which are additions."""
         layer = self.attributes(name, zoom)
         table = self._writer(layer)
         if is_packed(table.columns()) and not is_packed(tiles.columns):
@@ -186,11 +190,11 @@ class Catalog:
         with cached(tiles):
             part, measured = table.stage(tiles, LayerAttributes.measures("count_if(is_new)"), drop=["is_new"])
         layer = layer.including(measured)
-        table.commit(part, layer.as_properties(), keep_earlier=True)
+        table.merge(part, layer.as_properties())
         return layer
 
     def compact(self, name: str, zoom: int = 0) -> None:
-        """Rewrite a layer with its upserts applied. Do so once their keys are too many to broadcast to its readers."""
+        """Rewrite a layer as one part, which gathers the small files of many upserts and frees the replaced ones."""
         layer = self.attributes(name, zoom)
         self.write(name, self.read_stored(name, zoom), layer.layout, layer.cell_type, zoom)
 

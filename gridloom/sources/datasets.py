@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.crs import WEB_MERCATOR
+from gridloom.functions.crs import US_ALBERS, WEB_MERCATOR
 from gridloom.grid import Layout
 from gridloom.session import apply_defaults
 from gridloom.sources.files import file_stream
-from gridloom.storage import total_bytes
 
 RAIN_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 1000.0, 1000.0, 40_000, 40_000, tile_size=16)
 IMAGERY_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 250.0, 250.0, 160_000, 160_000, tile_size=16)
 INGEST_LAYOUT = Layout(WEB_MERCATOR, -20_000_000.0, 20_000_000.0, 2000.0, 2000.0, tile_size=512)
+CONTINENT_LAYOUT = Layout(US_ALBERS, -3_000_000.0, 4_000_000.0, 1000.0, 1000.0, tile_size=256)
 TILE_CELL_TYPE = "uint16"
 RAIN_UNITS_PER_MM = 10
 
@@ -37,8 +37,6 @@ SCHEMAS = {
     "query_zones": "zone_id bigint, geojson string",
 }
 
-_SMALL_SHARE_BYTES = 2 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -48,15 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_rasters(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with a whole raster in each row. One too small to give every core a split is dealt out by key."""
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < total_bytes(table_path(data_dir, name)) < cores * _SMALL_SHARE_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files. The pattern lets it be a single file as well as a folder."""
     return file_stream(apply_defaults(spark), SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.sources.folders import replace_parts
 from gridloom.storage import absolute
 
 
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder, with the text in ``doc`` embedded as JSON, and return them as read back."""
+    """Write rows in place of an earlier run's, with the text in ``doc`` as JSON, and return them as read back."""
     fields = F.to_json(F.struct(*documents.drop("doc").columns), {"ignoreNullFields": "false"})
     line = F.concat(F.lit('{"doc":'), "doc", F.lit(","), F.substr(fields, F.lit(2)))
-    documents.select(line).write.text(absolute(folder))
+    replace_parts(documents.sparkSession, folder, documents.select(line).write.text)
     return documents.sparkSession.read.schema(documents.schema).json(absolute(folder))

@@ -6,42 +6,51 @@ so a file of any size can be shared among many of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.functions.paths import base_name, has_tiff_name, output_stem, time_from_path, uri_parts
-from gridloom.storage import absolute
+from gridloom.session import apply_defaults, task_count
+from gridloom.sources.listing import list_files
+from gridloom.storage import read_file
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_INLINE_BYTES = 16 << 20
+_OPENING_BYTES = 128 << 10
 
 
 def no_content() -> Column:
     return F.lit(None).cast("binary").alias("content")
 
 
-def _as_files(listing: DataFrame, content: Column | str) -> DataFrame:
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return listing.select("path", modified_at, F.col("length").alias("n_bytes"), content)
+def _content_of(path: Column) -> Column:
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            yield from (pa.array([path and read_file(path)], pa.binary()) for path in paths.to_pylist())
+
+    return read_files(path).alias("content")
 
 
 def read_folder(
-    spark: SparkSession, location: str, files_per_split: int | None = None, inline_bytes: int = _INLINE_BYTES
+    spark: SparkSession, location: str, files_per_split: int | None = None, inline_bytes: int | None = None
 ) -> DataFrame:
-    """Every file under a folder, a URI or a pattern such as ``s3a://bucket/prefix*``.
+    """Every file under a folder, a URI or a pattern such as ``s3a://bucket/prefix*``, with its ``n_bytes``.
 
-    Only files of up to ``inline_bytes`` carry their content. With ``files_per_split`` none does, and the paths
-    are dealt out at about that many per task. As everywhere in Spark, empty files and names that start with
-    ``.`` or ``_`` are passed over.
+    That includes empty files and names that start with ``.`` or ``_``; only the jobs' own bookkeeping is left out.
+    The paths are dealt out at about ``files_per_split`` per task, or else by their bytes. No file is opened yet, so
+    one that a later filter or join drops never is. Files of up to ``inline_bytes`` carry their content.
     """
-    listing = spark.read.load(absolute(location), "binaryFile", _LISTING, recursiveFileLookup=True)
-    if files_per_split is not None:
-        if files_per_split < 1:
-            raise ValueError("a split holds at least one file")
-        return _as_files(listing, no_content()).repartition(max(1, -(-listing.count() // files_per_split)), "path")
-    small = F.col("length") <= inline_bytes
-    return _as_files(listing.where(small), "content").unionByName(_as_files(listing.where(~small), no_content()))
+    if files_per_split is not None and files_per_split < 1:
+        raise ValueError("a split holds at least one file")
+    listing, n_files, n_bytes = list_files(apply_defaults(spark), location)
+    by_bytes = task_count(spark, n_bytes + n_files * _OPENING_BYTES)
+    listing = listing.repartition(max(1, -(-n_files // files_per_split)) if files_per_split else by_bytes, "path")
+    if inline_bytes is None:
+        return listing.select("*", no_content())
+    return listing.select("*", _content_of(F.when(F.col("n_bytes") <= inline_bytes, F.col("path"))))
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -49,12 +58,6 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
-def stream_folder(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files under a folder as they arrive. They must appear whole, for example by being moved in."""
-    reader = file_stream(spark, _LISTING).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_files(reader.load(absolute(location), "binaryFile"), no_content())
-
-
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     """The files whose path ends in the suffix, where case matters. An empty suffix keeps them all."""
     return files.where(F.col("path").endswith(suffix))

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.formats.geotiff import Profile, file_chunks
+from gridloom.formats.geotiff import MAX_FILE_BYTES, SEGMENT_SIDE, GeoTiffReader, Profile, file_chunks, most_file_bytes
 from gridloom.formats.png import Strip, compress_strip, image_chunks
 from gridloom.functions.cell_types import is_data
 from gridloom.functions.colors import ColorRamp
@@ -24,13 +24,19 @@ from gridloom.operators.tasks import map_groups, map_rows, map_runs, peek, shuff
 from gridloom.sources.files import no_content
 from gridloom.storage import absolute, write_file
 
+FILE_BYTES_SETTING = "spark.gridloom.maxFileBytes"
+_MAX_VALUE_BYTES = (2 << 30) - (16 << 20)
 _PER_PIECE = ("numbers", "ends", "segments", "n_data", "sum_v")
 
 
 def _assemble(
-    pieces: DataFrame, large: bool, key: str, counters: Sequence[str], save: Callable, added: str
+    pieces: DataFrame, large: bool, key: str, counters: Sequence[str], save: Callable, added: str, limit: int
 ) -> DataFrame:
-    """One row per file, with what ``save(first piece, chunks)`` returns and the sums of its pieces' counters."""
+    """One row per file, with what ``save(first piece, chunks)`` returns and the sums of its pieces' counters.
+
+    A file that would be longer than the limit is not saved, and has null instead.
+    """
+    limit = min(limit, int(pieces.sparkSession.conf.get(FILE_BYTES_SETTING, str(limit))))
     summed = ["n_data", "sum_v", *counters]
     kept = pieces.drop(key, *_PER_PIECE, *counters).columns
     if large:
@@ -53,7 +59,9 @@ def _assemble(
         first, rows = peek(rows)
         rows = rows if large else list(rows)
         n_bytes = first.file_bytes if large else sum(len(row.segments) for row in rows)
-        saved = save(first, file_chunks(Profile.of(first), segments(rows), n_bytes))
+        profile, saved = Profile.of(first), None
+        if most_file_bytes(profile, n_bytes) <= limit:
+            saved = save(first, file_chunks(profile, segments(rows), n_bytes))
         yield saved, *totals
 
     columns = [added, *(f"{name} {pieces.schema[name].dataType.simpleString()}" for name in summed)]
@@ -64,7 +72,8 @@ def write_geotiffs(pieces: DataFrame, large: bool, folder: str, counters: Sequen
     """Write the encoded pieces that share a ``name`` as one deflate GeoTIFF under the folder.
 
     Unless ``large``, the pieces of a file must follow each other in one partition. The result is a frame of
-    rasters that can be read by their ``path``, with ``n_data`` and ``sum_v`` per band.
+    rasters that can be read by their ``path``, with ``n_data`` and ``sum_v`` per band. A file that is too large
+    for the format is not written, and its ``path`` is null.
     """
     folder = absolute(folder)
 
@@ -72,12 +81,16 @@ def write_geotiffs(pieces: DataFrame, large: bool, folder: str, counters: Sequen
         write_file(f"{folder}/{first.name}", chunks)
         return f"{folder}/{first.name}"
 
-    return _assemble(pieces, large, "name", counters, save, "path string").select("*", no_content())
+    return _assemble(pieces, large, "name", counters, save, "path string", MAX_FILE_BYTES).select("*", no_content())
 
 
 def encode_geotiffs(pieces: DataFrame, large: bool) -> DataFrame:
-    """Like :func:`write_geotiffs`, but return each ``source``'s file as ``content``."""
-    return _assemble(pieces, large, "source", (), lambda _, chunks: b"".join(chunks), "content binary")
+    """Like :func:`write_geotiffs`, but return each ``source``'s file as ``content``, if one value can hold it."""
+
+    def join(_, chunks: Iterable[bytes]) -> bytes:
+        return b"".join(chunks)
+
+    return _assemble(pieces, large, "source", (), join, "content binary", _MAX_VALUE_BYTES)
 
 
 def file_size() -> list[Column]:
@@ -90,19 +103,42 @@ def all_bands(total: str) -> Column:
     return F.aggregate(F.slice(total, 2, F.array_size(total)), F.get(total, 0), lambda a, b: a + b).alias(total)
 
 
+def _data_cells(reader: GeoTiffReader, side: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Band, ``y``, ``x`` and value of a file's data cells, square by square."""
+    for *_, box in reader.profile.grid.box.split(side):
+        stored = reader.read(box)
+        band, y, x = np.nonzero(is_data(stored, reader.profile.nodata))
+        yield band, y + box.y0, x + box.x0, stored[band, y, x].astype(np.float64)
+
+
 def read_back(written: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Open each written file again, and give the ``grid``, ``n_data`` and ``sum_v`` that are really in it."""
+    """Open each written file again, and give what is really in it.
+
+    That is its ``grid`` and, per band, ``n_data`` and the sums of the values, ``sum_v``, and of their products with
+    their column and row, ``sum_xv`` and ``sum_yv``.
+    """
 
     def describe(file):
-        n_data, total = 0, 0.0
         with open_geotiff(file.path, None) as reader:
-            for *_, box in reader.profile.grid.box.split(PIECE_SIDE):
-                stored = reader.read(box)
-                values = stored[is_data(stored, reader.profile.nodata)]
-                n_data, total = n_data + len(values), total + values.sum(dtype=np.float64)
-        yield reader.profile.grid.as_struct(), n_data, total
+            totals = np.zeros((4, reader.profile.bands))
+            for band, y, x, values in _data_cells(reader, PIECE_SIDE):
+                totals += [np.bincount(band, term, totals.shape[1]) for term in (None, values, x * values, y * values)]
+        yield reader.profile.grid.as_struct(), *totals
+
+    sums = ", ".join(f"{name} array<double>" for name in ("sum_v", "sum_xv", "sum_yv"))
+    return map_rows(written.select("path", *kept), kept, describe, f"grid {GRID_TYPE}, n_data array<bigint>, {sums}")
+
+
+def read_back_cells(written: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Open each written file again, and give a row per data cell with its ``band``, ``y``, ``x`` and value ``v``."""
+
+    def read(file):
+        with open_geotiff(file.path, None) as reader:
+            yield from _data_cells(reader, SEGMENT_SIDE)
 
-    return map_rows(written.select("path", *kept), kept, describe, f"grid {GRID_TYPE}, n_data bigint, sum_v double")
+    lists = {"band": "int", "y": "bigint", "x": "bigint", "v": "double"}
+    added = ", ".join(f"{name} array<{kind}>" for name, kind in lists.items())
+    return map_rows(written.select("path", *kept), kept, read, added).select(*kept, F.inline(F.arrays_zip(*lists)))
 
 
 def write_pngs(
@@ -123,7 +159,7 @@ def write_pngs(
         grid = Grid(**raster.grid)
         rows = max(1, PIECE_SIDE**2 // grid.width)
         strips = (Box(0, y0, grid.width, min(y0 + rows, grid.height)) for y0 in range(0, grid.height, rows))
-        return read_pieces(raster, ((strip, strip) for strip in strips))
+        return read_pieces(raster, strips)
 
     def paint(raster, piece):
         stored = piece.cells[bands]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from xml.etree import ElementTree
@@ -16,13 +17,17 @@ from gridloom.formats.geotiff import CORRUPT, UnreadableError
 from gridloom.functions.columns import computed_once, first_failure
 from gridloom.operators.joins import sized
 from gridloom.operators.layouts import extent_measures
-from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, open_geotiff
+from gridloom.operators.pieces import deal_shares
+from gridloom.operators.rasters import PROFILE_COLUMNS, RasterSet, cells_per_task, open_geotiff
+from gridloom.operators.tasks import map_rows
 from gridloom.session import materialize_measured
+from gridloom.sources.files import no_content
 from gridloom.sources.tables import quarantine
 
 READABLE = "grid IS NOT NULL"
 VERIFY_SETTING = "spark.gridloom.verifyCells"
 _REPORT_ROWS_PER_TASK = 5000
+_SHARES_VERIFIED_AT_ONCE = 8
 _IS_CORRUPT = f"defect = '{CORRUPT}'"
 
 
@@ -34,10 +39,10 @@ def _tag_texts(metadata: str | None) -> list[str]:
     return sorted(f"{item.get('name')}={item.text or ''}" for item in items if "name" in item.attrib)
 
 
-def _inspect(path: str, content: bytes | None, verify: bool) -> dict:
+def _inspect(path: str, content: bytes | None, verify: bool, most_cells: float) -> dict:
     try:
         with open_geotiff(path, content) as reader:
-            if verify:
+            if verify and (content is not None or reader.profile.grid.box.n_cells <= most_cells):
                 reader.verify()
     except UnreadableError as error:
         return {"defect": str(error)}
@@ -45,32 +50,54 @@ def _inspect(path: str, content: bytes | None, verify: bool) -> dict:
     return dict(zip(profile._fields, profile.as_values()), tags=_tag_texts(profile.metadata))
 
 
-def with_profiles(files: DataFrame, verify: bool = True) -> DataFrame:
+def with_profiles(files: DataFrame, verify: bool = True, most_cells: float = math.inf) -> DataFrame:
     """Add each file's profile and its ``name=value`` ``tags``, or the ``defect`` that makes it unreadable.
 
-    Without ``verify`` only headers are read, which shows all but damage inside the compressed cells.
+    Without ``verify`` only headers are read, which shows all but damage inside the compressed cells. So it is
+    for files of more than ``most_cells`` that are read by their path.
     """
     schema = StructType.fromDDL(f"{PROFILE_COLUMNS}, tags array<string>, defect string")
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def read_headers(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        headers = [_inspect(path, content.as_py(), verify) for path, content in zip(paths.to_pylist(), contents)]
-        return pa.array(headers, arrow_type)
+        pairs = zip(paths.to_pylist(), contents)
+        return pa.array([_inspect(path, content.as_py(), verify, most_cells) for path, content in pairs], arrow_type)
 
     return files.withColumn("header", computed_once(read_headers("path", "content"))).select(*files.columns, "header.*")
 
 
-def _measure_checked(checked: DataFrame) -> tuple[DataFrame, dict]:
+def _measure_checked(checked: DataFrame, **more: str) -> tuple[DataFrame, dict]:
     return materialize_measured(
         checked,
         n_rejected="count(reason)",
         n_corrupt=f"count_if({_IS_CORRUPT})",
         corrupt_bytes=f"sum(if({_IS_CORRUPT}, octet_length(source), 0))",
         **extent_measures("if(reason IS NULL, grid, NULL)"),
+        **more,
     )
 
 
+def _damaged(large: DataFrame, most_cells: int) -> tuple[DataFrame, dict]:
+    """The sources with corrupt cells among files that are read by their path, each verified by many tasks."""
+
+    def verify(file):
+        try:
+            with open_geotiff(file.path, None) as reader:
+                reader.verify(file.share, file.n_shares)
+        except UnreadableError:
+            yield (CORRUPT,)
+
+    shares = deal_shares(large.selectExpr("source", "path", f"ceil(grid.width * grid.height / {most_cells}) n_shares"))
+    return materialize_measured(map_rows(shares, ["source"], verify, "defect string").distinct(), count="count(*)")
+
+
+def _marked(report: DataFrame, sources: DataFrame, reason: str, defect: str | None = None) -> DataFrame:
+    marks = sources.select("source", F.lit(reason).alias("new_reason"), F.lit(defect).alias("new_defect"))
+    merged = {name: F.coalesce(name, f"new_{name}") for name in ("reason", "defect")}
+    return report.join(marks.hint("merge"), "source", "left").withColumns(merged).select(*report.columns)
+
+
 @dataclass(frozen=True)
 class Scan:
     """The outcome of checking rasters. ``report`` has a row for each, without its cells, and any ``reason``."""
@@ -91,6 +118,10 @@ class Scan:
         few_tasks = self.report.coalesce(1 + n_checked // _REPORT_ROWS_PER_TASK)
         return few_tasks.where("reason IS NOT NULL").select("source", "reason", "defect")
 
+    def with_oversized(self, results: DataFrame) -> Scan:
+        """Report the sources of these results as ``too_large``, which shows only once their output is compressed."""
+        return Scan(self.accepted, _marked(self.report, results, "too_large"))
+
     def quarantine(self, output: str, stage: str) -> None:
         """List the rejected sources beside a job's output, in place of an earlier run's list."""
         quarantine(self.report.sparkSession, output, stage).replace(self.rejected)
@@ -107,19 +138,29 @@ def scan_rasters(
     """Verify and measure files in one pass that keeps no cells. Each is identified by ``source``, its path.
 
     ``derive`` can add columns to the files and their profiles, and ``reason`` says why to reject such a row; by
-    default only unreadable files are. Accepted rows are read from the files again, since joining them back would
-    shuffle the content.
+    default only unreadable files are. Accepted rows that carry their content are read from the files again,
+    since joining them back would shuffle it.
     """
     files = files.select("path", "content", F.col("path").alias("source"))
     reason = first_failure(unreadable=READABLE) if reason is None else reason
     verify = files.sparkSession.conf.get(VERIFY_SETTING, "true").lower() != "false"
+    most_cells = _SHARES_VERIFIED_AT_ONCE * cells_per_task(files.sparkSession)
 
     def checked(some: DataFrame, verify: bool) -> DataFrame:
-        return derive(with_profiles(some, verify).drop("tags")).withColumn("reason", reason)
+        return derive(with_profiles(some, verify, most_cells).drop("tags")).withColumn("reason", reason)
+
+    described = checked(files, verify).withColumn("inline", F.isnotnull("content")).drop("content")
+    report, measured = _measure_checked(described, n_inline="count_if(inline)")
+    if verify and (measured["most_cells"] or 0) > most_cells:
+        large = report.where(f"reason IS NULL AND NOT inline AND grid.width * grid.height > {most_cells}")
+        damaged, found = _damaged(large, most_cells)
+        if found["count"]:
+            marked = _marked(report, damaged, "unreadable", CORRUPT)
+            report, measured = _measure_checked(marked, n_inline="count_if(inline)")
+    report = report.drop("inline")
 
-    report, measured = _measure_checked(checked(files, verify).drop("content", "metadata"))
     if measured["n_corrupt"]:
         corrupt = report.where(_IS_CORRUPT).select("source")
         files = files.join(sized(corrupt, measured["n_corrupt"], measured["corrupt_bytes"]), "source", "left_anti")
-    accepted = checked(files, verify=False).where("reason IS NULL")
-    return Scan(RasterSet(accepted.drop("reason", "defect"), measured), report)
+    rasters = checked(files, verify=False) if measured["n_inline"] else report.select("*", no_content())
+    return Scan(RasterSet(rasters.where("reason IS NULL").drop("reason", "defect"), measured), report)

@@ -1,7 +1,8 @@
-"""Parquet tables that readers never see half written, and that take a few new rows without a rewrite.
+"""Parquet tables that readers never see half written.
 
-Every write goes to a new folder. A small JSON file, swapped in last, names the folders that make up the table.
-Nothing is ever deleted, so a running reader keeps its data; :meth:`StoredTable.unused_folders` tells a
+Every write goes to a new folder, a part. A small JSON file, swapped in last, names the parts that make up the table.
+An upsert rewrites just the files that hold one of its keys and notes them as replaced, so reading is always a plain
+scan. Nothing is ever deleted, so a running reader keeps its data; :meth:`StoredTable.unused_folders` tells a
 clean-up job what may go. A table has one writer at a time.
 """
 
@@ -10,23 +11,28 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.functions.times import month_of
+from gridloom.grid import TILE_KEY
 from gridloom.operators.joins import sized
 from gridloom.session import observed
 from gridloom.storage import absolute, exists, list_names, read_file, write_file
 
-_MAX_PARTS = 12
+# Names a file within its part, wherever the table is moved. A filter on it applies before any file is opened.
+_FILE_DIGEST = "md5(substring_index(_metadata.file_path, '/', -2))"
+_NEIGHBOURHOOD_BITS = {"tile": 5, "id": 16}
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+def _among(digests: Iterable[str]) -> Column:
+    return F.expr(f"_file IN ({', '.join(map(repr, digests))})")
 
 
 def describe_part(folder: str, schema: StructType, n_rows: int, only: Mapping[str, str] | None = None) -> dict:
@@ -41,7 +47,7 @@ def publish(folder: str, name: str, parts: Sequence[dict], properties: Mapping)
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table ``name`` in a folder. A row of a later part replaces the earlier row with the same ``keys``.
+    """The table ``name`` in a folder. An upserted row replaces the earlier row with the same ``keys``.
 
     ``arrange`` puts rows in the order in which they are stored.
     """
@@ -67,8 +73,11 @@ class StoredTable:
         """What the last writer recorded along with its rows."""
         return self._state()["properties"] if self.exists() else {}
 
+    def _parts_with_rows(self) -> list[dict]:
+        return [part for part in self._state()["parts"] if part["n_rows"]] if self.exists() else []
+
     def has_rows(self) -> bool:
-        return self.exists() and any(part["n_rows"] for part in self._state()["parts"])
+        return bool(self._parts_with_rows())
 
     def columns(self) -> list[str]:
         return StructType.fromJson(self._state()["parts"][0]["schema"]).names
@@ -76,60 +85,105 @@ class StoredTable:
     def folders(self) -> list[str]:
         return [self._locate(part["folder"]) for part in self._state()["parts"]]
 
+    def _is_own(self, entry: str) -> bool:
+        return bool(re.fullmatch(rf"{re.escape(self.name)}-part=[0-9a-f]+", entry))
+
     def unused_folders(self) -> list[str]:
         """What earlier versions and stopped runs left behind. A write that is under way is among them."""
-        names = (name for name in list_names(self.folder) if re.fullmatch(rf"{re.escape(self.name)}-[0-9a-f]+", name))
-        return sorted(set(map(self._locate, names)) - set(self.folders()))
+        return sorted(set(map(self._locate, filter(self._is_own, list_names(self.folder)))) - set(self.folders()))
+
+    def _scan_alike(self, parts: Sequence[dict]) -> DataFrame:
+        """One part, or several of the table's own with equal columns, whose folders Spark takes for partitions."""
+        first, folders = parts[0], [self._locate(part["folder"]) for part in parts if part["n_rows"]]
+        schema = StructType.fromJson(first["schema"])
+        names, entry, reader = list(schema.names), F.lit(first["folder"]), self.spark.read
+        if len(parts) > 1:
+            schema, reader = schema.add(f"{self.name}-part", "string"), reader.option("basePath", absolute(self.folder))
+            entry = F.concat(F.lit(f"{self.name}-part="), f"`{self.name}-part`")
+        rows = reader.schema(schema).parquet(*folders)
+        # Rows that are picked from a shared folder may repeat across its files, which can therefore only go together.
+        digest = F.md5(entry) if first["only"] else F.expr(_FILE_DIGEST)
+        rows = rows.select(*names, entry.alias("_part"), digest.alias("_file"))
+        if replaced := [digest for part in parts for digest in part.get("replaced", ())]:
+            rows = rows.where(~_among(replaced))
+        for column, value in first["only"].items():
+            rows = rows.where(F.col(column) == value).drop(column)
+        return rows.dropDuplicates(list(self.keys)) if first["only"] else rows
+
+    def _scan(self, parts: Sequence[dict]) -> DataFrame:
+        """The rows that count, each with its ``_part`` and ``_file``."""
+        alike = defaultdict(list)
+        for part in parts:
+            own = self._is_own(part["folder"])
+            alike[StructType.fromJson(part["schema"]).simpleString() if own else part["folder"]].append(part)
+        scans = map(self._scan_alike, alike.values())
+        return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), scans)
 
     def read_part(self, part: dict) -> DataFrame:
-        folders = [self._locate(part["folder"])] if part["n_rows"] else []
-        rows = self.spark.read.schema(StructType.fromJson(part["schema"])).parquet(*folders)
-        for column, value in part["only"].items():
-            rows = rows.where(F.col(column) == value).drop(column)
-        return rows.dropDuplicates(list(self.keys)) if part["only"] else rows
-
-    def _merged(self, parts: Sequence[dict]) -> DataFrame:
-        """The rows that count. The first part is not shuffled as long as the keys of the others are few."""
-        base, *later = map(self.read_part, parts)
-        if not later:
-            return base
-        changes = _union([rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(later)])
-        changed = sized(changes.select(*self.keys), sum(part["n_rows"] for part in parts[1:]))
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return _union([base.join(changed, list(self.keys), "left_anti"), changes.drop("_part", "_age")])
+        return self._scan([part]).drop("_part", "_file")
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._merged(self._state()["parts"])
+        return self._scan(self._state()["parts"]).drop("_part", "_file")
 
     def stage(
         self, rows: DataFrame, measures: Mapping[str, str] | None = None, drop: Sequence[str] = ()
     ) -> tuple[dict, dict]:
         """Write rows that no reader sees yet. Returns their part, and the measures taken before ``drop`` applies."""
-        entry = f"{self.name}-{uuid.uuid4().hex[:12]}"
+        entry = f"{self.name}-part={uuid.uuid4().hex[:12]}"
         rows, observation = observed(self.arrange(rows), {"n_rows": "count(*)", **(measures or {})})
         rows = rows.drop(*drop)
         rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(self._locate(entry))
         measured = observation.get
         return describe_part(entry, rows.schema, measured.pop("n_rows")), measured
 
-    def commit(self, part: dict, properties: Mapping, keep_earlier: bool = False) -> None:
-        """Show a staged part to readers, alone or on top of the earlier ones."""
-        parts = [part]
-        if keep_earlier and self.exists():
-            parts = [each for each in (*self._state()["parts"], part) if each["n_rows"]] or parts
-        publish(absolute(self.folder), self.name, self._compacted(parts), properties)
-
-    def _compacted(self, parts: list[dict]) -> list[dict]:
-        """Merge the newest parts once there are too many. A part joins in only if those after it are half its size."""
-        if len(parts) <= _MAX_PARTS:
+    def _near(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
+        """The rows in the partitions and within the ranges of some keys, by a filter that reaches the scan."""
+        keys = keys if set(self.partition_by) <= set(keys.columns) else self.arrange(keys)
+        ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in self.keys)
+        partitions = (F.collect_set(F.col(name).cast("string")) for name in self.partition_by)
+        count, *found = keys.agg(F.count("*"), *ends, *partitions).first()
+        for place, (name, texts) in enumerate(zip([*self.keys, *self.partition_by], found)):
+            values = [F.lit(text).cast(keys.schema[name].dataType) for text in texts]
+            if place < len(self.keys):
+                rows = rows.where(F.col(name).between(*values))
+            elif name in rows.columns:
+                rows = rows.where(F.col(name).isin(values) | F.isnull(name))
+        return rows, count
+
+    def _parts_without(self, keys: DataFrame) -> list[dict]:
+        """The table's parts once these keys are gone. Only the files that hold one of them are rewritten."""
+        parts = self._parts_with_rows()
+        rows = self._scan(parts)
+        near, count = self._near(rows, keys)
+        keys, hit = sized(keys.select(*self.keys), count), defaultdict(list)
+        for entry, digest in near.join(keys, keys.columns, "left_semi").select("_part", "_file").distinct().collect():
+            hit[entry].append(digest)
+        if not hit:
             return parts
-        first = len(parts) - 2
-        while first and parts[first - 1]["n_rows"] <= 2 * sum(part["n_rows"] for part in parts[first:]):
-            first -= 1
-        return [*parts[:first], self.stage(self._merged(parts[first:]))[0]]
+
+        touched = rows.where(_among(digest for digests in hit.values() for digest in digests)).drop("_part", "_file")
+        remaining = [self.stage(touched.join(keys, keys.columns, "left_anti").select(*touched.columns))[0]]
+        for part in parts:
+            replaced = [*part.get("replaced", ()), *hit.get(part["folder"], ())]
+            if part["folder"] not in hit or not (part["only"] or len(replaced) == len(self._scan([part]).inputFiles())):
+                remaining.insert(-1, {**part, "replaced": replaced})
+        return remaining
+
+    def _publish(self, parts: Sequence[dict], properties: Mapping) -> None:
+        publish(absolute(self.folder), self.name, [part for part in parts if part["n_rows"]] or parts[-1:], properties)
+
+    def commit(self, part: dict, properties: Mapping) -> None:
+        """Show a staged part to readers as the whole table."""
+        self._publish([part], properties)
+
+    def merge(self, part: dict, properties: Mapping, replacing: DataFrame | None = None) -> None:
+        """Show a staged part to readers in place of the rows with its keys, or with a wider set of keys."""
+        if self.has_rows():
+            earlier = self._parts_without(self.read_part(part) if replacing is None else replacing)
+            self._publish([*earlier, part], properties)
+        else:
+            self.commit(part, properties)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -137,13 +191,29 @@ class StoredTable:
         self.commit(part, {})
         return self.read_part(part)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or replace rows, at most one per key, writing only those, and return them as stored."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._publish([*self._parts_with_rows(), self.stage(rows)[0]], {})
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Stage and :meth:`merge` rows, at most one per key, and return them as stored."""
         part, _ = self.stage(rows)
-        self.commit(part, {}, keep_earlier=True)
+        self.merge(part, {}, replacing)
         return self.read_part(part)
 
 
+def monthly_table(spark: SparkSession, folder: str, name: str, keys: Sequence[str]) -> StoredTable:
+    """A table with a folder per ``month``, taken from ``ts`` if that is a key, in which neighbours share a file."""
+    kind, places = ("tile", TILE_KEY) if set(TILE_KEY) <= set(keys) else ("id", keys[:1])
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("month", month_of("ts")) if "ts" in keys else rows
+        neighbourhood = [F.shiftright(place, _NEIGHBOURHOOD_BITS[kind]) for place in places]
+        return dated.repartition("month", *neighbourhood).sortWithinPartitions("month", *neighbourhood, *places)
+
+    return StoredTable(spark, folder, name, keys, arrange, ["month"])
+
+
 def quarantine(spark: SparkSession, output: str, stage: str, keys: Sequence[str] = ()) -> StoredTable:
     """Where one stage of a job lists what it rejected, each with a ``reason``. Folder scans pass it over."""
     return StoredTable(

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import posixpath
 import re
-from collections.abc import Iterable
-from contextlib import AbstractContextManager, suppress
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, suppress
+from datetime import UTC, datetime
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark import TaskContext
@@ -116,11 +119,35 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path)))
 
 
-def total_bytes(uri: str) -> int:
-    """Size of a file, or of everything under a folder."""
+class Entry(NamedTuple):
+    path: str
+    is_folder: bool
+    modified_at: datetime | None
+    n_bytes: int | None
+
+
+def list_entries(uri: str) -> list[Entry]:
+    """What a folder holds, or a file itself. Times are in UTC."""
+
+    def entry(path: str, info: fs.FileInfo) -> Entry:
+        return Entry(path, not info.is_file, info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None), info.size)
+
     store, path = _resolve(uri)
-    entry = store.get_file_info(path)
-    if entry.is_file:
-        return entry.size
-    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-    return sum(entry.size for entry in entries if entry.is_file)
+    own = store.get_file_info(path)
+    if own.is_file:
+        return [entry(uri, own)]
+    held = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    kinds = fs.FileType.File, fs.FileType.Directory
+    return [entry(f"{uri}/{info.base_name}", info) for info in held if info.type in kinds]
+
+
+@contextmanager
+def scratch_folder(parent: str, purpose: str) -> Iterator[str]:
+    """A location with a new random name under a folder. Whatever is written there goes when the block ends."""
+    location = f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+    try:
+        yield location
+    finally:
+        store, path = _resolve(location)
+        with suppress(OSError):
+            store.delete_dir(path)

@@ -1,7 +1,7 @@
 """A stream that reports on each imagery tile as soon as all its bands have arrived.
 
-Bands may wait for ever, so they wait in a Parquet table rather than in the executors' memory. A tile's row holds
-either its waiting bands or its report, so one commit both publishes the report and lets go of the cells.
+Bands may wait for ever, so they wait in a Parquet table rather than in the executors' memory. Reports are
+published before their bands are let go, and a reported tile is never taken up again, so a batch can be repeated.
 """
 
 from __future__ import annotations
@@ -14,27 +14,30 @@ from gridloom.functions.vegetation import SCENE_BANDS
 from gridloom.grid import SPACE_TIME_KEY
 from gridloom.operators.bands import stack_bands, with_vegetation_report
 from gridloom.operators.changes import Touched
-from gridloom.sources.tables import StoredTable
+from gridloom.session import materialize
+from gridloom.sources.tables import StoredTable, monthly_table
 from gridloom.streaming.runner import start
 
 
-def _tiles(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, output, "tiles", SPACE_TIME_KEY)
+def _reports(spark: SparkSession, output: str) -> StoredTable:
+    return monthly_table(spark, output, "reports", SPACE_TIME_KEY)
 
 
 def vegetation_batch(tiles: DataFrame, output: str) -> None:
     """Add bands to those that wait. Tiles that have their report are never written again."""
-    table, stacks = _tiles(tiles.sparkSession, output), stack_bands(tiles)
-    if table.has_rows():
-        stored = Touched.by(tiles).among(table.read())
-        stored = stored.select(*SPACE_TIME_KEY, F.struct("n_cloudy", *SCENE_BANDS).alias("stored"))
-        stacks = (
-            stacks.join(stored.hint("merge"), list(SPACE_TIME_KEY), "left")
-            .where("stored.n_cloudy IS NULL")
-            .select(*SPACE_TIME_KEY, *(F.coalesce(band, f"stored.{band}").alias(band) for band in SCENE_BANDS))
-        )
+    spark, keys = tiles.sparkSession, list(SPACE_TIME_KEY)
+    reports, waiting = _reports(spark, output), monthly_table(spark, output, "waiting", keys)
+    stacks, touched = stack_bands(tiles), Touched.by(tiles)
+    if reports.has_rows():
+        stacks = stacks.join(touched.among(reports.read()).hint("merge"), keys, "left_anti")
+    if waiting.has_rows():
+        stored = touched.among(waiting.read()).select(*keys, F.struct(*SCENE_BANDS).alias("stored"))
+        stacks = stacks.join(stored.hint("merge"), keys, "left")
+        stacks = stacks.select(*keys, *(F.coalesce(band, f"stored.{band}").alias(band) for band in SCENE_BANDS))
     still_waiting = {band: F.when(F.isnull("n_cloudy"), F.col(band)) for band in SCENE_BANDS}
-    table.upsert(with_vegetation_report(stacks).withColumns(still_waiting))
+    stacks = materialize(with_vegetation_report(stacks).withColumns(still_waiting))
+    reports.append(stacks.where("n_cloudy IS NOT NULL").drop(*SCENE_BANDS))
+    waiting.upsert(stacks.where("n_cloudy IS NULL"), replacing=touched.keys)
 
 
 def stream_vegetation_reports(tiles: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -45,4 +48,4 @@ def stream_vegetation_reports(tiles: DataFrame, output: str, every: str | None =
 
 def vegetation_reports(spark: SparkSession, output: str) -> DataFrame:
     """The reports so far: per tile and pass, ``n_cloudy``, ``n_ndvi`` and ``mean_ndvi``."""
-    return _tiles(spark, output).read().where("n_cloudy IS NOT NULL").drop(*SCENE_BANDS)
+    return _reports(spark, output).read().drop("month")

@@ -1,6 +1,6 @@
 """Streams that keep catalog layers current.
 
-Both merge by a rule that ignores order and repetition, so a batch that is run again after a stop changes nothing,
+All merge by a rule that ignores order and repetition, so a batch that is run again after a stop changes nothing,
 and nothing has to be dropped for being late.
 """
 
@@ -17,9 +17,10 @@ from gridloom.operators.mosaic import mosaic_tiles, tiles_as_partials
 from gridloom.operators.packed import packed_columns
 from gridloom.plans.layers import merge_updates
 from gridloom.plans.rainfall import EXACT_TYPE, LAYER, daily_mosaics, scan_rainfall
-from gridloom.session import materialize
+from gridloom.session import materialize, materialize_measured
 from gridloom.sources.catalog import Catalog
-from gridloom.sources.tables import quarantine
+from gridloom.sources.files import read_folder
+from gridloom.sources.tables import StoredTable, quarantine
 from gridloom.streaming.runner import start
 
 _MERGEABLE_TILE = (
@@ -35,7 +36,7 @@ def ingest_batch(files: DataFrame, catalog: Catalog, name: str, layout: Layout)
         quarantine(catalog.spark, catalog.folder_of(name), "stream-ingest", ["source"]).upsert(scan.rejected)
 
     def merged(partials: DataFrame) -> DataFrame:
-        return mosaic_tiles(partials, ["ts"], layout.tile_size, EXACT_TYPE, keep_sources=True)
+        return mosaic_tiles(partials, layout.tile_size, EXACT_TYPE, keep_sources=True)
 
     partials = daily_mosaics(scan.accepted, layout)
     if not catalog.attributes(name).n_tiles:
@@ -47,21 +48,49 @@ def ingest_batch(files: DataFrame, catalog: Catalog, name: str, layout: Layout)
     catalog.upsert(name, touched.mark_new(tiles, stored))
 
 
-def stream_ingest(
-    files: DataFrame, catalog: Catalog, layout: Layout, name: str = LAYER, every: str | None = None
-) -> StreamingQuery:
-    """Ingest dated files onto a fixed grid as they arrive. In each cell the lowest path with data wins."""
+def _open_streamed_layer(catalog: Catalog, name: str, layout: Layout) -> None:
     if not catalog.has(name):
         catalog.create(name, StructType.fromDDL(_MERGEABLE_TILE), layout, EXACT_TYPE)
     elif catalog.attributes(name).layout != layout or "sources" not in catalog.read_stored(name).columns:
         raise ValueError(f"layer {name!r} was not built by a stream on this grid")
 
+
+def stream_ingest(
+    files: DataFrame, catalog: Catalog, layout: Layout, name: str = LAYER, every: str | None = None
+) -> StreamingQuery:
+    """Ingest dated files onto a fixed grid as they arrive. In each cell the lowest path with data wins."""
+    _open_streamed_layer(catalog, name, layout)
+
     def merge(batch: DataFrame, _: int) -> None:
         ingest_batch(batch, Catalog(batch.sparkSession, catalog.location), name, layout)
 
     return start(files.writeStream.foreachBatch(merge), catalog.folder_of(name), "ingest", every)
 
 
+def stream_ingest_folder(
+    location: str, catalog: Catalog, layout: Layout, name: str = LAYER, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`stream_ingest`, for files that appear whole in a folder, for example by being moved in.
+
+    Spark's file source would pass over empty files and some names. Each batch therefore lists the folder itself, and
+    takes the paths that it has not recorded as ``seen``.
+    """
+    _open_streamed_layer(catalog, name, layout)
+
+    def merge(tick: DataFrame, _: int) -> None:
+        spark = tick.sparkSession
+        seen, files = StoredTable(spark, catalog.folder_of(name), "seen"), read_folder(spark, location)
+        if seen.has_rows():
+            files = files.join(seen.read().hint("merge"), "path", "left_anti")
+        files, measured = materialize_measured(files, count="count(*)")
+        if measured["count"]:
+            ingest_batch(files, Catalog(spark, catalog.location), name, layout)
+            seen.append(files.select("path"))
+
+    ticks = catalog.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(ticks.writeStream.foreachBatch(merge), catalog.folder_of(name), "ingest-folder", every)
+
+
 def stream_updates(
     updates: DataFrame, catalog: Catalog, name: str, layout: Layout, cell_type: str, every: str | None = None
 ) -> StreamingQuery:

@@ -7,7 +7,6 @@ tables rather than in the executors, and each batch reads and writes only the mo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.grid import SPACE_TIME_KEY, TILE_KEY
@@ -16,20 +15,21 @@ from gridloom.operators.cover import Cover
 from gridloom.operators.points import PointSet, point_monthly_stats, tiles_at_points
 from gridloom.operators.summaries import Planes, mean_of
 from gridloom.operators.temporal import monthly_totals
+from gridloom.operators.tiles import in_months
 from gridloom.operators.updates import newer_than_stored, winning_updates
 from gridloom.operators.zonal import COMPOSITE_MEASURES, composite_statistics
 from gridloom.operators.zones import ZoneSet
 from gridloom.plans.layers import quarantine_updates
-from gridloom.sources.tables import StoredTable
+from gridloom.sources.tables import StoredTable, monthly_table
 from gridloom.streaming.runner import start
 
 
 def zone_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, output, "series", ["zone_id", "month"])
+    return monthly_table(spark, output, "series", ["zone_id", "month"])
 
 
 def point_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, output, "series", ["point_id", "month"])
+    return monthly_table(spark, output, "series", ["point_id", "month"])
 
 
 def _as_means(totals: Planes) -> Planes:
@@ -43,21 +43,22 @@ def zonal_batch(tiles: DataFrame, batch_id: int, zones: ZoneSet, output: str) ->
     rerun starts from the same totals and writes the same rows.
     """
     spark = tiles.sparkSession
-    totals = StoredTable(spark, output, "totals", SPACE_TIME_KEY)
-    partials = StoredTable(spark, output, "partials", ["shape", "month", *TILE_KEY])
+    totals = monthly_table(spark, output, "totals", SPACE_TIME_KEY)
+    partials = monthly_table(spark, output, "partials", ["shape", "month", *TILE_KEY])
     if totals.properties().get("batch_id", -1) >= batch_id:
         return
 
-    earlier = Touched.by(tiles, monthly=True).among(totals.read()) if totals.has_rows() else None
+    touched = Touched.by(tiles, monthly=True) if totals.has_rows() else None
+    earlier = touched and touched.among(totals.read()).drop("month")
     staged, _ = totals.stage(monthly_totals(tiles, earlier))
-    months = totals.read_part(staged).withColumn("month", F.col("ts").cast("date"))
+    months = totals.read_part(staged)
     cover, keys = Cover.of(months, zones), ["month", *TILE_KEY]
     revised = partials.upsert(cover.measure(months, keys, COMPOSITE_MEASURES, inputs=["n", "total"], prepare=_as_means))
-    if earlier is not None:
+    if touched:
         affected = revised.select("shape", "month").distinct()
-        revised = partials.read().join(affected, affected.columns, "left_semi")
+        revised = in_months(partials.read(), touched.months).join(affected, affected.columns, "left_semi")
     zone_table(spark, output).upsert(zones.per_zone(composite_statistics(revised)))
-    totals.commit(staged, {"batch_id": batch_id}, keep_earlier=True)
+    totals.merge(staged, {"batch_id": batch_id})
 
 
 def stream_zonal_monthly(tiles: DataFrame, zones: ZoneSet, output: str, every: str | None = None) -> StreamingQuery:
@@ -69,7 +70,7 @@ def stream_zonal_monthly(tiles: DataFrame, zones: ZoneSet, output: str, every: s
 def point_batch(updates: DataFrame, points: PointSet, cell_type: str, output: str) -> None:
     """Keep the current version of each watched tile, and recompute the months that the updates touch."""
     spark, layout = updates.sparkSession, points.layout
-    current = StoredTable(spark, output, "tiles", SPACE_TIME_KEY)
+    current = monthly_table(spark, output, "tiles", SPACE_TIME_KEY)
     quarantine_updates(updates, layout, cell_type, output)
     winners = winning_updates(tiles_at_points(updates, points), layout, cell_type)
     if current.has_rows():

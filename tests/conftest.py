@@ -13,6 +13,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests of costs look up stages that have ended.
+        "spark.ui.retainedStages": "100000",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC, with summer time, shows up any dependence on it.

@@ -52,6 +52,7 @@ def file_frame(spark, files):
 
 def write_folder(folder, files):
     for name, item in files.items():
+        assert (folder / name).resolve().is_relative_to(folder.resolve()), name
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(_content(item))
     return str(folder)

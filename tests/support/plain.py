@@ -33,7 +33,47 @@ _C = _m2(_P1) + _N * _q(_P1)
 _RHO0 = R * math.sqrt(_C - _N * _q(math.radians(23))) / _N
 
 
+# UTM zone 14 north. Transverse Mercator is the meridian's length as a function of a complex isometric latitude.
+_WGS84_E2 = 2 / 298.257223563 - 1 / 298.257223563**2
+_WGS84_E = math.sqrt(_WGS84_E2)
+
+
+def _isometric(phi):
+    return np.arctanh(np.sin(phi)) - _WGS84_E * np.arctanh(_WGS84_E * np.sin(phi))
+
+
+def _from_isometric(psi):
+    sine = np.tanh(psi)
+    for _ in range(7):
+        sine = np.tanh(psi + _WGS84_E * np.arctanh(_WGS84_E * sine))
+    return np.arcsin(sine)
+
+
+def _meridian_rate(phi):
+    return 0.9996 * R * (1 - _WGS84_E2) / np.sqrt(1 - _WGS84_E2 * np.sin(phi) ** 2) ** 3
+
+
+def _meridian(phi):
+    nodes = zip(*np.polynomial.legendre.leggauss(8))
+    return phi / 2 * sum(weight * _meridian_rate(phi * (node + 1) / 2) for node, weight in nodes)
+
+
+def _to_utm(lon, lat):
+    place = _meridian(_from_isometric(_isometric(np.radians(lat)) + 1j * np.radians(lon + 99)))
+    return 500_000 + place.imag, place.real
+
+
+def _from_utm(x, y):
+    place = y + 1j * (x - 500_000)
+    phi = place / R
+    for _ in range(3):
+        phi = phi + (place - _meridian(phi)) / _meridian_rate(phi)
+    return np.degrees(_isometric(phi).imag) - 99, np.degrees(_from_isometric(_isometric(phi).real))
+
+
 def _to_lon_lat(x, y, epsg):
+    if epsg == 32614:
+        return _from_utm(x, y)
     if epsg == 4326:
         return x, y
     if epsg == 3857:
@@ -51,6 +91,8 @@ def project(x, y, source, target):
     lon, lat = _to_lon_lat(x, y, source)
     if target == 4326:
         return lon, lat
+    if target == 32614:
+        return _to_utm(lon, lat)
     if target == 3857:
         return R * np.radians(lon), R * np.arcsinh(np.tan(np.radians(np.clip(lat, -85.0511287798, 85.0511287798))))
     rho, theta = R * np.sqrt(_C - _N * _q(np.radians(lat))) / _N, _N * np.radians(lon + 96)

@@ -74,16 +74,25 @@ def test_registered_tables_read_as_layers(spark, catalog, tmp_path):
         assert_rows(catalog.read(f"band_{band}"), [(noon(0), col, 0, [col] * 4)])
 
 
-def test_many_upserts_are_compacted(spark, tmp_path):
+def test_many_upserts_leave_the_files_that_they_do_not_touch(spark, tmp_path):
     table, expected = StoredTable(spark, str(tmp_path), "numbers", ["key"]), dict.fromkeys(range(500), 0)
-    table.replace(frame(spark, "key int, value int", expected.items()))
+    table.replace(frame(spark, "key int, value int", expected.items()).repartitionByRange(3, "key"))
     base = table.folders()[0]
     for step in range(1, 16):
         changes = {step % 4: step, 1000 + step: step}
         table.upsert(frame(spark, "key int, value int", changes.items()))
         expected |= changes
     assert_rows(table.read(), expected.items())
-    assert table.folders()[0] == base and len(table.folders()) < 8
+    assert table.folders()[0] == base
+
+
+def test_a_registered_layer_takes_corrections_and_its_table_stays_as_it_is(spark, catalog, tmp_path):
+    rows = [(noon(0), band, col, 0, [col] * 4) for band in ("B4", "B5") for col in (1, 1, 2)]
+    frame(spark, "band_tiles", rows).repartition(3).write.parquet(str(tmp_path / "bands"))
+    catalog.register("", str(tmp_path / "bands"), LAYOUT, "uint16", split_by="band")
+    merge_updates(catalog, "B4", frame(spark, "rain_updates", [update(1, 50, 0, 2, [9] * 4)]))
+    assert_rows(catalog.read("B4").select("tile_col", "v"), [(1, [1] * 4), (2, [9] * 4)])
+    assert_rows(catalog.read("B5").select("tile_col", "v"), [(1, [1] * 4), (2, [2] * 4)])
 
 
 def update(update_id, received, day, col, cells):
@@ -122,10 +131,10 @@ def test_compacting_keeps_the_tiles_and_their_versions(spark, catalog):
     write(catalog, "rain", tile_rows(np.zeros((2, 4)), 2))
     layer = merge_updates(catalog, "rain", frame(spark, "rain_updates", LOADS[1]))
     before = catalog.read("rain")
-    assert not catalog.unused_folders("rain")
+    unused = catalog.unused_folders("rain")
     catalog.compact("rain")
     assert_same_frame(catalog.read("rain").select(before.columns), before)
-    assert catalog.attributes("rain") == layer and len(catalog.unused_folders("rain")) == 2
+    assert catalog.attributes("rain") == layer and len(catalog.unused_folders("rain")) == len(unused) + 2
 
 
 def test_refreshed_monthly_maps_equal_a_full_recomputation(spark, catalog):

@@ -64,17 +64,28 @@ def test_raw_files_reach_a_series_and_a_streamed_layer(spark, run, tmp_path, zon
     assert Catalog(spark, str(tmp_path / "catalog")).attributes("rainfall_overview").bounds == (0, 0, 0, 0)
 
 
-def test_corrections_reach_a_layer_and_its_monthly_maps(run, tmp_path):
+def test_corrections_reach_a_layer_and_its_monthly_maps(run, tmp_path, zone):
     feed = parquet_folder(tmp_path, "rain_updates", [(day, noon(9), noon(day), *TILE, [10] * 256) for day in (0, 1)])
     late = parquet_folder(tmp_path, "rain_updates", [(7, noon(10), noon(1), *TILE, [15] * 256)], "late")
     catalog = tmp_path / "catalog"
     run("stream-updates", feed, catalog)
     run("monthly-maps", catalog)
     run("merge-updates", catalog, late)
-    assert len(run("compact", catalog).split()) == 2
+    assert len(run("compact", catalog).split()) == 3
     assert "rainfall_monthly" in run("list-layers", catalog)
     for layer in ("rainfall", "rainfall_monthly"):
         assert "12.5" in run("layer-stats", catalog, "mean", "--layer", layer)
+    assert "|2012-01-01|2     |25" in run("rain-events", catalog, "0.1,-0.1", 10)
+    assert run("zone-maps", catalog, zone, tmp_path / "maps") == "1 files written\n"
+
+
+def test_sheets_become_terrain_layers_and_class_tiles(run, tmp_path):
+    sheet = 1, "heights", 3857, -1.1e7, 4.8e6, 1000.0, 1000.0, 9, 9, "int16", None, [500.0] * 81
+    sheets = parquet_folder(tmp_path, "source_rasters", [sheet])
+    run("terrain", sheets, tmp_path / "catalog", "--data-name", "heights", "--sun-altitude", 90)
+    assert "|1.0" in run("layer-stats", tmp_path / "catalog", "max", "--layer", "shade")
+    run("class-pyramids", sheets, tmp_path / "tiles")
+    assert list(tmp_path.glob("tiles/heights-*/8/*/*.tif"))
 
 
 def test_statistics_are_streamed(spark, run, tmp_path, zone):

@@ -22,6 +22,14 @@ def test_land_cover_finds_rare_and_common_classes_and_labels_new_cells(spark):
     assert [row.cluster_id for row in labelled.orderBy("nir").collect()] == list(range(5))
 
 
+def test_one_saturated_cell_does_not_blur_close_classes(spark):
+    common = spark.range(300_000).selectExpr("int(200 + 40 * (id % 3)) AS red", "100 AS nir")
+    cells = common.union(frame(spark, BANDS, [(0, 100), (500, 100), (250, 500), (65535, 65535)]))
+    assert fit_land_cover(cells, 5).agg(F.sum("sse")).first()[0] <= 88_400
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_land_cover(cells, 2, tolerance=-1, max_steps=1)
+
+
 @pytest.mark.parametrize(
     "pairs", [[(7, 7)], [(2, 1), (1, 2), (2, 2)], [(0, 0), (1, 0), (0, 1), (1, 1), (65535, 65535)]]
 )

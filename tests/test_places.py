@@ -153,6 +153,8 @@ def test_zonal_statistics_do_not_depend_on_the_join(spark, any_join):
         (zone, len(values), int(np.quantile(values, 0.9, method="inverted_cdf"))) for zone, values in data.items()
     ]
     assert_rows(zonal.zonal_quantiles(tiles, zones, [90]), quantiles)
+    quarters = pack_tiles(tiles.withColumn("v", F.transform("v", lambda v: v / 4)))
+    assert_rows(zonal.zonal_quantiles(quarters, zones, [90]), [(zone, n, value / 4) for zone, n, value in quantiles])
     spread = zonal.zonal_values(tiles, zones).groupBy("zone_id").agg(F.stddev_pop("v"))
     assert_rows(spread, [(zone, values.std()) for zone, values in data.items()])
 

@@ -4,19 +4,23 @@ import html
 import json
 import math
 import re
+import shutil
 from collections import defaultdict
 from dataclasses import replace
 from functools import cache
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gridloom.functions.kernels import METHODS
 from gridloom.queries import files, layers, places, places_sql, regridding, scenes, streams, vegetation, vegetation_sql
+from gridloom.sources.datasets import table_path
 from tests.support import plain
 from tests.support.frames import assert_rows, run_sql, table_rows
 from tests.support.images import Raster, decode_tiff
+from tests.support.made_up import arrow_table
 
 STANDARD = (4326, 3857, 5070)
 
@@ -164,16 +168,23 @@ def test_archive_read_back(spark, data_dir):
     assert_rows(files.archive_contents(spark, data_dir), expected, atol=1e-4)
 
 
-def test_reprojection_to_utm_accounts_for_every_file(spark, data_dir):
+def test_the_plain_utm_formulas_give_a_published_position():
+    # The CN Tower, at 43°38'33.24"N 79°23'13.7"W, has easting 630084 and northing 4833438 in zone 17, 18° further east.
+    tower = -(79 + 23 / 60 + 13.7 / 3600) - 18, 43 + 38 / 60 + 33.24 / 3600
+    assert plain.project(*tower, 4326, 32614) == pytest.approx((630084, 4833438), abs=1)
+    assert plain.project(*plain.project(*tower, 4326, 32614), 32614, 4326) == pytest.approx(tower, abs=1e-10)
+
+
+def test_reprojection_to_utm(spark, data_dir):
     rasters, result = folder(data_dir, "archive_files"), files.reproject_any_crs(spark, data_dir).collect()
     assert sorted(row.path for row in result) == sorted(rasters)
     for row in result:
         raster = rasters[row.path]
         assert (row.status == "unreadable") == (raster is None)
         if raster and raster.epsg in STANDARD:
+            warped = plain.warp(raster, 32614)
             assert (row.status, row.epsg) == ("ok", 32614)
-        if row.n_data:
-            assert np.nanmin(raster.values) - 1e-6 <= row.sum_v / row.n_data <= np.nanmax(raster.values) + 1e-6
+            assert row[4:] == pytest.approx((warped.xmin, warped.ymax, *described(warped)), rel=1e-9, abs=0.01)
 
 
 def test_chunks(spark, data_dir):
@@ -214,15 +225,28 @@ def test_ingest_as_16_bits(spark, data_dir):
     assert_rows(files.ingest_rainfall_uint16(spark, data_dir), expected)
 
 
-def test_points_and_totals_of_the_ingested_layer(spark, data_dir):
-    rasters, places_at = usable_rain(data_dir), defaultdict(list)
+def test_points_and_totals_of_the_ingested_layer(spark, data_dir, tmp_path):
+    rasters = usable_rain(data_dir)
     xmin, ymax, cell_w, cell_h = plain.enclosing_grid(rasters.values())
-    for point in run_sql(f"FROM ({places_sql.LOCATED_POINTS}) WHERE valid", data_dir).to_pylist():
-        places_at[(point["map_x"] - xmin) // cell_w, (ymax - point["map_y"]) // cell_h].append(point["point_id"])
-    data = {key: value for key, value in ingested_cells(rasters).items() if value is not None}
-    series = [(point, ts, value) for (ts, x, y), value in data.items() for point in places_at.get((x, y), ())]
-    assert_rows(files.ingested_point_series(spark, data_dir).dropna(), series)
+    cells = ingested_cells(rasters)
+    # The given points miss this layer, so points are put on and beside its cells.
+    spots = [(x + number % 3, y) for number, (_, x, y) in enumerate(sorted(cells)[:: 1 + len(cells) // 300])]
+    centres = (plain.project(xmin + (x + 0.5) * cell_w, ymax - (y + 0.5) * cell_h, 3857, 4326) for x, y in spots)
+    points = arrow_table("query_points", [(number, *centre) for number, centre in enumerate(centres)])
+    pq.write_table(points, table_path(str(tmp_path), "query_points"))
+    shutil.copy(table_path(data_dir, "rain_files"), tmp_path)
+
+    east = max(raster.xmin + raster.width * raster.cell_w for raster in rasters.values())
+    series = [
+        (number, ts, cells.get((ts, x, y)))
+        for ts, col, row in plain.tile_values(cells, 512)
+        for number, (x, y) in enumerate(spots)
+        if (x // 512, y // 512) == (col, row) and xmin + x * cell_w < east
+    ]
+    assert sum(value is None for *_, value in series) > 10 < sum(value is not None for *_, value in series)
+    assert_rows(files.ingested_point_series(spark, str(tmp_path)), series)
 
+    data = {key: value for key, value in cells.items() if value is not None}
     exact, cut = list(data.values()), list(map(math.trunc, data.values()))
     totals = [(False, *summary(exact, sum, fmean)), (True, *summary(cut, sum, fmean))]
     assert_rows(files.ingested_total_mean(spark, data_dir), totals)

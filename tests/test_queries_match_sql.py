@@ -49,6 +49,8 @@ STATEMENTS = {
     places.point_series: places_sql.POINT_SERIES,
     places.point_monthly_max: places_sql.POINT_MONTHLY_MAX,
     places.point_monthly_mean: places_sql.POINT_MONTHLY_MEAN,
+    places.point_rain_events: places_sql.POINT_RAIN_EVENTS,
+    places.clip_zone_maps: places_sql.YEARLY_ZONE_MAPS,
     places.load_zones: places_sql.ZONE_ENVELOPES,
     places.zone_cells: places_sql.ZONE_CELLS,
     places.filter_bounds_and_time: places_sql.TILES_NEAR_ZONES,

@@ -8,7 +8,7 @@ from gridloom.grid import Layout
 from gridloom.operators.joins import BROADCAST_SETTING
 from gridloom.operators.packed import pack_tiles
 from gridloom.operators.tiles import TileBounds, in_year, within_bounds
-from gridloom.queries import files, layers, places, regridding
+from gridloom.queries import files, layers, places, regridding, vegetation
 from gridloom.session import CHECKPOINT_SETTING, materialize
 from gridloom.sources.catalog import Catalog
 from tests.support.made_up import frame, patchy, tile_rows
@@ -52,17 +52,29 @@ def test_questions_about_paths_and_headers_read_no_cells(spark, given_tables, st
 def test_statistics_do_not_shuffle_the_daily_tiles(spark, given_tables, steps, query):
     result = query(spark, given_tables)
     shuffles = steps(result, "Exchange")
-    assert shuffles and not any("tile_col#" in step and re.search(r"\bv#", step) for step in shuffles)
+    with_tiles = [step for step in shuffles if "tile_col#" in step and re.search(r"\bv#", step)]
+    # A fold sends a tile only in place of a state that would be larger, which the tests of costs measure.
+    assert shuffles and all("state#" in step for step in with_tiles)
     assert not steps(result, "(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)")
 
 
-@pytest.mark.parametrize("query", [places.point_series, places.zonal_monthly_mean, layers.upsert_rain_updates])
+@pytest.mark.parametrize("query", [places.point_series, places.zonal_monthly_mean])
 def test_nothing_is_broadcast_beyond_the_limit(spark, given_tables, steps, configure, query):
     assert steps(query(spark, given_tables), "BroadcastExchange")
     configure(BROADCAST_SETTING, 0)
     assert not steps(query(spark, given_tables), "BroadcastExchange")
 
 
+def test_a_corrected_layer_is_read_by_scans_alone(spark, given_tables, steps):
+    assert not steps(layers.upsert_rain_updates(spark, given_tables), r"\w*(Exchange|Join)")
+
+
+def test_the_regression_stacks_its_bands_once_and_prunes_the_rain(spark, given_tables, steps):
+    scans = steps(vegetation.ndvi_rain_regression(spark, given_tables), "Scan parquet")
+    (rain,), (_,) = ([scan for scan in scans if table in scan] for table in ("rain_tiles", "band_tiles"))
+    assert "GreaterThanOrEqual(tile_col" in rain
+
+
 @pytest.fixture
 def packed_layer(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from gridloom.functions.crs import transform
 from gridloom.functions.kernels import METHODS, REACH
 from gridloom.grid import Grid, Layout
 from gridloom.operators.layouts import web_zoom, zoomed_layouts
+from gridloom.operators.layouts import floating_layouts, zoomed_layouts
 from gridloom.operators.mosaic import mosaic_cells, partial_mosaics, with_own_layouts
 from gridloom.operators.pieces import Piece
 from gridloom.operators.rasters import TASK_CELLS_SETTING, RasterSet, decoded_rasters
@@ -180,3 +181,19 @@ def test_windows_and_footprints_miss_no_cell_between_any_systems(seed):
         part, _ = way.resample(Piece(box, window, some), some, method)
         np.testing.assert_allclose(part, whole[box.within(way.target.box)], atol=1e-6)
     assert (~outside[way.footprint().within(way.target.box)]).sum() == (~outside).sum() > 0
+
+
+def test_rounding_noise_adds_no_cell_to_a_layout_but_a_sliver_does(spark):
+    tenths = noise((1, 7, 7), epsg=4326, xmin=-100.0, ymax=40.0, cell_w=0.1, cell_h=0.1)
+    for rasters, sizes in [([tenths], (7, 7, 1, 1)), ([tenths, replace(tenths, xmin=-99.999)], (8, 7, 2, 1))]:
+        layouts = floating_layouts(sheets(spark, rasters), [], [7])
+        assert_rows(layouts.select("n_cols", "n_rows", "layout_cols", "layout_rows"), [sizes])
+
+
+def test_very_fine_cells_get_their_true_zoom_or_a_refusal(spark):
+    def layout(cell):
+        return zoomed_layouts(sheets(spark, [noise((1, 1, 1), cell_w=cell, cell_h=cell)]), []).first()
+
+    assert (layout(0.0001).zoom, layout(0.0001).col_min) == (31, 2**30)
+    with pytest.raises(Exception, match="overflow at zoom 34"):
+        layout(0.00001)

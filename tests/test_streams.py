@@ -14,7 +14,7 @@ from gridloom.operators.zonal import zonal_monthly
 from gridloom.operators.zones import ZoneSet
 from gridloom.sources.catalog import Catalog
 from gridloom.sources.datasets import SCHEMAS
-from gridloom.sources.files import file_stream, stream_folder
+from gridloom.sources.files import file_stream
 from gridloom.sources.tables import quarantine
 from gridloom.streaming import imagery, layers, statistics
 from tests.support import plain
@@ -60,9 +60,7 @@ def test_the_lowest_path_wins_however_late_it_comes(spark, tmp_path, order):
         write_folder(
             tmp_path / "in", {**{f"{name} é.3IMERG.20120101.tif": rasters[name] for name in names}, names: b"stray"}
         )
-        run_and_replay(
-            lambda: layers.stream_ingest(stream_folder(spark, str(tmp_path / "in")), catalog, layout), tmp_path / "out"
-        )
+        run_and_replay(lambda: layers.stream_ingest_folder(str(tmp_path / "in"), catalog, layout), tmp_path / "out")
 
     expected = plain.daily_cells([(noon(0), raster) for raster in rasters.values()], (0, 0, 1000, 1000))
     cells = data_cells(catalog.read("rainfall"), layout).select("ts", "x", "y", "v")
@@ -144,4 +142,4 @@ def test_bands_wait_across_restarts_and_report_once(spark, tmp_path):
         deliver(spark, tmp_path, "band_tiles", deliveries, imagery.stream_vegetation_reports), reports
     ):
         assert_rows(imagery.vegetation_reports(spark, output).drop("ts", "tile_row"), expected)
-    assert spark.read.parquet(f"{output}/tiles-*").where("n_cloudy IS NOT NULL").count() == 2
+    assert spark.read.parquet(f"{output}/reports-*/*/*.parquet").count() == 2
