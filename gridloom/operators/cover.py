@@ -25,7 +25,7 @@ from gridloom.operators.packed import cells_column
 from gridloom.operators.rasterise import ranges, rasterise_zones
 from gridloom.operators.summaries import Measure, Planes, plane_columns, regrouped, slices_of
 from gridloom.operators.tasks import extended_schema
-from gridloom.operators.tiles import TileBounds, within_bounds
+from gridloom.operators.tiles import TileBounds, covering_rectangles, within_bounds
 from gridloom.operators.zones import ZoneSet
 from gridloom.session import materialize_measured
 
@@ -145,7 +145,8 @@ class Cover:
         """Drop the tiles that no shape touches, as far as that is possible without a shuffle."""
         tiles, positions = within_bounds(tiles, self.bounds), self.places.rows.select(*TILE_KEY)
         if not fits_broadcast(positions, self.places.n_rows):
-            return tiles
+            measured = {"count": self.places.n_rows, **self.bounds._asdict()}
+            return within_bounds(tiles, *covering_rectangles(positions, measured))
         return tiles.join(F.broadcast(positions), list(TILE_KEY), "left_semi")
 
     def join(self, tiles: DataFrame) -> DataFrame:

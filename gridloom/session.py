@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -56,7 +57,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The full URI of this application's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a folder that goes when Python exits.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -66,7 +67,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
+        folder = tempfile.TemporaryDirectory(prefix="gridloom-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
