@@ -39,7 +39,7 @@ _FALSE_KEY_RATE = 2.0**-12
 _CHANCE_OF_EQUAL_BYTES = 0.1
 _FIRST_WIDE_BYTE = 0xE0
 _SPACE = ord(" ")
-_TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
+_NORMAL_BYTES = bytes(_SPACE if code in NOT_ALPHANUMERIC else code for code in range(256)).lower()
 _LEAKS = "array<struct<item_id long, edits int>>"
 
 
@@ -54,7 +54,7 @@ class Tolerance:
 
 def normalise(texts: Texts) -> Texts:
     """A to Z in lower case, and one space for each run of white space and ASCII punctuation."""
-    codes = np.frombuffer(texts.data.translate(_TO_SPACES.lower()), np.uint8)
+    codes = np.frombuffer(texts.data.translate(_NORMAL_BYTES), np.uint8)
     kept = codes != _SPACE
     kept[1:] |= codes[:-1] != _SPACE
     return Texts(codes[kept].tobytes(), bounds_of(run_sums(kept, texts.bounds)))

@@ -63,12 +63,14 @@ class LineIndex:
 
     def add(self, batch: int, lines: DataFrame) -> DataFrame:
         """Record the hashed lines of a batch, numbered from 0, and return those that it has to drop."""
+        fresh = lines.groupBy(*_HASH).agg(F.min(id_order()).alias("owner"))
+        for run in self.runs_before(batch):
+            fresh = fresh.join(run.hint("merge"), _HASH, "left_anti")
         own = self._find(batch, 1)
         if own is None:
-            fresh = lines.groupBy(*_HASH).agg(F.min(id_order()).alias("owner"))
-            for run in self.runs_before(batch):
-                fresh = fresh.join(run.hint("merge"), _HASH, "left_anti")
             own = self._write(batch, 1, fresh)
+        elif not fresh.join(own, fresh.columns, "left_anti").isEmpty():
+            raise ValueError(f"batch {batch} of {self._location} was added with other documents")
         return spread_join(lines, own, _HASH, "doc_id", "left").where(~F.col("owner").eqNullSafe(id_order()))
 
     def runs_before(self, batch: int) -> list[DataFrame]:

@@ -52,6 +52,8 @@ def test_an_index_is_continued_compacted_and_safe_to_repeat(spark, tmp_path, con
         assert add(batch, lines[: batch + 1]) == lines[batch]
     with pytest.raises(ValueError, match="batch 4"):
         add(5, lines)
+    with pytest.raises(ValueError, match="other documents"):
+        add(0, lines)
     assert not spark.catalog.listTables()
 
     compacted = [pq.read_table(path)["hash_high"].to_pylist() for path in tmp_path.glob("*/level-1/*-0-1/*/*.parquet")]
