@@ -47,6 +47,14 @@ def test_every_placement_has_the_least_sum_of_squares():
         packer.place(21)
 
 
+def first_fit_decreasing(sizes, capacity):
+    """How many sequences the classic offline rule needs."""
+    levels = [0] * len(sizes)
+    for size in sorted(sizes, reverse=True):
+        levels[next(place for place, level in enumerate(levels) if level + size <= capacity)] += size
+    return np.count_nonzero(levels)
+
+
 def test_ordinary_and_odd_rows_come_back_from_their_sequences(spark):
     chance, plain = random.Random(0), tokenizer()
     texts = [*AWKWARD, *BLANK_TEXTS, prose(0, 40_000), *(prose(seed, chance.randrange(80)) for seed in range(800))]
@@ -65,7 +73,8 @@ def test_ordinary_and_odd_rows_come_back_from_their_sequences(spark):
     for doc_id, text in rows:
         rebuilt = [token for _, part in sorted(pieces[doc_id].items()) for token in part]
         assert rebuilt == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
-    assert sum(sequence.n_padding for sequence in sequences) < 0.02 * 200 * len(sequences)
+    lengths = [piece.length for sequence in sequences for piece in sequence.pieces]
+    assert len(sequences) <= 1.01 * first_fit_decreasing(lengths, 200)
 
 
 def test_repeated_rows_are_packed_once_each(spark):
