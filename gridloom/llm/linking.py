@@ -28,6 +28,7 @@ from gridloom.operators.tasks import shuffle_by
 
 TILE_BYTES = 1 << 20
 _ROW_BYTES = 2048
+_MOST_WIDE_BUCKETS = 128
 _LINKS_PER_BATCH = 1 << 16
 _MEETING = ["group", "low_tile", "high_tile"]
 
@@ -123,16 +124,21 @@ def _open_members(members: DataFrame, seats: DataFrame, classes: DataFrame) -> D
 def _last_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Seats at which everything outside a bucket's main class visits the whole bucket.
 
-    Buckets with the same main class and a common other class make one group, since bands largely repeat each other.
+    Bands largely repeat each other, so buckets are taken together: the few that each hold a good part of their main
+    class, and otherwise those with the same main class and a common other class.
     """
     parts = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
         F.expr("max(struct(size, class)).class AS main"),
+        F.expr("max(size) AS main_size"),
         F.expr("min(class) AS low"),
         F.expr("max(class) AS high"),
         F.expr("sum(size) AS load"),
     )
-    mixed = buckets.where("low != high").selectExpr("bucket", "load", "array(main, if(main = low, high, low)) AS group")
+    classes = parts.groupBy(F.col("class").alias("main")).agg(F.sum("size").alias("memberships"))
+    partner = f"if(main_size * {_MOST_WIDE_BUCKETS} >= memberships, main, if(main = low, high, low))"
+    mixed = spread_join(buckets.where("low != high"), classes, ["main"], "bucket")
+    mixed = store(mixed.selectExpr("bucket", "load", f"array(main, {partner}) AS group"), "mixed-buckets")[0]
     grouped = spread_join(members, mixed, ["bucket"], "doc_id", loads=mixed)
     grouped = store(grouped.select("group", "doc_id", "class", "weight").distinct(), "last-groups")[0]
 
