@@ -26,6 +26,7 @@ END_ID = 2
 _FEWEST_PER_SHARD = 4096
 _MOST_PER_SHARD = 1 << 17
 _SHARD_BITS = 32
+_LENGTH_CLASSES = 64
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -92,11 +93,12 @@ def shard_count(docs: DataFrame) -> int:
 def place_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequence ids are distinct but not consecutive.
 
-    A shard's pieces reach the packer longest first, so that the short ones fill what the long ones leave. Ties go by
-    the other columns, which all pass through; a task that runs again therefore places every piece as before.
+    A shard's pieces reach the packer in falling classes of length, so that the short ones fill what the long ones
+    leave. Within a class they are shuffled, since the rule avoids piling up windows at one level. The order comes
+    from the pieces' own columns, which all pass through; a task that runs again places every piece as before.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    names, shard = pieces.columns, unused_name(pieces, "shard")
+    names, shard, lot = pieces.columns, unused_name(pieces, "shard"), unused_name(pieces, "lot")
 
     def place(batches):
         current = packer = None
@@ -109,8 +111,9 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS
                 placed[:, row] = (number << _SHARD_BITS) + window, offset
             yield pa.record_batch([*batch.select(names).columns, *placed], [*names, "sequence_id", "offset"])
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64(*names), F.lit(shards)).cast("int"))
-    ordered = dealt.repartitionById(shards, F.col(shard)).sortWithinPartitions(shard, F.desc("length"), *names)
+    dealt = pieces.withColumn(lot, F.xxhash64(*names)).withColumn(shard, F.pmod(lot, F.lit(shards)).cast("int"))
+    order = shard, F.floor(F.col("length") * _LENGTH_CLASSES / capacity).desc(), lot, *names
+    ordered = dealt.repartitionById(shards, F.col(shard)).sortWithinPartitions(*order)
     added = StructType.fromDDL("sequence_id long, offset long")
     return ordered.mapInArrow(place, StructType(pieces.schema.fields + added.fields))
 

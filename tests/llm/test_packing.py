@@ -74,7 +74,7 @@ def test_ordinary_and_odd_rows_come_back_from_their_sequences(spark):
         rebuilt = [token for _, part in sorted(pieces[doc_id].items()) for token in part]
         assert rebuilt == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
     lengths = [piece.length for sequence in sequences for piece in sequence.pieces]
-    assert len(sequences) <= 1.01 * first_fit_decreasing(lengths, 200)
+    assert len(sequences) <= 1.02 * first_fit_decreasing(lengths, 200)
 
 
 def test_repeated_rows_are_packed_once_each(spark):

@@ -81,7 +81,7 @@ def test_later_copies_of_whole_documents_are_emptied(spark, given_tables, sql):
 def test_sequences_are_nearly_full(spark, given_tables, sql):
     statement = "SELECT max(n), avg(n) FROM (SELECT sum(length) AS n FROM result GROUP BY sequence_id)"
     longest, mean = only_row(sql(statement, queries.packing_plan(spark, given_tables)))
-    assert longest == 4096 and mean > 0.97 * 4096
+    assert longest == 4096 and mean > 0.98 * 4096
 
 
 def test_held_out_documents_compress_well(spark, given_tables, sql):
