@@ -33,6 +33,8 @@ class SpanRule:
     ``?``, perhaps before a closing quote or bracket. One that runs on for more than ``sentence_words`` words is also
     divided at words chosen by their hash alone, which therefore are the same in every copy. With the defaults, any
     two copies of 50 words or more share a span, however they are punctuated and wherever they are spliced in.
+
+    A text's last span is also taken with the sentences after it, which are too few to begin one.
     """
 
     sentences: int = 3
@@ -70,6 +72,9 @@ def find_spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
     after = np.maximum(first + rule.sentences, np.searchsorted(edges, edges[:-1] + rule.min_words))
     whole = after <= by_text[rows + 1]
     rows, first_words, end_words = rows[whole], edges[first[whole]], edges[after[whole]]
+    stretched = np.flatnonzero((np.diff(rows, append=-1) != 0) & (end_words < words.bounds[rows + 1]))
+    end_words = np.append(end_words, words.bounds[rows[stretched] + 1])
+    rows, first_words = np.append(rows, rows[stretched]), np.append(first_words, first_words[stretched])
     ends = np.minimum(np.append(words.starts, len(texts.data))[end_words], texts.bounds[rows + 1])
     origin = texts.bounds[rows]
     return hash_runs(hashes, first_words, end_words), rows, words.starts[first_words] - origin, ends - origin
@@ -86,8 +91,8 @@ def _block_spans(block: pa.RecordBatch, rule: SpanRule) -> tuple:
     scattered = (mix(keys[:, 0] ^ keys[:, 1]) >> np.uint64(33)).astype(np.int32) | 1
     lanes = np.where(places == earliest[groups], 0, scattered[rows]).astype(np.int32)
 
-    order = np.argsort(places, kind="stable")
-    once = order[run_starts(places[order])]
+    order = np.lexsort((ends, places))
+    once = order[run_starts(places[order], ends[order])]
     named = (block[name].take(rows[once]) for name in ("doc_id", "variant"))
     return spans[once].view(np.int64), lanes[once], *named, starts[once], ends[once]
 
@@ -99,7 +104,7 @@ def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     copies = Window.partitionBy("span", "lane").orderBy(id_order(), "variant", "start")
     later = spans.withColumn("copy", F.rank().over(copies)).where("lane != 0 OR copy > 1")
 
-    reading = Window.partitionBy("doc_id", "variant").orderBy("start")
+    reading = Window.partitionBy("doc_id", "variant").orderBy("start", "end")
     opens = F.coalesce(F.col("start") > F.lag("end").over(reading), F.lit(True))
     numbered = later.withColumn("opens", opens).withColumn("range", F.count_if("opens").over(reading))
     ranges = numbered.groupBy("doc_id", "variant", "range")
