@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from gridloom.llm.frames import spread_join, store
 
 
-def _with_neighbourhoods(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Each link in both directions with the ``lowest`` id at or next to its source, and whether all form stars."""
-    ends = F.expr("inline(array(struct(doc_id, other), struct(other AS doc_id, doc_id AS other)))")
-    arcs = links.where("doc_id != other").select(ends).distinct()
-    nodes = arcs.groupBy("doc_id").agg(F.least(F.min("other"), "doc_id").alias("lowest"), F.count("*").alias("load"))
-    joined = spread_join(arcs, nodes, ["doc_id"], "other", loads=nodes)
-    stored, measured = store(joined, "components", unsettled="count_if(lowest < doc_id AND load > 1)")
-    return stored, not measured["unsettled"]
+def _arcs(links: DataFrame) -> DataFrame:
+    """Each distinct link, stored once and read in both directions."""
+    ordered = links.selectExpr("greatest(doc_id, other) AS high", "least(doc_id, other) AS low").where("low < high")
+    both = "inline(array(struct(high AS doc_id, low AS other), struct(low AS doc_id, high AS other)))"
+    return store(ordered.distinct(), "links")[0].selectExpr(both)
 
 
 def _large_star(arcs: DataFrame) -> DataFrame:
@@ -34,7 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     No step adds to the number of links, and the number of steps grows with the logarithm of the longest chain.
     """
     steps = cycle([_large_star, _small_star])
-    arcs, settled = _with_neighbourhoods(links)
-    while not settled:
-        arcs, settled = _with_neighbourhoods(next(steps)(arcs))
-    return arcs.where("other < doc_id").select("doc_id", "other")
+    while True:
+        arcs = _arcs(links)
+        nodes = arcs.groupBy("doc_id").agg(F.expr("least(min(other), doc_id) AS lowest"), F.expr("count(*) AS load"))
+        nodes, measured = store(nodes, "nodes", outside_stars="count_if(lowest < doc_id AND load > 1)")
+        if not measured["outside_stars"]:
+            return arcs.where("other < doc_id")
+        links = next(steps)(spread_join(arcs, nodes, ["doc_id"], "other", loads=nodes))

@@ -121,15 +121,17 @@ def spread_join(
 ) -> DataFrame:
     """Join rows to a table with one row per key, even if a single key holds most of the rows.
 
-    A key with more than a quarter of a task's share gets as many lanes as it has such quarters. Its rows are dealt
-    over the lanes by column ``by``, and its table row is repeated in each. Only the list of those keys is broadcast,
-    and there cannot be more than four of them per task. ``loads`` gives each key's number of rows as ``load``, where
-    that is known already.
+    The rows of all busy keys are shared among four lanes per task. A key that fills several lanes has its rows dealt
+    over them by column ``by``, and its table row repeated in each. Only those keys are broadcast, and they cannot be
+    more than the lanes. ``loads`` gives each key's number of rows as ``load``, where that is known already.
     """
     on, most_lanes = list(on), _LANES_PER_TASK * task_count(rows.sparkSession)
     loads = rows.groupBy(*on).agg(F.count("*").alias("load")) if loads is None else loads
-    lane_rows = loads.select(F.greatest(F.sum("load") / most_lanes, F.lit(_FEWEST_LANE_ROWS))).scalar()
-    hot = F.broadcast(loads.select(*on, F.ceil(F.col("load") / lane_rows).alias("lanes")).where("lanes > 1"))
+    busy, measured = store(loads.where(F.col("load") > _FEWEST_LANE_ROWS).select(*on, "load"), "busy", load="sum(load)")
+    if not measured["rows"]:
+        return rows.join(table, on, how)
+    lanes = F.ceil(F.col("load") / max(_FEWEST_LANE_ROWS, measured["load"] / most_lanes))
+    hot = F.broadcast(busy.select(*on, lanes.alias("lanes")).where("lanes > 1"))
     n_lanes = F.coalesce("lanes", F.lit(1))
     dealt = rows.join(hot, on, "left").withColumn("lane", F.pmod(F.xxhash64(by), n_lanes))
     repeated = table.join(hot, on, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))

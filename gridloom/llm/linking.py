@@ -88,7 +88,8 @@ def _meet(seats: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
 
 
 def _tile_count(weight: Column, tile_bytes: int) -> Column:
-    return F.ceil(F.sum(F.when(weight < tile_bytes, weight).when(weight >= 0, tile_bytes) + _ROW_BYTES) / tile_bytes)
+    """Aggregate: the tiles for the rows with a weight. A text that overfills a tile still needs only one."""
+    return F.ceil(F.sum(F.when(weight > tile_bytes, tile_bytes).otherwise(weight) + _ROW_BYTES) / tile_bytes)
 
 
 def _some_tile(count: Column) -> Column:
@@ -178,9 +179,9 @@ def link_near_copies(docs: DataFrame, sketches: DataFrame, measure: Measure, til
     members = _shared_buckets(originals)
     texts = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "candidates")[0]
     seats = store(_first_seats(members, tile_bytes), "seats")[0]
-    links = connected_components(store(_meet(seats, texts, measure), "first-links")[0])
+    links = connected_components(_meet(seats, texts, measure))
     unsettled = _open_members(members, seats, links)
     if unsettled is not None:
         seats = _last_seats(measure.possible_members(unsettled, texts), tile_bytes)
         links = links.union(_meet(seats, texts, measure))
-    return connected_components(store(links.union(copies.select("doc_id", "other")), "links")[0])
+    return connected_components(links.union(copies.select("doc_id", "other")))
