@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gridloom.functions.cell_types import CELL_TYPES, fill_value
+from gridloom.functions.cell_types import CELL_TYPES, fill_value, is_data
 from gridloom.grid import Box, Grid
 from gridloom.storage import BlockFile
 
@@ -201,6 +201,20 @@ class GeoTiffReader:
         for corner in corners[len(corners) * share // n_shares : len(corners) * (share + 1) // n_shares]:
             self._inflate(corner)
 
+    def data_cells(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Band, ``y``, ``x`` and value of each segment's data cells. Blank bytes that segments share are read once."""
+        blank = set()
+        for corner, place in self._segments.items():
+            if (content := (place, self._needed(corner[1]))) in blank:
+                continue
+            stored = self._inflate(corner)
+            data = is_data(stored, self.profile.nodata)
+            if data.any():
+                found = np.nonzero(data[:, :, : self.profile.grid.width - corner[2]])
+                yield *(axis + start for axis, start in zip(found, corner)), stored[found].astype(np.float64)
+            else:
+                blank.add(content)
+
     def read(self, window: Box) -> np.ndarray:
         """Bands by rows by columns, in the file's cell type and with its NoData marker."""
         cells = np.empty((self.profile.bands, *window.shape), self.profile.cell_type)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.formats.geotiff import MAX_FILE_BYTES, SEGMENT_SIDE, GeoTiffReader, Profile, file_chunks, most_file_bytes
+from gridloom.formats.geotiff import MAX_FILE_BYTES, Profile, file_chunks, most_file_bytes
 from gridloom.formats.png import Strip, compress_strip, image_chunks
 from gridloom.functions.cell_types import is_data
 from gridloom.functions.colors import ColorRamp
@@ -103,14 +103,6 @@ def all_bands(total: str) -> Column:
     return F.aggregate(F.slice(total, 2, F.array_size(total)), F.get(total, 0), lambda a, b: a + b).alias(total)
 
 
-def _data_cells(reader: GeoTiffReader, side: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Band, ``y``, ``x`` and value of a file's data cells, square by square."""
-    for *_, box in reader.profile.grid.box.split(side):
-        stored = reader.read(box)
-        band, y, x = np.nonzero(is_data(stored, reader.profile.nodata))
-        yield band, y + box.y0, x + box.x0, stored[band, y, x].astype(np.float64)
-
-
 def read_back(written: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Open each written file again, and give what is really in it.
 
@@ -121,7 +113,7 @@ def read_back(written: DataFrame, kept: Sequence[str]) -> DataFrame:
     def describe(file):
         with open_geotiff(file.path, None) as reader:
             totals = np.zeros((4, reader.profile.bands))
-            for band, y, x, values in _data_cells(reader, PIECE_SIDE):
+            for band, y, x, values in reader.data_cells():
                 totals += [np.bincount(band, term, totals.shape[1]) for term in (None, values, x * values, y * values)]
         yield reader.profile.grid.as_struct(), *totals
 
@@ -134,7 +126,7 @@ def read_back_cells(written: DataFrame, kept: Sequence[str]) -> DataFrame:
 
     def read(file):
         with open_geotiff(file.path, None) as reader:
-            yield from _data_cells(reader, SEGMENT_SIDE)
+            yield from reader.data_cells()
 
     lists = {"band": "int", "y": "bigint", "x": "bigint", "v": "double"}
     added = ", ".join(f"{name} array<{kind}>" for name, kind in lists.items())
