@@ -1,9 +1,9 @@
 """The arithmetic of a context-mixing model (Mahoney, 2005), for many bits at once.
 
-Five predictors count zeros and ones under hashed contexts: the last one, two and three bytes, the last five bytes of
-the current word, and the whole word so far. A gate picks a set of weights by the place in the word and by how often
-the word so far has been seen, and these mix the predictors' log-odds. An adaptive map then refines the result by the
-bits of the current byte and by how sure the mix is.
+Five predictors count zeros and ones under hashed contexts: the last one, two, three and four bytes, and the whole word
+so far. A gate picks a set of weights by the place in the word and by how often the word so far has been seen, and
+these mix the predictors' log-odds. An adaptive map then refines the result by the bits of the current byte and by how
+sure the mix is.
 
 The unit of work is a piece: three bytes of context and then the bytes to be coded. Everything here is stated for the
 bit that really came, and gives the complement for the other, so the probabilities of all continuations sum to one.
@@ -21,7 +21,6 @@ from gridloom.llm.arrays import bounds_of, mix, owners, random_words, ranges
 from gridloom.llm.text import Texts, leading_bytes
 
 CONTEXT_BYTES = 3
-_WORD_ORDER = 5
 _TABLE_BITS = (16, 19, 21, 22, 22)
 _TABLE_STARTS = bounds_of([1 << bits for bits in _TABLE_BITS]).tolist()
 N_COUNTERS = _TABLE_STARTS[-1]
@@ -69,7 +68,8 @@ def _coded_bytes(pieces: Texts) -> Iterator[_Bytes]:
     for first in range(0, len(coded), _BYTES_AT_ONCE):
         at = coded[first : first + _BYTES_AT_ONCE]
         space, values = last_space[at - 1], codes[at]
-        recent = np.minimum(at - space, _WORD_ORDER)
+        # A word's first and third byte each begin a piece, which holds only three bytes before them.
+        recent = np.where((at - space == 1) | (at - space == 3), CONTEXT_BYTES, CONTEXT_BYTES + 1)
         contexts = [leading_bytes(octets, at - order, order) for order in range(1, CONTEXT_BYTES + 1)]
         contexts += [leading_bytes(octets, at - recent, recent), spelling[at - 1] - spelling[space]]
         slots = []
