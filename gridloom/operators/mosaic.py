@@ -167,7 +167,8 @@ def partial_mosaics(
     if piles is None:
         return resampled(rasters.rows)
     piled, others = (resampled(sited.join(piles[0], "site", how)) for how in ("left_semi", "left_anti"))
-    lanes = piled.withColumn("lane", F.pmod(F.xxhash64("sources"), F.lit(math.isqrt(tasks_for(piled)) + 1)))
+    # A task keeps to one lane, since a second attempt may group its rasters into other rows than the first did.
+    lanes = piled.withColumn("lane", F.spark_partition_id() % (math.isqrt(tasks_for(piled)) + 1))
     return merge_mosaics(lanes, [*keys, "lane"], Mosaic.as_values, part_columns).drop("lane").unionByName(others)
 
 
