@@ -7,14 +7,14 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.frames import spread_join, store
+from gridloom.llm.frames import spread_join, store_narrow
 
 
 def _arcs(links: DataFrame) -> DataFrame:
     """Each distinct link, stored once and read in both directions."""
     ordered = links.selectExpr("greatest(doc_id, other) AS high", "least(doc_id, other) AS low").where("low < high")
     both = "inline(array(struct(high AS doc_id, low AS other), struct(low AS doc_id, high AS other)))"
-    return store(ordered.distinct(), "links")[0].selectExpr(both)
+    return store_narrow(ordered.distinct(), "links")[0].selectExpr(both)
 
 
 def _large_star(arcs: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         arcs = _arcs(links)
         nodes = arcs.groupBy("doc_id").agg(F.expr("least(min(other), doc_id) AS lowest"), F.expr("count(*) AS load"))
-        nodes, measured = store(nodes, "nodes", outside_stars="count_if(lowest < doc_id AND load > 1)")
+        nodes, measured = store_narrow(nodes, "nodes", outside_stars="count_if(lowest < doc_id AND load > 1)")
         if not measured["outside_stars"]:
             return arcs.where("other < doc_id")
         links = next(steps)(spread_join(arcs, nodes, ["doc_id"], "other", loads=nodes))

@@ -116,6 +116,11 @@ def store(frame: DataFrame, purpose: str, **measures: Column | str) -> tuple[Dat
     return materialize_columns(frame, purpose), observation.get
 
 
+def store_narrow(frame: DataFrame, purpose: str, **measures: Column | str) -> tuple[DataFrame, dict]:
+    """:func:`store` for rows of a few numbers, in one file per core. Moving them costs less than a file per task."""
+    return store(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism), purpose, **measures)
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], by: str, how: str = "inner", loads: DataFrame | None = None
 ) -> DataFrame:
@@ -127,15 +132,16 @@ def spread_join(
     """
     on, most_lanes = list(on), _LANES_PER_TASK * task_count(rows.sparkSession)
     loads = rows.groupBy(*on).agg(F.count("*").alias("load")) if loads is None else loads
-    busy, measured = store(loads.where(F.col("load") > _FEWEST_LANE_ROWS).select(*on, "load"), "busy", load="sum(load)")
+    busy = loads.where(F.col("load") > _FEWEST_LANE_ROWS).select(*on, "load")
+    busy, measured = store_narrow(busy, "busy-keys", load="sum(load)")
     if not measured["rows"]:
-        return rows.join(table, on, how)
+        return rows.join(table.hint("merge"), on, how)
     lanes = F.ceil(F.col("load") / max(_FEWEST_LANE_ROWS, measured["load"] / most_lanes))
     hot = F.broadcast(busy.select(*on, lanes.alias("lanes")).where("lanes > 1"))
     n_lanes = F.coalesce("lanes", F.lit(1))
     dealt = rows.join(hot, on, "left").withColumn("lane", F.pmod(F.xxhash64(by), n_lanes))
     repeated = table.join(hot, on, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.drop("lanes").join(repeated.drop("lanes"), [*on, "lane"], how).drop("lane")
+    return dealt.drop("lanes").join(repeated.drop("lanes").hint("merge"), [*on, "lane"], how).drop("lane")
 
 
 def row_key() -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.components import connected_components
-from gridloom.llm.frames import map_stream, spread_join, store
+from gridloom.llm.frames import map_stream, spread_join, store, store_narrow
 from gridloom.operators.tasks import shuffle_by
 
 TILE_BYTES = 1 << 20
@@ -115,11 +115,11 @@ def _open_members(members: DataFrame, seats: DataFrame, classes: DataFrame) -> D
     placed = members.join(places.withColumn("class", F.coalesce("other", "doc_id")), "doc_id")
     apart = "min(class) != max(class) AND (min(group) != max(group) OR min(tile) != max(tile))"
     judged = placed.groupBy("bucket").agg(F.expr(apart).alias("open"), F.count("*").alias("load"))
-    buckets, measured = store(judged.where("open"), "open-buckets")
+    buckets, measured = store_narrow(judged.where("open"), "open-buckets")
     if not measured["rows"]:
         return None
     kept = spread_join(placed, buckets.select("bucket"), ["bucket"], "doc_id", loads=buckets)
-    return store(kept.select("bucket", "doc_id", "class", "weight"), "open-members")[0]
+    return store_narrow(kept.select("bucket", "doc_id", "class", "weight"), "open-members")[0]
 
 
 def _last_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
@@ -139,9 +139,9 @@ def _last_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     classes = parts.groupBy(F.col("class").alias("main")).agg(F.sum("size").alias("memberships"))
     partner = f"if(main_size * {_MOST_WIDE_BUCKETS} >= memberships, main, if(main = low, high, low))"
     mixed = spread_join(buckets.where("low != high"), classes, ["main"], "bucket")
-    mixed = store(mixed.selectExpr("bucket", "load", f"array(main, {partner}) AS group"), "mixed-buckets")[0]
+    mixed = store_narrow(mixed.selectExpr("bucket", "load", f"array(main, {partner}) AS group"), "mixed-buckets")[0]
     grouped = spread_join(members, mixed, ["bucket"], "doc_id", loads=mixed)
-    grouped = store(grouped.select("group", "doc_id", "class", "weight").distinct(), "last-groups")[0]
+    grouped = store_narrow(grouped.select("group", "doc_id", "class", "weight").distinct(), "last-groups")[0]
 
     visits = F.col("class") != F.col("group")[0]
     groups = grouped.groupBy("group").agg(
@@ -159,8 +159,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """A row per document and bucket that it shares with others, with the bucket's ``lowest`` id."""
     entries = originals.select("doc_id", "weight", F.explode("bands").alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("load"))
-    buckets = store(counted.where("load > 1"), "buckets")[0]
-    return store(spread_join(entries, buckets.drop("load"), ["bucket"], "doc_id", loads=buckets), "members")[0]
+    buckets = store_narrow(counted.where("load > 1"), "buckets")[0]
+    return store_narrow(spread_join(entries, buckets.drop("load"), ["bucket"], "doc_id", loads=buckets), "members")[0]
 
 
 def link_near_copies(docs: DataFrame, sketches: DataFrame, measure: Measure, tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -177,8 +177,9 @@ def link_near_copies(docs: DataFrame, sketches: DataFrame, measure: Measure, til
     copies = spread_join(sketches.select("doc_id", "digest"), copied, ["digest"], "doc_id", loads=copied)
 
     members = _shared_buckets(originals)
-    texts = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "candidates")[0]
-    seats = store(_first_seats(members, tile_bytes), "seats")[0]
+    candidates = members.select("doc_id").distinct().hint("shuffle_hash")
+    texts = store(docs.join(candidates, "doc_id", "left_semi").distinct(), "candidates")[0]
+    seats = store_narrow(_first_seats(members, tile_bytes), "seats")[0]
     links = connected_components(_meet(seats, texts, measure))
     unsettled = _open_members(members, seats, links)
     if unsettled is not None:

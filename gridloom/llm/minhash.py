@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import GOLDEN, bounds_of, mix, random_words, ranges, run_starts, run_sums
-from gridloom.llm.frames import id_and_text, map_blocks, share, spread_join, store, unused_name
+from gridloom.llm.frames import id_and_text, map_blocks, share, spread_join, store, store_narrow, unused_name
 from gridloom.llm.linking import TILE_BYTES, Measure, link_near_copies
 from gridloom.llm.text import Texts, shingles
 
@@ -140,11 +140,12 @@ class _Jaccard(Measure):
         terms = sets.selectExpr("doc_id", "size(shingles) AS size", "size(shingles) AS shared")
         figures = terms.union(lone.selectExpr("doc_id", "NULL", "-1")).groupBy("doc_id")
         figures = figures.agg(F.min("size").cast("long").alias("size"), F.sum("shared").alias("shared"))
-        hopeful = store(members.join(figures.where(f"100 * shared >= {percent} * size"), "doc_id"), "hopeful")[0]
+        figures = figures.where(f"100 * shared >= {percent} * size")
+        hopeful = store_narrow(members.join(figures, "doc_id"), "hopeful")[0]
         buckets = hopeful.groupBy("bucket").agg(F.min("size").alias("smallest"), F.count("*").alias("load"))
         joined = spread_join(hopeful, buckets, ["bucket"], "doc_id", loads=buckets)
         kept = joined.where(f"100 * shared >= {percent} * (size + smallest - shared)")
-        return store(kept.select(*members.columns), "possible-members")[0]
+        return store_narrow(kept.select(*members.columns), "possible-members")[0]
 
 
 def resemblance_classes(docs: DataFrame, rule: Resemblance = Resemblance(), tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -166,7 +167,7 @@ def resemblance_classes(docs: DataFrame, rule: Resemblance = Resemblance(), tile
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The document with the smallest id of each class, unchanged. Of rows equal in id and text, one stays."""
-    dropped = resemblance_classes(docs, rule).where("NOT kept").select("doc_id")
+    dropped = resemblance_classes(docs, rule).where("NOT kept").select("doc_id").hint("merge")
     variant = unused_name(docs, "variant")
     kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
     return kept.withColumn(variant, F.xxhash64("text")).dropDuplicates(["doc_id", variant]).drop(variant)
