@@ -182,6 +182,14 @@ def _complete_part(**given: Column) -> Column:
     return F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _PART_FIELDS.items()))
 
 
+def _turn_order() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    return F.floor(_turn_order() / section_turns)
+
+
 def with_text_parts(turns: DataFrame) -> DataFrame:
     """Give plain turns ``parts``: their ``text`` as the only one."""
     return turns.withColumn("parts", F.array(F.struct(F.lit("text").alias("type"), "text")))
@@ -209,13 +217,12 @@ def format_conversations(
     """
     given = turns.schema["parts"].dataType.elementType.names
     parts = F.transform("parts", lambda part: _complete_part(**{name: part[name] for name in given}))
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        number.alias("turn"),
+        _turn_order().alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(parts, F.array()).alias("parts"),
-    ).withColumn("section", F.expr(f"turn div {section_turns}"))
+    ).withColumn("section", section_of_turn(section_turns))
     ordered = shuffle_by(rows, ["conv_id", "section"]).sortWithinPartitions("conv_id", "turn", "role", "parts")
     encoder = share_encoder(turns.sparkSession, vocabulary)
 
