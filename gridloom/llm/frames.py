@@ -54,6 +54,8 @@ def _blocks(batches: Iterable, size: int) -> Iterator[list]:
                 pending, held = [], 0
     if pending:
         yield pending
+    # Workers outlive their tasks, and the next one may need its memory outside Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def _as_arrow(values, kind: pa.DataType) -> pa.Array:

@@ -18,7 +18,7 @@ from gridloom.storage import read_file
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SLOT_BITS = 22
-_CACHED_IDS = 12 << 20
+_CACHED_IDS = 10 << 20
 _CALL_SIZE = 512
 _SPACING_PROBE = " It's  a\ttest,\n\nNo. 42 été\r\n"
 
@@ -71,7 +71,8 @@ class Encoder:
 
         learnt = np.rec.fromarrays([distinct, self._used + bounds[:-1], np.diff(bounds)], self._slots.dtype)
         if self._used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 3 * (self._used + len(ids)) // 2)
+            held, self._ids = self._ids[: self._used], np.empty(2 * _CACHED_IDS + len(ids), "<u4")
+            self._ids[: self._used] = held
         self._ids[self._used : self._used + len(ids)] = ids
         self._used += len(ids)
         self._slots[distinct >> shift], found[missing] = learnt, learnt[which]
