@@ -1,9 +1,12 @@
 """The arithmetic of a context-mixing model (Mahoney, 2005), for many bits at once.
 
-Five predictors count zeros and ones under hashed contexts: the last one, two, three and four bytes, and the whole word
-so far. A gate picks a set of weights by the place in the word and by how often the word so far has been seen, and
-these mix the predictors' log-odds. An adaptive map then refines the result by the bits of the current byte and by how
-sure the mix is.
+Five predictors count zeros and ones under hashed contexts: the last one, two, three and four bytes, and the whole piece
+so far, its prefix. A gate picks a set of weights by the place in the word, by how often the prefix has been seen and by
+whether it always went on alike, and these mix the predictors' log-odds. An adaptive map then refines the result by the
+bits of the current byte and by how sure the mix is.
+
+The short contexts share counters of a fixed size. Prefixes grow with the vocabulary and would soon fill any such table,
+so each :class:`Shard` of the sorted pieces counts its own, and only those at its two edges use the shared counters.
 
 The unit of work is a piece: three bytes of context and then the bytes to be coded. Everything here is stated for the
 bit that really came, and gives the complement for the other, so the probabilities of all continuations sum to one.
@@ -17,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridloom.llm.arrays import bounds_of, mix, owners, random_words, ranges
+from gridloom.llm.arrays import bounds_of, mix, owners, random_words, ranges, run_starts
 from gridloom.llm.text import Texts, leading_bytes
 
 CONTEXT_BYTES = 3
@@ -50,43 +53,90 @@ def _slot_offsets() -> np.ndarray:
 
 
 class _Bytes(NamedTuple):
-    """Some coded bytes: their piece, value and place in the word, and by predictor the counters of their bits."""
+    """Some coded bytes: their piece, value and place in the word, and where their bits are counted.
+
+    ``slots`` has the shared counters of each short context, and ``edge_slots`` those of the prefixes of the bytes that
+    are numbered in ``edges``. ``steps`` are the bytes' rows in :attr:`Shard.agreeing`.
+    """
 
     pieces: np.ndarray
     codes: np.ndarray
     depths: np.ndarray
     slots: list[np.ndarray]
-
-
-def _coded_bytes(pieces: Texts) -> Iterator[_Bytes]:
-    codes, octets, lengths = pieces.codes, pieces.octets(), np.diff(pieces.bounds) - CONTEXT_BYTES
-    coded, piece_of = ranges(pieces.bounds[:-1] + CONTEXT_BYTES, lengths), owners(bounds_of(lengths))
-    everywhere = np.arange(len(codes))
-    last_space = np.maximum.accumulate(np.where(codes == ord(" "), everywhere, 0))
-    spelling = np.cumsum(mix(((everywhere - last_space) << 8) + codes))
-    offsets = [_slot_offsets() & ((1 << bits) - 1) for bits in _TABLE_BITS]
-    for first in range(0, len(coded), _BYTES_AT_ONCE):
-        at = coded[first : first + _BYTES_AT_ONCE]
-        space, values = last_space[at - 1], codes[at]
-        # A word's first and third byte each begin a piece, which holds only three bytes before them.
-        recent = np.where((at - space == 1) | (at - space == 3), CONTEXT_BYTES, CONTEXT_BYTES + 1)
-        contexts = [leading_bytes(octets, at - order, order) for order in range(1, CONTEXT_BYTES + 1)]
-        contexts += [leading_bytes(octets, at - recent, recent), spelling[at - 1] - spelling[space]]
-        slots = []
-        for context, table, bits, start in zip(contexts, offsets, _TABLE_BITS, _TABLE_STARTS):
-            own = table.take(values, axis=0)
-            own ^= (mix(context + np.uint64(1)) >> np.uint64(65 - bits) << np.uint64(1)).view(np.int64)[:, None]
-            own += start
-            slots.append(own.ravel())
-        yield _Bytes(piece_of[first : first + _BYTES_AT_ONCE], values, at - space - 1, slots)
-
-
-def count_bits(counters: np.ndarray, pieces: Texts, counts: np.ndarray) -> None:
-    """Add the bits of pieces that occur this often each."""
-    for some in _coded_bytes(pieces):
-        weights = np.repeat(counts[some.pieces].astype(counters.dtype), 8)
+    steps: np.ndarray
+    edges: np.ndarray
+    edge_slots: np.ndarray
+
+
+class Shard:
+    """Neighbours among the sorted distinct pieces, with their ``counts`` in the training texts.
+
+    A step is a prefix and the byte after it. For each distinct step, ``agreeing`` says how often its prefix went on
+    with the first 0 to 8 bits of that byte. A prefix that other shards have too begins the first or the last piece.
+    """
+
+    def __init__(self, pieces: Texts, counts: np.ndarray):
+        self.pieces, self.counts = pieces, counts
+        codes, starts, sizes = pieces.codes, pieces.bounds[:-1], np.diff(pieces.bounds)
+        lengths = sizes - CONTEXT_BYTES
+        self._places, self._owners = ranges(starts + CONTEXT_BYTES, lengths), owners(bounds_of(lengths))
+        terms = mix((ranges(np.ones_like(sizes), sizes) << 8) + codes)
+        before = np.cumsum(terms) - terms
+        prefixes = before[self._places] - before[starts][self._owners]
+        steps, self._steps = np.unique((prefixes << np.uint64(8)) | codes[self._places], return_inverse=True)
+        taken = np.bincount(self._steps, counts[self._owners])
+        self.agreeing = np.empty((len(steps), 9))
+        for n_bits in range(9):
+            alike = np.cumsum(run_starts(steps >> np.uint64(8 - n_bits)))
+            self.agreeing[:, n_bits] = np.bincount(alike, taken)[alike]
+        self._prefixes = steps >> np.uint64(8)
+        outermost = self._steps[(self._owners == 0) | (self._owners == len(sizes) - 1)]
+        self._at_edge = np.isin(self._prefixes, self._prefixes[outermost])
+
+    def coded_bytes(self, weights: np.ndarray | None = None) -> Iterator[_Bytes]:
+        """The bytes of all pieces, or of those with a weight above zero."""
+        codes, octets, offsets = self.pieces.codes, self.pieces.octets(), _slot_offsets()
+
+        def slots(table: int, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+            bits = _TABLE_BITS[table]
+            own = (offsets & ((1 << bits) - 1)).take(values, axis=0)
+            own ^= (mix(contexts + np.uint64(1)) >> np.uint64(65 - bits) << np.uint64(1)).view(np.int64)[:, None]
+            own += _TABLE_STARTS[table]
+            return own
+
+        wanted = np.arange(len(self._owners)) if weights is None else np.flatnonzero((weights > 0)[self._owners])
+        for first in range(0, len(wanted), _BYTES_AT_ONCE):
+            some = wanted[first : first + _BYTES_AT_ONCE]
+            at, pieces, steps = self._places[some], self._owners[some], self._steps[some]
+            values, starts = codes[at], self.pieces.bounds[pieces]
+            in_joint, reach = codes[starts + 2] == ord(" "), np.minimum(at - starts, CONTEXT_BYTES + 1)
+            contexts = [leading_bytes(octets, at - order, order) for order in (*range(1, CONTEXT_BYTES + 1), reach)]
+            # In a joint, four bytes are the prefix itself. Hiding the second leaves a context of the cue alone.
+            contexts[-1][in_joint] |= np.uint64(0x1_0000_FF00)
+            short = [slots(table, context, values).ravel() for table, context in enumerate(contexts)]
+            edges = np.flatnonzero(self._at_edge[steps])
+            edge_slots = slots(len(short), self._prefixes[steps[edges]], values[edges])
+            depths = at - starts - np.where(in_joint, CONTEXT_BYTES, 1)
+            yield _Bytes(pieces, values, depths, short, steps, edges, edge_slots)
+
+    def seen(self, counters: np.ndarray, some: _Bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By predictor, how often each bit and how often its opposite came under the same context."""
+        for slots in some.slots:
+            yield counters.take(slots), counters.take(slots ^ 1)
+        agreeing = self.agreeing.take(some.steps, axis=0)
+        same, other = agreeing[:, 1:].astype(np.float32), (agreeing[:, :-1] - agreeing[:, 1:]).astype(np.float32)
+        same[some.edges], other[some.edges] = counters.take(some.edge_slots), counters.take(some.edge_slots ^ 1)
+        yield same.ravel(), other.ravel()
+
+
+def count_bits(counters: np.ndarray, shard: Shard) -> None:
+    """Add a shard's training bits to the shared counters."""
+    for some in shard.coded_bytes(shard.counts):
+        counts = shard.counts[some.pieces].astype(counters.dtype)
+        weights = np.repeat(counts, 8)
         for slots in some.slots:
             np.add.at(counters, slots, weights)
+        np.add.at(counters, some.edge_slots.ravel(), np.repeat(counts[some.edges], 8))
 
 
 class _Prediction(NamedTuple):
@@ -115,32 +165,32 @@ class Mixer:
     _gate_curvature: np.ndarray = field(default_factory=lambda: _RIDGE * np.eye(_N_INPUTS))
     _cell_curvature: np.ndarray | float = _RIDGE
 
-    def _predict(self, counters: np.ndarray, some: _Bytes, own: int) -> _Prediction:
+    def _predict(self, counters: np.ndarray, shard: Shard, some: _Bytes, own: int) -> _Prediction:
         """Predict with ``own`` occurrences of each bit taken out of the counts."""
         inputs = np.empty((len(some.slots[0]), _N_INPUTS), np.float32)
-        for predictor, slots in enumerate(some.slots):
-            same, other = counters.take(slots) - np.float32(own), counters.take(slots ^ 1)
+        for predictor, (same, other) in enumerate(shard.seen(counters, some)):
+            same -= np.float32(own)
             inputs[:, predictor] = np.log((same + _PSEUDO_COUNT) / (other + _PSEUDO_COUNT))
-        binary_digits = ((same + other + np.float32(1)).view(np.int32) >> 23) - 126
+        doublings = ((same + other + np.float32(1)).view(np.int32) >> 23) - 127
         gates = np.repeat(np.minimum(some.depths, _DEPTHS - 1) * _FAMILIARITIES, 8)
-        gates += np.minimum(binary_digits >> 1, _FAMILIARITIES - 1)
+        gates += np.minimum(2 * doublings, _FAMILIARITIES - 2) + (np.minimum(same, other) == 0)
         mixed = np.einsum("ij,ij->i", inputs, self.weights.take(gates, axis=0)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         cells = (_PATHS >> 1).take(some.codes, axis=0).ravel() * _CERTAINTIES + np.abs(mixed).astype(np.int64)
         return _Prediction(inputs, gates, mixed, cells, mixed + np.sign(mixed) * self.corrections.take(cells))
 
-    def bits(self, counters: np.ndarray, pieces: Texts) -> np.ndarray:
+    def bits(self, counters: np.ndarray, shard: Shard) -> np.ndarray:
         """The bits that it takes to code each piece."""
-        total = np.zeros(len(pieces.bounds) - 1)
-        for some in _coded_bytes(pieces):
-            losses = np.log1p(np.exp(-self._predict(counters, some, 0).refined))
+        total = np.zeros(len(shard.counts))
+        for some in shard.coded_bytes():
+            losses = np.log1p(np.exp(-self._predict(counters, shard, some, 0).refined))
             np.add.at(total, some.pieces, losses.reshape(-1, 8).sum(axis=1, dtype=np.float64))
         return total / np.log(2)
 
-    def add_errors(self, statistics: np.ndarray, counters: np.ndarray, pieces: Texts, counts: np.ndarray) -> None:
+    def add_errors(self, statistics: np.ndarray, counters: np.ndarray, shard: Shard, counts: np.ndarray) -> None:
         """Add the slope and curvature of the loss on counted pieces, each predicted as if it had not been seen yet."""
         by_gate, by_cell = _split(statistics)
-        for some in _coded_bytes(pieces):
-            made = self._predict(counters, some, 1)
+        for some in shard.coded_bytes(counts):
+            made = self._predict(counters, shard, some, 1)
             weights = np.repeat(counts[some.pieces].astype(np.float32), 8)
             miss = _miss(made.refined)
             by_cell[0] += np.bincount(made.cells, weights * miss * np.sign(made.mixed), _N_CELLS)

@@ -1,16 +1,17 @@
 """Scoring documents with a context-mixing model that is trained on the corpus itself.
 
-A text is coded as its words, with A to Z in lower case and a space after each, and then an end mark. No context of
-the model reaches further than three bytes beyond the current word. The code of a text therefore falls exactly into
-pieces: the joint at each space, with the two bytes on either side, and the rest of each word. Spark counts the
-distinct pieces of the whole corpus, and the model of :mod:`gridloom.llm.context_mixing` learns from and prices each
-of them once, however often it occurs.
+A text is coded as its words, with A to Z in lower case and a space after each, and then an end mark. Its code falls
+exactly into two kinds of pieces. A joint is the first two bytes of a word, given a cue from the latest short word, which
+tells much about language and grammar, and how the word before ended. The rest of a word depends on that word alone.
+Spark counts and sorts the distinct pieces of the whole corpus, and the model of :mod:`gridloom.llm.context_mixing`
+learns from and prices each of them once, however often it occurs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -20,14 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import KeyIndex, bounds_of, owners, ranges, run_sums
-from gridloom.llm.context_mixing import N_COUNTERS, N_STATISTICS, Mixer, count_bits
+from gridloom.llm.arrays import KeyIndex, bounds_of, mix, owners, ranges, run_sums
+from gridloom.llm.context_mixing import N_COUNTERS, N_STATISTICS, Mixer, Shard, count_bits
 from gridloom.llm.frames import map_blocks, map_stream, share, store, text_or_empty
-from gridloom.llm.text import Texts, hash_spans
+from gridloom.llm.text import Texts, hash_spans, leading_bytes
 from gridloom.operators.tasks import map_groups
+from gridloom.session import materialize
 
 COMMON_PIECES = 1 << 20
 _OPENING, _END = b"\n\n", b"\n"
+_SHORT_WORD_BYTES = 3
 _MINI_BATCHES, _BATCH_GROWTH = 7, 4
 _COUNTING_BLOCK_BYTES = 4 << 20
 _SLICE = 1 << 15
@@ -39,13 +42,30 @@ _PARTLY_SCORED = (
 )
 
 
+def _joints(coded: Texts, spaces: np.ndarray, openings: np.ndarray) -> np.ndarray:
+    """Five bytes for each space: the cue, the ending before it, itself, and the two bytes after it.
+
+    The cue is a hash of the latest short word, or of the text's opening. An ending tells no letters or digits apart.
+    """
+    octets, lengths = coded.octets(), np.diff(spaces, prepend=0) - 1
+    lengths[openings] = len(_OPENING)
+    is_short = lengths <= _SHORT_WORD_BYTES
+    short = np.flatnonzero(is_short)
+    cues = mix(leading_bytes(octets, spaces[short] - lengths[short], lengths[short])).astype(np.uint8)
+    endings = np.array([code if code < 128 and not chr(code).isalnum() else ord("a") for code in range(256)], np.uint8)
+    joints = octets[spaces - 2].view(np.uint8).reshape(-1, 8)[:, :5]
+    joints[:, 0], joints[:, 1] = cues[np.cumsum(is_short) - 1], endings[joints[:, 1]]
+    return joints
+
+
 class _Pieces(NamedTuple):
-    """The pieces of some texts in reading order, as spans of their coded form; ``bounds`` delimits the texts."""
+    """The pieces of some texts in reading order, as spans of ``spelled``; ``bounds`` delimits the texts."""
 
-    coded: Texts
+    spelled: Texts
     starts: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
+    n_bytes: np.ndarray
 
     @classmethod
     def of(cls, column: pa.Array) -> _Pieces:
@@ -53,14 +73,16 @@ class _Pieces(NamedTuple):
         coded = Texts.of([b" ".join([_OPENING, *texts.at(row).split(), _END]) for row in range(len(column))])
         spaces = np.flatnonzero(coded.codes == ord(" "))
         tokens = np.searchsorted(spaces, coded.bounds)
-        starts = np.column_stack([spaces - 2, spaces])
+        data = coded.data + _joints(coded, spaces, tokens[:-1]).tobytes()
+        starts = np.column_stack([np.arange(len(coded.data), len(data), 5), spaces])
         lengths = np.column_stack([np.full(len(spaces), 5), np.diff(spaces, append=0) + 1])
         lengths[tokens[1:] - 1] = 4, 0
         real = lengths > 0
-        return cls(coded, starts[real], lengths[real], 2 * tokens - np.arange(len(tokens)))
+        bounds, n_bytes = 2 * tokens - np.arange(len(tokens)), np.diff(coded.bounds) - len(_OPENING) - 1
+        return cls(Texts(data, bounds_of([len(data)])), starts[real], lengths[real], bounds, n_bytes)
 
     def keys(self) -> np.ndarray:
-        return hash_spans(self.coded, self.starts, self.lengths)
+        return hash_spans(self.spelled, self.starts, self.lengths)
 
 
 def _count_pieces(block: pa.RecordBatch) -> tuple:
@@ -69,7 +91,7 @@ def _count_pieces(block: pa.RecordBatch) -> tuple:
     table = pa.table({"key": pieces.keys(), "at": np.arange(len(trained_on)), "trained": trained_on.view(np.int8)})
     counted = table.group_by("key", use_threads=False).aggregate([("at", "min"), ("at", "count"), ("trained", "sum")])
     first = counted["at_min"].to_numpy()
-    data = pieces.coded.codes[ranges(pieces.starts[first], pieces.lengths[first])]
+    data = pieces.spelled.codes[ranges(pieces.starts[first], pieces.lengths[first])]
     buffers = [None, pa.py_buffer(bounds_of(pieces.lengths[first])), pa.py_buffer(data)]
     spelled = pa.Array.from_buffers(pa.large_binary(), len(first), buffers)
     return spelled, counted["trained_sum"].to_numpy(), counted["at_count"].to_numpy()
@@ -77,8 +99,8 @@ def _count_pieces(block: pa.RecordBatch) -> tuple:
 
 def _distinct_pieces(texts: DataFrame) -> tuple[DataFrame, dict]:
     """Each ``piece`` with its ``count`` in the training texts and its ``uses`` in all, and the totals of training."""
-    partial = map_blocks(texts, _count_pieces, "piece binary, count long, uses long", _COUNTING_BLOCK_BYTES)
-    summed = partial.groupBy("piece").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    counted = map_blocks(texts, _count_pieces, "piece binary, count long, uses long", _COUNTING_BLOCK_BYTES)
+    summed = counted.groupBy("piece").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     is_joint = (F.length("piece") > 3) & (F.substring("piece", 3, 1) == F.lit(b" "))
     is_end = F.substring("piece", 4, 1) == F.lit(_END)
     return store(
@@ -90,13 +112,38 @@ def _distinct_pieces(texts: DataFrame) -> tuple[DataFrame, dict]:
     )
 
 
-def _accumulate(pieces: DataFrame, size: int, add: Callable, dtype: type) -> np.ndarray:
-    """Let each task ``add(total, pieces, counts)`` into an array of fixed size, and sum those slice by slice."""
+def _sharded(pieces: DataFrame) -> DataFrame:
+    """The pieces in sorted order with a shard in each row, so that every pass and every retry sees the same edges."""
+
+    def pack(block: pa.RecordBatch) -> tuple:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema) as writer:
+            writer.write_batch(block)
+        return ([sink.getvalue().to_pybytes()],)
+
+    ordered = pieces.repartitionByRange("piece").sortWithinPartitions("piece")
+    return materialize(map_blocks(ordered, pack, "shard binary"))
+
+
+def _unpacked(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[Shard, pa.RecordBatch]]:
+    """Each shard, and the rows of its pieces."""
+    for block in blocks:
+        for packed in block["shard"]:
+            rows = pa.ipc.open_stream(packed.as_py()).read_next_batch()
+            yield Shard(Texts.of(rows["piece"]), rows["count"].to_numpy()), rows
+
+
+def _keys(shard: Shard) -> np.ndarray:
+    return hash_spans(shard.pieces, shard.pieces.bounds[:-1], np.diff(shard.pieces.bounds))
+
+
+def _accumulate(shards: DataFrame, size: int, add: Callable, dtype: type) -> np.ndarray:
+    """Let each task ``add(total, shard)`` into an array of fixed size, and sum those slice by slice."""
 
     def fill(blocks):
         total = np.zeros(size)
-        for block in blocks:
-            add(total, Texts.of(block["piece"]), block["count"].to_numpy())
+        for shard, _ in _unpacked(blocks):
+            add(total, shard)
         for start in range(0, size, _SLICE):
             filled = np.flatnonzero(total[start : start + _SLICE] != 0)
             if len(filled):
@@ -108,36 +155,35 @@ def _accumulate(pieces: DataFrame, size: int, add: Callable, dtype: type) -> np.
             total[np.frombuffer(row.places, np.uint16)] += np.frombuffer(row.sums)
         yield (total.astype(dtype).tobytes(),)
 
-    counted = pieces.where("count > 0").select("piece", "count")
-    slices = map_stream(counted, fill, "start int, places binary, sums binary")
+    slices = map_stream(shards, fill, "start int, places binary, sums binary")
     total = np.zeros(size + _SLICE, dtype)
     for start, sums in map_groups(slices, ["start"], merge, "total binary").collect():
         total[start : start + _SLICE] = np.frombuffer(sums, dtype)
     return total[:size]
 
 
-def _train(pieces: DataFrame) -> tuple[Broadcast, Mixer]:
+def _train(shards: DataFrame) -> tuple[Broadcast, Mixer]:
     """Count all training bits, then stream all their occurrences through the mixer once, in growing mini-batches."""
-    counters = pieces.sparkSession.sparkContext.broadcast(_accumulate(pieces, N_COUNTERS, count_bits, np.float32))
+    counters = shards.sparkSession.sparkContext.broadcast(_accumulate(shards, N_COUNTERS, count_bits, np.float32))
     mixer = Mixer()
 
-    def add_errors(total: np.ndarray, some: Texts, counts: np.ndarray) -> None:
-        mixer.add_errors(total, counters.value, some, counts)
+    def add_errors(between: tuple[float, float], total: np.ndarray, shard: Shard) -> None:
+        dither = (_keys(shard) >> np.uint64(44)) / (1 << 20)
+        done, due = (np.floor(shard.counts * part + dither) for part in between)
+        mixer.add_errors(total, counters.value, shard, due - done)
 
-    dither = F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) / (1 << 20)
-    shares = [0.0, *(_BATCH_GROWTH**power for power in range(1 - _MINI_BATCHES, 1))]
-    for done, due in pairwise(F.floor(F.col("count") * share + dither) for share in shares):
-        mixer.learn(_accumulate(pieces.withColumn("count", due - done), N_STATISTICS, add_errors, np.float64))
+    for between in pairwise([0.0, *(_BATCH_GROWTH**power for power in range(1 - _MINI_BATCHES, 1))]):
+        mixer.learn(_accumulate(shards, N_STATISTICS, partial(add_errors, between), np.float64))
     return counters, mixer
 
 
-def _price(pieces: DataFrame, counters: Broadcast, mixer: Mixer) -> DataFrame:
-    def work(block: pa.RecordBatch) -> tuple:
-        some = Texts.of(block["piece"])
-        keys = hash_spans(some, some.bounds[:-1], np.diff(some.bounds)).view(np.int64)
-        return keys, block["count"], block["is_word"], block["uses"], mixer.bits(counters.value, some)
+def _price(shards: DataFrame, counters: Broadcast, mixer: Mixer) -> DataFrame:
+    def work(blocks):
+        for shard, rows in _unpacked(blocks):
+            bits = mixer.bits(counters.value, shard)
+            yield _keys(shard).view(np.int64), rows["count"], rows["is_word"], rows["uses"], bits
 
-    priced = map_blocks(pieces, work, _PRICED).selectExpr(
+    priced = map_stream(shards, work, _PRICED).selectExpr(
         "key",
         "int(log2(uses)) AS rank",
         "bits",
@@ -166,7 +212,7 @@ def _score_common(texts: DataFrame, common: DataFrame) -> DataFrame:
         found = index.find(keys)
         missing = np.flatnonzero(found < 0)
         rare = pa.LargeListArray.from_arrays(np.searchsorted(missing, pieces.bounds), keys[missing].view(np.int64))
-        sizes = (np.diff(pieces.bounds) + 1) // 2, np.diff(pieces.coded.bounds) - len(_OPENING) - 1
+        sizes = (np.diff(pieces.bounds) + 1) // 2, pieces.n_bytes
         sums = (run_sums(column.take(found), pieces.bounds) for column in columns)
         return block["doc_id"], block["trained_on"], *sizes, *sums, rare
 
@@ -190,7 +236,8 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, common_piec
     trained_on = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), trained_on.alias("trained_on"))
     pieces, totals = _distinct_pieces(texts)
-    priced = _price(pieces, *_train(pieces))
+    shards = _sharded(pieces)
+    priced = _price(shards, *_train(shards))
     is_common = F.col("rank") >= _lowest_common_rank(priced, common_pieces)
     partly = _score_common(texts, priced.where(is_common))
     partly = store(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")[0]

@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.llm.context_mixing import N_COUNTERS, N_STATISTICS, Mixer, count_bits
+from gridloom.llm.context_mixing import CONTEXT_BYTES, N_COUNTERS, N_STATISTICS, Mixer, Shard, count_bits
 from gridloom.llm.language_model import _Pieces, score_documents
 from gridloom.llm.text import Texts
 from tests.llm.made_up import BLANK_TEXTS, by_id, documents, prose, tokens
@@ -20,32 +21,74 @@ def phrased(seed, count=30):
     return " ".join(prose(phrase, 4) for phrase in random.Random(seed).choices(range(25), k=count))
 
 
-@pytest.fixture(scope="module")
-def trained():
-    stream, once = Texts.of([f"\n\n {phrased(0, 400)} \n"]), np.ones(1)
-    counters, mixer = np.zeros(N_COUNTERS, np.float32), Mixer()
-    count_bits(counters, stream, once)
-    for _ in range(3):
-        statistics = np.zeros(N_STATISTICS)
-        mixer.add_errors(statistics, counters, stream, once)
-        mixer.learn(statistics)
-    return counters, mixer
+def pieces_of(*texts):
+    found = _Pieces.of(texts)
+    return [found.spelled.data[start : start + size] for start, size in zip(found.starts, found.lengths)]
+
+
+SEEN = Counter(pieces_of(phrased(0, 400)))
 
 
-@pytest.mark.parametrize("context", [b"\n\n ", b"en ", b" ka", b" \xff\0"])
-def test_the_probabilities_of_all_next_bytes_sum_to_one(trained, context):
-    counters, mixer = trained
-    bits = mixer.bits(counters, Texts.of([context + bytes([code]) for code in range(256)]))
-    assert (2**-bits).sum() == pytest.approx(1, abs=1e-5)
+def counted(unseen=(), per_shard=10_000):
+    """The shared counters, and the shards of the training pieces together with some others."""
+    ordered, counters = sorted({*SEEN, *unseen}), np.zeros(N_COUNTERS, np.float32)
+    shards = [Shard(Texts.of(own), np.array([SEEN[piece] for piece in own])) for own in batched(ordered, per_shard)]
+    for shard in shards:
+        count_bits(counters, shard)
+    return counters, shards
 
 
-def test_pieces_cost_together_what_the_unbroken_text_does_and_learning_lowers_that(trained):
-    (counters, mixer), text = trained, f"a b {phrased(1)} ab"
-    pieces = _Pieces.of([text])
-    apart = Texts.of([pieces.coded.data[start : start + size] for start, size in zip(pieces.starts, pieces.lengths)])
-    (whole,), (unlearnt,) = (each.bits(counters, pieces.coded) for each in (mixer, Mixer()))
-    assert mixer.bits(counters, apart).sum() == pytest.approx(whole)
-    assert whole < 0.9 * unlearnt
+def prices(mixer, pieces, per_shard=10_000):
+    counters, shards = counted(pieces, per_shard)
+    found = {shard.pieces.at(row): bits for shard in shards for row, bits in enumerate(mixer.bits(counters, shard))}
+    return np.array([found[piece] for piece in pieces])
+
+
+@pytest.fixture(scope="module")
+def mixer():
+    (counters, (shard,)), learner = counted(), Mixer()
+    for _ in range(3):
+        statistics = np.zeros(N_STATISTICS)
+        learner.add_errors(statistics, counters, shard, shard.counts)
+        learner.learn(statistics)
+    return learner
+
+
+@pytest.mark.parametrize("context", [b"\n\n ", b"en ", b" ka", b" \xff\0", *(piece[:-1] for piece in list(SEEN)[:3])])
+def test_the_probabilities_of_all_next_bytes_sum_to_one(mixer, context):
+    before, *bits = prices(mixer, [context, *(context + bytes([code]) for code in range(256))], per_shard=100)
+    assert (2 ** (before - np.array(bits))).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_pieces_code_every_byte_once_and_only_from_what_stands_before_it():
+    text = f"a b, {phrased(1)} é 12 ab"
+    pieces, own = pieces_of(text), text.split()
+    assert b"".join(piece[CONTEXT_BYTES:] for piece in pieces) == f"{text} \n".encode().lower()
+    assert pieces_of("of it", text) == [*pieces_of("of it"), *pieces]
+    for n_words in range(len(own)):
+        *before, end = pieces_of(" ".join(own[:n_words]))
+        assert before == pieces[: len(before)] and end[:CONTEXT_BYTES] == pieces[len(before)][:CONTEXT_BYTES]
+
+
+def test_learning_lowers_the_cost_of_a_text(mixer):
+    pieces = pieces_of(f"a b {phrased(1)} ab")
+    assert prices(mixer, pieces).sum() < 0.9 * prices(Mixer(), pieces).sum()
+
+
+@pytest.mark.parametrize("per_shard", [1, 7, 10_000])
+def test_prefix_counts_equal_brute_force_however_the_pieces_are_sharded(per_shard):
+    def paths(piece):
+        bits = "".join(f"{code:08b}" for code in piece)
+        return [(bits[:place], int(bits[place])) for place in range(8 * CONTEXT_BYTES, len(bits))]
+
+    expected = Counter(path for piece in SEEN.elements() for path in paths(piece))
+    counters, shards = counted(pieces_of(f"a {prose(99, 30)}"), per_shard)
+    seen = (list(shard.seen(counters, some)) for shard in shards for some in shard.coded_bytes())
+    found = [pair for *_, by_prefix in seen for pair in zip(*by_prefix)]
+    asked = [path for shard in shards for row in range(len(shard.counts)) for path in paths(shard.pieces.at(row))]
+    excess = np.array(found) - [(expected[prefix, bit], expected[prefix, 1 - bit]) for prefix, bit in asked]
+    # Prefixes at the edges of shards lie in hashed counters, where a few may meet.
+    assert excess.min() == 0 and (excess > 0).mean() <= (0.005 if len(shards) > 1 else 0)
 
 
 TRAINING = [*((doc_id, phrased(doc_id)) for doc_id in range(150)), (0, phrased(0)), (200, None), (201, "A é É\xa0a")]
