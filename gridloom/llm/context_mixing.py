@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridloom.llm.arrays import bounds_of, mix, owners, random_words, ranges, run_starts
+from gridloom.llm.arrays import bounds_of, mix, random_words, ranges, run_starts, run_sums
 from gridloom.llm.text import Texts, leading_bytes
 
 CONTEXT_BYTES = 3
@@ -37,7 +37,7 @@ N_STATISTICS = _GATE_STATISTICS + 2 * _N_CELLS
 _PSEUDO_COUNT = np.float32(0.2)
 _MAX_LOG_ODDS = 15
 _RIDGE, _MAX_STEP = 20.0, 0.3
-_BYTES_AT_ONCE = 8192
+_STEPS_AT_ONCE = 8192
 
 # For each byte and each of its bits: a leading one, the bits before that bit, and the bit itself.
 _PATHS = (256 + np.arange(256))[:, None] >> np.arange(7, -1, -1)
@@ -52,18 +52,17 @@ def _slot_offsets() -> np.ndarray:
     return offsets
 
 
-class _Bytes(NamedTuple):
-    """Some coded bytes: their piece, value and place in the word, and where their bits are counted.
+class _Steps(NamedTuple):
+    """Some of a shard's steps: their number, byte and place in the word, and where their bits are counted.
 
-    ``slots`` has the shared counters of each short context, and ``edge_slots`` those of the prefixes of the bytes that
-    are numbered in ``edges``. ``steps`` are the bytes' rows in :attr:`Shard.agreeing`.
+    ``slots`` has the shared counters of each short context, and ``edge_slots`` those of the prefixes of the steps that
+    ``edges`` picks out.
     """
 
-    pieces: np.ndarray
+    numbers: np.ndarray
     codes: np.ndarray
     depths: np.ndarray
     slots: list[np.ndarray]
-    steps: np.ndarray
     edges: np.ndarray
     edge_slots: np.ndarray
 
@@ -71,72 +70,83 @@ class _Bytes(NamedTuple):
 class Shard:
     """Neighbours among the sorted distinct pieces, with their ``counts`` in the training texts.
 
-    A step is a prefix and the byte after it. For each distinct step, ``agreeing`` says how often its prefix went on
-    with the first 0 to 8 bits of that byte. A prefix that other shards have too begins the first or the last piece.
+    A step is a prefix and the byte after it. All contexts lie within the prefix, so each distinct step is predicted
+    once for all the pieces that take it; ``path`` has the step of every coded byte. A prefix that other shards have too
+    begins the first or the last piece.
     """
 
     def __init__(self, pieces: Texts, counts: np.ndarray):
         self.pieces, self.counts = pieces, counts
         codes, starts, sizes = pieces.codes, pieces.bounds[:-1], np.diff(pieces.bounds)
-        lengths = sizes - CONTEXT_BYTES
-        self._places, self._owners = ranges(starts + CONTEXT_BYTES, lengths), owners(bounds_of(lengths))
+        self._lengths = sizes - CONTEXT_BYTES
+        places, origins = ranges(starts + CONTEXT_BYTES, self._lengths), np.repeat(starts, self._lengths)
         terms = mix((ranges(np.ones_like(sizes), sizes) << 8) + codes)
         before = np.cumsum(terms) - terms
-        prefixes = before[self._places] - before[starts][self._owners]
-        steps, self._steps = np.unique((prefixes << np.uint64(8)) | codes[self._places], return_inverse=True)
-        taken = np.bincount(self._steps, counts[self._owners])
-        self.agreeing = np.empty((len(steps), 9))
+        keys = (before[places] - before[origins]) << np.uint64(8) | codes[places]
+        self._keys, self.path = np.unique(keys, return_inverse=True)
+        self.n_steps = len(self._keys)
+        self._places, self._origins = np.empty((2, self.n_steps), np.int64)
+        self._places[self.path], self._origins[self.path] = places, origins
+
+        # How often the prefix of each step went on with the first 0 to 8 bits of its byte.
+        self._agreeing, taken = np.empty((9, self.n_steps)), self.by_step(counts)
         for n_bits in range(9):
-            alike = np.cumsum(run_starts(steps >> np.uint64(8 - n_bits)))
-            self.agreeing[:, n_bits] = np.bincount(alike, taken)[alike]
-        self._prefixes = steps >> np.uint64(8)
-        outermost = self._steps[(self._owners == 0) | (self._owners == len(sizes) - 1)]
-        self._at_edge = np.isin(self._prefixes, self._prefixes[outermost])
+            alike = np.cumsum(run_starts(self._keys >> np.uint64(8 - n_bits)))
+            self._agreeing[n_bits] = np.bincount(alike, taken)[alike]
+        outermost = keys[(origins == starts[0]) | (origins == starts[-1])]
+        self._at_edge = np.isin(self._keys >> np.uint64(8), outermost >> np.uint64(8))
 
-    def coded_bytes(self, weights: np.ndarray | None = None) -> Iterator[_Bytes]:
-        """The bytes of all pieces, or of those with a weight above zero."""
-        codes, octets, offsets = self.pieces.codes, self.pieces.octets(), _slot_offsets()
+    def by_step(self, counts: np.ndarray) -> np.ndarray:
+        """How often each step is taken if the pieces occur this often."""
+        return np.bincount(self.path, np.repeat(counts, self._lengths))
+
+    def by_piece(self, costs: np.ndarray) -> np.ndarray:
+        """What each piece costs if the steps cost this much."""
+        return run_sums(costs[self.path], bounds_of(self._lengths))
+
+    def steps(self, numbers: np.ndarray) -> Iterator[_Steps]:
+        """These steps, a few thousand at a time."""
+        codes, octets = self.pieces.codes, self.pieces.octets()
+        offsets = [_slot_offsets() & ((1 << bits) - 1) for bits in _TABLE_BITS]
 
         def slots(table: int, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
-            bits = _TABLE_BITS[table]
-            own = (offsets & ((1 << bits) - 1)).take(values, axis=0)
-            own ^= (mix(contexts + np.uint64(1)) >> np.uint64(65 - bits) << np.uint64(1)).view(np.int64)[:, None]
+            hashed = mix(contexts + np.uint64(1)) >> np.uint64(65 - _TABLE_BITS[table]) << np.uint64(1)
+            own = offsets[table].take(values, axis=0)
+            own ^= hashed.view(np.int64)[:, None]
             own += _TABLE_STARTS[table]
             return own
 
-        wanted = np.arange(len(self._owners)) if weights is None else np.flatnonzero((weights > 0)[self._owners])
-        for first in range(0, len(wanted), _BYTES_AT_ONCE):
-            some = wanted[first : first + _BYTES_AT_ONCE]
-            at, pieces, steps = self._places[some], self._owners[some], self._steps[some]
-            values, starts = codes[at], self.pieces.bounds[pieces]
-            in_joint, reach = codes[starts + 2] == ord(" "), np.minimum(at - starts, CONTEXT_BYTES + 1)
-            contexts = [leading_bytes(octets, at - order, order) for order in (*range(1, CONTEXT_BYTES + 1), reach)]
+        for first in range(0, len(numbers), _STEPS_AT_ONCE):
+            some = numbers[first : first + _STEPS_AT_ONCE]
+            at, origins = self._places[some], self._origins[some]
+            values, in_joint = codes[at], codes[origins + 2] == ord(" ")
+            orders = *range(1, CONTEXT_BYTES + 1), np.minimum(at - origins, CONTEXT_BYTES + 1)
+            contexts = [leading_bytes(octets, at - order, order) for order in orders]
             # In a joint, four bytes are the prefix itself. Hiding the second leaves a context of the cue alone.
             contexts[-1][in_joint] |= np.uint64(0x1_0000_FF00)
             short = [slots(table, context, values).ravel() for table, context in enumerate(contexts)]
-            edges = np.flatnonzero(self._at_edge[steps])
-            edge_slots = slots(len(short), self._prefixes[steps[edges]], values[edges])
-            depths = at - starts - np.where(in_joint, CONTEXT_BYTES, 1)
-            yield _Bytes(pieces, values, depths, short, steps, edges, edge_slots)
+            edges = np.flatnonzero(self._at_edge[some])
+            edge_slots = slots(len(short), self._keys[some[edges]] >> np.uint64(8), values[edges])
+            yield _Steps(some, values, at - origins - np.where(in_joint, CONTEXT_BYTES, 1), short, edges, edge_slots)
 
-    def seen(self, counters: np.ndarray, some: _Bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def seen(self, counters: np.ndarray, some: _Steps) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """By predictor, how often each bit and how often its opposite came under the same context."""
         for slots in some.slots:
             yield counters.take(slots), counters.take(slots ^ 1)
-        agreeing = self.agreeing.take(some.steps, axis=0)
-        same, other = agreeing[:, 1:].astype(np.float32), (agreeing[:, :-1] - agreeing[:, 1:]).astype(np.float32)
+        agreeing = self._agreeing.take(some.numbers, axis=1).T
+        same, other = (each.astype(np.float32, "C") for each in (agreeing[:, 1:], -np.diff(agreeing)))
         same[some.edges], other[some.edges] = counters.take(some.edge_slots), counters.take(some.edge_slots ^ 1)
         yield same.ravel(), other.ravel()
 
 
 def count_bits(counters: np.ndarray, shard: Shard) -> None:
     """Add a shard's training bits to the shared counters."""
-    for some in shard.coded_bytes(shard.counts):
-        counts = shard.counts[some.pieces].astype(counters.dtype)
-        weights = np.repeat(counts, 8)
+    taken = shard.by_step(shard.counts).astype(counters.dtype)
+    for some in shard.steps(np.flatnonzero(taken)):
+        weights = np.repeat(taken[some.numbers], 8)
         for slots in some.slots:
             np.add.at(counters, slots, weights)
-        np.add.at(counters, some.edge_slots.ravel(), np.repeat(counts[some.edges], 8))
+        np.add.at(counters, some.edge_slots.ravel(), np.repeat(taken[some.numbers[some.edges]], 8))
 
 
 class _Prediction(NamedTuple):
@@ -165,7 +175,7 @@ class Mixer:
     _gate_curvature: np.ndarray = field(default_factory=lambda: _RIDGE * np.eye(_N_INPUTS))
     _cell_curvature: np.ndarray | float = _RIDGE
 
-    def _predict(self, counters: np.ndarray, shard: Shard, some: _Bytes, own: int) -> _Prediction:
+    def _predict(self, counters: np.ndarray, shard: Shard, some: _Steps, own: int) -> _Prediction:
         """Predict with ``own`` occurrences of each bit taken out of the counts."""
         inputs = np.empty((len(some.slots[0]), _N_INPUTS), np.float32)
         for predictor, (same, other) in enumerate(shard.seen(counters, some)):
@@ -180,18 +190,19 @@ class Mixer:
 
     def bits(self, counters: np.ndarray, shard: Shard) -> np.ndarray:
         """The bits that it takes to code each piece."""
-        total = np.zeros(len(shard.counts))
-        for some in shard.coded_bytes():
+        costs = np.empty(shard.n_steps)
+        for some in shard.steps(np.arange(shard.n_steps)):
             losses = np.log1p(np.exp(-self._predict(counters, shard, some, 0).refined))
-            np.add.at(total, some.pieces, losses.reshape(-1, 8).sum(axis=1, dtype=np.float64))
-        return total / np.log(2)
+            costs[some.numbers] = losses.reshape(-1, 8).sum(axis=1, dtype=np.float64)
+        return shard.by_piece(costs) / np.log(2)
 
     def add_errors(self, statistics: np.ndarray, counters: np.ndarray, shard: Shard, counts: np.ndarray) -> None:
         """Add the slope and curvature of the loss on counted pieces, each predicted as if it had not been seen yet."""
         by_gate, by_cell = _split(statistics)
-        for some in shard.coded_bytes(counts):
+        taken = shard.by_step(counts).astype(np.float32)
+        for some in shard.steps(np.flatnonzero(taken)):
             made = self._predict(counters, shard, some, 1)
-            weights = np.repeat(counts[some.pieces].astype(np.float32), 8)
+            weights = np.repeat(taken[some.numbers], 8)
             miss = _miss(made.refined)
             by_cell[0] += np.bincount(made.cells, weights * miss * np.sign(made.mixed), _N_CELLS)
             by_cell[1] += np.bincount(made.cells, weights * miss * np.maximum(miss, 1 - miss), _N_CELLS)

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import KeyIndex, bounds_of, mix, owners, ranges, run_sums
+from gridloom.llm.arrays import KeyIndex, bounds_of, mix, ranges, run_sums
 from gridloom.llm.context_mixing import N_COUNTERS, N_STATISTICS, Mixer, Shard, count_bits
 from gridloom.llm.frames import map_blocks, map_stream, share, store, text_or_empty
 from gridloom.llm.text import Texts, hash_spans, leading_bytes
@@ -43,7 +43,7 @@ _PARTLY_SCORED = (
 
 
 def _joints(coded: Texts, spaces: np.ndarray, openings: np.ndarray) -> np.ndarray:
-    """Five bytes for each space: the cue, the ending before it, itself, and the two bytes after it.
+    """Eight bytes for each space: the cue, the ending before it, itself, and those after it, of which two count.
 
     The cue is a hash of the latest short word, or of the text's opening. An ending tells no letters or digits apart.
     """
@@ -53,7 +53,7 @@ def _joints(coded: Texts, spaces: np.ndarray, openings: np.ndarray) -> np.ndarra
     short = np.flatnonzero(is_short)
     cues = mix(leading_bytes(octets, spaces[short] - lengths[short], lengths[short])).astype(np.uint8)
     endings = np.array([code if code < 128 and not chr(code).isalnum() else ord("a") for code in range(256)], np.uint8)
-    joints = octets[spaces - 2].view(np.uint8).reshape(-1, 8)[:, :5]
+    joints = octets[spaces - 2].view(np.uint8).reshape(-1, 8)
     joints[:, 0], joints[:, 1] = cues[np.cumsum(is_short) - 1], endings[joints[:, 1]]
     return joints
 
@@ -74,7 +74,7 @@ class _Pieces(NamedTuple):
         spaces = np.flatnonzero(coded.codes == ord(" "))
         tokens = np.searchsorted(spaces, coded.bounds)
         data = coded.data + _joints(coded, spaces, tokens[:-1]).tobytes()
-        starts = np.column_stack([np.arange(len(coded.data), len(data), 5), spaces])
+        starts = np.column_stack([np.arange(len(coded.data), len(data), 8), spaces])
         lengths = np.column_stack([np.full(len(spaces), 5), np.diff(spaces, append=0) + 1])
         lengths[tokens[1:] - 1] = 4, 0
         real = lengths > 0
@@ -87,14 +87,15 @@ class _Pieces(NamedTuple):
 
 def _count_pieces(block: pa.RecordBatch) -> tuple:
     pieces = _Pieces.of(block["text"])
-    trained_on = block["trained_on"].to_numpy(zero_copy_only=False)[owners(pieces.bounds)]
-    table = pa.table({"key": pieces.keys(), "at": np.arange(len(trained_on)), "trained": trained_on.view(np.int8)})
-    counted = table.group_by("key", use_threads=False).aggregate([("at", "min"), ("at", "count"), ("trained", "sum")])
-    first = counted["at_min"].to_numpy()
-    data = pieces.spelled.codes[ranges(pieces.starts[first], pieces.lengths[first])]
-    buffers = [None, pa.py_buffer(bounds_of(pieces.lengths[first])), pa.py_buffer(data)]
-    spelled = pa.Array.from_buffers(pa.large_binary(), len(first), buffers)
-    return spelled, counted["trained_sum"].to_numpy(), counted["at_count"].to_numpy()
+    trained_on = np.repeat(block["trained_on"].to_numpy(zero_copy_only=False), np.diff(pieces.bounds))
+    numbers = pa.array(pieces.keys()).dictionary_encode().indices.to_numpy().astype(np.intp)
+    uses = np.bincount(numbers)
+    example = np.empty(len(uses), np.intp)
+    example[numbers] = np.arange(len(numbers))
+    data = pieces.spelled.codes[ranges(pieces.starts[example], pieces.lengths[example])]
+    buffers = [None, pa.py_buffer(bounds_of(pieces.lengths[example])), pa.py_buffer(data)]
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(uses), buffers)
+    return spelled, np.bincount(numbers[trained_on], minlength=len(uses)), uses
 
 
 def _distinct_pieces(texts: DataFrame) -> tuple[DataFrame, dict]:

@@ -83,7 +83,7 @@ def test_prefix_counts_equal_brute_force_however_the_pieces_are_sharded(per_shar
 
     expected = Counter(path for piece in SEEN.elements() for path in paths(piece))
     counters, shards = counted(pieces_of(f"a {prose(99, 30)}"), per_shard)
-    seen = (list(shard.seen(counters, some)) for shard in shards for some in shard.coded_bytes())
+    seen = (list(shard.seen(counters, some)) for shard in shards for some in shard.steps(shard.path))
     found = [pair for *_, by_prefix in seen for pair in zip(*by_prefix)]
     asked = [path for shard in shards for row in range(len(shard.counts)) for path in paths(shard.pieces.at(row))]
     excess = np.array(found) - [(expected[prefix, bit], expected[prefix, 1 - bit]) for prefix, bit in asked]
