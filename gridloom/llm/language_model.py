@@ -1,8 +1,8 @@
 """Scoring documents with a context-mixing model that is trained on the corpus itself.
 
 A text is coded as its words, with A to Z in lower case and a space after each, and then an end mark. Its code falls
-exactly into two kinds of pieces. A joint is the first two bytes of a word, given a cue from the latest short word, which
-tells much about language and grammar, and how the word before ended. The rest of a word depends on that word alone.
+exactly into two kinds of pieces. A joint is the first two bytes of a word, given how the word before ended and a cue
+from the latest short word, which tells much about language and grammar. The rest of a word depends on that word alone.
 Spark counts and sorts the distinct pieces of the whole corpus, and the model of :mod:`gridloom.llm.context_mixing`
 learns from and prices each of them once, however often it occurs.
 """
