@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.llm.chat import format_conversations, with_text_parts
 from gridloom.llm.decontamination import drop_contaminated
-from gridloom.llm.fingerprints import MAX_EDITS, edit_classes
+from gridloom.llm.fingerprints import EDIT_PERCENT, edit_classes
 from gridloom.llm.language_model import score_documents
 from gridloom.llm.licenses import scan_licenses
 from gridloom.llm.minhash import Resemblance, drop_near_duplicates
@@ -26,7 +26,7 @@ _OPTIONS = {
     "index": {"help": "folder of the lines of earlier batches; without it, the table is the whole corpus"},
     "batch": {"type": int, "default": 0, "help": "number of this batch in the index, from 0"},
     "percent": {"type": int, "default": Resemblance().percent, "help": "least share of common shingles"},
-    "max_edits": {"type": int, "default": MAX_EDITS, "help": "most character edits between linked texts"},
+    "edit_percent": {"type": int, "default": EDIT_PERCENT, "help": "most edits per 100 characters of linked texts"},
     "labels": {"required": True, "help": "Parquet table of doc_id and toxic"},
     "benchmark": {"required": True, "help": "Parquet table of item_id and text"},
     "capacity": {"type": int, "default": SEQUENCE_TOKENS, "help": "tokens in a sequence"},
@@ -53,9 +53,9 @@ def dedup_documents(docs, percent):
     return drop_near_duplicates(docs, Resemblance(percent))
 
 
-def fingerprint(docs, max_edits):
+def fingerprint(docs, edit_percent):
     """Give each document its fingerprint and its class of lightly edited copies."""
-    return edit_classes(docs, max_edits)
+    return edit_classes(docs, edit_percent)
 
 
 def score(docs):

@@ -7,12 +7,16 @@ distance between texts thus becomes a small Hamming distance between what their
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 
 from gridloom.llm.arrays import mix, random_words
 
 _COIN_BIT = np.uint32(31)
 _FIRST_STRIDE = 16
+_NARROWEST_STRIP = 1024
+_COLUMNS_AT_ONCE = 64
 
 
 def walk_symbols(codes: np.ndarray) -> np.ndarray:
@@ -43,8 +47,8 @@ def _common_length(left: str, i: int, right: str, j: int) -> int:
     return min(length, limit)
 
 
-def bounded_distance(left: str, right: str, bound: int) -> int | None:
-    """The Levenshtein distance if it is within the bound, by furthest-reaching diagonals (Ukkonen, 1985)."""
+def _by_diagonals(left: str, right: str, bound: int) -> int | None:
+    """The distance if it is within the bound, by furthest-reaching diagonals (Ukkonen, 1985)."""
     goal = len(right) - len(left)
     reach = {0: -1}
     for edits in range(bound + 1 if abs(goal) <= bound else 0):
@@ -58,6 +62,48 @@ def bounded_distance(left: str, right: str, bound: int) -> int | None:
     return None
 
 
+def _by_bit_vectors(left: str, right: str, bound: int) -> int | None:
+    """The same by bit vectors (Myers, 1999), over the strip of the table that a path within the bound can cross."""
+    goal = len(right) - len(left)
+    if abs(goal) > bound:
+        return None
+    places, distance = {}, len(left)
+    top = bottom = at_top = rises = falls = 0
+
+    def value_at(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(right), _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, len(right))
+        first, last = max(0, start - (bound + goal) // 2), min(len(left), end + (bound - goal) // 2)
+        at_top, passed, everything = value_at(first), first - top, (1 << (last - first)) - 1
+        rises, falls = (rises >> passed) | (everything & (-1 << (bottom - first))), falls >> passed
+        places = {letter: kept for letter, bits in places.items() if (kept := bits >> passed)}
+        for place, letter in enumerate(left[bottom:last], bottom - first):
+            places[letter] = places.get(letter, 0) | (1 << place)
+        for letter in right[start:end]:
+            equal = places.get(letter, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            gains, losses = (falls | (everything ^ (level | rises))) << 1 | 1, (rises & level) << 1
+            rises, falls = everything & (losses | (everything ^ (level | gains))), everything & gains & level
+        top, bottom, at_top = first, last, at_top + end - start
+        # Values never fall along the diagonal that ends in the result.
+        if (distance := value_at(max(0, end - goal))) > bound:
+            return None
+    return distance
+
+
+def bounded_distance(left: str, right: str, bound: int) -> int | None:
+    """The Levenshtein distance if it is within the bound. Smaller bounds come first, so close texts cost little."""
+    trial = min(bound, isqrt(len(left)) // 2)
+    found = _by_diagonals(left, right, trial)
+    while found is None and trial < bound:
+        trial = min(bound, max(4 * trial, _NARROWEST_STRIP))
+        found = _by_bit_vectors(left, right, trial)
+    return found
+
+
 def distance_within(pattern: bytes, text: bytes) -> int:
     """The fewest edits that turn the pattern into some part of the text, by bit vectors (Myers, 1999)."""
     if pattern in text:

@@ -3,7 +3,10 @@
 Four shared random walks run over all characters of a text (see :mod:`gridloom.llm.edits`). From each, 64 steps are
 sampled, and four bits of each make one hexadecimal digit. The samples are reservoirs that all texts refill at the
 same steps, so they are spread over the whole of a text of any length, and texts of similar length sample the same
-steps. Sixteen digits form a band; texts that share one are candidates for the exact test.
+steps.
+
+Eight digits form a band; texts that share one are candidates for the exact test. Walks seldom fall into step again
+after a long insertion, so bands are also taken from the fingerprint of the reversed text.
 """
 
 from __future__ import annotations
@@ -16,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import bounds_of, random_words
+from gridloom.llm.arrays import bounds_of, mix, random_words
 from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols
-from gridloom.llm.frames import id_and_text, per_text, store
+from gridloom.llm.frames import id_and_text, per_text, store, with_fields
 from gridloom.llm.linking import TILE_BYTES, Measure, link_near_copies
 
-MAX_EDITS = 16
+EDIT_PERCENT = 8
 _WALKS = 4
 _SAMPLES = 64
 _DIGITS = _WALKS * _SAMPLES
-_BAND_DIGITS = 16
+_BAND_DIGITS = 8
+_TRIGRAM_BINS = 4096
 _STEPS_AT_ONCE = 256
 _BLOCK_BYTES = 16 << 20
 _COIN_SEED, _RESERVOIR_SEED = 1, 2
@@ -89,6 +93,17 @@ def add_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerpr
     return docs.withColumn(output, per_text(docs, fingerprints, "string", _BLOCK_BYTES, text))
 
 
+def add_two_way_fingerprints(docs: DataFrame) -> DataFrame:
+    """Like :func:`add_fingerprint`, and also add that of the reversed text as ``backward_fingerprint``."""
+
+    def fingerprints(column: pa.Array) -> list[tuple[bytes, bytes]]:
+        digits = _HEX[sample_walks([each for text in _strings(column) for each in (text, text[::-1])])]
+        return [(forward.tobytes(), backward.tobytes()) for forward, backward in digits.reshape(-1, 2, _DIGITS)]
+
+    returns = "struct<fingerprint string, backward_fingerprint string>"
+    return with_fields(docs, per_text(docs, fingerprints, returns, _BLOCK_BYTES // 2))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of steps at which two texts' walks agree, from 0 to 1, estimated from their fingerprints."""
 
@@ -104,52 +119,84 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(1 - differing / (_DIGITS * 15 / 16), F.lit(0.0))
 
 
-def bands(fingerprint: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.lit(_DIGITS), F.lit(_BAND_DIGITS))
-    return F.transform(starts, lambda start: F.xxhash64(start, F.substring(fingerprint, start, _BAND_DIGITS)))
+def bands(digits: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.length(digits), F.lit(_BAND_DIGITS))
+    return F.transform(starts, lambda start: F.xxhash64(start, F.substring(digits, start, _BAND_DIGITS)))
+
 
+def _edits_within(left: str, right: str, percent: int) -> int | None:
+    return bounded_distance(left, right, max(len(left), len(right)) * percent // 100)
 
-def verified_edits(texts: Sequence[Column], fingerprints: Sequence[Column], max_edits: int = MAX_EDITS) -> Column:
-    """The exact edit distance between two texts if they share a band and it is at most ``max_edits``, else null."""
+
+def verified_edits(texts: Sequence[Column], percent: int = EDIT_PERCENT) -> Column:
+    """The exact edit distance between two texts if it is at most ``percent`` of the longer one's length, else null."""
 
     def distances(left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = zip(left.is_valid().to_pylist(), _strings(left), _strings(right))
-        return pa.array([bounded_distance(*pair, max_edits) if wanted else None for wanted, *pair in pairs], pa.int32())
+        return pa.array([_edits_within(*pair, percent) if wanted else None for wanted, *pair in pairs], pa.int32())
+
+    texts = [F.coalesce(text, F.lit("")) for text in texts]
+    one, other = (F.length(text).cast("long") for text in texts)
+    possible = 100 * F.abs(one - other) <= percent * F.greatest(one, other)
+    return F.arrow_udf(distances, "int")(*(F.when(possible, text) for text in texts))
 
-    candidate = F.arrays_overlap(*map(bands, fingerprints))
-    sent = (F.when(candidate, F.coalesce(text, F.lit(""))) for text in texts)
-    return F.arrow_udf(distances, "int")(*sent)
+
+def _trigram_counts(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    bins = mix(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]) % _TRIGRAM_BINS
+    return np.bincount(bins.astype(np.int64), minlength=_TRIGRAM_BINS).astype(np.int32)
 
 
 class _EditDistance(Measure):
-    def __init__(self, max_edits: int):
-        self._max_edits = max_edits
+    def __init__(self, percent: int):
+        self._percent = percent
 
     def describe(self, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
-        strings = _strings(texts)
-        return _HEX[sample_walks(strings)].view(f"S{_BAND_DIGITS}"), strings
+        """One bucket for all. Testing every text that the bands brought together costs less than walking it again."""
+        return np.zeros((len(texts), 1), np.int8), _strings(texts)
 
     def tester(self, contents: Sequence[str]) -> Callable[[int, np.ndarray], np.ndarray]:
+        sizes, trigrams = np.array(list(map(len, contents))), np.stack(list(map(_trigram_counts, contents)))
+
         def near(one: int, others: np.ndarray) -> np.ndarray:
-            found = (bounded_distance(contents[one], contents[other], self._max_edits) for other in others)
-            return np.array([edits is not None for edits in found])
+            bounds = np.maximum(sizes[one], sizes[others]) * self._percent // 100
+            kept = np.abs(sizes[one] - sizes[others]) <= bounds
+            # An edit takes away at most three trigrams and adds at most three, so this rules out no true link.
+            kept[kept] = np.abs(trigrams[others[kept]] - trigrams[one]).sum(axis=1) <= 6 * bounds[kept]
+            for place in np.flatnonzero(kept):
+                kept[place] = _edits_within(contents[one], contents[others[place]], self._percent) is not None
+            return kept
 
         return near
 
 
-def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS, tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """A row per document with its ``fingerprint`` and ``class_id``, the smallest id that it reaches by links.
+def with_edit_classes(
+    docs: DataFrame, printed: DataFrame, percent: int = EDIT_PERCENT, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
+    """:func:`edit_classes` where ``printed`` already holds the documents with :func:`add_two_way_fingerprints`.
 
-    Texts are linked if they share a band and are at most ``max_edits`` character edits apart. No link is false, equal
-    texts are always linked, and the chance to share a band falls as the edits add up. Null and empty texts have no
-    links, and neither have rows without an id, whose class is null. Rows that share an id are one document with the
-    links of all their texts. Other columns are ignored.
+    It is computed once, and returned with ``class_id`` in place of ``text`` and ``backward_fingerprint``.
     """
-    docs = id_and_text(docs)
-    described = add_fingerprint(docs).selectExpr(
-        "doc_id", "fingerprint", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS weight"
+    described = printed.select(
+        F.col("doc_id").cast("long"),
+        F.struct(*printed.drop("text", "backward_fingerprint", "class_id").columns).alias("own"),
+        "backward_fingerprint",
+        F.expr("unhex(sha2(text, 256)) AS digest"),
+        F.expr("octet_length(text) AS weight"),
     )
-    printed = store(described, "fingerprints")[0]
-    sketches = printed.where("weight > 0").withColumn("bands", bands(F.col("fingerprint")))
-    linked = printed.join(link_near_copies(docs, sketches, _EditDistance(max_edits), tile_bytes), "doc_id", "left")
-    return linked.selectExpr("doc_id", "fingerprint", "coalesce(other, doc_id) AS class_id")
+    stored = store(described, "fingerprints")[0]
+    digits = F.concat("own.fingerprint", "backward_fingerprint").cast("binary")
+    sketches = stored.where("weight > 0").select("doc_id", "digest", "weight", bands(digits).alias("bands"))
+    links = link_near_copies(id_and_text(docs), sketches, _EditDistance(percent), tile_bytes)
+    return stored.join(links, "doc_id", "left").select("own.*", F.coalesce("other", "doc_id").alias("class_id"))
+
+
+def edit_classes(docs: DataFrame, percent: int = EDIT_PERCENT, tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """A row per document with its ``fingerprint`` and ``class_id``, the smallest id that it reaches by links.
+
+    Texts that the bands bring together are linked if their edit distance is at most ``percent`` of the longer one's
+    characters. No link is false, equal texts are always linked, and the chance to share a band falls as the edits add
+    up. Null and empty texts have no links, and neither have rows without an id, whose class is null. Rows that share
+    an id are one document with the links of all their texts. Other columns are ignored.
+    """
+    return with_edit_classes(docs, add_two_way_fingerprints(id_and_text(docs)), percent, tile_bytes)

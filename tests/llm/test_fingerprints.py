@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.llm.edits import walk_coins, walk_step, walk_symbols
+from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols
 from gridloom.llm.fingerprints import add_fingerprint, edit_classes, likeness, sample_walks, verified_edits
-from tests.llm.made_up import BLANK_TEXTS, assert_extras_kept, by_id, documents, mistyped, prose
+from tests.llm.made_up import BLANK_TEXTS, assert_extras_kept, by_id, documents, edit_distance, mistyped, prose
 from tests.support.made_up import frame
 
 
@@ -26,7 +26,7 @@ def test_likeness_follows_the_changed_share_wherever_it_lies_and_edits_are_verif
     pairs = frame(spark, "doc_id long, edited string", enumerate(variants)).withColumn("text", F.lit(text))
     prints = F.col("fingerprint"), F.col("second")
     compared = add_fingerprint(add_fingerprint(pairs), "edited", "second").select(
-        "doc_id", likeness(*prints), verified_edits([F.col("text"), F.col("edited")], prints)
+        "doc_id", likeness(*prints), verified_edits([F.col("text"), F.col("edited")])
     )
     _, near, edits = zip(*sorted(compared.collect()))
     assert near == pytest.approx([1, 1, 0.77, 0.31, 0.08, 0], abs=0.12) and near[0] == 1
@@ -36,7 +36,7 @@ def test_likeness_follows_the_changed_share_wherever_it_lies_and_edits_are_verif
 def test_classes_hold_the_lightly_edited_and_nothing_else(spark):
     originals = [prose(seed, 150) for seed in range(100)]
     edited = [mistyped(text, 1 + seed % 8, seed) for seed, text in enumerate(originals)]
-    too_far = [text + "x" * 17 for text in originals[:20]]
+    too_far = [text + "x" * (len(text) * 8 // 92 + 1) for text in originals[:20]]
     odd = [*enumerate(BLANK_TEXTS[:2], 500), (None, originals[0]), (0, originals[0]), (600, originals[1])]
     found = by_id(edit_classes(documents(spark, [*enumerate(originals + edited + too_far), *odd])))
     assert all(found[100 + doc_id].class_id in (doc_id, 100 + doc_id) for doc_id in range(100))
@@ -45,6 +45,28 @@ def test_classes_hold_the_lightly_edited_and_nothing_else(spark):
     assert found[600].class_id == 1
 
 
+def test_the_edits_allowed_grow_with_the_text_wherever_they_lie(spark):
+    # Made up for the test: copies with 8% of filler put before, into or after them, or with scattered typing errors.
+    originals = [prose(seed, 900)[:4600] for seed in range(4)]
+    copies = [text[:place] + "x" * 400 + text[place:] for text, place in zip(originals, [0, 2300, 4600])]
+    copies.append("".join(letter if place % 100 else "x" for place, letter in enumerate(originals[3])))
+    pairs = frame(spark, "one string, other string", zip(originals, copies))
+    edits = pairs.select(verified_edits([F.col("one"), F.col("other")])).collect()
+    assert [row[0] for row in edits] == [400, 400, 400, 46]
+    found = by_id(edit_classes(documents(spark, enumerate(originals + copies))))
+    assert [found[doc_id].class_id for doc_id in range(8)] == [0, 1, 2, 3] * 2
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_many_edits_are_counted_exactly_up_to_the_bound(seed):
+    # Made up for the test: a copy with typing errors that has also lost its beginning.
+    text = prose(seed, 50)
+    copy = mistyped(text, 5 + 4 * seed, seed)[seed % 3 * 40 :]
+    exact = edit_distance(text, copy)
+    for pair in [(text, copy), (copy, text)]:
+        assert [bounded_distance(*pair, bound) for bound in (exact - 1, exact, 5000)] == [None, exact, exact]
+
+
 def test_odd_rows(spark):
     long = prose(0, 30_000)
     found = by_id(add_fingerprint(documents(spark, enumerate([None, "", long, long, long[:-20_000] + "z" * 20_000]))))
