@@ -34,7 +34,7 @@ class SpanRule:
     divided at words chosen by their hash alone, which therefore are the same in every copy. With the defaults, any
     two copies of 50 words or more share a span, however they are punctuated and wherever they are spliced in.
 
-    A text's last span is also taken with the sentences after it, which are too few to begin one.
+    The shortest run is taken both from and up to each sentence, so spans cover a repeat to its last whole sentence.
     """
 
     sentences: int = 3
@@ -71,10 +71,11 @@ def find_spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
     rows, first = owners(by_text), np.arange(len(edges) - 1)
     after = np.maximum(first + rule.sentences, np.searchsorted(edges, edges[:-1] + rule.min_words))
     whole = after <= by_text[rows + 1]
-    rows, first_words, end_words = rows[whole], edges[first[whole]], edges[after[whole]]
-    stretched = np.flatnonzero((np.diff(rows, append=-1) != 0) & (end_words < words.bounds[rows + 1]))
-    end_words = np.append(end_words, words.bounds[rows[stretched] + 1])
-    rows, first_words = np.append(rows, rows[stretched]), np.append(first_words, first_words[stretched])
+    before = np.minimum(first + 1 - rule.sentences, np.searchsorted(edges, edges[1:] - rule.min_words, "right") - 1)
+    # The run up to a sentence is new only if the run from its own first sentence ends sooner.
+    new = (before >= by_text[rows]) & (after[np.maximum(before, 0)] <= first)
+    rows = np.append(rows[whole], rows[new])
+    first_words, end_words = edges[np.append(first[whole], before[new])], edges[np.append(after[whole], first[new] + 1)]
     ends = np.minimum(np.append(words.starts, len(texts.data))[end_words], texts.bounds[rows + 1])
     origin = texts.bounds[rows]
     return hash_runs(hashes, first_words, end_words), rows, words.starts[first_words] - origin, ends - origin
