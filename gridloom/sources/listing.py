@@ -40,7 +40,7 @@ def list_files(spark: SparkSession, location: str) -> tuple[DataFrame, int, int]
 
     A task descends into a fixed number of folders and hands back the rest, which all tasks share in the next pass.
     """
-    root, patterns = _split_pattern(absolute(location))
+    root, patterns = _split_pattern(re.sub("^file:///", "file:/", absolute(location)))
     if not exists(root):
         raise FileNotFoundError(root)
 
