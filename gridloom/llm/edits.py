@@ -7,6 +7,7 @@ distance between texts thus becomes a small Hamming distance between what their
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import isqrt
 
 import numpy as np
@@ -17,6 +18,8 @@ _COIN_BIT = np.uint32(31)
 _FIRST_STRIDE = 16
 _NARROWEST_STRIP = 1024
 _COLUMNS_AT_ONCE = 64
+_FEWEST_STRIPS = 4
+_NO_LETTER = 0xFFFFFFFF
 
 
 def walk_symbols(codes: np.ndarray) -> np.ndarray:
@@ -62,6 +65,16 @@ def _by_diagonals(left: str, right: str, bound: int) -> int | None:
     return None
 
 
+def _advance(letters: str, places: dict, rises: int, falls: int, everything: int, tops: int = 1) -> tuple[int, int]:
+    """Where a column of the table rises and falls after these letters. ``tops`` marks the first row of each strip."""
+    for letter in letters:
+        equal = places.get(letter, 0) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        gains, losses = (falls | (everything ^ (level | rises))) << 1 | tops, (rises & level) << 1
+        rises, falls = everything & (losses | (everything ^ (level | gains))), everything & gains & level
+    return rises, falls
+
+
 def _by_bit_vectors(left: str, right: str, bound: int) -> int | None:
     """The same by bit vectors (Myers, 1999), over the strip of the table that a path within the bound can cross."""
     goal = len(right) - len(left)
@@ -82,11 +95,7 @@ def _by_bit_vectors(left: str, right: str, bound: int) -> int | None:
         places = {letter: kept for letter, bits in places.items() if (kept := bits >> passed)}
         for place, letter in enumerate(left[bottom:last], bottom - first):
             places[letter] = places.get(letter, 0) | (1 << place)
-        for letter in right[start:end]:
-            equal = places.get(letter, 0) | falls
-            level = (((equal & rises) + rises) ^ rises) | equal
-            gains, losses = (falls | (everything ^ (level | rises))) << 1 | 1, (rises & level) << 1
-            rises, falls = everything & (losses | (everything ^ (level | gains))), everything & gains & level
+        rises, falls = _advance(right[start:end], places, rises, falls, everything)
         top, bottom, at_top = first, last, at_top + end - start
         # Values never fall along the diagonal that ends in the result.
         if (distance := value_at(max(0, end - goal))) > bound:
@@ -104,6 +113,47 @@ def bounded_distance(left: str, right: str, bound: int) -> int | None:
     return found
 
 
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _unpacked(number: int, like: np.ndarray) -> np.ndarray:
+    octets = np.frombuffer(number.to_bytes(like.size // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(octets, count=like.size, bitorder="little").view(np.int8).reshape(like.shape)
+
+
+def _side_by_side(text: str, others: Sequence[str], bounds: np.ndarray) -> np.ndarray:
+    """:func:`_by_bit_vectors` with the strips of many texts in one number. A spare bit ends each and stops carries."""
+    goals = len(text) - np.array(list(map(len, others)))
+    leads, rows = (bounds + goals) // 2, np.arange(bounds.max() + _COLUMNS_AT_ONCE + 1)
+    alive = np.flatnonzero(np.abs(goals) <= bounds)
+    codes = np.full((len(others), len(text) + len(rows)), _NO_LETTER, np.uint32)
+    for one in alive:
+        codes[one, leads[one] :][: len(others[one])] = np.frombuffer(others[one].encode("utf-32-le"), "<u4")
+
+    # Strips begin above the table, in rows that match nothing and fall to zero, so that all move down in step.
+    slopes, at_top = np.where(rows < leads[alive, None], np.int8(-1), np.int8(1)), leads[alive]
+    for start in range(0, len(text), _COLUMNS_AT_ONCE):
+        if not len(alive):
+            break
+        letters, strips = text[start : start + _COLUMNS_AT_ONCE], codes[alive, start : start + len(rows)]
+        places = {letter: _packed(strips == ord(letter)) for letter in set(letters)}
+        inside, tops = (np.broadcast_to(marks, strips.shape) for marks in (rows < rows[-1], rows == 0))
+        rises, falls = _advance(letters, places, *map(_packed, (inside & (slopes > 0), slopes < 0, inside, tops)))
+        passed, kept = np.hsplit(_unpacked(rises, strips) - _unpacked(falls, strips), [len(letters)])
+        at_top, slopes = at_top + len(letters) + passed.sum(axis=1), np.hstack([kept, np.ones_like(passed)])
+        hopeful = at_top + (slopes * (rows < (leads - goals)[alive, None])).sum(axis=1) <= bounds[alive]
+        alive, slopes, at_top = alive[hopeful], slopes[hopeful], at_top[hopeful]
+    return np.isin(np.arange(len(others)), alive)
+
+
+def within_bounds(text: str, others: Sequence[str], bounds: np.ndarray) -> np.ndarray:
+    """Whether the Levenshtein distance from a text to each of the others is within that one's bound."""
+    if len(others) >= _FEWEST_STRIPS and bounds.max() <= _NARROWEST_STRIP:
+        return _side_by_side(text, others, bounds)
+    return np.array([bounded_distance(text, *pair) is not None for pair in zip(others, bounds.tolist())], bool)
+
+
 def distance_within(pattern: bytes, text: bytes) -> int:
     """The fewest edits that turn the pattern into some part of the text, by bit vectors (Myers, 1999)."""
     if pattern in text:

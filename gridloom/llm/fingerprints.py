@@ -11,18 +11,21 @@ after a long insertion, so bands are also taken from the fingerprint of the reve
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import bounds_of, mix, random_words
-from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols
-from gridloom.llm.frames import id_and_text, per_text, store, with_fields
-from gridloom.llm.linking import TILE_BYTES, Measure, link_near_copies
+from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols, within_bounds
+from gridloom.llm.frames import id_and_text, per_text, sparing_disk, store, store_narrow, with_fields
+from gridloom.llm.linking import MEETING, TILE_BYTES, Measure, invitations, link_near_copies
+from gridloom.operators.joins import sized
+from gridloom.operators.tasks import shuffle_by
 
 EDIT_PERCENT = 8
 _WALKS = 4
@@ -30,7 +33,9 @@ _SAMPLES = 64
 _DIGITS = _WALKS * _SAMPLES
 _BAND_DIGITS = 8
 _TRIGRAM_BINS = 4096
+_LOG_SCALE = 1 << 20
 _STEPS_AT_ONCE = 256
+_FEW_TEXTS = 512
 _BLOCK_BYTES = 16 << 20
 _COIN_SEED, _RESERVOIR_SEED = 1, 2
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -64,13 +69,17 @@ def sample_walks(texts: Sequence[str]) -> np.ndarray:
     # Three steps per character see a walk to its end, but for a chance that vanishes with the added steps.
     steps = 3 * len(texts[order[0]]) + _STEPS_AT_ONCE
     refills, samples = _refills(steps), np.zeros((_WALKS, _SAMPLES, len(texts)), np.uint32)
-    positions = np.tile(bounds[:-1], (_WALKS, 1))
+    positions = np.tile(bounds[:-1].astype(np.uint32), (_WALKS, 1))
     for first in range(0, steps, _STEPS_AT_ONCE):
         walking = np.flatnonzero(symbols.take(positions).any(axis=0))
         if not len(walking):
             break
         positions = positions[:, : walking[-1] + 1].copy()
-        for step, coins in enumerate(walk_coins(_COIN_SEED, _WALKS, _STEPS_AT_ONCE, first), first):
+        tosses = walk_coins(_COIN_SEED, _WALKS, _STEPS_AT_ONCE, first)
+        if positions.shape[1] <= _FEW_TEXTS:
+            # Most steps move only the longest texts, where broadcasting the coins would cost more than the move.
+            tosses = tosses.repeat(positions.shape[1], axis=2)
+        for step, coins in enumerate(tosses, first):
             seen = walk_step(symbols, positions, coins)
             for walk, sample, salt in refills.get(step, ()):
                 np.copyto(samples[walk, sample, : seen.shape[1]], seen[walk] * salt, where=seen[walk] != 0)
@@ -108,7 +117,8 @@ def likeness(left: Column, right: Column) -> Column:
     """The share of steps at which two texts' walks agree, from 0 to 1, estimated from their fingerprints."""
 
     def add_differing(total: Column, start: Column) -> Column:
-        one, other = (F.conv(F.substring(side, start, 8), 16, 10).cast("long") for side in (left, right))
+        parts = (F.substring(side.cast("binary"), start, 8).cast("string") for side in (left, right))
+        one, other = (F.conv(part, 16, 10).cast("long") for part in parts)
         return total + F.transform(F.array(one.bitwiseXOR(other)), nonzero_digits)[0]
 
     def nonzero_digits(bits: Column) -> Column:
@@ -147,24 +157,58 @@ def _trigram_counts(text: str) -> np.ndarray:
     return np.bincount(bins.astype(np.int64), minlength=_TRIGRAM_BINS).astype(np.int32)
 
 
+def _with_partner_in_length(invited: DataFrame, percent: int) -> DataFrame:
+    """Those whose meeting holds a text of another class with ``n_chars`` that the edits allowed can bridge."""
+    reach = math.ceil(-_LOG_SCALE * math.log(1 - percent / 100)) + 1 if percent < 100 else Window.unboundedFollowing
+    similar = Window.partitionBy(*MEETING).orderBy(F.floor(F.log("n_chars") * _LOG_SCALE)).rangeBetween(-reach, reach)
+    return invited.withColumn("mixed", F.min("class").over(similar) != F.max("class").over(similar)).where("mixed")
+
+
 class _EditDistance(Measure):
-    def __init__(self, percent: int):
-        self._percent = percent
+    """Bands are narrow, so most texts share one by chance. Their ``sizes`` settle which are worth moving at all."""
+
+    def __init__(self, percent: int, sizes: DataFrame):
+        self._percent, self._sizes = percent, sizes
+
+    def __getstate__(self) -> dict:
+        """A frame cannot be sent to tasks, and they need only the bound."""
+        return {"_percent": self._percent}
+
+    def candidate_texts(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        return docs
+
+    def gather(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
+        """Also name the groups and the tile in which each has been compared ``elsewhere``."""
+        group, tile = F.xxhash64("group"), F.xxhash64("group", "tile")
+        earlier = Window.partitionBy("doc_id").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+        seated = seats.where("tile IS NOT NULL").withColumn("groups", F.collect_list(group).over(earlier))
+        invited = _with_partner_in_length(invitations(seated.join(self._sizes, "doc_id")), self._percent)
+        is_first = F.expr("partner = if(tile = 0, 1, 0)")
+        elsewhere = F.when(is_first, F.col("groups")).otherwise(F.array_append("groups", tile)).alias("elsewhere")
+        wanted = invited.select(*MEETING, "doc_id", "class", elsewhere).distinct()
+        wanted, measured = store_narrow(wanted, "invitations", payload="coalesce(8 * sum(size(elsewhere)), 0)")
+        fetched = texts.join(sized(wanted, measured["rows"], measured["payload"]), "doc_id")
+        return shuffle_by(fetched, MEETING).distinct()
 
     def describe(self, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
         """One bucket for all. Testing every text that the bands brought together costs less than walking it again."""
         return np.zeros((len(texts), 1), np.int8), _strings(texts)
 
-    def tester(self, contents: Sequence[str]) -> Callable[[int, np.ndarray], np.ndarray]:
-        sizes, trigrams = np.array(list(map(len, contents))), np.stack(list(map(_trigram_counts, contents)))
+    def describe_gathered(self, block: pa.RecordBatch) -> tuple[np.ndarray, list[tuple[str, set]]]:
+        buckets, texts = self.describe(block["text"])
+        return buckets, list(zip(texts, map(set, block["elsewhere"].to_pylist())))
+
+    def tester(self, contents: Sequence[tuple[str, set]]) -> Callable[[int, np.ndarray], np.ndarray]:
+        texts, elsewhere = zip(*contents)
+        sizes, trigrams = np.array(list(map(len, texts))), np.stack(list(map(_trigram_counts, texts)))
 
         def near(one: int, others: np.ndarray) -> np.ndarray:
             bounds = np.maximum(sizes[one], sizes[others]) * self._percent // 100
             kept = np.abs(sizes[one] - sizes[others]) <= bounds
+            kept[kept] = [elsewhere[one].isdisjoint(elsewhere[other]) for other in others[kept].tolist()]
             # An edit takes away at most three trigrams and adds at most three, so this rules out no true link.
             kept[kept] = np.abs(trigrams[others[kept]] - trigrams[one]).sum(axis=1) <= 6 * bounds[kept]
-            for place in np.flatnonzero(kept):
-                kept[place] = _edits_within(contents[one], contents[others[place]], self._percent) is not None
+            kept[kept] = within_bounds(texts[one], [texts[other] for other in others[kept]], bounds[kept])
             return kept
 
         return near
@@ -183,11 +227,15 @@ def with_edit_classes(
         "backward_fingerprint",
         F.expr("unhex(sha2(text, 256)) AS digest"),
         F.expr("octet_length(text) AS weight"),
+        F.expr("length(text) AS n_chars"),
     )
-    stored = store(described, "fingerprints")[0]
     digits = F.concat("own.fingerprint", "backward_fingerprint").cast("binary")
-    sketches = stored.where("weight > 0").select("doc_id", "digest", "weight", bands(digits).alias("bands"))
-    links = link_near_copies(id_and_text(docs), sketches, _EditDistance(percent), tile_bytes)
+    with sparing_disk(docs.sparkSession):
+        stored = store(described, "fingerprints")[0]
+        filled = stored.where("weight > 0")
+        sketches = filled.select("doc_id", "digest", "weight", bands(digits).alias("bands"))
+        measure = _EditDistance(percent, filled.select("doc_id", "n_chars").distinct())
+        links = link_near_copies(id_and_text(docs), sketches, measure, tile_bytes)
     return stored.join(links, "doc_id", "left").select("own.*", F.coalesce("other", "doc_id").alias("class_id"))
 
 

@@ -27,10 +27,10 @@ from gridloom.llm.frames import map_stream, spread_join, store, store_narrow
 from gridloom.operators.tasks import shuffle_by
 
 TILE_BYTES = 1 << 20
+MEETING = ["group", "low_tile", "high_tile"]
 _ROW_BYTES = 2048
 _MOST_WIDE_BUCKETS = 128
 _LINKS_PER_BATCH = 1 << 16
-_MEETING = ["group", "low_tile", "high_tile"]
 
 
 class Measure(ABC):
@@ -48,6 +48,26 @@ class Measure(ABC):
         """The rows of ``bucket`` and ``doc_id``, less any that cannot have a link within their bucket."""
         return members
 
+    def candidate_texts(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """The ``texts`` that the other steps read, with at least those of all members."""
+        candidates = members.select("doc_id").distinct().hint("shuffle_hash")
+        return store(docs.join(candidates, "doc_id", "left_semi").distinct(), "candidates")[0]
+
+    def gather(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``class`` and ``text`` of those who attend each meeting, with a meeting's rows in one partition."""
+        return shuffle_by(invitations(seats.join(texts, "doc_id")).select(*MEETING, "class", "text"), MEETING)
+
+    def describe_gathered(self, block: pa.RecordBatch) -> tuple[np.ndarray, Sequence]:
+        """:meth:`describe` for rows from :meth:`gather`."""
+        return self.describe(block["text"])
+
+
+def invitations(seats: DataFrame) -> DataFrame:
+    """Each seat once for every ``partner`` tile that its own tile meets, with the key of that meeting."""
+    partners = F.when(F.col("tile") < F.col("n_visiting"), F.col("n_tiles")).otherwise(F.col("n_visiting"))
+    invited = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).where("partner != tile")
+    return invited.selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
+
 
 def _spanning_links(measure: Measure, classes: Sequence[int], bands: Sequence, contents: Sequence) -> Iterator[tuple]:
     """Links that join the classes of one meeting's documents, testing only pairs that are not connected yet."""
@@ -63,16 +83,11 @@ def _spanning_links(measure: Measure, classes: Sequence[int], bands: Sequence, c
 
 def _meet(seats: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """Let each of a group's first ``n_visiting`` tiles meet each of its other tiles, and return the links found."""
-    partners = F.when(F.col("tile") < F.col("n_visiting"), F.col("n_tiles")).otherwise(F.col("n_visiting"))
-    invited = seats.join(texts, "doc_id").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    meetings = invited.where("partner != tile").selectExpr(
-        "group", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile", "class", "text"
-    )
 
     def attendees(blocks):
         for block in blocks:
-            meeting = zip(*(block[name].to_pylist() for name in _MEETING))
-            yield from zip(meeting, block["class"].to_pylist(), *measure.describe(block["text"]))
+            meeting = zip(*(block[name].to_pylist() for name in MEETING))
+            yield from zip(meeting, block["class"].to_pylist(), *measure.describe_gathered(block))
 
     def link(blocks):
         links = []
@@ -84,7 +99,7 @@ def _meet(seats: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
         if links:
             yield tuple(zip(*links))
 
-    return map_stream(shuffle_by(meetings, _MEETING).sortWithinPartitions(*_MEETING), link, "doc_id long, other long")
+    return map_stream(measure.gather(seats, texts).sortWithinPartitions(*MEETING), link, "doc_id long, other long")
 
 
 def _tile_count(weight: Column, tile_bytes: int) -> Column:
@@ -177,8 +192,7 @@ def link_near_copies(docs: DataFrame, sketches: DataFrame, measure: Measure, til
     copies = spread_join(sketches.select("doc_id", "digest"), copied, ["digest"], "doc_id", loads=copied)
 
     members = _shared_buckets(originals)
-    candidates = members.select("doc_id").distinct().hint("shuffle_hash")
-    texts = store(docs.join(candidates, "doc_id", "left_semi").distinct(), "candidates")[0]
+    texts = measure.candidate_texts(docs, members)
     seats = store_narrow(_first_seats(members, tile_bytes), "seats")[0]
     links = connected_components(_meet(seats, texts, measure))
     unsettled = _open_members(members, seats, links)

@@ -1,10 +1,29 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols
-from gridloom.llm.fingerprints import add_fingerprint, edit_classes, likeness, sample_walks, verified_edits
-from tests.llm.made_up import BLANK_TEXTS, assert_extras_kept, by_id, documents, edit_distance, mistyped, prose
+from gridloom.llm.edits import bounded_distance, walk_coins, walk_step, walk_symbols, within_bounds
+from gridloom.llm.fingerprints import (
+    add_fingerprint,
+    edit_classes,
+    likeness,
+    sample_walks,
+    verified_edits,
+    with_edit_classes,
+)
+from tests.llm.made_up import (
+    BLANK_TEXTS,
+    assert_extras_kept,
+    by_id,
+    documents,
+    edit_distance,
+    mistyped,
+    prose,
+    smallest_reachable,
+)
+from tests.support.costs import measured
 from tests.support.made_up import frame
 
 
@@ -67,6 +86,48 @@ def test_many_edits_are_counted_exactly_up_to_the_bound(seed):
         assert [bounded_distance(*pair, bound) for bound in (exact - 1, exact, 5000)] == [None, exact, exact]
 
 
+@pytest.mark.parametrize("length", [0, 1, 64, 65, 200])
+def test_one_text_is_tested_against_many_exactly(length):
+    # Made up for the test: copies with typing errors, with a lost or added end, and an unrelated text.
+    whole = prose(length, 60)
+    text, typed = whole[:length], [mistyped(whole, 9 * seed, seed)[:length] for seed in range(4)]
+    others = [*typed, text[70:], text + "😀" * 70, "x" * 70 + text, "", prose("other", 20)]
+    exact = np.array([edit_distance(text, other) for other in others])
+    for bounds in (exact, np.maximum(exact - 1, 0), np.full(len(others), 10)):
+        assert within_bounds(text, others, bounds).tolist() == (exact <= bounds).tolist()
+
+
+def with_given_bands(docs, *shared):
+    """Made up for the tests: fingerprints with one band from each of these expressions, whatever the text."""
+    digits = F.concat(*(F.lpad(F.expr(f"hex({band})"), 8, "0") for band in shared))
+    return docs.withColumns({"fingerprint": digits, "backward_fingerprint": F.lit("")})
+
+
+def test_texts_that_share_a_band_but_differ_in_length_are_not_shuffled(spark):
+    texts = [prose(seed, 10_000 + seed % 2 * 3000) for seed in range(20)]
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    with measured(spark) as costs:
+        found = with_edit_classes(docs, with_given_bands(docs, "doc_id div 2")).collect()
+    assert sorted(row.class_id for row in found) == list(range(20))
+    assert costs.shuffled_bytes < sum(map(len, texts)) / 10
+
+
+def test_no_link_is_lost_among_overlapping_buckets_of_many_tiles(spark):
+    # Made up for the test: copies that are longer by exactly the bound, by more, or that have typing errors.
+    originals = [prose(seed, 60)[:184] for seed in range(12)]
+    texts = [text + "x" * added for added in (0, 16, 34) for text in originals]
+    texts += [mistyped(text, 10 + seed, seed) for seed, text in enumerate(originals)]
+    links = [
+        (one, other)
+        for (one, left), (other, right) in combinations(enumerate(texts), 2)
+        if bounded_distance(left, right, max(len(left), len(right)) * 8 // 100) is not None
+    ]
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    printed = with_given_bands(docs, "doc_id % 2", "doc_id % 3", "doc_id % 4")
+    found = {row.doc_id: row.class_id for row in with_edit_classes(docs, printed, tile_bytes=8000).collect()}
+    assert len(links) > 12 and found == smallest_reachable(range(len(texts)), links)
+
+
 def test_odd_rows(spark):
     long = prose(0, 30_000)
     found = by_id(add_fingerprint(documents(spark, enumerate([None, "", long, long, long[:-20_000] + "z" * 20_000]))))
